@@ -1,0 +1,72 @@
+"""Connected components of many graphs at once, by repeated contraction.
+
+In each pass Spark cuts the sorted edges into slices, every slice merges what it can see into
+roots, and the nodes that two slices gave different roots become the edges of a much smaller
+graph. Roots are drawn by a hash that changes with each pass, so even a long chain shrinks by a
+constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis").
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from peerlens.operators.grouping import splittable
+from peerlens.operators.kernels import local_components
+from peerlens.sources.scratch import materialise
+
+SLICE_EDGES = 500_000
+
+_NODE = ["graph", "node"]
+
+
+def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
+    """Every edge between different nodes, once in each direction."""
+    turned = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    others = [name for name in edges.columns if name not in (first, second)]
+    proper = edges.where(F.col(first) != F.col(second))
+    return proper.select(*others, F.inline(F.array(F.struct(first, second), turned))).distinct()
+
+
+def _contract(edges: DataFrame, seed: int, slice_edges: int) -> DataFrame:
+    """One pass: each ``root`` that a slice gave a node, and the ``parent`` chosen among them."""
+    order = [*_NODE, "neighbour"]
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    roots = (
+        edges.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns(priorities)
+        .mapInPandas(
+            partial(local_components, max_edges=slice_edges),
+            "graph string, node string, root string, is_home boolean",
+        )
+    )
+    # A node has at most one row per slice.
+    parent = F.max(F.struct("is_home", "root")).over(Window.partitionBy(*_NODE))["root"]
+    return materialise(roots.withColumn("parent", parent), "components")
+
+
+def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
+    """Label the nodes of ``(graph, node, neighbour)`` edges with a ``component``.
+
+    All three columns are non-null text. The label is one of the component's nodes.
+    """
+    passes = []
+    while True:
+        roots = _contract(edges, len(passes), slice_edges)
+        passes.append(roots.select(*_NODE, F.col("parent").alias("component")).distinct())
+        unmerged = roots.where(F.col("root") != F.col("parent"))
+        if unmerged.isEmpty():
+            break
+        links = unmerged.select("graph", "root", "parent").toDF(*_NODE, "neighbour")
+        edges = both_ways(links, "node", "neighbour")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = splittable(labels.toDF("graph", "component", "merged_into"))
+        labels = earlier.join(merged, ["graph", "component"], "left").select(
+            *_NODE, F.coalesce("merged_into", "component").alias("component")
+        )
+    return labels

@@ -1,0 +1,51 @@
+"""Small relational building blocks that stay balanced when one group holds most rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Union named frames, with each row's frame name in a first column called ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` for each key; nulls sort lowest.
+
+    As an aggregate, it reduces a hot key in every input task before anything is shuffled.
+    """
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("latest"))
+    return latest.select(*key, "latest.*").select(*rows.columns)
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies such a limit in every input task before the shuffle, so the task that ranks a
+    group receives ``count`` rows from each of them rather than the group.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Let Spark split the hot keys of a join to an aggregate.
+
+    A join on an aggregate's own keys reuses the aggregate's partitions, and adaptive execution
+    can neither measure nor split those. Dealing the rows out afresh gives it a shuffle that it
+    can do both with.
+    """
+    return summary.hint("rebalance")

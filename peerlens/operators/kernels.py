@@ -1,0 +1,91 @@
+"""The three numeric steps that run inside tasks, each on a slice of data of bounded size.
+
+The module travels with the tasks, so executors need numpy and pandas but not this package.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes ``0 .. size - 1`` and the given edges, the smallest node that each is linked to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        ends = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, ends[1], ends[0])
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _regroup(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Gather a task's batches into frames of about ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+def local_components(batches: Iterator[pd.DataFrame], max_edges: int) -> Iterator[pd.DataFrame]:
+    """For every node of each slice of edges, the ``root`` that it is linked to within the slice.
+
+    The root is the linked node of lowest priority. ``is_home`` marks the nodes whose own edges
+    lie in the slice.
+    """
+    for edges in _regroup(batches, max_edges):
+        ends = pd.DataFrame(
+            {
+                "graph": np.tile(edges["graph"], 2),
+                "priority": np.concatenate([edges["node_priority"], edges["neighbour_priority"]]),
+                "node": np.concatenate([edges["node"], edges["neighbour"]]),
+            }
+        )
+        numbers = ends.groupby(list(ends.columns)).ngroup().to_numpy()
+        _, first_seen = np.unique(numbers, return_index=True)
+        nodes = ends.iloc[first_seen][["graph", "node"]]
+        roots = smallest_connected(len(nodes), *np.split(numbers, 2))
+        yield nodes.assign(root=nodes["node"].to_numpy()[roots], is_home=first_seen < len(edges))
+
+
+def nearest_in_box(box: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each asking profile, the ``count`` closest of the other profiles that live in the box."""
+    askers, residents = box[box["asks"]], box[box["resides"]]
+    squares = np.zeros((len(askers), len(residents)))
+    for own, other in zip(np.stack(askers["profile"]).T, np.stack(residents["profile"]).T):
+        squares += np.subtract.outer(own, other) ** 2
+    closest = np.argpartition(squares, min(count, len(residents) - 1), axis=1)[:, : count + 1]
+    found = pd.DataFrame(
+        {
+            "country_code": np.repeat(askers["country_code"].to_numpy(), closest.shape[1]),
+            "similar_code": residents["country_code"].to_numpy()[closest.ravel()],
+            "distance": np.sqrt(np.take_along_axis(squares, closest, axis=1).ravel()),
+        }
+    )
+    others = found[found["country_code"] != found["similar_code"]]
+    return others.sort_values("distance").groupby("country_code").head(count)
+
+
+def year_effects(overlaps: pd.DataFrame) -> pd.DataFrame:
+    """Solve one indicator's year-by-year normal equations for its coverage-adjusted means."""
+    years = overlaps[overlaps["year"] == overlaps["other_year"]].sort_values("year")
+    row, column = (np.searchsorted(years["year"], overlaps[name]) for name in ("year", "other_year"))
+    adjusted = np.nan
+    if not smallest_connected(len(years), row, column).any():
+        system = np.diag(years["member_count"].to_numpy(float))
+        system[row, column] -= overlaps["weight"]
+        excess = (years["value_total"] - years["mean_total"]).to_numpy()
+        # Only differences between years are determined, so the first year's effect is set to 0.
+        effects = np.append(0.0, np.linalg.solve(system[1:, 1:], excess[1:]))
+        weights = years["weight"].to_numpy()
+        adjusted = effects + (years["weighted_mean_total"].sum() - weights @ effects) / weights.sum()
+    return years[["indicator_code", "year", "member_count"]].assign(adjusted_mean=adjusted)

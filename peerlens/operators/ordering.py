@@ -1,0 +1,129 @@
+"""Exact ranks and neighbours in groups that are too large for one task.
+
+A plain window sends a whole group to one task, and one indicator and year may hold a third of
+the fact. These operators cut each group's order into blocks, work inside the blocks in
+parallel, and then pass only one or two rows per block through a second window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from peerlens.functions.numbers import to_units
+from peerlens.schemas import VALUE
+
+# A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
+BLOCK_BITS = 21
+
+_AMOUNTS = ["ties", "rungs", "mass"]
+
+
+def value_block(number: Column) -> Column:
+    """The block of an indicator value. Blocks ascend with the values."""
+    return F.shiftright(to_units(number), BLOCK_BITS)
+
+
+def ladder(
+    rows: DataFrame, group: Sequence[str], number: Column, kind: DecimalType = VALUE
+) -> DataFrame:
+    """One rung per group and distinct value of a non-null decimal, placed in ascending order.
+
+    Ties collapse before the shuffle and blocks have a fixed width, so no task's window holds
+    more than ``2**BLOCK_BITS`` rungs, whatever the data.
+
+    Returns the group and:
+        units: the value in its smallest steps.
+        ties: rows with this value.
+        rows_ahead, values_ahead: rows, and distinct values, that are strictly smaller.
+        group_size, group_total: the number and the sum of all the group's values.
+    """
+    rungs = rows.groupBy(*group, number.alias("number")).agg(F.count("*").alias("ties"))
+    rungs = rungs.withColumns(
+        {
+            "units": to_units(F.col("number"), kind.scale),
+            "rungs": F.lit(1),
+            "mass": F.col("number") * F.col("ties"),
+        }
+    )
+    unit_bits = (2 * 10**kind.precision).bit_length()
+    return _running_totals(rungs, list(group), unit_bits).select(
+        *group,
+        "units",
+        "ties",
+        F.col("ties_before").alias("rows_ahead"),
+        F.col("rungs_before").alias("values_ahead"),
+        F.col("ties_overall").alias("group_size"),
+        F.col("mass_overall").alias("group_total"),
+    )
+
+
+def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataFrame:
+    """Add each amount's sum over the earlier rungs, and over all rungs, of the group."""
+    if unit_bits <= BLOCK_BITS:
+        window = Window.partitionBy(*group)
+        starts = {name: F.lit(0) for name in _AMOUNTS}
+        rungs = rungs.withColumns({f"{name}_overall": F.sum(name).over(window) for name in _AMOUNTS})
+    else:
+        window = Window.partitionBy(*group, "block")
+        starts = {name: F.col(f"{name}_before") for name in _AMOUNTS}
+        rungs = rungs.withColumn("block", F.shiftright("units", BLOCK_BITS))
+        blocks = rungs.groupBy(*group, F.col("block").alias("units")).agg(
+            *(F.sum(name).alias(name) for name in _AMOUNTS)
+        )
+        offsets = _running_totals(blocks, group, unit_bits - BLOCK_BITS).drop(*_AMOUNTS)
+        rungs = rungs.join(offsets.withColumnRenamed("units", "block"), [*group, "block"])
+    so_far = window.orderBy("units").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {
+        f"{name}_before": start + F.sum(name).over(so_far) - F.col(name)
+        for name, start in starts.items()
+    }
+    return rungs.withColumns(before).drop("block")
+
+
+def with_standing(
+    rows: DataFrame, group: Sequence[str], number: Column, kind: DecimalType = VALUE
+) -> DataFrame:
+    """Give every row the columns of its rung on the :func:`ladder`.
+
+    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. Rows meet
+    their rung in a join, which Spark splits when very many share a value.
+    """
+    rungs = ladder(rows, group, number, kind)
+    placed = rows.withColumn("units", to_units(number, kind.scale))
+    return placed.join(rungs, [*group, "units"]).drop("units")
+
+
+def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` number that cuts a total order into runs of about equal length."""
+    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+
+
+def with_adjacent(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Add the ``payload`` columns of the ``previous`` and ``following`` row, as structs.
+
+    ``order`` must be unique within a group, and the rows need a ``block`` column that never
+    descends along it. Only the first and last rows of a block look beyond it.
+    """
+    own = F.struct(*payload)
+    inside = Window.partitionBy(*group, "block").orderBy(*order)
+    rows = rows.withColumns(
+        {"previous": F.lag(own).over(inside), "following": F.lead(own).over(inside)}
+    )
+    interior = F.col("previous").isNotNull() & F.col("following").isNotNull()
+    across = Window.partitionBy(*group, "interior_block").orderBy(*order)
+    return (
+        rows.withColumn("interior_block", F.when(interior, F.col("block")))
+        .withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(own).over(across)),
+                "following": F.coalesce("following", F.lead(own).over(across)),
+            }
+        )
+        .drop("interior_block")
+    )
