@@ -45,11 +45,17 @@ def _in_year_range() -> Column:
 
 
 def _probes(selections: DataFrame, country_keys: Column) -> DataFrame:
-    """One row per selection, wanted country and wanted indicator."""
+    """One row per selection, wanted country and wanted indicator.
+
+    A list that holds nothing but nulls leaves one probe, which can't match.
+    """
+    indicator_keys = _keys("indicator_codes")
+    can_match = (F.array_size(country_keys) > 0) & (F.array_size(indicator_keys) > 0)
     return (
-        selections.withColumn("wanted_country", F.explode(country_keys))
-        .withColumn("wanted_indicator", F.explode(_keys("indicator_codes")))
-        .select("selection_id", "wanted_country", "wanted_indicator", "year_from", "year_to")
+        selections.withColumn("can_match", can_match)
+        .withColumn("wanted_indicator", F.explode_outer(indicator_keys))
+        .withColumn("wanted_country", F.explode_outer(country_keys))
+        .drop("indicator_codes", "country_codes")
     )
 
 
@@ -74,7 +80,7 @@ def _look_up(probes: DataFrame, rows: DataFrame, totals: Mapping[str, Column]) -
     matches = [
         F.col("wanted_country").eqNullSafe(F.col("country_key")),
         F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")),
-        _in_year_range(),
+        F.col("can_match") & _in_year_range(),
     ]
     return probes.join(yearly, matches, "left")
 

@@ -1,4 +1,4 @@
-"""What each job returns, stated in plain SQL for DuckDB.
+"""What each job returns under the default study, stated in plain SQL for DuckDB.
 
 The statements favour being obviously right over being fast: they use whole-group windows and
 all-pairs joins where the jobs can't. The tests compare every job with its statement. They read
@@ -7,8 +7,14 @@ the input tables under their own names, and the definitions in ``_common.sql``.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
+# DuckDB averages decimals in floating point, so exact_mean(column) is spelled out in integers.
+_EXACT_MEAN = (
+    r"round(((sum(\1) * 100000000)::HUGEINT // count(\1))::BIGINT * 0.00000001, 7)::DECIMAL(16, 7)"
+)
+
 
 def names() -> list[str]:
     """The results that have a statement."""
@@ -18,8 +24,14 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One result's SQL, complete with the common definitions."""
-    common, own = (
-        files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
-        for part in ("_common", name)
-    )
-    return f"{common}\nSELECT * FROM (\n{own})"
+    return with_definitions(_text(name))
+
+
+def with_definitions(query: str) -> str:
+    """Make any query that uses the common definitions runnable."""
+    query = f"{_text('_common')}\nSELECT * FROM (\n{query}\n)"
+    return re.sub(r"exact_mean\(([\w.]+)\)", _EXACT_MEAN, query)
+
+
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
