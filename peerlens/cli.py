@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +22,24 @@ from peerlens.plans import (
     views,
 )
 from peerlens.session import build_session
-from peerlens.study import DEFAULT_STUDY, Study
+from peerlens.study import DEFAULT_STUDY, HEADLINE_INDICATORS, Study
 
-_JOB_MODULES = [ingest, refresh, views, report, quality, maintenance, benchmarks, statistics, streams]
+_MODULES = [ingest, refresh, views, report, quality, maintenance, benchmarks, statistics, streams]
+
+# The option behind each parameter that a job may have, besides its session, folder and study.
+_OPTIONS = {
+    "out_dir": ("--out", {"help": "warehouse folder for the tables that the job stores"}),
+    "indicator": ("--indicator", {"choices": HEADLINE_INDICATORS}),
+    "moment": ("--moment", {"type": datetime.fromisoformat, "help": "such as 2026-07-01T00:00Z"}),
+    "statement": ("--sql", {"required": True, "help": "a Spark SQL query"}),
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in :mod:`peerlens.plans`."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -38,32 +47,35 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.add_argument("--data", required=True, help="a data folder or a warehouse to read")
+    command.add_argument("--save", help="write the result to this new folder instead of showing it")
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parameters = inspect.signature(job).parameters
+    for name, (flag, details) in _OPTIONS.items():
+        if name in parameters:
+            command.add_argument(flag, dest=name, default=argparse.SUPPRESS, **details)
+    if "study" in parameters:
+        for setting, default in asdict(DEFAULT_STUDY).items():
+            flag = f"--{setting.replace('_', '-')}"
+            command.add_argument(flag, type=type(default), default=default, help="%(default)s")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="peerlens", description="Run one benchmarking job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        text, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--save", help="write the result to this new folder instead of showing it")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        if "out_dir" in takes:
-            command.add_argument("--out", help="warehouse folder for the tables that the job stores")
-        if "study" in takes:
-            for setting, default in asdict(DEFAULT_STUDY).items():
-                option = f"--{setting.replace('_', '-')}"
-                command.add_argument(option, type=type(default), default=default, help="%(default)s")
+        text = inspect.getdoc(job)
+        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then show or save its result."""
     given = vars(_parser().parse_args(arguments))
-    options = {}
-    if "out" in given:
-        options["out_dir"] = given["out"]
-    if "focus" in given:
-        options["study"] = Study(**{setting: given[setting] for setting in asdict(DEFAULT_STUDY)})
+    options = {name: given[name] for name in _OPTIONS if name in given}
+    if settings := {name: given[name] for name in asdict(DEFAULT_STUDY) if name in given}:
+        options["study"] = Study(**settings)
     result = jobs()[given["job"]](build_session(given["master"]), given["data"], **options)
     if given["save"]:
         result.write.parquet(given["save"])

@@ -27,7 +27,8 @@ def unpadded(field: Column) -> Column:
 
 def _extract(field: Column, pattern: str) -> Column:
     """The pattern's one group if the whole unpadded field matches, else null."""
-    return F.nullif(F.regexp_extract(unpadded(field), rf"\A{pattern}\z", 1), F.lit(""))
+    padded = rf"\A[{_PADDING}]*{pattern}[{_PADDING}]*\z"
+    return F.nullif(F.regexp_extract(field, padded, 1), F.lit(""))
 
 
 def field_value(field: Column) -> Column:

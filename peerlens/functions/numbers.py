@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlens.schemas import MEAN, VALUE
+from peerlens.schemas import VALUE
 
 
 def to_units(number: Column, scale: int = VALUE.scale) -> Column:
@@ -20,15 +20,9 @@ def from_units(units: Column, scale: int = VALUE.scale) -> Column:
     return units.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))
 
 
-def mean_of(total: Column, count: Column) -> Column:
-    """The mean behind a pre-aggregated total and count, equal to ``avg`` over the rows.
-
-    Dividing wide decimals would round twice. Cutting the quotient off one digit past the
-    result's scale and rounding once is exact for any count.
-    """
-    scale = MEAN.scale + 1
-    quotient = F.call_function("div", total * 10**scale, F.nullif(count, F.lit(0)))
-    return from_units(quotient, scale).cast(MEAN)
+def in_year(year: int, figure: Column) -> Column:
+    """Aggregate: a figure of the group's row for one year, null if there is none."""
+    return F.max(F.when(F.col("year") == year, figure))
 
 
 def percent_of(part: Column, whole: Column, precision: int, scale: int) -> Column:

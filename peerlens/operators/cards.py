@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import headline_change, score
+from peerlens.functions.numbers import headline_change, in_year, score
 from peerlens.functions.text import by_sign, fixed, ordinal, phrase, signed
 from peerlens.operators import measures
 from peerlens.schemas import CROSS_SECTION
@@ -21,14 +21,11 @@ def _yearly_comparison(star: Star) -> DataFrame:
     """The years with both a focus value and a members' mean, with each one's period change."""
 
     def change(name: str) -> Column:
-        ends = (
-            F.max(F.when(F.col("year") == year, F.col(name)))
-            for year in (star.study.base_year, star.study.end_year)
-        )
+        ends = (in_year(year, F.col(name)) for year in star.study.ends)
         return headline_change(*(end.over(Window.partitionBy("indicator_code")) for end in ends))
 
     return (
-        measures.evaluate(star, CROSS_SECTION, ["focus_value", "peer_mean", "gap"])
+        measures.yearly_comparison(star)
         .withColumns({"focus_change": change("focus_value"), "peer_change": change("peer_mean")})
         .where(F.col("gap").isNotNull())
     )

@@ -42,9 +42,9 @@ _LOG_RANGE = (math.log(10**-VALUE.scale), math.log(10 ** (VALUE.precision - VALU
 
 def _smoothed_paths(star: Star, indicator: str) -> DataFrame:
     """The fitted log level of each member in the ``first`` and ``last`` year, and its ``band``."""
-    values = star.member_values.where(
+    values = star.where(
         (F.col("indicator_code") == indicator) & star.in_period & (F.col("value") > 0)
-    )
+    ).member_timelines
     lines = values.join(outliers(values), CELL, "left_anti").groupBy("country_code").agg(
         F.count("*").alias("years"),
         *(
@@ -91,7 +91,8 @@ def _club_cores(bands: dict[int, np.ndarray], year_count: int) -> list[list[floa
     waiting, cores = sorted(bands, reverse=True), []
     while waiting:
         runs = np.cumsum([bands[band] for band in waiting], axis=0)
-        passing = [end for end, run in enumerate(runs) if convergence_rate(run, year_count) is not None]
+        rates = [convergence_rate(run, year_count) for run in runs]
+        passing = [end for end, rate in enumerate(rates) if rate is not None]
         end = max(passing, default=0)
         if passing:
             first, last = runs[end][1:3] / runs[end][0]

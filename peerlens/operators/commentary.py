@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import sample_deviation, score
 from peerlens.functions.text import by_sign, fixed, phrase, signed
-from peerlens.operators.grouping import top_per_group
 from peerlens.operators.insights import (
     LEADERS,
     LOOK_ALIKES,
@@ -23,6 +22,7 @@ from peerlens.operators.insights import (
     field_with_focus,
     notable_members,
 )
+from peerlens.primitives.grouping import top_per_group
 from peerlens.schemas import SERIES
 from peerlens.sources.scratch import materialise
 from peerlens.star import Star
@@ -34,7 +34,7 @@ _SUBJECT = ["indicator_code", "subject"]
 
 def _subjects(star: Star, count: int) -> DataFrame:
     """The countries to write about, for each indicator that the focus reports in the last year."""
-    field = field_with_focus(star).where(F.col("year") == star.study.end_year)
+    field = field_with_focus(star.where(F.col("year") == star.study.end_year))
     listed = notable_members(star, field, count).select(*_SUBJECT, "place", "country_code")
     listed = materialise(listed, "commentary-subjects")
     once_per_indicator = listed.where((F.col("subject") == LEADERS) & (F.col("place") == 1))

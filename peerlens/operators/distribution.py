@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import correlation, from_units, sample_deviation, score, to_units
 from peerlens.operators.measures import ALL_YEARS
-from peerlens.operators.ordering import ladder, with_standing
+from peerlens.primitives.ordering import ladder, with_standing
 from peerlens.schemas import CELL, CROSS_SECTION, VALUE
 from peerlens.star import Star
 from peerlens.study import HEADLINE_INDICATORS
@@ -77,7 +77,7 @@ def indicator_correlation(
     pairs = rows.groupBy(*pair).agg(of(first, value).alias("x"), of(second, value).alias("y"))
     sides = star.only_members(pairs.dropna()).unpivot(pair, ["x", "y"], "indicator_code", "value")
     middle_place = F.col("rows_ahead") + (F.col("ties") + 1) / 2
-    ranked = with_standing(sides, CROSS_SECTION, value).groupBy(*pair).agg(
+    ranked = with_standing(sides, CROSS_SECTION, value, star.member_count).groupBy(*pair).agg(
         *(of(side, value).alias(side) for side in "xy"),
         *(of(side, middle_place).alias(f"{side}_place") for side in "xy"),
     )
@@ -111,10 +111,12 @@ def approx_standing(star: Star) -> DataFrame:
     below it by binary search. The error is under one step plus the sketch's own: about 0.009.
     """
     steps = 2**STANDING_BITS
-    values = star.directed_values.withColumn("score", score(F.col("value")).cast("double"))
-    sketch = F.percentile_approx("score", [step / steps for step in range(1, steps)], SKETCH_ACCURACY)
+    values = star.only_directed(star.member_values)
+    values = values.withColumn("score", score(F.col("value")).cast("double"))
+    shares = [step / steps for step in range(1, steps)]
+    sketch = F.percentile_approx("score", shares, SKETCH_ACCURACY)
     cuts = values.groupBy(*CROSS_SECTION).agg(sketch.alias("cuts"))
-    placed = values.join(star.shared(cuts), CROSS_SECTION).withColumn("below", F.lit(0))
+    placed = star.with_summary(values, cuts).withColumn("below", F.lit(0))
     for bit in reversed(range(STANDING_BITS)):
         probe = F.col("below") + 2**bit
         passed = F.get("cuts", probe - 1) < F.col("score")

@@ -30,9 +30,9 @@ def _examples(star: Star, indicators: Sequence[str], year: int) -> DataFrame:
     """Every value that follows two others in a row, with its features and the ``next_value``."""
     history = Window.partitionBy(*SERIES).orderBy("year")
     has_next = F.lead("year").over(history) == F.col("year") + 1
+    known = star.where(F.col("indicator_code").isin(*indicators) & (F.col("year") <= year))
     return (
-        star.member_values.where(F.col("indicator_code").isin(*indicators) & (F.col("year") <= year))
-        .withColumn("level", F.col("value").cast("double"))
+        known.member_timelines.withColumn("level", F.col("value").cast("double"))
         .withColumn("step", (F.col("value") - year_before("value")).cast("double"))
         .withColumns(
             {
@@ -65,7 +65,8 @@ def _fit(examples: DataFrame) -> dict[str, list[float]]:
     for indicator, sums in scaled.groupBy("indicator_code").agg(F.array(*products)).collect():
         moments = np.array(sums, dtype=float).reshape(len(prior), -1)
         system = moments[:, :-1] + PRIOR_STRENGTH * np.eye(len(prior))
-        weights[indicator] = np.linalg.solve(system, moments[:, -1] + PRIOR_STRENGTH * prior).tolist()
+        targets = moments[:, -1] + PRIOR_STRENGTH * prior
+        weights[indicator] = np.linalg.solve(system, targets).tolist()
     return weights
 
 

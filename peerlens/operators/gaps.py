@@ -6,17 +6,29 @@ for every indicator; the published aggregate is weighted by population and may b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.numbers import in_year
+from peerlens.functions.tallies import own_mean, pooled_mean
 from peerlens.functions.text import by_sign, constant_side, phrase, signed
+from peerlens.primitives.cells import pack_tallies, unpack
+from peerlens.primitives.grouping import splittable
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
 
-def peer_means(member_rows: DataFrame) -> DataFrame:
-    """The unweighted ``peer_mean`` of the given rows per indicator and year."""
-    return member_rows.groupBy(*CROSS_SECTION).agg(F.avg("value").alias("peer_mean"))
+def peer_means(star: Star) -> DataFrame:
+    """The unweighted ``peer_mean`` of the members' fact rows, per cross-section that has one."""
+    members = star.where(F.col("value").isNotNull()).tallies.where("is_member")
+    return members.groupBy(*CROSS_SECTION).agg(pooled_mean().alias("peer_mean"))
+
+
+def member_gaps(star: Star) -> DataFrame:
+    """The members' yearly values, each with its ``gap`` to the mean of those values."""
+    values = star.member_values
+    means = values.groupBy(*CROSS_SECTION).agg(F.avg("value").alias("mean"))
+    return star.with_summary(values, means).withColumn("gap", F.col("value") - F.col("mean"))
 
 
 def _rows_of(star: Star, country_code: str, name: str) -> DataFrame:
@@ -33,7 +45,7 @@ def _focus_gap(star: Star, baselines: DataFrame, baseline: str) -> DataFrame:
 
 def focus_gap_to_peer_mean(star: Star) -> DataFrame:
     """Each fact row of the focus country against the members' mean; positive is above it."""
-    return _focus_gap(star, star.shared(peer_means(star.member_rows)), "peer_mean")
+    return _focus_gap(star, splittable(peer_means(star)), "peer_mean")
 
 
 def focus_gap_to_aggregate(star: Star) -> DataFrame:
@@ -44,13 +56,14 @@ def focus_gap_to_aggregate(star: Star) -> DataFrame:
 
 def member_gap_labels(star: Star) -> DataFrame:
     """Every member's gap to the members' mean as a number, as a side and as signed text."""
-    own = star.valued_rows.groupBy(*SERIES, "year").agg(F.avg("value").alias("own_mean"))
-    gaps = star.only_members(own).join(star.shared(peer_means(star.member_rows)), CROSS_SECTION)
-    gap = F.col("own_mean") - F.col("peer_mean")
+    cells = unpack(star.only_members(pack_tallies(star.valued_rows)))
+    means = cells.groupBy(*CROSS_SECTION).agg(pooled_mean().alias("peer_mean"))
+    gaps = star.with_summary(cells, means).withColumn("gap", own_mean() - F.col("peer_mean"))
+    gap = F.col("gap")
     return star.with_indicator(gaps, "gap_unit").select(
         *SERIES,
         "year",
-        gap.alias("gap"),
+        "gap",
         by_sign(gap, "below", "at", "above").alias("side"),
         phrase(signed(gap), " ", F.col("gap_unit")).alias("gap_text"),
     )
@@ -58,20 +71,14 @@ def member_gap_labels(star: Star) -> DataFrame:
 
 def gap_convergence(star: Star) -> DataFrame:
     """Whether each member ended the period closer to the members' mean than it began."""
-    values = star.member_values.where(star.in_period)
-    gap = F.col("value") - F.col("peer_mean")
-
-    def gap_in(year: int) -> Column:
-        return F.max(F.when(F.col("year") == year, gap))
-
-    first, last = star.study.base_year, star.study.end_year
-    widening = F.abs(gap_in(last)) - F.abs(gap_in(first))
+    (first, last), gap = star.study.ends, F.col("gap")
+    widening = F.abs(in_year(last, gap)) - F.abs(in_year(first, gap))
     return (
-        values.join(star.shared(peer_means(values)), CROSS_SECTION)
+        member_gaps(star.where(star.in_period))
         .groupBy(*SERIES)
         .agg(
-            gap_in(first).alias(f"gap_{first}"),
-            gap_in(last).alias(f"gap_{last}"),
+            in_year(first, gap).alias(f"gap_{first}"),
+            in_year(last, gap).alias(f"gap_{last}"),
             by_sign(widening, "closer", "same", "further").alias("verdict"),
             constant_side(gap).alias("side"),
             F.min(F.struct(F.abs(gap), "year"))["year"].alias("closest_year"),

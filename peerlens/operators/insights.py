@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import headline_change, score
+from peerlens.functions.numbers import headline_change, in_year, score
 from peerlens.functions.text import by_sign, constant_side, ordinal, phrase, signed
 from peerlens.operators import measures
-from peerlens.operators.grouping import top_per_group
+from peerlens.primitives.grouping import for_lookup, top_per_group
 from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
 
@@ -17,43 +17,47 @@ LEADERS, LOOK_ALIKES = "leaders", "look_alikes"
 
 def trend_insights(star: Star) -> DataFrame:
     """Per indicator: the focus country's side of the mean, who improved faster, and the gap."""
-    first, last = star.study.base_year, star.study.end_year
-
-    def at(year: int, name: str) -> Column:
-        return F.max(F.when(F.col("year") == year, F.col(name)))
-
-    widening = F.abs(at(last, "gap")) - F.abs(at(first, "gap"))
+    first, last = star.study.ends
+    gap, focus, peers = (_at_ends(star, name) for name in ("gap", "focus_value", "peer_mean"))
     findings = (
-        measures.evaluate(star, CROSS_SECTION, ["focus_value", "peer_mean", "gap"])
-        .where(star.in_period)
+        measures.yearly_comparison(star.where(star.in_period))
         .groupBy("indicator_code")
         .agg(
             constant_side(F.col("gap")).alias("side"),
-            at(first, "gap").alias(f"gap_{first}"),
-            at(last, "gap").alias(f"gap_{last}"),
-            by_sign(widening, "narrowed", "same", "widened").alias("gap_trend"),
-            headline_change(at(first, "focus_value"), at(last, "focus_value")).alias("focus_change"),
-            headline_change(at(first, "peer_mean"), at(last, "peer_mean")).alias("peer_change"),
-            ((at(first, "focus_value") > 0) & (at(first, "peer_mean") > 0)).alias("has_base"),
+            gap[first].alias(f"gap_{first}"),
+            gap[last].alias(f"gap_{last}"),
+            _gap_trend(gap[first], gap[last]).alias("gap_trend"),
+            headline_change(focus[first], focus[last]).alias("focus_change"),
+            headline_change(peers[first], peers[last]).alias("peer_change"),
+            ((focus[first] > 0) & (peers[first] > 0)).alias("has_base"),
         )
         .where(F.col("has_base") & F.col("gap_trend").isNotNull())
-        .join(star.directions, "indicator_code")
     )
     lead = score(F.col("focus_change") - F.col("peer_change"))
     return (
-        findings.withColumn("faster", by_sign(lead, "focus", "tie", "peers"))
+        star.only_directed(findings)
+        .withColumn("faster", by_sign(lead, "focus", "tie", "peers"))
         .withColumn("commentary", _trend_sentence(star))
         .drop("has_base", "direction")
     )
 
 
+def _at_ends(star: Star, name: str) -> dict[int, Column]:
+    """Aggregates: a yearly figure in the first and in the last year of the period."""
+    return {year: in_year(year, F.col(name)) for year in star.study.ends}
+
+
+def _gap_trend(before: Column, after: Column) -> Column:
+    return by_sign(F.abs(after) - F.abs(before), "narrowed", "same", "widened")
+
+
 def _wording(name: str, **texts: str) -> Column:
     """The text for each value of a finding."""
     return F.coalesce(*(F.when(F.col(name) == value, text) for value, text in texts.items()))
 
 
 def _trend_sentence(star: Star) -> Column:
-    first, last = star.study.base_year, star.study.end_year
+    first, last = star.study.ends
     return phrase(
         star.focus_label,
         _wording("side", above=" stayed above", below=" stayed below", mixed=" met or crossed"),
@@ -75,7 +79,7 @@ def _trend_sentence(star: Star) -> Column:
 def field_with_focus(star: Star) -> DataFrame:
     """The members' directed values beside the ``focus_value`` of the same indicator and year."""
     focus = star.values_of(star.study.focus, "focus_value")
-    return star.directed_values.join(star.shared(focus), CROSS_SECTION)
+    return star.only_directed(star.member_values).join(for_lookup(focus), CROSS_SECTION)
 
 
 def notable_members(star: Star, field: DataFrame, count: int) -> DataFrame:
@@ -99,7 +103,10 @@ def ranking_insights(star: Star, count: int = 3) -> DataFrame:
     is_better = score(F.col("value") - F.col("focus_value")) < 0
     ranks = (
         field.groupBy(*CROSS_SECTION)
-        .agg((F.count_if(is_better) + 1).alias("focus_rank"), F.count_if(~star.is_focus).alias("others"))
+        .agg(
+            (F.count_if(is_better) + 1).alias("focus_rank"),
+            F.count_if(~star.is_focus).alias("others"),
+        )
         .where(F.col("others") > 0)
     )
     leads = F.col("subject") == LEADERS
@@ -124,3 +131,23 @@ def ranking_insights(star: Star, count: int = 3) -> DataFrame:
         ".",
     )
     return ranks.join(lists, CROSS_SECTION).withColumn("commentary", sentence).drop("others")
+
+
+def standing_trend(star: Star, count: int = 3) -> DataFrame:
+    """Per indicator: did the focus country gain places over the period, and near the leaders?
+
+    A country can improve, and even outpace the mean, while doing neither.
+    """
+    first, last = star.study.ends
+    rank, gap = _at_ends(star, "focus_rank"), _at_ends(star, "gap_to_leaders")
+    return (
+        ranking_insights(star.where(F.col("year").isin(first, last)), count)
+        .groupBy("indicator_code")
+        .agg(
+            *(rank[year].alias(f"rank_{year}") for year in rank),
+            (rank[first] - rank[last]).alias("places_gained"),
+            *(gap[year].alias(f"gap_to_leaders_{year}") for year in gap),
+            _gap_trend(gap[first], gap[last]).alias("gap_trend"),
+        )
+        .where(F.col("places_gained").isNotNull())
+    )

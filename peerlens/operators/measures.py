@@ -7,40 +7,49 @@ over rows, never over smaller means.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import headline_change, mean_of, score
-from peerlens.operators.ordering import with_standing
-from peerlens.schemas import MEAN
+from peerlens.functions.numbers import headline_change, score
+from peerlens.functions.tallies import own_mean, pooled_mean, pooled_tally
+from peerlens.primitives.cells import pack_tallies, unpack
+from peerlens.primitives.grouping import for_lookup, named
+from peerlens.primitives.ordering import with_standing
+from peerlens.schemas import CROSS_SECTION, MEAN, SERIES
 from peerlens.star import Star
 
 ALL_YEARS = "all"
 PERIOD = ["indicator_code", "period"]
 
 
+def _comparison(star: Star) -> dict[str, Column]:
+    focus, peers = pooled_mean(star.is_focus), pooled_mean(F.col("is_member"))
+    return {"focus_value": focus, "peer_mean": peers, "gap": focus - peers}
+
+
+def anchor_measures(star: Star, mean_in: Callable[[str, int], Column]) -> dict[str, Column]:
+    """The 'focus' and the 'peer' mean in the first and last year, and their percent changes."""
+    first, last = star.study.ends
+    levels, changes = {}, {}
+    for subject in ("focus", "peer"):
+        start, end = mean_in(subject, first), mean_in(subject, last)
+        levels |= {f"{subject}_{first}": start, f"{subject}_{last}": end}
+        changes[f"{subject}_change"] = headline_change(start, end)
+    return levels | changes
+
+
+def _anchors(star: Star) -> dict[str, Column]:
+    rows = {"focus": star.is_focus, "peer": F.col("is_member")}
+    return anchor_measures(
+        star, lambda subject, year: pooled_mean(rows[subject] & (F.col("year") == year))
+    )
+
+
 def catalogue(star: Star) -> dict[str, Column]:
-    """Every measure by name, as an aggregate over fact rows that carry ``is_member``."""
-    first, last = star.study.base_year, star.study.end_year
-    subjects = {"focus": star.is_focus, "peer": F.col("is_member")}
-
-    def mean_where(condition: Column) -> Column:
-        return F.avg(F.when(condition, F.col("value")))
-
-    measures = {
-        "selected_value": F.avg("value"),
-        "focus_value": mean_where(subjects["focus"]),
-        "peer_mean": mean_where(subjects["peer"]),
-    }
-    measures["gap"] = measures["focus_value"] - measures["peer_mean"]
-    for subject, rows in subjects.items():
-        start, end = (mean_where(rows & (F.col("year") == year)) for year in (first, last))
-        measures[f"{subject}_{first}"] = start
-        measures[f"{subject}_{last}"] = end
-        measures[f"{subject}_change"] = headline_change(start, end)
-    return measures
+    """Every measure by name, as an aggregate over the star's tallies."""
+    return {"selected_value": pooled_mean(), **_comparison(star), **_anchors(star)}
 
 
 def evaluate(star: Star, by: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -48,61 +57,48 @@ def evaluate(star: Star, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     measures = catalogue(star)
     if unknown := [name for name in names if name not in measures]:
         raise ValueError(f"unknown measures {unknown}; choose from {sorted(measures)}")
-    rows = star.with_membership(star.fact)
-    return rows.groupBy(*by).agg(*(measures[name].alias(name) for name in names))
+    return star.tallies.groupBy(*by).agg(*(measures[name].alias(name) for name in names))
 
 
-def anchor_year_change(star: Star) -> DataFrame:
-    """The focus country's and the members' means at both ends of the period, and their changes."""
-    ends = (star.study.base_year, star.study.end_year)
-    levels = [f"{subject}_{year}" for subject in ("focus", "peer") for year in ends]
-    return evaluate(star, ["indicator_code"], [*levels, "focus_change", "peer_change"])
+def yearly_comparison(star: Star) -> DataFrame:
+    """The focus country's mean, the members' mean and their gap, per indicator and year."""
+    return star.tallies.groupBy(*CROSS_SECTION).agg(*named(_comparison(star)))
 
 
-def _with_period(rows: DataFrame) -> DataFrame:
-    """Count every row once in its own year's ``period`` and once in all years together."""
-    periods = F.array(F.col("year").cast("string"), F.lit(ALL_YEARS))
-    return rows.withColumn("period", F.explode(periods))
+def anchor_year_change(star: Star) -> DataFrame:
+    """The focus country's and the members' means at both ends of the period, and their changes."""
+    return star.tallies.groupBy("indicator_code").agg(*named(_anchors(star)))
 
 
-def _member_means(star: Star) -> DataFrame:
-    by_country = _with_period(star.valued_rows).groupBy(*PERIOD, "country_code")
-    return star.only_members(by_country.agg(F.avg("value").alias("country_value")))
+def _country_means(star: Star, rows: DataFrame) -> DataFrame:
+    """Each country's tally and its mean, ``country_value``, in every year and in all together."""
+    cells = unpack(star.with_membership(pack_tallies(rows)))
+    yearly = cells.withColumn("period", F.col("year").cast("string")).drop("year")
+    overall = cells.groupBy(*SERIES, "is_member").agg(*pooled_tally())
+    periods = yearly.unionByName(overall.withColumn("period", F.lit(ALL_YEARS)))
+    return periods.withColumn("country_value", own_mean())
 
 
 def _focus_means(star: Star) -> DataFrame:
-    by_period = _with_period(star.valued_rows.where(star.is_focus)).groupBy(*PERIOD)
-    return star.shared(by_period.agg(F.avg("value").alias("focus_value")))
+    periods = F.array(F.col("year").cast("string"), F.lit(ALL_YEARS))
+    rows = star.valued_rows.where(star.is_focus).withColumn("period", F.explode(periods))
+    return for_lookup(rows.groupBy(*PERIOD).agg(F.avg("value").alias("focus_value")))
 
 
 def overview_page(star: Star) -> DataFrame:
     """Focus value, members' mean, gap and number of reporting members, per year and overall."""
-    totals = (
-        _with_period(star.fact)
-        .groupBy(*PERIOD, "country_code")
-        .agg(F.sum("value").alias("total"), F.count("value").alias("count"))
-    )
-
-    def mean_where(condition: Column) -> Column:
-        return mean_of(*(F.sum(F.when(condition, F.col(name))) for name in ("total", "count")))
-
-    focus, peers = mean_where(star.is_focus), mean_where(F.col("is_member"))
-    return (
-        star.with_membership(totals)
-        .groupBy(*PERIOD)
-        .agg(
-            focus.alias("focus_value"),
-            peers.alias("peer_mean"),
-            (focus - peers).alias("gap"),
-            F.count_if(F.col("is_member") & (F.col("count") > 0)).alias("member_count"),
-        )
+    countries = _country_means(star, star.keyed_rows)
+    return countries.groupBy(*PERIOD).agg(
+        *named(_comparison(star)),
+        F.count_if(F.col("is_member") & (F.col("count") > 0)).alias("member_count"),
     )
 
 
 def ranking_page(star: Star) -> DataFrame:
     """Each member's value, dense rank from the lowest, sort key and closeness to the focus."""
     value = F.col("country_value")
-    ranked = with_standing(_member_means(star), PERIOD, value, MEAN)
+    members = _country_means(star, star.valued_rows).where("is_member")
+    ranked = with_standing(members, PERIOD, value, star.member_count, MEAN)
     compared = ranked.join(_focus_means(star), PERIOD, "left")
     distance = F.abs(value - F.col("focus_value"))
     return star.with_indicator(compared, "direction").select(
@@ -126,11 +122,10 @@ def focus_rank(star: Star, missing_as_zero: bool = False) -> DataFrame:
 
     Members without a value take no place, or with ``missing_as_zero`` the place of zero.
     """
-    value, focus = F.col("country_value"), F.col("focus_value")
+    value, focus = F.when(F.col("is_member"), F.col("country_value")), F.col("focus_value")
     ranks = (
-        _member_means(star)
+        _country_means(star, star.valued_rows)
         .join(_focus_means(star), PERIOD)
-        .unionByName(_focus_means(star), allowMissingColumns=True)
         .groupBy(*PERIOD, "focus_value")
         .agg(
             dense_rank_of(focus, value).alias("focus_rank"),
@@ -139,7 +134,7 @@ def focus_rank(star: Star, missing_as_zero: bool = False) -> DataFrame:
         )
     )
     if missing_as_zero:
-        some_missing = F.col("member_count") < star.members.agg(F.count("*")).scalar()
+        some_missing = F.col("member_count") < star.member_count
         adds_place = some_missing & (F.col("zero_count") == 0) & (focus > 0)
         ranks = ranks.withColumn("focus_rank", F.col("focus_rank") + adds_place.cast("long"))
     return ranks.select(*PERIOD, "focus_rank", "member_count")

@@ -5,37 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.operators.grouping import latest_per_key, stack
 from peerlens.operators.quality import MAX_CODE_LENGTH, has_binary_flags
+from peerlens.primitives.cells import GREATEST_VALUE, align, pack, to_cells, unpack
+from peerlens.primitives.grouping import latest_per_key
 from peerlens.schemas import CELL, COUNTRIES
 
 
 def compact(fact: DataFrame) -> DataFrame:
     """One row per cell with its greatest value and the number of rows that it came from."""
-    return fact.groupBy(*CELL).agg(F.max("value").alias("value"), F.count("*").alias("source_rows"))
+    return to_cells(fact, **GREATEST_VALUE, source_rows="count(*)")
 
 
 def merge_cells(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Every cell of either side with its new and old value and the ``action`` that it takes.
 
-    A staged cell wins even without a value. One aggregation both folds each side's repeated
-    rows and matches the sides.
+    A staged cell wins even without a value.
     """
-    is_staged = F.col("side") == "staged"
-    sides = stack({"stored": stored, "staged": staged}, "side").groupBy(*CELL).agg(
-        F.max(F.when(is_staged, F.col("value"))).alias("staged_value"),
-        F.max(F.when(~is_staged, F.col("value"))).alias("old_value"),
-        F.bool_or(is_staged).alias("in_staging"),
-        F.bool_or(~is_staged).alias("in_fact"),
+    sides = align(
+        pack(stored, old_value="max(value)", stored_rows="count(*)"),
+        pack(staged, staged_value="max(value)", staged_rows="count(*)"),
     )
+    is_stored, is_staged = F.col("stored_rows") > 0, F.col("staged_rows") > 0
+    old, new = F.col("old_value"), F.col("staged_value")
     action = (
-        F.when(~F.col("in_fact"), "inserted")
-        .when(~F.col("in_staging"), "kept")
-        .when(F.col("staged_value").eqNullSafe(F.col("old_value")), "unchanged")
-        .otherwise("updated")
+        F.when(is_stored & is_staged, F.when(new.eqNullSafe(old), "unchanged").otherwise("updated"))
+        .when(is_staged, "inserted")
+        .otherwise("kept")
     )
-    value = F.when(F.col("in_staging"), F.col("staged_value")).otherwise(F.col("old_value"))
-    return sides.select(*CELL, value.alias("value"), "old_value", action.alias("action"))
+    value = F.when(is_staged, new).otherwise(old)
+    return unpack(sides).select(*CELL, value.alias("value"), "old_value", action.alias("action"))
 
 
 def _rejection_reason() -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import to_units
-from peerlens.operators.grouping import splittable, top_per_group
-from peerlens.operators.kernels import nearest_in_box
+from peerlens.primitives.grouping import splittable, top_per_group
+from peerlens.primitives.kernels import nearest_in_box
 from peerlens.schemas import VALUE
 from peerlens.sources.scratch import materialise
 from peerlens.star import Star
@@ -44,9 +44,9 @@ def _position(length: int) -> Column:
     axes = []
     for axis in range(length):
         norm = _GRID * math.sqrt((2 if axis else 1) / length)
-        weights = (norm * math.cos(math.pi * axis * (step + 0.5) / length) for step in range(length))
-        terms = " + ".join(f"profile[{step}] * {weight:.17e}" for step, weight in enumerate(weights))
-        axes.append(F.floor(F.expr(terms)))
+        waves = (math.cos(math.pi * axis * (step + 0.5) / length) for step in range(length))
+        terms = (f"profile[{step}] * {norm * wave:.17e}" for step, wave in enumerate(waves))
+        axes.append(F.floor(F.expr(" + ".join(terms))))
     return F.array(*axes)
 
 
@@ -66,7 +66,8 @@ def _cuts(placed: DataFrame, length: int, box_size: int) -> DataFrame:
                 top.alias("top"),
             )
         )
-    boxes = placed.groupBy("box").agg(F.count("*").alias("size"), F.greatest(*options).alias("best"))
+    best = F.greatest(*options).alias("best")
+    boxes = placed.groupBy("box").agg(F.count("*").alias("size"), best)
     # Keeping every cut below the top value ensures that the box really splits.
     cuts = F.transform("best.quantiles", lambda cut: F.least(cut, F.col("best.top") - 1))
     overfull = boxes.where(F.col("size") > box_size)
@@ -115,8 +116,10 @@ def _in_role(rows: DataFrame, asks: bool, resides: bool) -> DataFrame:
     return rows.withColumns({"asks": F.lit(asks), "resides": F.lit(resides)})
 
 
-def _search_abroad(residents: DataFrame, visitors: DataFrame, count: int, box_size: int) -> DataFrame:
-    """Search the boxes that points visit. A much visited box is copied, to share out its visitors."""
+def _search_abroad(
+    residents: DataFrame, visitors: DataFrame, count: int, box_size: int
+) -> DataFrame:
+    """Search the boxes that points visit. A busy box is copied, to share out its visitors."""
     copies = visitors.groupBy("box").agg(F.ceil(F.count("*") / box_size).alias("copies"))
     sharded = visitors.join(splittable(copies), "box").withColumn(
         "copy", F.pmod(F.xxhash64("country_code"), "copies")

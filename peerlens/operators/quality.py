@@ -11,6 +11,8 @@ from peerlens.functions.fields import KEY_PARTS, NULL_MARK, field_quality, key_l
 from peerlens.functions.numbers import from_units, to_units
 from peerlens.functions.text import ascii_upper
 from peerlens.operators.loading import year_fields
+from peerlens.primitives.cells import to_cells
+from peerlens.primitives.grouping import named
 from peerlens.schemas import CELL, SERIES, VALUE
 from peerlens.star import Star
 from peerlens.study import RENEWABLES
@@ -68,7 +70,7 @@ def series_catalog(staging: DataFrame, countries: DataFrame) -> DataFrame:
     return (
         by_geo.join(countries, F.col("geo") == F.col("country_code"), "left")
         .groupBy("dataset", "series")
-        .agg(*(size.alias(name) for name, size in sizes.items()))
+        .agg(*named(sizes))
         .select(
             "dataset",
             F.coalesce("series", F.lit("malformed")).alias("series"),
@@ -218,8 +220,8 @@ def integrity_offenders(star: Star) -> DataFrame:
     with the number of rows too many.
     """
     surplus = (
-        star.fact.groupBy(*CELL)
-        .agg((F.count("*") - 1).alias("violations"))
+        to_cells(star.fact, row_count="count(*)")
+        .select(*CELL, (F.col("row_count") - 1).alias("violations"))
         .where(F.col("violations") > 0)
         .withColumn("rule_name", F.lit("extra_rows"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import varies
-from peerlens.operators.kernels import year_effects
+from peerlens.primitives.kernels import year_effects
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
@@ -16,7 +16,8 @@ MIN_POINTS = 3
 def trend_projection(star: Star, target_year: int = 2030) -> DataFrame:
     """A straight line through every member series of three or more years, extended to a year."""
     # Measuring from the series' lowest value, in decimals, keeps small trends on high levels sharp.
-    values = star.member_values.withColumn("floor", F.min("value").over(Window.partitionBy(*SERIES)))
+    floor = F.min("value").over(Window.partitionBy(*SERIES))
+    values = star.member_timelines.withColumn("floor", floor)
     height, years_on = F.col("value") - F.col("floor"), F.col("year") - target_year
     return (
         values.groupBy(*SERIES)
@@ -62,7 +63,7 @@ def coverage_adjusted_trend(star: Star) -> DataFrame:
     reports. Spark sums these terms, so the exact solution takes a years-by-years matrix per
     indicator however many members there are.
     """
-    values = star.member_values
+    values = star.member_timelines
     patterns = (
         values.groupBy(*SERIES)
         .agg(
@@ -89,6 +90,7 @@ def coverage_adjusted_trend(star: Star) -> DataFrame:
         overlaps.join(totals, CROSS_SECTION)
         .groupBy("indicator_code")
         .applyInPandas(
-            year_effects, "indicator_code string, year int, member_count bigint, adjusted_mean double"
+            year_effects,
+            "indicator_code string, year int, member_count bigint, adjusted_mean double",
         )
     )

@@ -12,10 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.operators.grouping import latest_per_key, splittable
-from peerlens.operators.ordering import with_adjacent, with_range_blocks
+from peerlens.primitives.cells import align, pack, to_cells, unpack
+from peerlens.primitives.grouping import latest_per_key
+from peerlens.primitives.ordering import with_adjacent, with_range_blocks
 from peerlens.schemas import CELL, SERIES
-from peerlens.star import to_cells
 
 REVISION_ORDER = ["published_at", "revision_id"]
 ACTIVITY_KEY = ["published_day", "indicator_code"]
@@ -46,9 +46,16 @@ def fact_as_of(fact: DataFrame, revisions: DataFrame, moment: datetime) -> DataF
     if moment.tzinfo is None:
         raise ValueError("the moment needs a time zone")
     known = latest_revisions(revisions.where(F.col("received_at") < F.lit(moment)))
-    untouched = to_cells(fact).join(known, CELL, "left_anti")
-    revised = known.where(~F.col("is_delete")).select(*CELL, "value", "revision_id")
-    return untouched.unionByName(revised, allowMissingColumns=True)
+    revised = pack(
+        known,
+        revised_value="max(value)",
+        is_delete="max(is_delete)",
+        revision_id="max(revision_id)",
+    )
+    cells = unpack(align(pack(fact), revised))
+    value = F.when(F.col("revision_id").isNull(), F.col("value")).otherwise(F.col("revised_value"))
+    existing = cells.where(~F.col("is_delete").eqNullSafe(True))
+    return existing.select(*CELL, value.alias("value"), "revision_id")
 
 
 def history(revisions: DataFrame) -> DataFrame:
@@ -145,11 +152,11 @@ def value_moves(fact: DataFrame, revisions: DataFrame, percent: int = ALERT_PERC
     keyed = usable(revisions).distinct()
     ordered = with_range_blocks(keyed, [*CELL, *REVISION_ORDER])
     chained = with_adjacent(ordered, CELL, REVISION_ORDER, ["value"])
-    loaded = to_cells(fact.join(keyed, CELL, "left_semi")).withColumnRenamed("value", "loaded_value")
+    loaded = to_cells(fact.join(keyed, CELL, "left_semi"), loaded_value="max(value)")
     is_first = F.col("previous").isNull()
     old = F.when(is_first, F.col("loaded_value")).otherwise(F.col("previous.value"))
     is_alert = F.abs(F.col("value") - old) * 100 > F.abs(old) * percent
-    return chained.join(splittable(loaded), CELL, "left").select(
+    return chained.join(loaded, CELL, "left").select(
         "revision_id",
         "published_at",
         *SERIES,

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import mean_of
+from peerlens.functions.numbers import in_year
+from peerlens.functions.tallies import TALLY, mean_of, pooled_mean, pooled_tally
 from peerlens.functions.text import ascii_upper, phrase
-from peerlens.operators.grouping import splittable
-from peerlens.operators.measures import dense_rank_of
+from peerlens.operators.measures import anchor_measures, dense_rank_of
+from peerlens.primitives.cells import pack_tallies, running_sums, sum_between
+from peerlens.primitives.grouping import for_lookup, named, splittable
+from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
 
 NO_LABEL = "select indicator"
@@ -59,26 +62,27 @@ def _probes(selections: DataFrame, country_keys: Column) -> DataFrame:
     )
 
 
-def _look_up(probes: DataFrame, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+def _look_up(
+    probes: DataFrame, rows: DataFrame, pooled: DataFrame, totals: Mapping[str, Column]
+) -> DataFrame:
     """Pair probes with the yearly ``totals`` of the rows that they keep, or with nulls if none.
 
-    Totals of single countries are computed only for the series that some probe asks for.
+    ``pooled`` is ``rows`` aggregated over all countries. Totals of single countries are computed
+    only for the series that some probe asks for.
     """
     asked_for = (F.col("wanted_country") == F.col("country_code")) & (
         F.coalesce("wanted_indicator", "indicator_code") == F.col("indicator_code")
     )
     wanted = probes.select("wanted_country", "wanted_indicator").distinct()
-    listed = rows.join(wanted, asked_for, "left_semi")
-    keyed = listed.withColumn("country_key", F.col("country_code")).unionByName(
-        rows, allowMissingColumns=True
-    )
     yearly = (
-        keyed.withColumn("indicator_key", _own_and_all("indicator_code"))
-        .groupBy("country_key", "indicator_key", "year")
-        .agg(*(total.alias(name) for name, total in totals.items()))
+        rows.join(wanted, asked_for, "left_semi")
+        .unionByName(pooled, allowMissingColumns=True)
+        .withColumn("indicator_key", _own_and_all("indicator_code"))
+        .groupBy("country_code", "indicator_key", "year")
+        .agg(*named(totals))
     )
     matches = [
-        F.col("wanted_country").eqNullSafe(F.col("country_key")),
+        F.col("wanted_country").eqNullSafe(F.col("country_code")),
         F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")),
         F.col("can_match") & _in_year_range(),
     ]
@@ -87,69 +91,94 @@ def _look_up(probes: DataFrame, rows: DataFrame, totals: Mapping[str, Column]) -
 
 def selection_measures(star: Star, selections: DataFrame) -> DataFrame:
     """The core measures under every selection. The focus value ignores the country filter."""
-    for_focus = F.col("for_focus")
+    for_focus, is_member = F.col("for_focus"), F.col("is_member")
     selected_probes = _probes(selections, _keys("country_codes"))
     focus_probes = _probes(selections, F.array(F.lit(star.study.focus)))
     probes = selected_probes.withColumn("for_focus", F.lit(False)).unionByName(
         focus_probes.withColumn("for_focus", F.lit(True))
     )
-    member_value = F.when(F.col("is_member"), F.col("value"))
-    totals = {
-        "total": F.sum("value"),
-        "count": F.count("value"),
-        "member_total": F.sum(member_value),
-        "member_count": F.count(member_value),
-    }
-
-    def pooled(which: Column, total: str, count: str) -> Column:
-        return mean_of(F.sum(F.when(which, F.col(total))), F.sum(F.when(which, F.col(count))))
-
+    pooled = star.tallies.groupBy(*CROSS_SECTION, "is_member").agg(*pooled_tally())
+    totals = {name: F.sum(name) for name in TALLY}
+    of_members = {f"member_{name}": F.sum(F.when(is_member, F.col(name))) for name in TALLY}
+    peer_mean = mean_of(*(F.sum(F.when(~for_focus, F.col(name))) for name in of_members))
     focus = F.col("focus_value")
     return (
-        _look_up(probes, star.with_membership(star.valued_rows), totals)
+        _look_up(probes, star.tallies, pooled, totals | of_members)
         .groupBy("selection_id")
         .agg(
-            pooled(~for_focus, "total", "count").alias("selected_value"),
-            pooled(~for_focus, "member_total", "member_count").alias("peer_mean"),
-            pooled(for_focus, "total", "count").alias("focus_value"),
+            pooled_mean(~for_focus).alias("selected_value"),
+            peer_mean.alias("peer_mean"),
+            pooled_mean(for_focus).alias("focus_value"),
         )
         .withColumn("gap", focus - F.col("peer_mean"))
         .withColumn("distance", F.abs(F.col("selected_value") - focus))
     )
 
 
+def selection_anchor_change(star: Star, selections: DataFrame) -> DataFrame:
+    """The focus value and the members' mean at both ends of the period, under every selection.
+
+    The period's ends replace a selection's own years, so the cards show the same change
+    whichever years are selected.
+    """
+    first, last = star.study.ends
+    year = F.col("year")
+    anchored = selections.withColumn("year", F.explode(F.lit([first, last]))).withColumns(
+        {"selection_id": F.struct("selection_id", "year"), "year_from": year, "year_to": year}
+    )
+    figures = selection_measures(star.where(year.isin(first, last)), anchored.drop("year"))
+    means = {"focus": F.col("focus_value"), "peer": F.col("peer_mean")}
+    return (
+        figures.select("selection_id.*", *means.values())
+        .groupBy("selection_id")
+        .agg(*named(anchor_measures(star, lambda subject, end: in_year(end, means[subject]))))
+    )
+
+
 def _with_scope(star: Star, selections: DataFrame) -> DataFrame:
     """Normalise the indicator and year filters, so that selections that mean the same are equal."""
-    years = star.fact.agg(F.struct(F.min("year").alias("first"), F.max("year").alias("last")))
-    return selections.withColumn("years", years.scalar()).select(
+    first_year, last_year = star.fact.agg(F.min("year"), F.max("year")).first()
+    return selections.select(
         "selection_id",
-        _keys("indicator_codes").alias("basket"),
-        F.greatest("year_from", "years.first").alias("year_from"),
-        F.least("year_to", "years.last").alias("year_to"),
+        _keys("indicator_codes").alias("indicator_keys"),
+        F.greatest("year_from", F.lit(first_year)).alias("year_from"),
+        F.least("year_to", F.lit(last_year)).alias("year_to"),
     )
 
 
-def _scope_means(star: Star, scopes: DataFrame) -> DataFrame:
-    """The pooled ``mean`` of every member and the focus country under every scope.
+def _scope_means(star: Star, probes: DataFrame) -> DataFrame:
+    """The pooled ``mean`` of every member and the focus country under every probe's scope.
 
-    Indicators are pooled once per basket of indicators, and only then over each year range.
+    A country's packs are brought together first, so its many means need no shuffle of their own.
     """
-    baskets = scopes.where(F.col("scope_id") == F.col("basket_id")).select(
-        "basket_id", F.explode("basket").alias("wanted_indicator")
-    )
-    yearly = (
-        star.with_membership(star.valued_rows)
+    packs = pack_tallies(star.valued_rows).withColumns({name: running_sums(name) for name in TALLY})
+    in_range = {name: sum_between(name, "year_from", "year_to") for name in TALLY}
+    return (
+        star.with_membership(packs.repartition("country_code"))
         .where(F.col("is_member") | star.is_focus)
         .withColumn("indicator_key", _own_and_all("indicator_code"))
-        .join(baskets, F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")))
-        .groupBy("basket_id", "country_code", "is_member", "year")
-        .agg(F.sum("value").alias("total"), F.count("*").alias("count"))
+        .join(probes, F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")))
+        .withColumns(in_range)
+        .groupBy("scope_id", "country_code", "is_member")
+        .agg(pooled_mean().alias("mean"))
     )
+
+
+def _scope_ranks(star: Star, scopes: DataFrame) -> DataFrame:
+    """The focus value, its ``rank`` and the number of ``members`` in scopes that have values."""
+    wanted = F.explode("indicator_keys").alias("wanted_indicator")
+    probes = scopes.select("scope_id", "year_from", "year_to", wanted)
+    probe_count = probes.count()
+    means = _scope_means(star, for_lookup(probes, probe_count))
+    focus = means.where(star.is_focus).select("scope_id", F.col("mean").alias("focus_value"))
+    member_mean = F.when(F.col("is_member"), F.col("mean"))
     return (
-        yearly.join(scopes.drop("basket"), "basket_id")
-        .where(_in_year_range())
-        .groupBy("scope_id", "country_code", "is_member")
-        .agg(mean_of(F.sum("total"), F.sum("count")).alias("mean"))
+        means.join(for_lookup(focus, probe_count), "scope_id", "left")
+        .groupBy("scope_id", "focus_value")
+        .agg(
+            dense_rank_of(F.col("focus_value"), member_mean).alias("rank"),
+            F.count(member_mean).alias("members"),
+        )
     )
 
 
@@ -159,31 +188,18 @@ def selection_focus_rank(star: Star, selections: DataFrame) -> DataFrame:
     The country filter doesn't apply. Selections that are alike share one scope, which is ranked
     only once.
     """
-    scope = ["basket", "year_from", "year_to"]
+    scope = ["indicator_keys", "year_from", "year_to"]
     scoped = _with_scope(star, selections)
     scopes = (
         scoped.where(F.col("year_from") <= F.col("year_to"))
         .groupBy(*scope)
         .agg(F.min("selection_id").alias("scope_id"))
-        .withColumn("basket_id", F.min("scope_id").over(Window.partitionBy("basket")))
-    )
-    means = _scope_means(star, scopes)
-    focus = means.where(star.is_focus).select("scope_id", F.col("mean").alias("focus_value"))
-    focus_value = F.col("focus_value")
-    ranks = (
-        means.where("is_member")
-        .join(focus, "scope_id", "left")
-        .unionByName(focus, allowMissingColumns=True)
-        .groupBy("scope_id", "focus_value")
-        .agg(
-            dense_rank_of(focus_value, F.col("mean")).alias("rank"),
-            F.count("mean").alias("members"),
-        )
     )
-    return scoped.join(splittable(scopes.join(ranks, "scope_id")), scope, "left").select(
+    ranks = scopes.join(_scope_ranks(star, scopes), "scope_id")
+    return scoped.join(splittable(ranks), scope, "left").select(
         "selection_id",
         "focus_value",
-        F.when(focus_value.isNotNull(), F.col("rank")).alias("focus_rank"),
+        F.when(F.col("focus_value").isNotNull(), F.col("rank")).alias("focus_rank"),
         F.coalesce("members", F.lit(0)).alias("member_count"),
     )
 
@@ -192,7 +208,8 @@ def selected_indicator(star: Star, selections: DataFrame) -> DataFrame:
     """The only indicator among the rows that each selection keeps; null for none or several."""
     span = {"first": F.min("indicator_code"), "last": F.max("indicator_code")}
     only = F.when(F.min("first") == F.max("last"), F.min("first"))
-    found = _look_up(_probes(selections, _keys("country_codes")), star.fact, span)
+    pooled = star.fact.select(*CROSS_SECTION).distinct()
+    found = _look_up(_probes(selections, _keys("country_codes")), star.fact, pooled, span)
     return found.groupBy("selection_id").agg(only.alias("indicator_code"))
 
 

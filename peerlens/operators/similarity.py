@@ -5,42 +5,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.operators.grouping import top_per_group
-from peerlens.operators.ordering import value_block, with_adjacent
+from peerlens.limits import fits_window
+from peerlens.primitives.grouping import for_lookup, top_per_group
+from peerlens.primitives.ordering import value_block, with_adjacent
 from peerlens.schemas import CELL, CROSS_SECTION
 from peerlens.star import Star
 
 
-def nearest_peers(star: Star) -> DataFrame:
-    """For every member's value, the other member with the closest one; ties go to the smaller code.
+def _peer(code: str) -> Column:
+    return F.struct(F.col(code).alias("code"), "value")
 
-    On a line the nearest member either shares the value or holds the next distinct value on one
-    side, so each distinct value needs only its two smallest codes and its two neighbours.
-    """
+
+def _candidates_by_window(values: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The row after each member's, and the first holder of the value in the row before it."""
+    line = Window.partitionBy(*CROSS_SECTION).orderBy("value", "country_code")
+    so_far = line.rowsBetween(Window.unboundedPreceding, -1)
+    is_first_holder = ~F.lag("value").over(line).eqNullSafe(F.col("value"))
+    first_holder = F.when(F.col("is_first_holder"), _peer("country_code"))
+    linked = values.withColumn("is_first_holder", is_first_holder).withColumns(
+        {
+            "previous": F.last(first_holder, ignorenulls=True).over(so_far),
+            "following": F.lead(_peer("country_code")).over(line),
+        }
+    )
+    return linked, [F.col("previous"), F.col("following")]
+
+
+def _candidates_by_blocks(values: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The first two holders of each member's value, and the first of the values next to it."""
     level = [*CROSS_SECTION, "value"]
     levels = (
-        top_per_group(star.member_values, level, ["country_code"], 2)
+        top_per_group(values, level, ["country_code"], 2)
         .groupBy(*level)
-        .agg(F.min("country_code").alias("first_code"), F.max("country_code").alias("second_code"))
+        .agg(F.min("country_code").alias("code"), F.max("country_code").alias("second_code"))
         .withColumn("block", value_block(F.col("value")))
     )
+    linked = values.join(with_adjacent(levels, CROSS_SECTION, ["value"], ["code", "value"]), level)
+    return linked, [F.col("previous"), F.col("following"), _peer("code"), _peer("second_code")]
 
-    def candidate(code: Column, value: Column) -> Column:
-        distance = F.abs(F.col("value") - value).alias("distance")
-        fields = F.struct(distance, code.alias("nearest_code"), value.alias("nearest_value"))
-        return F.when(code != F.col("country_code"), fields)
 
-    nearest = F.least(
-        candidate(F.col("first_code"), F.col("value")),
-        candidate(F.col("second_code"), F.col("value")),
-        candidate(F.col("previous.first_code"), F.col("previous.value")),
-        candidate(F.col("following.first_code"), F.col("following.value")),
-    )
-    linked = with_adjacent(levels, CROSS_SECTION, ["value"], ["first_code", "value"])
-    return (
-        star.member_values.join(linked, level)
-        .withColumn("best", nearest)
-        .select(*CELL, "value", "best.nearest_code", "best.nearest_value", "best.distance")
+def nearest_peers(star: Star) -> DataFrame:
+    """For every member's value, the other member with the closest; ties go to the smaller code.
+
+    On a line the nearest member either shares the value or is the first holder of the next
+    distinct value on one side, so each member has only a few candidates.
+    """
+    few = fits_window(star.fact.sparkSession, star.member_count)
+    rows, peers = (_candidates_by_window if few else _candidates_by_blocks)(star.member_values)
+
+    def judged(peer: Column) -> Column:
+        fields = F.struct(
+            F.abs(F.col("value") - peer["value"]).alias("distance"),
+            peer["code"].alias("nearest_code"),
+            peer["value"].alias("nearest_value"),
+        )
+        return F.when(peer["code"] != F.col("country_code"), fields)
+
+    return rows.withColumn("best", F.least(*map(judged, peers))).select(
+        *CELL, "value", "best.nearest_code", "best.nearest_value", "best.distance"
     )
 
 
@@ -58,7 +80,7 @@ def profiles_like_focus(star: Star, count: int = 10) -> DataFrame:
     difference = F.col("value") - F.col("focus_value")
     candidates = (
         star.member_values.where(~star.is_focus)
-        .join(star.shared(focus), CROSS_SECTION)
+        .join(for_lookup(focus), CROSS_SECTION)
         .groupBy("indicator_code", "country_code", "year_count")
         .agg(F.sum(difference * difference).alias("squares"), F.count("*").alias("compared"))
         .where(F.col("compared") == F.col("year_count"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import percent_of, sample_deviation, score
+from peerlens.functions.numbers import in_year, percent_of, sample_deviation, score
 from peerlens.functions.text import by_sign
+from peerlens.primitives.cells import to_cells, to_timelines
 from peerlens.schemas import CELL, SERIES
-from peerlens.star import Star, to_cells
+from peerlens.star import Star
 
 # Roots are computed in floating point; a rate this close to a half is rounded as a half.
 _HALF_TOLERANCE = 1e-9
@@ -27,21 +28,17 @@ def yoy_change(star: Star) -> DataFrame:
     An absent year is bridged; a year that is present without a value is not.
     """
     change = F.col("value") - F.lag("value").over(_by_year())
-    return to_cells(star.fact).withColumn("yoy_change", change)
+    return to_timelines(star.fact).withColumn("yoy_change", change)
 
 
 def _series_ends(rows: DataFrame) -> DataFrame:
-    """Each series' first and last year with their greatest values, in a single aggregation."""
-    ends = rows.groupBy(*SERIES).agg(
-        F.max(F.struct((-F.col("year")).alias("earliness"), "value")).alias("first"),
-        F.max(F.struct("year", "value")).alias("last"),
-    )
-    return ends.select(
-        *SERIES,
-        (-F.col("first.earliness")).alias("first_year"),
-        F.col("last.year").alias("last_year"),
-        F.col("first.value").alias("start_value"),
-        F.col("last.value").alias("end_value"),
+    """Each series' first and last year with their values."""
+    cells = to_cells(rows)
+    return cells.groupBy(*SERIES).agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("value", "year").alias("start_value"),
+        F.max_by("value", "year").alias("end_value"),
     )
 
 
@@ -71,10 +68,10 @@ def cagr(star: Star) -> DataFrame:
 def trend_index(star: Star) -> DataFrame:
     """Every cell as a percentage of its series' base-year value, if that is a non-zero number."""
     base_year = star.study.base_year
-    base = F.max(F.when(F.col("year") == base_year, F.col("value")))
+    base = in_year(base_year, F.col("value"))
     index = percent_of(F.col("value"), F.col("base_value"), 17, 2)
     return (
-        to_cells(star.fact)
+        to_timelines(star.fact)
         .withColumn("base_value", base.over(Window.partitionBy(*SERIES)))
         .where(F.col("base_value") != 0)
         .select(*CELL, "value", "base_value", index.alias(f"trend_index_{base_year}_100"))
@@ -95,7 +92,7 @@ def biggest_shifts(star: Star) -> DataFrame:
     """The biggest one-year rise and fall of every series; equal steps go to the earliest year."""
     step, year = F.col("step"), F.col("year")
     series = Window.partitionBy(*SERIES)
-    steps = _with_step(star.values).where(step.isNotNull())
+    steps = _with_step(star.timelines).where(step.isNotNull())
     marked = steps.withColumns(
         {
             "is_rise": (step > 0) & (step == F.max(step).over(series)),
@@ -115,7 +112,7 @@ def improvement_consistency(star: Star) -> DataFrame:
     improves = F.coalesce(score(F.col("step")) < 0, F.lit(False))
     last_break = F.max(F.when(~improves, F.col("year"))).over(_by_year())
     return (
-        _with_step(star.directed_values)
+        _with_step(star.only_directed(star.member_timelines))
         .withColumn("streak", F.col("year") - last_break)
         .where(F.col("step").isNotNull())
         .groupBy(*SERIES)
@@ -132,7 +129,7 @@ def acceleration(star: Star) -> DataFrame:
     """The change in each member's yearly step, and whether it points the better way."""
     change = F.col("step") - F.col("previous_change")
     return (
-        _with_step(star.directed_values)
+        _with_step(star.only_directed(star.member_timelines))
         .withColumn("previous_change", year_before("step"))
         .where(change.isNotNull())
         .select(

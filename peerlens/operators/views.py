@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.operators import gaps, loading, rankings, trends
+from peerlens.primitives.cells import to_cells
 from peerlens.schemas import CROSS_SECTION, SERIES
-from peerlens.star import Star, to_cells
+from peerlens.star import Star
 
 VIEWS = {
     "focus_gap_to_peer_mean": gaps.focus_gap_to_peer_mean,
@@ -33,7 +34,8 @@ def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
     """The change, rank and gap listings over whole cells, each with the order to show it in."""
 
     def listing(rows: DataFrame, result: str) -> DataFrame:
-        return rows.select(*SERIES, "year", "value", F.col(result).cast("decimal(13,3)").alias("result"))
+        figure = F.col(result).cast("decimal(13,3)")
+        return rows.select(*SERIES, "year", "value", figure.alias("result"))
 
     cells = replace(star, fact=to_cells(star.fact))
     focus_gaps = gaps.focus_gap_to_aggregate(cells).withColumns(
@@ -42,7 +44,7 @@ def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
     return {
         "yoy": (listing(trends.yoy_change(star), "yoy_change"), [*SERIES, "year"]),
         "rank": (
-            listing(rankings.country_rankings(cells), "rank_in_eu"),
+            listing(rankings.cell_rankings(star), "rank_in_eu"),
             [*CROSS_SECTION, "result", "country_code"],
         ),
         "gap": (listing(focus_gaps, "gap"), CROSS_SECTION),

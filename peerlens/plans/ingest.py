@@ -13,7 +13,8 @@ from peerlens.study import EMISSIONS, RENEWABLES, SeriesSpec
 
 def stage_tsv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the downloads' lines as text, in one staging table per dataset."""
-    return Refresh(Warehouse(spark, out_dir)).stage(read_table(spark, data_dir, "tsv_files"))
+    lines = wide.stage(read_table(spark, data_dir, "tsv_files"))
+    return Refresh(Warehouse(spark, out_dir)).stage(lines)
 
 
 def unpivot_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def load_mapped_indicators(
         read_table(spark, data_dir, "dim_country"),
     )
     fact = Warehouse(spark, out_dir).fact
-    fact.write(rows)
+    fact.write(fact.gathered(rows))
     return fact.read()
 
 

@@ -18,26 +18,23 @@ from peerlens.sources.inputs import read_staging, read_star, read_table
 from peerlens.sources.tsv import write_wide_tsv
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
-from peerlens.study import (
-    DEFAULT_STUDY,
-    EMISSIONS,
-    HEADLINE_INDICATORS,
-    HEADLINE_SERIES,
-    SeriesSpec,
-    Study,
-)
+from peerlens.study import DEFAULT_STUDY, EMISSIONS, HEADLINE_INDICATORS, HEADLINE_SERIES, Study
 
 MID_2026 = datetime(2026, 7, 1, tzinfo=UTC)
 
 
 def reload_indicator(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: SeriesSpec = EMISSIONS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    indicator: str = EMISSIONS.indicator_code,
 ) -> DataFrame:
     """Swap one indicator of the stored fact for its staged edition, and return the whole fact."""
     star, fact = read_star(spark, data_dir), Warehouse(spark, out_dir).fact
     fact.seed(star.fact)
+    spec = HEADLINE_SERIES[HEADLINE_INDICATORS.index(indicator)]
     staged = loading.load_series(read_staging(spark, data_dir), [spec], star.countries)
-    fact.replace_partitions(staged, [spec.indicator_code])
+    fact.replace_partitions(staged, [indicator])
     return fact.read()
 
 
@@ -45,14 +42,16 @@ def upsert_staging_into_fact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the staged headline indicators into the stored fact, and say what befell each cell."""
-    star, fact = read_star(spark, data_dir), Warehouse(spark, out_dir).fact
+    warehouse = Warehouse(spark, out_dir)
+    star, fact = read_star(spark, data_dir), warehouse.fact
     fact.seed(star.fact)
     merged = merging.merge_cells(
         stored=fact.read().where(F.col("indicator_code").isin(HEADLINE_INDICATORS)),
         staged=loading.load_series(read_staging(spark, data_dir), HEADLINE_SERIES, star.countries),
     )
-    fact.replace_partitions(merged, HEADLINE_INDICATORS)
-    return merged
+    logged = warehouse.publish("fact_merge_log", merged)
+    fact.replace_partitions(logged, HEADLINE_INDICATORS)
+    return logged
 
 
 def upsert_country_dimension(
@@ -114,8 +113,9 @@ def incremental_yoy_refresh(
 def export_wide_tsv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Write the fact as wide text files like the downloads; an earlier export is not replaced."""
+    """Write the fact as wide text files like the downloads, in a folder named after the time."""
     series = wide.to_wide(read_star(spark, data_dir, study))
     fields = series.drop(*SERIES)
-    write_wide_tsv(fields, Warehouse(spark, out_dir).path("wide_export"))
+    folder = f"wide_export/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    write_wide_tsv(fields, Warehouse(spark, out_dir).path(folder))
     return series.select(*SERIES, F.concat_ws("\t", *fields.columns).alias("line"))

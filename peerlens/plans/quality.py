@@ -57,4 +57,4 @@ def star_integrity_checks(
 
 def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that lie far outside their own series, such as unit slips."""
-    return quality.outliers(read_star(spark, data_dir).values)
+    return quality.outliers(read_star(spark, data_dir).timelines)

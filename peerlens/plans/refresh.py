@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.operators import loading, measures, views, wide
-from peerlens.operators.grouping import union_all
 from peerlens.operators.quality import require_primary_key
-from peerlens.schemas import CROSS_SECTION, STAGED_LINES
+from peerlens.primitives.grouping import union_all
+from peerlens.schemas import STAGED_LINES
 from peerlens.session import side_by_side
+from peerlens.sources import seeds
 from peerlens.sources.inputs import edition_of, read_table
+from peerlens.sources.tsv import read_wide_tsv
 from peerlens.sources.warehouse import Table, Warehouse
 from peerlens.star import Star
 from peerlens.study import DEFAULT_STUDY, HEADLINE_SERIES, STAGED_DATASETS, Study
 
-_INPUTS = ["tsv_files", "dim_country", "dim_indicator"]
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -32,38 +32,38 @@ class Refresh:
     run_id: str = ""
     study: Study = DEFAULT_STUDY
 
-    def stage(self, downloads: DataFrame) -> DataFrame:
-        """Write one staging table per dataset, and return their rows."""
+    def stage(self, lines: DataFrame) -> DataFrame:
+        """Write the downloads' lines to one staging table per dataset, and return them."""
 
         def stage_dataset(dataset: str) -> DataFrame:
-            lines = wide.stage(downloads.where(F.col("dataset") == dataset))
-            return self._store(self.warehouse.table(f"stg_{dataset}", STAGED_LINES), lines)
+            table = self.warehouse.table(f"stg_{dataset}", STAGED_LINES)
+            return self._store(table, lines.where(F.col("dataset") == dataset))
 
         jobs = [partial(stage_dataset, dataset) for dataset in STAGED_DATASETS]
         return union_all(side_by_side(self.warehouse.spark, *jobs))
 
-    def build_star(self, downloads: DataFrame, countries: DataFrame, indicators: DataFrame) -> Star:
-        """Write staging, both dimensions and the fact. A bad primary key stops it before the fact."""
-        staging, stored_countries, _ = side_by_side(
+    def build_star(self, lines: DataFrame, countries: DataFrame, indicators: DataFrame) -> Star:
+        """Write staging, both dimensions and then the fact, unless a primary key is broken."""
+        table = self.warehouse.table
+        staging, countries, indicators = side_by_side(
             self.warehouse.spark,
-            partial(self.stage, downloads),
-            partial(self._store, self.warehouse.table("dim_country"), countries, "country_code"),
-            partial(self._store, self.warehouse.table("dim_indicator"), indicators, "indicator_code"),
+            partial(self.stage, lines),
+            partial(self._store, table("dim_country"), countries, "country_code"),
+            partial(self._store, table("dim_indicator"), indicators, "indicator_code"),
         )
-        fact = loading.load_series(staging, HEADLINE_SERIES, stored_countries)
-        self._store(self.warehouse.fact, fact)
-        return self.warehouse.star(self.study)
+        fact = loading.load_series(staging, HEADLINE_SERIES, countries)
+        return Star(self._store(self.warehouse.fact, fact), countries, indicators, self.study)
 
-    def run(self, downloads: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
+    def run(self, lines: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
         """Build the star, publish the views and the flat table, and return the headline figures."""
-        star = self.build_star(downloads, countries, indicators)
+        star = self.build_star(lines, countries, indicators)
         mart = loading.flat_mart(star)
         side_by_side(
             self.warehouse.spark,
             partial(views.register, star),
             partial(self._store, self.warehouse.table("flat_mart", mart.schema), mart),
         )
-        return measures.evaluate(star, CROSS_SECTION, ["focus_value", "peer_mean", "gap"])
+        return measures.yearly_comparison(star)
 
     def _store(self, table: Table, rows: DataFrame, primary_key: str | None = None) -> DataFrame:
         if not (self.run_id and table.holds(self.run_id)):
@@ -73,10 +73,17 @@ class Refresh:
         return table.read()
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        wide.stage(read_table(spark, data_dir, "tsv_files")),
+        read_table(spark, data_dir, "dim_country"),
+        read_table(spark, data_dir, "dim_indicator"),
+    )
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build staging, both dimensions and the fact from the downloads, and return the fact."""
-    inputs = [read_table(spark, data_dir, name) for name in _INPUTS]
-    return Refresh(Warehouse(spark, out_dir)).build_star(*inputs).fact
+    return Refresh(Warehouse(spark, out_dir)).build_star(*_inputs(spark, data_dir)).fact
 
 
 def full_refresh(
@@ -86,5 +93,17 @@ def full_refresh(
 
     A run is named after its input files, so changed input is never mistaken for finished work.
     """
-    inputs = [read_table(spark, data_dir, name) for name in _INPUTS]
+    inputs = _inputs(spark, data_dir)
     return Refresh(Warehouse(spark, out_dir), edition_of(spark, *inputs), study).run(*inputs)
+
+
+def refresh_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Do a full refresh from plain files, with the built-in dimensions of the European Union.
+
+    The data folder needs nothing but ``emissions/*.tsv`` and ``renewables/*.tsv``.
+    """
+    lines = union_all(read_wide_tsv(spark, data_dir, dataset) for dataset in STAGED_DATASETS)
+    refresh = Refresh(Warehouse(spark, out_dir), edition_of(spark, lines), study)
+    return refresh.run(lines, seeds.eu_countries(spark), seeds.headline_indicators(spark))

@@ -63,6 +63,14 @@ def selection_measures(
     return selections.selection_measures(read_star(spark, data_dir, study), saved)
 
 
+def selection_anchor_change(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Give the cards' first-to-last-year changes for each saved selection, whatever its years."""
+    saved = read_table(spark, data_dir, "report_selections")
+    return selections.selection_anchor_change(read_star(spark, data_dir, study), saved)
+
+
 def selection_focus_rank(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -93,6 +101,13 @@ def ranking_insights(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return insights.ranking_insights(read_star(spark, data_dir, study))
 
 
+def focus_standing_trend(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """State whether the focus country rose in the ranking and drew nearer to the leaders."""
+    return insights.standing_trend(read_star(spark, data_dir, study))
+
+
 def report_commentary(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

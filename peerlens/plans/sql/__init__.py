@@ -10,10 +10,18 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-# DuckDB averages decimals in floating point, so exact_mean(column) is spelled out in integers.
-_EXACT_MEAN = (
-    r"round(((sum(\1) * 100000000)::HUGEINT // count(\1))::BIGINT * 0.00000001, 7)::DECIMAL(16, 7)"
-)
+# DuckDB divides decimals in floating point, so two shorthands are spelled out in integers.
+_SHORTHANDS = {
+    r"exact_mean\(([\w.]+)\)": (
+        r"round(((sum(\1) * 100000000)::HUGEINT // count(\1))::BIGINT * 0.00000001, 7)"
+        r"::DECIMAL(16, 7)"
+    ),
+    r"percent_change\(([\w.]+), ([\w.]+)\)": (
+        r"coalesce(round((((\2 - \1)::DECIMAL(38, 7) * 100000000000)::HUGEINT"
+        r" // nullif((\1::DECIMAL(38, 7) * 10000000)::HUGEINT, 0))::DECIMAL(30, 0) * 0.01, 1), 0)"
+        r"::DECIMAL(20, 1)"
+    ),
+}
 
 
 def names() -> list[str]:
@@ -30,7 +38,9 @@ def statement(name: str) -> str:
 def with_definitions(query: str) -> str:
     """Make any query that uses the common definitions runnable."""
     query = f"{_text('_common')}\nSELECT * FROM (\n{query}\n)"
-    return re.sub(r"exact_mean\(([\w.]+)\)", _EXACT_MEAN, query)
+    for shorthand, spelled_out in _SHORTHANDS.items():
+        query = re.sub(shorthand, spelled_out, query)
+    return query
 
 
 def _text(name: str) -> str:

@@ -62,14 +62,9 @@ yearly_means AS (
     GROUP BY ALL
 ),
 
--- Each subject's mean in 2013 and 2024, and the percent change, worked out in integers.
+-- Each subject's mean in 2013 and 2024, and the percent change.
 anchors AS (
-    SELECT
-        *,
-        coalesce(round((
-            ((late - early)::DECIMAL(38, 7) * 100000000000)::HUGEINT
-            // nullif((early::DECIMAL(38, 7) * 10000000)::HUGEINT, 0)
-        )::DECIMAL(30, 0) * 0.01, 1), 0)::DECIMAL(20, 1) AS change
+    SELECT *, percent_change(early, late) AS change
     FROM (
         SELECT
             indicator_code, subject,

@@ -71,7 +71,7 @@ def catch_up_regression(
 def next_year_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Forecast the headline indicators' last year from the earlier ones, beside the actual value."""
+    """Forecast the headline indicators' last year from earlier ones, beside the actual value."""
     return forecast.next_year_forecast(read_star(spark, data_dir, study))
 
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlens.primitives.cells import to_cells
 from peerlens.sources.inputs import read_star, read_table, stream_table
 from peerlens.sources.warehouse import Warehouse
-from peerlens.star import to_cells
 from peerlens.streaming.downloads import DownloadedFact
 from peerlens.streaming.monitoring import RevisionActivity, RevisionAlerts
 from peerlens.streaming.revised_fact import FocusGap, RevisedFact

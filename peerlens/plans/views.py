@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.operators import gaps, loading, rankings, trends, views
-from peerlens.operators.grouping import stack
+from peerlens.primitives.grouping import stack
 from peerlens.session import side_by_side
 from peerlens.sources.inputs import read_star
 from peerlens.sources.reports import write_sorted_report
@@ -68,6 +68,14 @@ def publish_views(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     return rows.groupBy("view_name", "indicator_code").agg(F.count("*").alias("row_count"))
 
 
+def query_views(
+    spark: SparkSession, data_dir: str, statement: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Answer an ad-hoc SQL query over the seven views."""
+    views.register(read_star(spark, data_dir, study))
+    return spark.sql(statement)
+
+
 def exploratory_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small relational building blocks that stay balanced when one group holds most rows."""
+"""Unions, picking rows per group, and joins of many rows to a few."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.limits import fits_broadcast
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Columns under the names that they are listed by."""
+    return [column.alias(name) for name, column in columns.items()]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -49,3 +56,15 @@ def splittable(summary: DataFrame) -> DataFrame:
     can do both with.
     """
     return summary.hint("rebalance")
+
+
+def for_lookup(summary: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Prepare a summary for a join to many rows that share few keys.
+
+    A shuffle on such keys would send large groups to single tasks, so the summary is broadcast
+    if it is known to be small. ``at_most`` is a bound on its rows; without one they are counted.
+    A larger summary is joined by a shuffle whose hot partitions Spark can split.
+    """
+    rows = summary.count() if at_most is None else at_most
+    small = fits_broadcast(summary.sparkSession, rows)
+    return F.broadcast(summary) if small else splittable(summary)

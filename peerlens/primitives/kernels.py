@@ -78,7 +78,7 @@ def nearest_in_box(box: pd.DataFrame, count: int) -> pd.DataFrame:
 def year_effects(overlaps: pd.DataFrame) -> pd.DataFrame:
     """Solve one indicator's year-by-year normal equations for its coverage-adjusted means."""
     years = overlaps[overlaps["year"] == overlaps["other_year"]].sort_values("year")
-    row, column = (np.searchsorted(years["year"], overlaps[name]) for name in ("year", "other_year"))
+    row, column = np.searchsorted(years["year"], overlaps[["year", "other_year"]].to_numpy().T)
     adjusted = np.nan
     if not smallest_connected(len(years), row, column).any():
         system = np.diag(years["member_count"].to_numpy(float))
@@ -87,5 +87,6 @@ def year_effects(overlaps: pd.DataFrame) -> pd.DataFrame:
         # Only differences between years are determined, so the first year's effect is set to 0.
         effects = np.append(0.0, np.linalg.solve(system[1:, 1:], excess[1:]))
         weights = years["weight"].to_numpy()
-        adjusted = effects + (years["weighted_mean_total"].sum() - weights @ effects) / weights.sum()
+        country_effects = years["weighted_mean_total"].sum() - weights @ effects
+        adjusted = effects + country_effects / weights.sum()
     return years[["indicator_code", "year", "member_count"]].assign(adjusted_mean=adjusted)

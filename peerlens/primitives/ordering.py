@@ -1,4 +1,4 @@
-"""Exact ranks and neighbours in groups that are too large for one task.
+"""Exact ranks and neighbours in groups that may be too large for one task.
 
 A plain window sends a whole group to one task, and one indicator and year may hold a third of
 the fact. These operators cut each group's order into blocks, work inside the blocks in
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from peerlens.functions.numbers import to_units
+from peerlens.functions.tallies import TALLY, mean_of, tally_of
+from peerlens.limits import fits_window
 from peerlens.schemas import VALUE
 
 # A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
 BLOCK_BITS = 21
 
-_AMOUNTS = ["ties", "rungs", "mass"]
+_AMOUNTS = [*TALLY, "rungs"]
 
 
 def value_block(number: Column) -> Column:
@@ -27,6 +29,12 @@ def value_block(number: Column) -> Column:
     return F.shiftright(to_units(number), BLOCK_BITS)
 
 
+def _units(number: Column, kind: DecimalType) -> Column:
+    # The number is never null. Declaring that keeps joins from adding null tests to only some
+    # of the branches that could share a shuffle.
+    return F.coalesce(to_units(number, kind.scale), F.lit(0))
+
+
 def ladder(
     rows: DataFrame, group: Sequence[str], number: Column, kind: DecimalType = VALUE
 ) -> DataFrame:
@@ -39,25 +47,21 @@ def ladder(
         units: the value in its smallest steps.
         ties: rows with this value.
         rows_ahead, values_ahead: rows, and distinct values, that are strictly smaller.
-        group_size, group_total: the number and the sum of all the group's values.
+        group_size, group_mean: the count of the group's rows, and their mean if they are
+            indicator values.
     """
     rungs = rows.groupBy(*group, number.alias("number")).agg(F.count("*").alias("ties"))
-    rungs = rungs.withColumns(
-        {
-            "units": to_units(F.col("number"), kind.scale),
-            "rungs": F.lit(1),
-            "mass": F.col("number") * F.col("ties"),
-        }
-    )
+    amounts = {**tally_of(F.col("number"), F.col("ties")), "rungs": F.lit(1)}
+    rungs = rungs.withColumns({"units": _units(F.col("number"), kind), **amounts})
     unit_bits = (2 * 10**kind.precision).bit_length()
     return _running_totals(rungs, list(group), unit_bits).select(
         *group,
         "units",
         "ties",
-        F.col("ties_before").alias("rows_ahead"),
+        F.col("count_before").alias("rows_ahead"),
         F.col("rungs_before").alias("values_ahead"),
-        F.col("ties_overall").alias("group_size"),
-        F.col("mass_overall").alias("group_total"),
+        F.col("count_overall").alias("group_size"),
+        mean_of(*(F.col(f"{name}_overall") for name in TALLY)).alias("group_mean"),
     )
 
 
@@ -66,7 +70,8 @@ def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataF
     if unit_bits <= BLOCK_BITS:
         window = Window.partitionBy(*group)
         starts = {name: F.lit(0) for name in _AMOUNTS}
-        rungs = rungs.withColumns({f"{name}_overall": F.sum(name).over(window) for name in _AMOUNTS})
+        overall = {f"{name}_overall": F.sum(name).over(window) for name in _AMOUNTS}
+        rungs = rungs.withColumns(overall)
     else:
         window = Window.partitionBy(*group, "block")
         starts = {name: F.col(f"{name}_before") for name in _AMOUNTS}
@@ -85,16 +90,37 @@ def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataF
 
 
 def with_standing(
-    rows: DataFrame, group: Sequence[str], number: Column, kind: DecimalType = VALUE
+    rows: DataFrame,
+    group: Sequence[str],
+    number: Column,
+    largest_group: int,
+    kind: DecimalType = VALUE,
 ) -> DataFrame:
-    """Give every row the columns of its rung on the :func:`ladder`.
+    """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
-    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. Rows meet
-    their rung in a join, which Spark splits when very many share a value.
+    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``.
+    ``largest_group`` is a bound on the rows of any group. While that is small, one window does
+    the work. Beyond it, rows meet their rung in a join, which Spark splits when very many share
+    a value.
     """
-    rungs = ladder(rows, group, number, kind)
-    placed = rows.withColumn("units", to_units(number, kind.scale))
-    return placed.join(rungs, [*group, "units"]).drop("units")
+    if fits_window(rows.sparkSession, largest_group):
+        return _standing_by_window(rows, group, number)
+    placed = rows.withColumn("units", _units(number, kind))
+    return placed.join(ladder(rows, group, number, kind), [*group, "units"]).drop("units")
+
+
+def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+    ascending = Window.partitionBy(*group).orderBy("number")
+    equals = ascending.rangeBetween(Window.currentRow, Window.currentRow)
+    everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    standing = {
+        "ties": F.count("*").over(equals),
+        "rows_ahead": F.rank().over(ascending).cast("long") - 1,
+        "values_ahead": F.dense_rank().over(ascending).cast("long") - 1,
+        "group_size": F.count("*").over(everyone),
+        "group_mean": F.avg("number").over(everyone),
+    }
+    return rows.withColumn("number", number).withColumns(standing).drop("number")
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

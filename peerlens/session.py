@@ -11,10 +11,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results don't depend on these. Adaptive execution sizes the shuffles and splits skewed joins.
+# Results don't depend on any of these.
 SETTINGS = {
+    # Adaptive execution sizes the shuffles and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A fact row takes about three bytes on disk, so even a small piece is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task keeps one quantile sketch per indicator and year, rather than sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every column would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

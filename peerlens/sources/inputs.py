@@ -1,4 +1,8 @@
-"""The input tables: a data folder holds ``<table>.parquet``, as one file or a folder of files."""
+"""The input tables.
+
+A data folder holds each as ``<table>.parquet``, which is one file or a folder of files. A
+warehouse can stand in for a data folder, so that one job's output is the next one's input.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.operators.grouping import stack
+from peerlens.primitives.grouping import stack
 from peerlens.schemas import INPUT_TABLES
+from peerlens.sources.warehouse import Warehouse
 from peerlens.star import Star
 from peerlens.study import DEFAULT_STUDY, STAGED_DATASETS, Study
 
@@ -20,6 +25,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    stored = Warehouse(spark, data_dir).table(table)
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
@@ -56,5 +64,5 @@ def edition_of(spark: SparkSession, *tables: DataFrame) -> str:
         return "empty"
     # Without the content column this source only lists the files.
     files = spark.read.format("binaryFile").load(paths)
-    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    return digest
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0]

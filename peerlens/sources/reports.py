@@ -20,8 +20,7 @@ def write_sorted_report(
     """
     table = warehouse.table(name, rows.schema.toNullable())
     table.write(rows.orderBy(*order))
-    (version,) = table.live_versions()
-    files = warehouse.spark.read.schema(table.schema).parquet(f"{table.path}/{version.folder}")
+    files = warehouse.spark.read.schema(table.schema).parquet(*table.live_folders())
     lines = files.select("*", "_metadata.file_name", "_metadata.row_index")
 
     # Files are named part-<task>-<job>-c<sequence>, with numbers that can outgrow their padding.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +20,26 @@ _FORMAT = {
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<dataset>/*.tsv`` in the shape of ``tsv_files``, one row per file."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.tsv")
-    return reader.load(folder).select(
-        F.xxhash64("path").alias("file_id"),
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.tsv")
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("dataset"),
         F.col("modificationTime").alias("downloaded_at"),
         F.col("content").cast("string").alias("content"),
     )
 
 
-def read_wide_tsv(spark: SparkSession, paths: str | Sequence[str], dataset: str) -> DataFrame:
-    """Read a dataset's files straight into the staging layout.
+def read_wide_tsv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Read ``<folder>/<dataset>/*.tsv``, compressed or not, straight into the staging layout.
 
     Spark splits the files among tasks, so this suits files too large to be held in one row.
     """
-    lines = spark.read.csv(paths, schema=STAGING, mode="PERMISSIVE", **_FORMAT)
-    fields = [staged_field(F.col(name)).alias(name) for name in STAGING.names]
-    return lines.select(F.lit(dataset).alias("dataset"), *fields)
+    reader = spark.read.schema(STAGING).options(pathGlobFilter="*.{tsv,tsv.gz,tsv.bz2}", **_FORMAT)
+    return reader.csv(f"{folder}/{dataset}", mode="PERMISSIVE").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        *(staged_field(F.col(name)).alias(name) for name in STAGING.names),
+    )
 
 
 def write_wide_tsv(wide: DataFrame, folder: str) -> None:

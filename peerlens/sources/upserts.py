@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from peerlens.operators.grouping import latest_per_key
+from peerlens.primitives.grouping import latest_per_key
 from peerlens.schemas import extend
 from peerlens.sources.warehouse import Warehouse
 

@@ -23,11 +23,10 @@ from pyspark.sql.types import StructType
 from peerlens.schemas import INPUT_TABLES, TEXT, extend
 from peerlens.sources.folders import Folder
 from peerlens.sources.scratch import fresh_folder
-from peerlens.star import Star
-from peerlens.study import DEFAULT_STUDY, Study
 
 FULL, APPEND, REPLACE = "full", "append", "replace"
 
+_FACT = "fact_indicator_value"
 _FOLDER_NAME = re.compile(r"version=([0-9]+)-([a-z]+)-(\w*)")
 _REPLACED_NOTE = "_REPLACED.json"
 
@@ -65,8 +64,8 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has already written to it."""
-        if not self.live_versions():
-            self.write(rows)
+        if not self.exists():
+            self.write(self.gathered(rows))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the table."""
@@ -81,6 +80,14 @@ class Table:
         self._folder.write_note(f"{version.folder}/{_REPLACED_NOTE}", json.dumps(list(partitions)))
         self._save(rows.where(F.col(self.partition_by).isin(*partitions)), version)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of many partitions, arranged so that small ones make few files.
+
+        Large partitions are still split over many tasks. Rows of a few partitions can do
+        without this shuffle.
+        """
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def read(self) -> DataFrame:
         """The table as of now. Later writes don't change the returned frame."""
         return self.read_versioned().drop("version")
@@ -114,6 +121,14 @@ class Table:
                     break
         return live[::-1]
 
+    def exists(self) -> bool:
+        """Whether any write to the table has finished."""
+        return bool(self.live_versions())
+
+    def live_folders(self) -> list[str]:
+        """The folders of the live versions. A table that is only ever replaced whole has one."""
+        return [f"{self.path}/{version.folder}" for version in self.live_versions()]
+
     def holds(self, label: str) -> bool:
         """Whether a finished write with this label is part of the table."""
         return any(version.label == label for version in self.live_versions())
@@ -142,9 +157,6 @@ class Table:
     def _save(self, rows: DataFrame, version: Version) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
         partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
-            # Gathers small partitions into few files, and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partitions)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").partitionBy(*partitions).parquet(f"{self.path}/{version.folder}")
 
@@ -160,24 +172,18 @@ class Warehouse:
         """The folder of a table, a report or a stream's checkpoint."""
         return f"{self.root}/{name}"
 
-    def table(
-        self, name: str, schema: StructType | None = None, partition_by: str | None = None
-    ) -> Table:
-        """A table by name. Staging and dimension tables know their own schema."""
+    def table(self, name: str, schema: StructType | None = None) -> Table:
+        """A table by name. Staging, dimension and fact tables know their own schema."""
+        partition_by = "indicator_code" if name == _FACT else None
         return Table(self.spark, self.path(name), schema or INPUT_TABLES[name], partition_by)
 
     @property
     def fact(self) -> Table:
         """The fact table, partitioned so that one indicator can be read or replaced alone."""
-        return self.table("fact_indicator_value", partition_by="indicator_code")
-
-    def star(self, study: Study = DEFAULT_STUDY) -> Star:
-        """The stored fact and dimensions, ready for analysis."""
-        countries, indicators = self.table("dim_country"), self.table("dim_indicator")
-        return Star(self.fact.read(), countries.read(), indicators.read(), study)
+        return self.table(_FACT)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as written."""
-        table = self.table(name, rows.schema.toNullable(), partition_by)
+        table = self.table(name, rows.schema.toNullable())
         table.write(rows)
         return table.read()

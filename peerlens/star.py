@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from peerlens.operators.grouping import splittable
+from peerlens.functions.numbers import in_year
+from peerlens.functions.tallies import tallied
+from peerlens.limits import fits_broadcast
+from peerlens.primitives.cells import pack, pack_tallies, to_cells, to_timelines, unpack
+from peerlens.primitives.grouping import for_lookup
 from peerlens.schemas import CELL, CROSS_SECTION, SERIES
 from peerlens.study import DEFAULT_STUDY, Study
 
-MAX_BROADCAST_CROSS_SECTIONS = 50_000
-
-
-def to_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell with its greatest value.
-
-    The fact has no key and nothing tells which of two loads came later, so the greatest value
-    is the rule that gives the same answer on every run.
-    """
-    return rows.groupBy(*CELL).agg(F.max("value").alias("value"))
-
 
 @dataclass(frozen=True)
 class Star:
     """A fact table, its two dimensions and the study that they are read for.
 
-    Names ending in ``rows`` keep repeated fact rows; names ending in ``values`` hold one
-    non-null value per cell.
+    Each dimension has one row per code. Names ending in ``rows`` keep repeated fact rows; names
+    ending in ``values`` or ``timelines`` hold one non-null value per cell.
     """
 
     fact: DataFrame
@@ -37,6 +30,10 @@ class Star:
     indicators: DataFrame
     study: Study = DEFAULT_STUDY
 
+    def where(self, condition: Column) -> Star:
+        """The same star with only the fact rows that meet a condition."""
+        return replace(self, fact=self.fact.where(condition))
+
     @property
     def is_focus(self) -> Column:
         """Whether a row belongs to the focus country."""
@@ -68,34 +65,71 @@ class Star:
         directed = self.indicators.where(F.col("direction").isin("lower", "higher"))
         return directed.select("indicator_code", "direction")
 
+    @cached_property
+    def member_count(self) -> int:
+        """The number of members, which bounds the size of any ranking of them."""
+        return self.members.count()
+
+    @cached_property
+    def cross_sections(self) -> Row:
+        """The ``number`` of the fact's cross-sections, and the rows of the ``largest``."""
+        sizes = self.fact.groupBy(*CROSS_SECTION).count()
+        largest = F.coalesce(F.max("count"), F.lit(0))
+        return sizes.agg(F.count("*").alias("number"), largest.alias("largest")).first()
+
     @property
-    def valued_rows(self) -> DataFrame:
-        """Fact rows that hold a value.
+    def keyed_rows(self) -> DataFrame:
+        """The fact, with its keys declared non-null.
 
-        The keys are tested too. Joins would otherwise infer these tests for some branches of a
-        plan only, and branches that differ can't share a shuffle.
+        Joins would otherwise infer these tests for some branches of a plan only, and branches
+        that differ can't share a shuffle.
         """
-        return self.fact.where(" AND ".join(f"{name} IS NOT NULL" for name in [*CELL, "value"]))
+        return self.fact.where(" AND ".join(f"{name} IS NOT NULL" for name in CELL))
+
+    @property
+    def valued_rows(self) -> DataFrame:
+        """Fact rows that hold a value."""
+        return self.keyed_rows.where(F.col("value").isNotNull())
 
     @property
     def member_rows(self) -> DataFrame:
         """The members' fact rows that hold a value."""
         return self.only_members(self.valued_rows)
 
+    @property
+    def tallies(self) -> DataFrame:
+        """The fact as tallies to be pooled into means, each with its cell and ``is_member``.
+
+        Few members are looked up where the rows lie. A dimension too large for that takes a
+        shuffle, and the rows are packed for it.
+        """
+        if fits_broadcast(self.fact.sparkSession, self.member_count):
+            return self.with_membership(tallied(self.keyed_rows))
+        return unpack(self.with_membership(pack_tallies(self.keyed_rows)))
+
     @property
     def values(self) -> DataFrame:
         """Every country's yearly values."""
         return to_cells(self.valued_rows)
 
+    @property
+    def timelines(self) -> DataFrame:
+        """Every country's yearly values, laid out for windows and groups by series."""
+        return to_timelines(self.valued_rows)
+
+    def member_packs(self, *attributes: str) -> DataFrame:
+        """The members' values, still packed, with attributes of the country dimension."""
+        return self.only_members(pack(self.valued_rows), *attributes)
+
     @property
     def member_values(self) -> DataFrame:
         """The members' yearly values."""
-        return self.only_members(self.values)
+        return unpack(self.member_packs())
 
     @property
-    def directed_values(self) -> DataFrame:
-        """The members' yearly values in the indicators that have a ``direction``."""
-        return self.member_values.join(self.directions, "indicator_code")
+    def member_timelines(self) -> DataFrame:
+        """The members' yearly values, laid out for windows and groups by series."""
+        return unpack(self.member_packs().repartition(*SERIES))
 
     @property
     def member_endpoints(self) -> DataFrame:
@@ -104,11 +138,11 @@ class Star:
 
     def endpoints(self, rows: DataFrame) -> DataFrame:
         """Per series, the ``start_value`` and ``end_value`` of the period; one may be null."""
-        year, first, last = F.col("year"), self.study.base_year, self.study.end_year
-        ends = rows.where(year.isin(first, last))
+        first, last = self.study.ends
+        ends = rows.where(F.col("year").isin(first, last))
         return ends.groupBy(*SERIES).agg(
-            F.max(F.when(year == first, F.col("value"))).alias("start_value"),
-            F.max(F.when(year == last, F.col("value"))).alias("end_value"),
+            in_year(first, F.col("value")).alias("start_value"),
+            in_year(last, F.col("value")).alias("end_value"),
         )
 
     def values_of(self, country_code: str, name: str) -> DataFrame:
@@ -116,9 +150,13 @@ class Star:
         rows = self.valued_rows.where(F.col("country_code") == country_code)
         return rows.groupBy(*CROSS_SECTION).agg(F.max("value").alias(name))
 
-    def only_members(self, rows: DataFrame) -> DataFrame:
-        """The rows whose country is a member."""
-        return rows.join(self.members, "country_code", "left_semi")
+    def only_members(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """The rows whose country is a member, with attributes of the country dimension."""
+        return rows.join(self.members.select("country_code", *attributes), "country_code")
+
+    def only_directed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose indicator says which way is better, with that ``direction``."""
+        return rows.join(self.directions, "indicator_code")
 
     def with_membership(self, rows: DataFrame) -> DataFrame:
         """Add ``is_member``, which is false for countries that the dimension lacks."""
@@ -131,15 +169,6 @@ class Star:
         lookup = self.indicators.select("indicator_code", *attributes)
         return rows.join(lookup, "indicator_code", "left")
 
-    def shared(self, summary: DataFrame) -> DataFrame:
-        """Prepare a summary with a row or two per cross-section for a join to country rows.
-
-        A shuffle on indicator and year would send whole cross-sections to single tasks. The
-        summary is broadcast if a count of the fact's cross-sections shows that it is small.
-        Otherwise it is joined by a shuffle whose hot partitions Spark can split.
-        """
-        return F.broadcast(summary) if self._has_few_cross_sections else splittable(summary)
-
-    @cached_property
-    def _has_few_cross_sections(self) -> bool:
-        return self.fact.select(*CROSS_SECTION).distinct().count() <= MAX_BROADCAST_CROSS_SECTIONS
+    def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Join country rows to a summary that has at most one row per cross-section."""
+        return rows.join(for_lookup(summary, self.cross_sections.number), CROSS_SECTION)

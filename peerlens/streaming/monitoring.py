@@ -36,6 +36,8 @@ ACTIVITY = schema_of(
     country_count=LongType(),
 )
 
+KEYED_REVISIONS = extend(REVISED_CELLS, is_delete=BooleanType())
+
 ALERTS = schema_of(
     revision_id=LongType(),
     published_at=TimestampType(),
@@ -92,7 +94,7 @@ class RevisionAlerts(TableSink):
         super().__init__(warehouse)
         self.fact = fact
         self.percent = percent
-        self.log = warehouse.table(f"{self.name}_log", extend(REVISED_CELLS, is_delete=BooleanType()))
+        self.log = warehouse.table(f"{self.name}_log", KEYED_REVISIONS)
         self.alerts = UpsertTable(warehouse, self.name, ALERTS, key=["revision_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
-from peerlens.functions.numbers import mean_of
-from peerlens.operators.grouping import stack
+from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
+from peerlens.primitives.grouping import stack
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend, schema_of
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
@@ -17,13 +17,13 @@ from peerlens.streaming.sink import TableSink
 
 REVISED_CELLS = extend(FACT, published_at=TimestampType(), revision_id=LongType())
 
-_TOTAL = DecimalType(28, VALUE.scale)
-_AMOUNTS = {
-    "member_total": _TOTAL,
-    "member_count": LongType(),
-    "focus_total": _TOTAL,
-    "focus_count": LongType(),
-}
+_TALLY_KEY = [*CROSS_SECTION, "is_member", "is_focus"]
+_TALLIES = extend(
+    StructType([FACT[name] for name in CROSS_SECTION]),
+    is_member=BooleanType(),
+    is_focus=BooleanType(),
+    **dict.fromkeys(TALLY, LongType()),
+)
 
 
 class RevisedFact(TableSink):
@@ -70,29 +70,38 @@ class FocusGap(TableSink):
         self.revised = UpsertTable(
             warehouse, f"{self.name}_revisions", REVISED_CELLS, CELL, REVISION_ORDER
         )
-        keys = StructType([FACT[name] for name in CROSS_SECTION])
-        self.totals = warehouse.table(self.name, extend(keys, **_AMOUNTS))
-        if not self.totals.live_versions():
-            self._store_totals(self._amounts(star.values, F.lit(1)), label="seed")
+        self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
+        if not self.totals.exists():
+            self._store_totals(self._tallies(star.values, F.lit(1)), label="seed")
+        gaps = self._gaps()
+        self.gaps = warehouse.table(self.name, gaps.schema.toNullable())
+        self.gaps.seed(gaps)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Adding to totals isn't repeatable, so they carry the batch's id. They are written first,
         # while the stored revisions still show the state before the batch.
         label = f"batch_{batch_id}"
         if not self.totals.holds(label):
-            change = self._amounts(self._replacements(usable(batch)), F.col("sign"))
+            change = self._tallies(self._replacements(usable(batch)), F.col("sign"))
             self._store_totals(self.totals.read().unionByName(change), label)
         self.revised.upsert(latest_revisions(batch))
+        self.gaps.write(self._gaps())
 
     def read(self) -> DataFrame:
-        peer_mean = mean_of(F.col("member_total"), F.col("member_count"))
-        focus_value = F.when(F.col("focus_count") > 0, F.col("focus_total").cast(VALUE))
-        return self.totals.read().where(F.col("member_count") > 0).select(
-            *CROSS_SECTION,
-            "member_count",
-            peer_mean.alias("peer_mean"),
-            focus_value.alias("focus_value"),
-            (focus_value - peer_mean).alias("gap"),
+        return self.gaps.read()
+
+    def _gaps(self) -> DataFrame:
+        is_member = F.col("is_member")
+        return (
+            self.totals.read()
+            .groupBy(*CROSS_SECTION)
+            .agg(
+                F.sum(F.when(is_member, F.col("count"))).alias("member_count"),
+                pooled_mean(is_member).alias("peer_mean"),
+                pooled_mean(F.col("is_focus")).cast(VALUE).alias("focus_value"),
+            )
+            .where(F.col("member_count") > 0)
+            .withColumn("gap", F.col("focus_value") - F.col("peer_mean"))
         )
 
     def _replacements(self, revisions: DataFrame) -> DataFrame:
@@ -110,15 +119,10 @@ class FocusGap(TableSink):
         cells = stack(editions, "source").groupBy(*CELL).agg(by_sign.alias("by_sign"))
         return cells.select(*CELL, F.explode("by_sign").alias("sign", "value"))
 
-    def _amounts(self, cells: DataFrame, sign: Column) -> DataFrame:
+    def _tallies(self, cells: DataFrame, sign: Column) -> DataFrame:
         """What each cell adds to the totals, or with a negative sign takes from them."""
-        amounts = {}
-        for name, counts in (("member", F.col("is_member")), ("focus", self.star.is_focus)):
-            weight = F.when(counts, sign).otherwise(0)
-            amounts |= {f"{name}_total": weight * F.col("value"), f"{name}_count": weight}
-        valued = self.star.with_membership(cells.where(F.col("value").isNotNull()))
-        return valued.withColumns(amounts).select(*CROSS_SECTION, *_AMOUNTS)
-
-    def _store_totals(self, amounts: DataFrame, label: str) -> None:
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in _AMOUNTS.items()]
-        self.totals.write(amounts.groupBy(*CROSS_SECTION).agg(*sums), label)
+        columns = {"is_focus": self.star.is_focus, **tally_of(F.col("value"), sign)}
+        return self.star.with_membership(cells).withColumns(columns).select(*_TALLIES.names)
+
+    def _store_totals(self, tallies: DataFrame, label: str) -> None:
+        self.totals.write(tallies.groupBy(*_TALLY_KEY).agg(*pooled_tally()), label)

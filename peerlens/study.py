@@ -29,6 +29,11 @@ class Study:
         if self.base_year >= self.end_year:
             raise ValueError(f"base year {self.base_year} must precede end year {self.end_year}")
 
+    @property
+    def ends(self) -> tuple[int, int]:
+        """The first and the last year of the period."""
+        return self.base_year, self.end_year
+
     @property
     def years(self) -> range:
         """Every year of the period, both ends included."""

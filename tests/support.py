@@ -93,7 +93,7 @@ def query_folder(data_dir: Path | str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def brute_force(data_dir: Path | str, query: str) -> list[tuple]:
@@ -114,8 +114,8 @@ def lookup(rows: DataFrame, key: str | list[str], *columns: str) -> dict:
         values = [float(v) if isinstance(v, Decimal) else v for v in (row[name] for name in names)]
         return values[0] if len(values) == 1 else tuple(values)
 
-    collected = rows.collect()
-    found = {pick(row, [key] if isinstance(key, str) else key): pick(row, columns) for row in collected}
+    collected, key = rows.collect(), [key] if isinstance(key, str) else key
+    found = {pick(row, key): pick(row, columns) for row in collected}
     assert len(found) == len(collected), f"{key} repeats"
     return found
 
@@ -149,11 +149,14 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> No
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
