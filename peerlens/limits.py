@@ -19,9 +19,13 @@ def fits_window(spark: SparkSession, rows: int) -> bool:
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether every executor may hold this many rows; never, if the session forbids broadcasts."""
-    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not forbidden and rows <= _limit(spark, BROADCAST_ROWS)
+    """Whether every executor may hold this many rows."""
+    return rows <= _limit(spark, BROADCAST_ROWS)
+
+
+def broadcasts_by_itself(spark: SparkSession) -> bool:
+    """Whether Spark broadcasts a table whose files are small without being asked to."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def _limit(spark: SparkSession, setting: str) -> int:

@@ -22,7 +22,7 @@ from peerlens.operators.insights import (
     field_with_focus,
     notable_members,
 )
-from peerlens.primitives.grouping import top_per_group
+from peerlens.primitives.grouping import among, top_per_group
 from peerlens.schemas import SERIES
 from peerlens.sources.scratch import materialise
 from peerlens.star import Star
@@ -51,7 +51,7 @@ def _positions(star: Star, subjects: DataFrame) -> DataFrame:
     )
     gap = F.col("end_value") - F.col("end_mean")
     return (
-        star.endpoints(star.valued_rows.join(subjects, "country_code", "left_semi"))
+        among(star.endpoints(star.valued_rows), subjects, ["country_code"])
         .join(norms, "indicator_code")
         .join(star.directions, "indicator_code")
         .withColumns(

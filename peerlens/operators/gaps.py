@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import own_mean, pooled_mean
 from peerlens.functions.text import by_sign, constant_side, phrase, signed
-from peerlens.primitives.cells import pack_tallies, unpack
+from peerlens.primitives.cells import pack, pack_tallies, unpack
 from peerlens.primitives.grouping import splittable
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
@@ -89,15 +89,12 @@ def gap_convergence(star: Star) -> DataFrame:
 
 def baseline_comparison(star: Star, population: DataFrame) -> DataFrame:
     """The unweighted mean, the population-weighted mean and the aggregate, side by side."""
-    weights = (
-        population.where(F.col("population") > 0)
-        .groupBy("country_code", "year")
-        .agg(F.max("population").alias("weight"))
-    )
+    inhabited = population.where(F.col("population") > 0)
+    weights = pack(inhabited, ["country_code"], weight="max(population)").drop("filled_slots")
     weight = F.col("weight").cast("decimal(19,0)")
     weighted_total = F.sum(F.col("value") * weight).cast("double")
     means = (
-        star.member_values.join(weights, ["country_code", "year"], "left")
+        unpack(star.member_packs().join(weights, ["country_code", "span_start"], "left"))
         .groupBy(*CROSS_SECTION)
         .agg(
             F.count("*").alias("member_count"),

@@ -12,8 +12,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.primitives.cells import align, pack, to_cells, unpack
-from peerlens.primitives.grouping import latest_per_key
+from peerlens.primitives.cells import align, cells_among, pack, unpack
+from peerlens.primitives.grouping import among, latest_per_key
 from peerlens.primitives.ordering import with_adjacent, with_range_blocks
 from peerlens.schemas import CELL, SERIES
 
@@ -90,13 +90,9 @@ def yoy_changes(view: DataFrame, revisions: DataFrame) -> DataFrame:
     Only the series that were revised are recomputed. A revision can also change the row after
     it, whose difference is taken from the revised one.
     """
-    latest = latest_revisions(revisions)
-    before = view.join(usable(revisions), SERIES, "left_semi").select(
-        *CELL,
-        F.lit(True).alias("existed"),
-        F.col("value").alias("old_value"),
-        F.col("yoy_change").alias("old_yoy"),
-    )
+    latest = pack(latest_revisions(revisions), value="max(value)", is_delete="max(is_delete)")
+    stored = pack(view, existed="max(true)", old_value="max(value)", old_yoy="max(yoy_change)")
+    revised_series = align(among(stored, usable(revisions), SERIES), latest)
     exists = ~F.coalesce("is_delete", F.lit(False))
     value = F.when(F.col("is_delete").isNull(), F.col("old_value")).otherwise(F.col("value"))
     earlier = Window.partitionBy(*SERIES).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +107,7 @@ def yoy_changes(view: DataFrame, revisions: DataFrame) -> DataFrame:
         .when(~same, "update")
     )
     return (
-        before.join(latest, CELL, "full")
+        unpack(revised_series.repartition(*SERIES))
         .withColumn("new_value", value)
         .withColumn("new_yoy", F.col("new_value") - previous["new_value"])
         .withColumn("change_type", change_type)
@@ -152,7 +148,7 @@ def value_moves(fact: DataFrame, revisions: DataFrame, percent: int = ALERT_PERC
     keyed = usable(revisions).distinct()
     ordered = with_range_blocks(keyed, [*CELL, *REVISION_ORDER])
     chained = with_adjacent(ordered, CELL, REVISION_ORDER, ["value"])
-    loaded = to_cells(fact.join(keyed, CELL, "left_semi"), loaded_value="max(value)")
+    loaded = cells_among(fact, usable(revisions)).withColumnRenamed("value", "loaded_value")
     is_first = F.col("previous").isNull()
     old = F.when(is_first, F.col("loaded_value")).otherwise(F.col("previous.value"))
     is_alert = F.abs(F.col("value") - old) * 100 > F.abs(old) * percent

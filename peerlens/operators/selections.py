@@ -17,7 +17,7 @@ from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import TALLY, mean_of, pooled_mean, pooled_tally
 from peerlens.functions.text import ascii_upper, phrase
 from peerlens.operators.measures import anchor_measures, dense_rank_of
-from peerlens.primitives.cells import pack_tallies, running_sums, sum_between
+from peerlens.primitives.cells import pack, pack_tallies, running_sums, sum_between, unpack
 from peerlens.primitives.grouping import for_lookup, named, splittable
 from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
@@ -62,21 +62,24 @@ def _probes(selections: DataFrame, country_keys: Column) -> DataFrame:
     )
 
 
+def _asked_for(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """The rows of the series that some probe asks for by country."""
+    matches = (F.col("wanted_country") == F.col("country_code")) & (
+        F.coalesce("wanted_indicator", "indicator_code") == F.col("indicator_code")
+    )
+    wanted = probes.select("wanted_country", "wanted_indicator").distinct()
+    return rows.join(wanted, matches, "left_semi")
+
+
 def _look_up(
-    probes: DataFrame, rows: DataFrame, pooled: DataFrame, totals: Mapping[str, Column]
+    probes: DataFrame, listed: DataFrame, pooled: DataFrame, totals: Mapping[str, Column]
 ) -> DataFrame:
     """Pair probes with the yearly ``totals`` of the rows that they keep, or with nulls if none.
 
-    ``pooled`` is ``rows`` aggregated over all countries. Totals of single countries are computed
-    only for the series that some probe asks for.
+    ``listed`` has the rows of single countries, and ``pooled`` those of all countries together.
     """
-    asked_for = (F.col("wanted_country") == F.col("country_code")) & (
-        F.coalesce("wanted_indicator", "indicator_code") == F.col("indicator_code")
-    )
-    wanted = probes.select("wanted_country", "wanted_indicator").distinct()
     yearly = (
-        rows.join(wanted, asked_for, "left_semi")
-        .unionByName(pooled, allowMissingColumns=True)
+        listed.unionByName(pooled, allowMissingColumns=True)
         .withColumn("indicator_key", _own_and_all("indicator_code"))
         .groupBy("country_code", "indicator_key", "year")
         .agg(*named(totals))
@@ -103,7 +106,7 @@ def selection_measures(star: Star, selections: DataFrame) -> DataFrame:
     peer_mean = mean_of(*(F.sum(F.when(~for_focus, F.col(name))) for name in of_members))
     focus = F.col("focus_value")
     return (
-        _look_up(probes, star.tallies, pooled, totals | of_members)
+        _look_up(probes, _asked_for(star.tallies, probes), pooled, totals | of_members)
         .groupBy("selection_id")
         .agg(
             pooled_mean(~for_focus).alias("selected_value"),
@@ -209,7 +212,8 @@ def selected_indicator(star: Star, selections: DataFrame) -> DataFrame:
     span = {"first": F.min("indicator_code"), "last": F.max("indicator_code")}
     only = F.when(F.min("first") == F.max("last"), F.min("first"))
     pooled = star.fact.select(*CROSS_SECTION).distinct()
-    found = _look_up(_probes(selections, _keys("country_codes")), star.fact, pooled, span)
+    probes = _probes(selections, _keys("country_codes"))
+    found = _look_up(probes, unpack(_asked_for(pack(star.fact), probes)), pooled, span)
     return found.groupBy("selection_id").agg(only.alias("indicator_code"))
 
 

@@ -50,7 +50,7 @@ def nearest_peers(star: Star) -> DataFrame:
     On a line the nearest member either shares the value or is the first holder of the next
     distinct value on one side, so each member has only a few candidates.
     """
-    few = fits_window(star.fact.sparkSession, star.member_count)
+    few = fits_window(star.spark, star.member_count)
     rows, peers = (_candidates_by_window if few else _candidates_by_blocks)(star.member_values)
 
     def judged(peer: Column) -> Column:

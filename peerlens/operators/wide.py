@@ -27,42 +27,44 @@ def _header_years() -> Column:
 
 
 def _lines(downloads: DataFrame) -> DataFrame:
-    """One row per line after a file's first, as its ``fields``. Blank lines are left out."""
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (
-        downloads.select("*", F.posexplode(F.split("content", "\n")).alias("number", "line"))
-        .where((F.col("number") > 0) & (F.btrim(text, F.lit(" \t")) != ""))
-        .withColumn("fields", F.split(text, "\t"))
-        .drop("content", "number", "line")
-    )
+    """One row per ``line`` after a file's first."""
+    numbered = downloads.select("*", F.posexplode(F.split("content", "\n")).alias("number", "line"))
+    return numbered.where(F.col("number") > 0).drop("content", "number")
 
 
-def staged_field(text: Column) -> Column:
-    """A field as staging keeps it: verbatim, but null if it is empty or the null mark."""
-    return F.when(~text.isin("", NULL_MARK), text)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Split each ``line`` into its ``fields``. Blank lines are left out."""
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    written = lines.where(F.btrim(text, F.lit(" \t")) != "")
+    return written.withColumn("fields", F.split(text, "\t")).drop("line")
 
 
-def stage(downloads: DataFrame) -> DataFrame:
-    """Bind the fields of every line, by position, to the all-text staging schema.
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Bind the fields of each ``line``, by position, to the declared all-text staging schema.
 
     Nothing is converted, so no marker or padding can fail the load. The files have no quoting:
-    quotes and backslashes are ordinary characters. Short lines are padded with nulls and extra
-    fields are dropped.
+    quotes and backslashes are ordinary characters. Empty fields, the null mark and the fields
+    that a short line lacks become null, and extra fields are dropped.
     """
-    columns = [
-        staged_field(F.get("fields", position)).cast(column.dataType).alias(column.name)
-        for position, column in enumerate(STAGING)
-    ]
-    lines = _lines(downloads.where(F.col("dataset").isin(STAGED_DATASETS)))
-    return lines.select("file_id", "dataset", "downloaded_at", *columns)
+    columns = {}
+    for position, column in enumerate(STAGING):
+        text = F.get("fields", position)
+        columns[column.name] = F.when(~text.isin("", NULL_MARK), text).cast(column.dataType)
+    return _with_fields(lines).withColumns(columns).drop("fields")
+
+
+def stage(downloads: DataFrame) -> DataFrame:
+    """The staged lines of the downloads whose dataset has a staging table."""
+    return stage_lines(_lines(downloads.where(F.col("dataset").isin(STAGED_DATASETS))))
 
 
 def unpivot_by_header(downloads: DataFrame) -> DataFrame:
     """Typed long observations with their status flags, taking the years from each file's header."""
     key = F.col("key")
+    files = downloads.select("file_id", "content", _header_years().alias("years"))
     lines = (
-        _lines(downloads.select("file_id", "content", _header_years().alias("years")))
+        _with_fields(_lines(files))
         .withColumn("key", F.split(F.get("fields", 0), ","))
         .where((F.array_size(key) == len(KEY_PARTS)) & (F.get(key, 0) != KEY_PARTS[0]))
     )

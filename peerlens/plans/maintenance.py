@@ -106,7 +106,7 @@ def incremental_yoy_refresh(
     feed = read_table(spark, data_dir, "value_revisions")
     changes = warehouse.publish("yoy_change_delta", revisions.yoy_changes(view.read(), feed))
     new_rows = changes.withColumnsRenamed({"new_value": "value", "new_yoy": "yoy_change"})
-    view.upsert(new_rows.withColumn("is_delete", F.col("change_type") == "delete"))
+    view.upsert(new_rows, removes=F.col("change_type") == "delete")
     return changes
 
 

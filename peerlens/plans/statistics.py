@@ -26,7 +26,7 @@ def emissions_renewables_correlation(
 def approx_member_quantiles(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the bands of the trend chart in one pass, without shuffling the values."""
+    """Estimate the bands of the trend chart in one pass, without ranking the values."""
     return distribution.approx_quantiles(read_star(spark, data_dir, study))
 
 

@@ -11,11 +11,14 @@ A filter on the year reaches the scan only if it comes before :func:`pack`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from peerlens.functions.tallies import TALLY, tallied
+from peerlens.primitives.grouping import among
 from peerlens.schemas import CELL, SERIES, STAGED_YEARS
 
 PACK = [*SERIES, "span_start"]
@@ -27,7 +30,7 @@ GREATEST_VALUE = {"value": "max(value)"}
 _SLOTS = range(len(STAGED_YEARS))
 
 
-def pack(rows: DataFrame, **figures: str) -> DataFrame:
+def pack(rows: DataFrame, series: Sequence[str] = SERIES, /, **figures: str) -> DataFrame:
     """One row per series and span of years, with an array of yearly results for each figure.
 
     A figure is a call of a SQL aggregate, such as ``count(*)``; the default is the greatest
@@ -42,7 +45,7 @@ def pack(rows: DataFrame, **figures: str) -> DataFrame:
 
     return (
         rows.withColumns({"slot": slot, "span_start": year - slot})
-        .groupBy(*PACK)
+        .groupBy(*series, "span_start")
         .agg(
             F.expr("bit_or(shiftleft(1, slot))").alias("filled_slots"),
             *(by_slot(call).alias(name) for name, call in (figures or GREATEST_VALUE).items()),
@@ -100,11 +103,19 @@ def unpack(packs: DataFrame) -> DataFrame:
     )
 
 
-def to_cells(rows: DataFrame, **figures: str) -> DataFrame:
+def to_cells(rows: DataFrame, /, **figures: str) -> DataFrame:
     """One row per cell with the given figures, by default its greatest ``value``."""
     return unpack(pack(rows, **figures))
 
 
+def cells_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like :func:`to_cells`, for the cells that ``wanted`` names.
+
+    Other series are dropped first: in the scan if few are wanted, and otherwise while packed.
+    """
+    return among(unpack(among(pack(rows), wanted, SERIES)), wanted, CELL)
+
+
 def to_timelines(rows: DataFrame) -> DataFrame:
     """Like :func:`to_cells`, laid out so that windows and groups by series need no shuffle."""
     return unpack(pack(rows).repartition(*SERIES))

@@ -26,6 +26,14 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def among(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``.
+
+    Spark can't split a hot key on that side of a semi join, so repeats are dropped first.
+    """
+    return rows.join(others.select(*key).distinct(), key, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key; nulls sort lowest.
 
@@ -48,14 +56,13 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Let Spark split the hot keys of a join to an aggregate.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Let Spark split the hot keys of a join that stands next to an aggregate.
 
-    A join on an aggregate's own keys reuses the aggregate's partitions, and adaptive execution
-    can neither measure nor split those. Dealing the rows out afresh gives it a shuffle that it
-    can do both with.
+    A join and an aggregate on the same keys share their partitions, and adaptive execution can
+    neither measure nor split those. Dealing the rows out afresh between the two lets it do both.
     """
-    return summary.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def for_lookup(summary: DataFrame, at_most: int | None = None) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.operators.wide import staged_field
-from peerlens.schemas import STAGING
+from peerlens.operators.wide import stage_lines
 
 # The files have a header line, no quoting and significant spaces.
 _FORMAT = {
     "sep": "\t",
+    "lineSep": "\n",
     "header": True,
     "quote": "",
     "ignoreLeadingWhiteSpace": False,
@@ -34,12 +34,11 @@ def read_wide_tsv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 
     Spark splits the files among tasks, so this suits files too large to be held in one row.
     """
-    reader = spark.read.schema(STAGING).options(pathGlobFilter="*.{tsv,tsv.gz,tsv.bz2}", **_FORMAT)
-    return reader.csv(f"{folder}/{dataset}", mode="PERMISSIVE").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(dataset).alias("dataset"),
-        *(staged_field(F.col(name)).alias(name) for name in STAGING.names),
-    )
+    # The reader only skips the headers; the lines are split like those of stored downloads.
+    whole_lines = {**_FORMAT, "sep": "\n", "pathGlobFilter": "*.{tsv,tsv.gz,tsv.bz2}"}
+    lines = spark.read.schema("line string").options(**whole_lines).csv(f"{folder}/{dataset}")
+    origin = {"file_id": F.xxhash64("_metadata.file_path"), "dataset": F.lit(dataset)}
+    return stage_lines(lines.withColumns(origin))
 
 
 def write_wide_tsv(wide: DataFrame, folder: str) -> None:

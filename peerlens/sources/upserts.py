@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -38,23 +38,22 @@ class UpsertTable:
         self.key = list(key)
         self.newest_by = list(newest_by)
         self.base = warehouse.table(f"{name}/base", schema)
-        self.changes = warehouse.table(f"{name}/changes", extend(schema, is_delete=BooleanType()))
+        self.changes = warehouse.table(f"{name}/changes", extend(schema, is_removed=BooleanType()))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply rows of the table's schema, each with an ``is_delete`` flag."""
-        self.changes.append(changes)
+    def upsert(self, rows: DataFrame, removes: Column | bool = False) -> None:
+        """Insert or update rows by key; those that meet ``removes`` delete their key instead."""
+        self.changes.append(rows.withColumn("is_removed", F.lit(removes)))
         if len(self.changes.live_versions()) > FOLD_AFTER_WRITES:
             self.changes.write(self.winning_changes())
 
-    def winning_changes(self, keys: DataFrame | None = None) -> DataFrame:
-        """The deciding change of every changed key, or of those among ``keys``."""
+    def winning_changes(self) -> DataFrame:
+        """The deciding change of every changed key."""
         changes = self.changes.read_versioned()
-        if keys is not None:
-            changes = changes.join(keys, self.key, "left_semi")
         return latest_per_key(changes, self.key, [*self.newest_by, "version"]).drop("version")
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        untouched = self.base.read().join(self.changes.read(), self.key, "left_anti")
-        changed = self.winning_changes().where(~F.col("is_delete")).drop("is_delete")
+        changes = self.winning_changes()
+        untouched = self.base.read().join(changes, self.key, "left_anti")
+        changed = changes.where(~F.col("is_removed")).drop("is_removed")
         return untouched.unionByName(changed).select(*self.base.schema.names)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import tallied
-from peerlens.limits import fits_broadcast
+from peerlens.limits import broadcasts_by_itself, fits_broadcast
 from peerlens.primitives.cells import pack, pack_tallies, to_cells, to_timelines, unpack
 from peerlens.primitives.grouping import for_lookup
 from peerlens.schemas import CELL, CROSS_SECTION, SERIES
@@ -34,6 +34,11 @@ class Star:
         """The same star with only the fact rows that meet a condition."""
         return replace(self, fact=self.fact.where(condition))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.fact.sparkSession
+
     @property
     def is_focus(self) -> Column:
         """Whether a row belongs to the focus country."""
@@ -63,7 +68,7 @@ class Star:
     def directions(self) -> DataFrame:
         """The indicators that say which way is better, with that ``direction``."""
         directed = self.indicators.where(F.col("direction").isin("lower", "higher"))
-        return directed.select("indicator_code", "direction")
+        return self._as_lookup(directed.select("indicator_code", "direction"))
 
     @cached_property
     def member_count(self) -> int:
@@ -103,7 +108,7 @@ class Star:
         Few members are looked up where the rows lie. A dimension too large for that takes a
         shuffle, and the rows are packed for it.
         """
-        if fits_broadcast(self.fact.sparkSession, self.member_count):
+        if broadcasts_by_itself(self.spark) and fits_broadcast(self.spark, self.member_count):
             return self.with_membership(tallied(self.keyed_rows))
         return unpack(self.with_membership(pack_tallies(self.keyed_rows)))
 
@@ -166,9 +171,12 @@ class Star:
 
     def with_indicator(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes of the indicator dimension, null for indicators that it lacks."""
-        lookup = self.indicators.select("indicator_code", *attributes)
+        lookup = self._as_lookup(self.indicators.select("indicator_code", *attributes))
         return rows.join(lookup, "indicator_code", "left")
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Join country rows to a summary that has at most one row per cross-section."""
         return rows.join(for_lookup(summary, self.cross_sections.number), CROSS_SECTION)
+
+    def _as_lookup(self, indicators: DataFrame) -> DataFrame:
+        return indicators if broadcasts_by_itself(self.spark) else for_lookup(indicators)

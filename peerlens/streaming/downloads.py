@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
 from peerlens.operators import loading, wide
@@ -31,7 +30,7 @@ class DownloadedFact(TableSink):
         rows = loading.load_series(
             wide.stage(batch), HEADLINE_SERIES, self.countries, keep=["file_id", "downloaded_at"]
         )
-        self.cells.upsert(rows.withColumn("is_delete", F.lit(False)))
+        self.cells.upsert(rows)
 
     def read(self) -> DataFrame:
         return self.cells.read().drop("downloaded_at")

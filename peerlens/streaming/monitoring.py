@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Time
 
 from peerlens.operators import revisions
 from peerlens.operators.revisions import ACTIVITY_KEY
+from peerlens.primitives.grouping import among, splittable
 from peerlens.schemas import CELL, TEXT, VALUE, extend, schema_of
 from peerlens.sources.upserts import FOLD_AFTER_WRITES, UpsertTable
 from peerlens.sources.warehouse import Table, Warehouse
@@ -72,8 +73,8 @@ class RevisionActivity(TableSink):
         # A plain lower bound reaches the scan, which then skips the log's files of older days.
         (first_day,) = arrived.agg(F.min("published_day")).first()
         recent = _logged(self.log, arrived).where(F.col("published_day") >= F.lit(first_day))
-        touched = recent.join(arrived.select(*ACTIVITY_KEY).distinct(), ACTIVITY_KEY, "left_semi")
-        self.counts.upsert(revisions.daily_activity(touched).withColumn("is_delete", F.lit(False)))
+        touched = among(recent, arrived, ACTIVITY_KEY)
+        self.counts.upsert(revisions.daily_activity(touched))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -99,7 +100,7 @@ class RevisionAlerts(TableSink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = revisions.usable(batch)
-        histories = _logged(self.log, arrived).join(arrived, CELL, "left_semi")
+        histories = splittable(among(_logged(self.log, arrived), arrived, CELL))
         raised = self.alerts.read().select("revision_id", F.col("old_value").alias("raised_from"))
         # An alert's old value is never null, and is the only part of it that can change.
         due_from = F.when(F.col("is_alert"), F.col("old_value"))
@@ -108,7 +109,7 @@ class RevisionAlerts(TableSink):
             .join(raised, "revision_id", "left")
             .where(~due_from.eqNullSafe(F.col("raised_from")))
         )
-        self.alerts.upsert(changes.withColumn("is_delete", ~F.col("is_alert")))
+        self.alerts.upsert(changes, removes=~F.col("is_alert"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -8,8 +8,9 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
-from peerlens.primitives.grouping import stack
-from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend, schema_of
+from peerlens.primitives.cells import cells_among, pack, unpack
+from peerlens.primitives.grouping import among, stack
+from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
 from peerlens.star import Star
@@ -39,17 +40,13 @@ class RevisedFact(TableSink):
         super().__init__(warehouse)
         self.cells = UpsertTable(warehouse, self.name, REVISED_CELLS, CELL, REVISION_ORDER)
         self.quarantine = UpsertTable(
-            warehouse,
-            "quarantined_revisions",
-            schema_of(revision_id=LongType(), revision=REVISIONS),
-            key=["revision_id"],
+            warehouse, "quarantined_revisions", REVISIONS, key=["revision_id"]
         )
         self.cells.base.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.cells.upsert(latest_revisions(batch))
-        keyless = batch.where(~has_key()).select("revision_id", F.struct("*").alias("revision"))
-        self.quarantine.upsert(keyless.withColumn("is_delete", F.lit(False)))
+        self.cells.upsert(latest_revisions(batch), removes=F.col("is_delete"))
+        self.quarantine.upsert(batch.where(~has_key()))
 
     def read(self) -> DataFrame:
         return self.cells.read().drop("published_at")
@@ -72,7 +69,8 @@ class FocusGap(TableSink):
         )
         self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
         if not self.totals.exists():
-            self._store_totals(self._tallies(star.values, F.lit(1)), label="seed")
+            loaded = unpack(star.with_membership(pack(star.valued_rows)))
+            self._store_totals(self._tallies(loaded, F.lit(1)), label="seed")
         gaps = self._gaps()
         self.gaps = warehouse.table(self.name, gaps.schema.toNullable())
         self.gaps.seed(gaps)
@@ -82,7 +80,8 @@ class FocusGap(TableSink):
         # while the stored revisions still show the state before the batch.
         label = f"batch_{batch_id}"
         if not self.totals.holds(label):
-            change = self._tallies(self._replacements(usable(batch)), F.col("sign"))
+            replacements = self.star.with_membership(self._replacements(usable(batch)))
+            change = self._tallies(replacements, F.col("sign"))
             self._store_totals(self.totals.read().unionByName(change), label)
         self.revised.upsert(latest_revisions(batch))
         self.gaps.write(self._gaps())
@@ -106,11 +105,11 @@ class FocusGap(TableSink):
 
     def _replacements(self, revisions: DataFrame) -> DataFrame:
         """Each touched cell's value before the batch, with ``sign`` -1, and after it, with 1."""
-        # Fact rows have no publication time, so any revision beats them.
-        loaded = self.star.fact.withColumns({name: F.lit(None) for name in REVISION_ORDER})
-        known = loaded.unionByName(self.revised.changes.read().drop("is_delete"))
+        loaded = cells_among(self.star.fact, revisions)
+        earlier = among(self.revised.read(), revisions, CELL)
+        # Loaded cells have no publication time, so any revision beats them.
         editions = {
-            "known": known.join(revisions, CELL, "left_semi"),
+            "known": earlier.unionByName(loaded, allowMissingColumns=True),
             "arrived": revisions.drop("is_delete"),
         }
         edition = F.struct(*REVISION_ORDER, "value")
@@ -122,7 +121,7 @@ class FocusGap(TableSink):
     def _tallies(self, cells: DataFrame, sign: Column) -> DataFrame:
         """What each cell adds to the totals, or with a negative sign takes from them."""
         columns = {"is_focus": self.star.is_focus, **tally_of(F.col("value"), sign)}
-        return self.star.with_membership(cells).withColumns(columns).select(*_TALLIES.names)
+        return cells.withColumns(columns).select(*_TALLIES.names)
 
     def _store_totals(self, tallies: DataFrame, label: str) -> None:
         self.totals.write(tallies.groupBy(*_TALLY_KEY).agg(*pooled_tally()), label)
