@@ -37,6 +37,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

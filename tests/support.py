@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
@@ -20,6 +22,7 @@ from pyspark.sql.types import DecimalType, StructType
 from peerlens import Star, Study
 from peerlens.plans import sql
 from peerlens.schemas import COUNTRIES, FACT, INDICATORS, INPUT_TABLES
+from peerlens.sources.warehouse import Table
 
 HEADER = "freq,item,unit,geo\\PERIOD\t" + "\t".join(f"{year} " for year in range(2013, 2025))
 
@@ -29,6 +32,16 @@ HEADLINE_DIMENSION = [
 ]
 
 
+# Makes small data take the plans of large data, in a time zone far from UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.peerlens.maxWindowRows": "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
+
 def hour(number: float) -> datetime:
     """A moment some hours into 2026."""
     return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(hours=number)
@@ -101,10 +114,12 @@ def brute_force(data_dir: Path | str, query: str) -> list[tuple]:
     return tuples(query_folder(data_dir, sql.with_definitions(query)))
 
 
+def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in as_arrow(table).columns)))
 
 
 def lookup(rows: DataFrame, key: str | list[str], *columns: str) -> dict:
@@ -135,9 +150,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert list(row) == close
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path | str, name: str) -> None:
     """The result has the columns, types and rows of its SQL statement."""
-    actual, expected = result.toArrow(), query_folder(data_dir, sql.statement(name))
+    actual, expected = as_arrow(result), query_folder(data_dir, sql.statement(name))
 
     def columns(table):
         return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
@@ -146,6 +161,26 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> No
     assert_same_rows(actual, expected)
 
 
+def parquet_files(folder: Path | str) -> dict[Path, int]:
+    """The data files below a folder, with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Expect the block to fail, as if its process died just before a write to the named table."""
+    save = Table._save
+
+    def save_or_stop(table: Table, *arguments) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped for the test")
+        save(table, *arguments)
+
+    with patch.object(Table, "_save", save_or_stop):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

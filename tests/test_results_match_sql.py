@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from peerlens.cli import jobs
 from peerlens.plans import report, sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, session_settings, write_tables
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, write_tables
 
 RESULTS = {
     **jobs(),
@@ -15,27 +17,12 @@ RESULTS = {
     "ranking_findings": lambda *source: report.ranking_insights(*source).drop("commentary"),
 }
 
-ABOUT_THE_FOCUS = [
-    "anchor_year_change",
-    "focus_gap_to_peer_mean",
-    "overview_page",
-    "rank_card",
-    "rank_neighbours",
-    "ranking_findings",
-    "ranking_page",
-    "selection_focus_rank",
-    "selection_measures",
-    "similar_profiles_to_focus",
-    "stream_focus_gap",
-]
-
-# Makes small data take the plans of large data, in a time zone far from UTC.
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.peerlens.maxWindowRows": "0",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "Pacific/Auckland",
+# The data folders, each with the session settings to read it under.
+SCENARIOS = {
+    "small_sample_dir": {},
+    "awkward_dir": LIKE_A_CLUSTER,
+    "outside_focus_dir": {},
+    "empty_dir": {},
 }
 
 
@@ -45,27 +32,27 @@ def outside_focus_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("outside"), **tables)
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The jobs of the selected tests, run several at a time since none can fill the cores."""
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return RESULTS[name](session, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder), SCENARIOS[folder])
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", SCENARIOS)
 @pytest.mark.parametrize("name", sql.names())
-def test_on_sample_data(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.001")
-    assert_matches_sql(RESULTS[name](spark, data_dir), data_dir, name)
-
-
-@pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_data_with_shuffled_joins(spark, awkward_dir, name):
-    with session_settings(spark, LIKE_A_CLUSTER):
-        assert_matches_sql(RESULTS[name](spark, awkward_dir), awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", ABOUT_THE_FOCUS)
-def test_when_the_focus_is_not_a_member(spark, outside_focus_dir, name):
-    assert_matches_sql(RESULTS[name](spark, outside_focus_dir), outside_focus_dir, name)
-
-
-@pytest.mark.parametrize("name", sorted(jobs().keys() - {"query_views", "refresh_from_files"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = RESULTS[name](spark, empty_dir)
-    if name in sql.names():
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+def test_job_returns_the_result_of_its_statement(running, request, name, folder):
+    assert_matches_sql(running[name, folder].result(), request.getfixturevalue(folder), name)
