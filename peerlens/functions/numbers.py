@@ -36,6 +36,12 @@ def headline_change(start: Column, end: Column) -> Column:
     return F.coalesce(percent_of(end - start, start, 20, 1), F.lit(Decimal("0.0")))
 
 
+def twice_median(ascending: Column) -> Column:
+    """The sum of a sorted array's middle two entries, which for integers is an integer too."""
+    size = F.array_size(ascending)
+    return F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))
+
+
 def score(value: Column) -> Column:
     """A value turned so that smaller is better, by the row's ``direction``."""
     return F.when(F.col("direction") == "lower", value).otherwise(-value)

@@ -9,15 +9,17 @@ year, and that follows from a few sums which can be merged:
    the longest run of bands that passes the test becomes a club.
 3. Spark offers each member to every club that ends near it. It joins the closest one that it
    has been approaching, and diverges if there is none.
-4. The clubs are tested again with their final members, and one that fails is dissolved.
+4. The clubs are tested again with these members. One that fails gives up its outermost members,
+   and step 3 is repeated until all pass.
 
-Only the bands' and clubs' sums leave the cluster. Bands are 2% wide, so the range of the value
-type limits them to about 1,400.
+Only sums per band leave the cluster. Bands are 2% wide, so the range of the value type limits
+them to about 1,400.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,14 @@ DISCARDED_SHARE = 0.3
 _LOG_RANGE = (math.log(10**-VALUE.scale), math.log(10 ** (VALUE.precision - VALUE.scale)))
 
 
+class _Core(NamedTuple):
+    """A club's mean log level in the first and last year, and how many bands out it reaches."""
+
+    first: float
+    last: float
+    reach: int
+
+
 def _smoothed_paths(star: Star, indicator: str) -> DataFrame:
     """The fitted log level of each member in the ``first`` and ``last`` year, and its ``band``."""
     values = star.where(
@@ -56,12 +66,12 @@ def _smoothed_paths(star: Star, indicator: str) -> DataFrame:
     return lines.where(F.col("years") >= MIN_YEARS).withColumn("band", F.floor(level / BAND_WIDTH))
 
 
-def _moments(paths: DataFrame, key: str) -> dict[int, np.ndarray]:
-    """Per key, the sums of 1, first, last, first², first·last and last²."""
+def _moments(paths: DataFrame, *key: str) -> dict[tuple, np.ndarray]:
+    """Per key in ascending order, the sums of 1, first, last, first², first·last and last²."""
     first, last = F.col("first"), F.col("last")
     terms = [F.lit(1.0), first, last, first * first, first * last, last * last]
-    sums = paths.dropna(subset=key).groupBy(key).agg(F.array(*map(F.sum, terms)))
-    return {number: np.array(moments) for number, moments in sums.collect()}
+    sums = paths.dropna(subset=key).groupBy(*key).agg(F.array(*map(F.sum, terms)))
+    return {row[:-1]: np.array(row[-1]) for row in sorted(sums.collect())}
 
 
 def convergence_rate(moments: np.ndarray, year_count: int) -> float | None:
@@ -86,57 +96,77 @@ def convergence_rate(moments: np.ndarray, year_count: int) -> float | None:
     return round(float(slope), 4) if slope >= 0 else None
 
 
-def _club_cores(bands: dict[int, np.ndarray], year_count: int) -> list[list[float]]:
-    """Each club's mean first and last level, and how far from that last level it reaches."""
-    waiting, cores = sorted(bands, reverse=True), []
+def _longest_converging(parts: list[np.ndarray], year_count: int) -> int:
+    """The most parts, taken from the front, whose paths converge as one group."""
+    runs = enumerate(np.cumsum(parts, axis=0), start=1)
+    passing = [length for length, run in runs if convergence_rate(run, year_count) is not None]
+    return max(passing, default=0)
+
+
+def _club_cores(paths: DataFrame, year_count: int) -> list[_Core]:
+    """The cores that the bands form, from the highest final level down."""
+    bands = _moments(paths, "band")
+    waiting, cores = [band for (band,) in reversed(bands)], []
     while waiting:
-        runs = np.cumsum([bands[band] for band in waiting], axis=0)
-        rates = [convergence_rate(run, year_count) for run in runs]
-        passing = [end for end, rate in enumerate(rates) if rate is not None]
-        end = max(passing, default=0)
-        if passing:
-            first, last = runs[end][1:3] / runs[end][0]
-            reach = (waiting[0] - waiting[end] + 1) * BAND_WIDTH
-            cores.append([round(float(number), 9) for number in (first, last, reach)])
-        waiting = waiting[end + 1 :]
+        parts = [bands[(band,)] for band in waiting]
+        if length := _longest_converging(parts, year_count):
+            count, first, last, *_ = sum(parts[:length]).tolist()
+            reach = waiting[0] - waiting[length - 1] + 1
+            cores.append(_Core(round(first / count, 9), round(last / count, 9), reach))
+        waiting = waiting[length or 1 :]
     return cores
 
 
-def _chosen_club(cores: list[list[float]]) -> Column:
-    """The index of the closest core that a path ends within reach of and has been approaching."""
+def _placed(paths: DataFrame, cores: list[_Core]) -> DataFrame:
+    """Add the closest ``core`` that each path has been approaching and ends within reach of.
+
+    ``ring`` is the number of whole bands between the two in the last year.
+    """
 
     def offer(core: Column, index: Column) -> Column:
         first_gap, last_gap = F.abs(F.col("first") - core[0]), F.abs(F.col("last") - core[1])
-        fits = last_gap <= F.least(core[2], F.greatest(first_gap, F.lit(BAND_WIDTH)))
-        return F.when(fits, F.struct(last_gap.alias("gap"), index.alias("index")))
-
-    return F.array_min(F.transform(F.lit(cores).cast("array<array<double>>"), offer))["index"]
+        ring = F.floor(last_gap / BAND_WIDTH)
+        fits = (ring < core[2]) & (last_gap <= F.greatest(first_gap, F.lit(BAND_WIDTH)))
+        terms = F.struct(last_gap.alias("gap"), index.alias("core"), ring.alias("ring"))
+        return F.when(fits, terms)
+
+    listed = F.lit([list(core) for core in cores]).cast("array<array<double>>")
+    chosen = paths.withColumn("best", F.array_min(F.transform(listed, offer)))
+    return chosen.select(*paths.columns, "best.core", "best.ring")
+
+
+def _sieved(paths: DataFrame, cores: list[_Core], year_count: int) -> dict[_Core, np.ndarray]:
+    """Narrow the cores until each one's members converge; return them with those members' sums."""
+    while True:
+        rings, narrowed = _moments(_placed(paths, cores), "core", "ring"), {}
+        for index, core in enumerate(cores):
+            own = {ring: sums for (owner, ring), sums in rings.items() if owner == index}
+            if kept := _longest_converging(list(own.values()), year_count):
+                reach = [*own, core.reach][kept]
+                narrowed[core._replace(reach=reach)] = sum(own.values())
+        if list(narrowed) == cores:
+            return narrowed
+        cores = list(narrowed)
 
 
 def convergence_clubs(star: Star, indicator: str = EMISSIONS.indicator_code) -> DataFrame:
     """Every member with its club, numbered from the highest final level, or why it has none."""
     year_count = len(star.study.years)
     paths = materialise(_smoothed_paths(star, indicator), "club-paths")
-    paths = paths.withColumn("core", _chosen_club(_club_cores(_moments(paths, "band"), year_count)))
-    clubs = []
-    for core, moments in sorted(_moments(paths, "core").items()):
-        if (rate := convergence_rate(moments, year_count)) is not None:
-            clubs.append((core, len(clubs) + 1, int(moments[0]), rate))
-    clubs = paths.sparkSession.createDataFrame(
-        clubs, "core int, club_id int, club_size bigint, convergence_rate double"
-    )
+    cores = _sieved(paths, _club_cores(paths, year_count), year_count)
+    sizes = F.lit([int(sums[0]) for sums in cores.values()]).cast("array<bigint>")
+    rates = F.lit([convergence_rate(sums, year_count) for sums in cores.values()])
     status = (
-        F.when(F.col("club_id").isNotNull(), "converging")
+        F.when(F.col("core").isNotNull(), "converging")
         .when(F.col("band").isNotNull(), "diverging")
         .otherwise("too_few_years")
     )
-    placed = paths.join(clubs, "core", "left")
-    return star.members.join(placed, "country_code", "left").select(
+    return star.members.join(_placed(paths, list(cores)), "country_code", "left").select(
         "country_code",
         status.alias("status"),
-        "club_id",
-        "club_size",
-        "convergence_rate",
+        (F.col("core") + 1).alias("club_id"),
+        F.get(sizes, "core").alias("club_size"),
+        F.get(rates.cast("array<double>"), "core").alias("convergence_rate"),
         F.round(F.exp("first"), VALUE.scale).alias("start_level"),
         F.round(F.exp("last"), VALUE.scale).alias("end_level"),
     )

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.functions.numbers import twice_median
 from peerlens.operators.trends import year_before
 from peerlens.schemas import SERIES
 from peerlens.sources.scratch import materialise
@@ -25,10 +26,14 @@ PRIOR_STRENGTH = 0.01
 # Steps above this share of the level are mostly unit slips, and aren't learnt from.
 MAX_RELATIVE_STEP = 0.5
 
+# Products of relative features are at most 1, and are summed in whole steps of this fineness.
+_RESOLUTION = 2**20
+
 
 def _examples(star: Star, indicators: Sequence[str], year: int) -> DataFrame:
     """Every value that follows two others in a row, with its features and the ``next_value``."""
     history = Window.partitionBy(*SERIES).orderBy("year")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_next = F.lead("year").over(history) == F.col("year") + 1
     known = star.where(F.col("indicator_code").isin(*indicators) & (F.col("year") <= year))
     return (
@@ -37,11 +42,13 @@ def _examples(star: Star, indicators: Sequence[str], year: int) -> DataFrame:
         .withColumns(
             {
                 "earlier_step": year_before("step"),
-                "median_step": F.percentile("step", 0.5).over(history),
+                "steps": F.sort_array(F.collect_list("step").over(so_far)),
                 "next_value": F.when(has_next, F.lead("value").over(history)),
             }
         )
-        .dropna(subset=list(PRIOR_WEIGHTS))
+        .dropna(subset=["step", "earlier_step"])
+        .withColumn("median_step", twice_median(F.col("steps")) / 2)
+        .drop("steps")
     )
 
 
@@ -54,16 +61,16 @@ def _fit(examples: DataFrame) -> dict[str, list[float]]:
         *((F.col(name) / size).alias(name) for name in PRIOR_WEIGHTS),
         (next_step / size).alias("target"),
     )
-    # Decimal sums don't depend on the order of the rows, so neither do the weights.
+    # Sums of integers don't depend on the order of the rows, so neither do the weights.
     products = [
-        F.sum((F.col(row) * F.col(column)).cast("decimal(13,12)"))
+        F.expr(f"sum(bigint(rint({row} * {column} * {_RESOLUTION})))")
         for row in PRIOR_WEIGHTS
         for column in [*PRIOR_WEIGHTS, "target"]
     ]
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     weights = {}
     for indicator, sums in scaled.groupBy("indicator_code").agg(F.array(*products)).collect():
-        moments = np.array(sums, dtype=float).reshape(len(prior), -1)
+        moments = np.reshape(sums, (len(prior), -1)) / _RESOLUTION
         system = moments[:, :-1] + PRIOR_STRENGTH * np.eye(len(prior))
         targets = moments[:, -1] + PRIOR_STRENGTH * prior
         weights[indicator] = np.linalg.solve(system, targets).tolist()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import to_units
-from peerlens.primitives.grouping import splittable, top_per_group
+from peerlens.primitives.grouping import for_lookup, splittable, top_per_group
 from peerlens.primitives.kernels import nearest_in_box
 from peerlens.schemas import VALUE
 from peerlens.sources.scratch import materialise
@@ -96,9 +96,11 @@ def _build_tree(points: DataFrame, length: int, box_size: int) -> list[DataFrame
     tree = []
     while True:
         placed = _descend(points, tree, F.lit(0))
-        if placed.groupBy("box").count().where(F.col("count") > box_size).isEmpty():
+        overfull = placed.groupBy("box").count().where(F.col("count") > box_size).count()
+        if not overfull:
             return tree
-        tree.append(materialise(_cuts(placed, length, box_size), "profile-cuts"))
+        level = materialise(_cuts(placed, length, box_size), "profile-cuts")
+        tree.append(for_lookup(level, overfull))
 
 
 def _search(boxes: DataFrame, keys: list[str], count: int) -> DataFrame:

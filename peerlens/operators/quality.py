@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.fields import KEY_PARTS, NULL_MARK, field_quality, key_length, key_part
-from peerlens.functions.numbers import from_units, to_units
+from peerlens.functions.numbers import from_units, to_units, twice_median
 from peerlens.functions.text import ascii_upper
 from peerlens.operators.loading import year_fields
 from peerlens.primitives.cells import to_cells
-from peerlens.primitives.grouping import named
+from peerlens.primitives.grouping import for_lookup, named
 from peerlens.schemas import CELL, SERIES, VALUE
 from peerlens.star import Star
 from peerlens.study import RENEWABLES
@@ -34,6 +34,7 @@ INTEGRITY_RULES = [
 MAX_CODE_LENGTH, MAX_NAME_LENGTH = 10, 60
 
 _MASK_BITS = 63
+_MAX_INDICATORS = 100_000
 
 
 class PrimaryKeyError(ValueError):
@@ -142,6 +143,15 @@ def duplicate_cells(fact: DataFrame) -> DataFrame:
     )
 
 
+def _expected_series(star: Star) -> DataFrame:
+    """Every member with every indicator. The indicators are a curated list, checked to be short."""
+    if star.indicators.count() > _MAX_INDICATORS:
+        raise ValueError(f"coverage takes at most {_MAX_INDICATORS} indicators at a time")
+    codes = star.indicators.agg(F.collect_list("indicator_code")).scalar()
+    members = star.members.select("country_code", codes.alias("codes"))
+    return members.select("country_code", F.explode("codes").alias("indicator_code"))
+
+
 def series_coverage(star: Star) -> DataFrame:
     """For every member and indicator, which years are valued, reported as missing, or absent.
 
@@ -152,31 +162,18 @@ def series_coverage(star: Star) -> DataFrame:
         raise ValueError(f"coverage can be shown for at most {_MASK_BITS} years at a time")
     has_value, year = F.col("value").isNotNull(), F.col("year")
     year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), year - star.study.base_year)
-    masks = star.fact.where(star.in_period).groupBy(*SERIES).agg(
-        F.bit_or(year_bit).alias("reported"),
-        F.bit_or(F.when(has_value, year_bit)).alias("valued"),
+    reported, valued = F.bit_or(year_bit), F.bit_or(F.when(has_value, year_bit).otherwise(0))
+    gaps = F.split(F.lpad(F.bin(valued), span, "0"), "1")
+    coverage = star.fact.where(star.in_period).groupBy(*SERIES).agg(
+        F.bit_count(valued).alias("valued_years"),
+        (F.bit_count(reported) - F.bit_count(valued)).alias("null_years"),
+        (span - F.bit_count(reported)).alias("absent_years"),
         F.min(F.when(has_value, year)).alias("first_valued"),
         F.max(F.when(has_value, year)).alias("last_valued"),
+        F.length(F.array_max(gaps)).alias("longest_gap"),
     )
-    # The indicator dimension is a curated list that doesn't grow with the data.
-    catalogue = star.indicators.agg(F.collect_list("indicator_code")).scalar()
-    expected = star.members.select("country_code", catalogue.alias("codes")).select(
-        "country_code", F.explode("codes").alias("indicator_code")
-    )
-    gaps = F.split(F.lpad(F.bin("valued"), span, "0"), "1")
-    return (
-        expected.join(masks, SERIES, "left")
-        .fillna(0, ["reported", "valued"])
-        .select(
-            *SERIES,
-            F.bit_count("valued").alias("valued_years"),
-            (F.bit_count("reported") - F.bit_count("valued")).alias("null_years"),
-            (span - F.bit_count("reported")).alias("absent_years"),
-            "first_valued",
-            "last_valued",
-            F.length(F.array_max(gaps)).alias("longest_gap"),
-        )
-    )
+    unreported = {"valued_years": 0, "null_years": 0, "absent_years": span, "longest_gap": span}
+    return _expected_series(star).join(coverage, SERIES, "left").fillna(unreported)
 
 
 def _breaking(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -186,17 +183,19 @@ def _breaking(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def _fact_offenders(star: Star) -> DataFrame:
-    countries = star.countries.select("country_code", F.lit(True).alias("has_country"))
-    indicators = star.indicators.select("indicator_code", F.lit(True).alias("has_indicator"))
+    # Unknown countries are usually far fewer than known ones, and then the fact needs no shuffle.
+    reporting = star.fact.select("country_code").distinct()
+    strangers = reporting.join(star.countries, "country_code", "left_anti")
+    strangers = for_lookup(strangers.withColumn("is_stranger", F.lit(True)))
     is_share = F.col("indicator_code") == RENEWABLES.indicator_code
     rules = {
-        "unknown_country": F.col("has_country").isNull(),
+        "unknown_country": F.col("is_stranger"),
         "unknown_indicator": F.col("has_indicator").isNull(),
         "year_range": ~star.in_period,
         "share_range": is_share & ~F.col("value").between(0, 100),
     }
-    rows = star.fact.join(countries, "country_code", "left")
-    rows = rows.join(indicators, "indicator_code", "left")
+    rows = star.fact.join(strangers, "country_code", "left")
+    rows = star.with_indicator(rows, F.lit(True).alias("has_indicator"))
     return _breaking(rows, rules).select("rule_name", *CELL, "value")
 
 
@@ -247,12 +246,6 @@ def integrity_summary(offenders: DataFrame) -> DataFrame:
     )
 
 
-def _twice_median(numbers: Column) -> Column:
-    """The sum of a sorted array's middle two entries, which keeps the arithmetic in integers."""
-    size = F.array_size(numbers)
-    return F.get(numbers, F.shiftright(size - 1, 1)) + F.get(numbers, F.shiftright(size, 1))
-
-
 def outliers(values: DataFrame, deviations: int = 10, min_years: int = 6) -> DataFrame:
     """Yearly values more than ``deviations`` median absolute deviations from their series' median.
 
@@ -269,9 +262,9 @@ def outliers(values: DataFrame, deviations: int = 10, min_years: int = 6) -> Dat
         .agg(history.alias("history"))
         .where(F.array_size("history") >= min_years)
         .withColumn("ascending", F.sort_array(units))
-        .withColumn("median_x2", _twice_median(F.col("ascending")))
+        .withColumn("median_x2", twice_median(F.col("ascending")))
         .withColumn("deviations", F.sort_array(F.transform(units, twice_deviation)))
-        .withColumn("mad_x4", _twice_median(F.col("deviations")))
+        .withColumn("mad_x4", twice_median(F.col("deviations")))
         .select(*SERIES, "median_x2", "mad_x4", F.inline("history"))
         .where(2 * twice_deviation(F.col("units")) > deviations * F.nullif("mad_x4", F.lit(0)))
         .select(

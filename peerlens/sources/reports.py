@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.primitives.grouping import for_lookup
 from peerlens.sources.warehouse import Warehouse
 
 
@@ -30,6 +31,6 @@ def write_sorted_report(
     ]
     so_far = F.sum("count").over(Window.orderBy(*file_order))
     starts = lines.groupBy("file_name").count().withColumn("start", so_far - F.col("count") + 1)
-    return lines.join(starts, "file_name").select(
+    return lines.join(for_lookup(starts, len(files.inputFiles())), "file_name").select(
         (F.col("start") + F.col("row_index")).alias("line_no"), *rows.columns
     )

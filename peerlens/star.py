@@ -169,7 +169,7 @@ class Star:
         flagged = rows.join(members, "country_code", "left")
         return flagged.withColumn("is_member", F.col("is_member").isNotNull())
 
-    def with_indicator(self, rows: DataFrame, *attributes: str) -> DataFrame:
+    def with_indicator(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
         """Add attributes of the indicator dimension, null for indicators that it lacks."""
         lookup = self._as_lookup(self.indicators.select("indicator_code", *attributes))
         return rows.join(lookup, "indicator_code", "left")

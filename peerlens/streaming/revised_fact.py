@@ -11,6 +11,7 @@ from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisio
 from peerlens.primitives.cells import cells_among, pack, unpack
 from peerlens.primitives.grouping import among, stack
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend
+from peerlens.session import side_by_side
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
 from peerlens.star import Star
@@ -45,8 +46,11 @@ class RevisedFact(TableSink):
         self.cells.base.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.cells.upsert(latest_revisions(batch), removes=F.col("is_delete"))
-        self.quarantine.upsert(batch.where(~has_key()))
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.cells.upsert(latest_revisions(batch), removes=F.col("is_delete")),
+            lambda: self.quarantine.upsert(batch.where(~has_key())),
+        )
 
     def read(self) -> DataFrame:
         return self.cells.read().drop("published_at")
@@ -83,8 +87,12 @@ class FocusGap(TableSink):
             replacements = self.star.with_membership(self._replacements(usable(batch)))
             change = self._tallies(replacements, F.col("sign"))
             self._store_totals(self.totals.read().unionByName(change), label)
-        self.revised.upsert(latest_revisions(batch))
-        self.gaps.write(self._gaps())
+        side_by_side(
+            self.warehouse.spark,
+            # A withdrawal stays as a cell without a value, which goes on hiding the loaded one.
+            lambda: self.revised.upsert(latest_revisions(batch)),
+            lambda: self.gaps.write(self._gaps()),
+        )
 
     def read(self) -> DataFrame:
         return self.gaps.read()

@@ -36,6 +36,7 @@ HEADLINE_DIMENSION = [
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.peerlens.maxWindowRows": "0",
+    "spark.peerlens.maxBroadcastRows": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -173,3 +173,9 @@ def test_every_member_is_placed_and_every_club_has_drawn_together(spark, data_di
         before, after = np.log([(row.start_level, row.end_level) for row in club]).std(axis=0)
         assert {row.club_size for row in club} == {len(club)}
         assert after <= max(before, clubs.BAND_WIDTH)
+
+
+def test_a_club_that_narrowly_fails_sheds_members_instead_of_dissolving(spark, sample_data):
+    result = statistics.convergence_clubs(spark, str(sample_data / "sf0.1"))
+    members = dict(result.groupBy("status").count().collect())
+    assert members["diverging"] < members["converging"] / 10

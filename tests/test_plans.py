@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens import limits
-from peerlens.operators import borders, distribution, gaps, loading, quality, rankings, trends
+from peerlens.operators import borders, distribution, gaps, loading, rankings, trends
 from peerlens.primitives.grouping import for_lookup
 from peerlens.sources.inputs import read_staging, read_star, read_table
 from peerlens.study import EMISSIONS
@@ -120,7 +120,6 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, plan_of, rows, is_br
     [
         loading.flat_mart,
         gaps.focus_gap_to_peer_mean,
-        quality.integrity_offenders,
         distribution.approx_quantiles,
     ],
 )

@@ -1,4 +1,4 @@
-"""Measures, cards and sentences on facts small enough to work out by hand."""
+"""Measures, cards and sentences on made-up facts small enough to work out by hand."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The standard views on a fact small enough to work out by hand."""
+"""The standard views on a made-up fact small enough to work out by hand."""
 
 from __future__ import annotations
 
