@@ -21,8 +21,12 @@ _LOW_BITS = 20
 
 def tally_of(value: Column, times: Column | int = 1) -> dict[str, Column]:
     """The tally of a value that occurs some number of times. A null value counts for nothing."""
-    units = to_units(value)
-    parts = [F.shiftright(units, _LOW_BITS), units.bitwiseAND(2**_LOW_BITS - 1), value.isNotNull()]
+    return tally_of_units(to_units(value), times)
+
+
+def tally_of_units(units: Column, times: Column | int = 1) -> dict[str, Column]:
+    """Like :func:`tally_of`, for a value that is given in thousandths."""
+    parts = [F.shiftright(units, _LOW_BITS), units.bitwiseAND(2**_LOW_BITS - 1), units.isNotNull()]
     return {name: part.cast("long") * times for name, part in zip(TALLY, parts)}
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import correlation, from_units, sample_deviation, score, to_units
+from peerlens.limits import fits_window
 from peerlens.operators.measures import ALL_YEARS
 from peerlens.primitives.ordering import ladder, with_standing
 from peerlens.schemas import CELL, CROSS_SECTION, VALUE
@@ -34,6 +35,21 @@ def _quartile(quarters: int) -> Column:
     return from_units(F.sum(F.col("units") * hundredths), VALUE.scale + 2).cast("decimal(14,5)")
 
 
+def _rungs(star: Star, values: DataFrame) -> DataFrame:
+    """The members' ladder. If they are few, one window gives each of them a rung of its own."""
+    if not fits_window(star.spark, star.member_count):
+        return ladder(values, CROSS_SECTION, F.col("value"))
+    field = Window.partitionBy(*CROSS_SECTION)
+    return values.withColumns(
+        {
+            "units": to_units(F.col("value")),
+            "ties": F.lit(1),
+            "rows_ahead": F.row_number().over(field.orderBy("value")) - 1,
+            "group_size": F.count("*").over(field),
+        }
+    )
+
+
 def member_distribution(star: Star) -> DataFrame:
     """Extremes, exact quartiles, mean and standard deviation per indicator and year.
 
@@ -41,7 +57,7 @@ def member_distribution(star: Star) -> DataFrame:
     distinct values in one task's memory.
     """
     values = star.member_values
-    quartiles = ladder(values, CROSS_SECTION, F.col("value")).groupBy(*CROSS_SECTION).agg(
+    quartiles = _rungs(star, values).groupBy(*CROSS_SECTION).agg(
         _quartile(1).alias("q1"), _quartile(2).alias("median"), _quartile(3).alias("q3")
     )
     moments = values.groupBy(*CROSS_SECTION).agg(

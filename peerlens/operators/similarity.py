@@ -33,7 +33,7 @@ def _candidates_by_window(values: DataFrame) -> tuple[DataFrame, list[Column]]:
 
 def _candidates_by_blocks(values: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The first two holders of each member's value, and the first of the values next to it."""
-    level = [*CROSS_SECTION, "value"]
+    level = ["value", *CROSS_SECTION]
     levels = (
         top_per_group(values, level, ["country_code"], 2)
         .groupBy(*level)

@@ -22,13 +22,17 @@ def _by_year() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("year")
 
 
-def yoy_change(star: Star) -> DataFrame:
-    """Every cell with its difference from the series' closest earlier year.
+def with_yoy_change(cells: DataFrame) -> DataFrame:
+    """Add each cell's difference from the series' closest earlier year.
 
     An absent year is bridged; a year that is present without a value is not.
     """
-    change = F.col("value") - F.lag("value").over(_by_year())
-    return to_timelines(star.fact).withColumn("yoy_change", change)
+    return cells.withColumn("yoy_change", F.col("value") - F.lag("value").over(_by_year()))
+
+
+def yoy_change(star: Star) -> DataFrame:
+    """Every cell of the fact with its year-over-year change."""
+    return with_yoy_change(to_timelines(star.fact))
 
 
 def _series_ends(rows: DataFrame) -> DataFrame:

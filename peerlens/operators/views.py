@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.limits import fits_window
 from peerlens.operators import gaps, loading, rankings, trends
-from peerlens.primitives.cells import to_cells
+from peerlens.primitives.cells import pack, unpack
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
@@ -37,15 +38,18 @@ def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
         figure = F.col(result).cast("decimal(13,3)")
         return rows.select(*SERIES, "year", "value", figure.alias("result"))
 
-    cells = replace(star, fact=to_cells(star.fact))
-    focus_gaps = gaps.focus_gap_to_aggregate(cells).withColumns(
+    # A shuffle by ranges of a listing's leading keys serves both its window and its final order.
+    packs = pack(star.keyed_rows)
+    cells = unpack(packs)
+    changes = trends.with_yoy_change(unpack(packs.repartitionByRange(*SERIES)))
+    in_windows = fits_window(star.spark, star.cross_sections.largest)
+    field = cells.repartitionByRange(*CROSS_SECTION) if in_windows else cells
+    ranks = rankings.rank_countries(star, field)
+    focus_gaps = gaps.focus_gap_to_aggregate(replace(star, fact=cells)).withColumns(
         {"country_code": F.lit(star.study.focus), "value": F.col("focus_value")}
     )
     return {
-        "yoy": (listing(trends.yoy_change(star), "yoy_change"), [*SERIES, "year"]),
-        "rank": (
-            listing(rankings.cell_rankings(star), "rank_in_eu"),
-            [*CROSS_SECTION, "result", "country_code"],
-        ),
+        "yoy": (listing(changes, "yoy_change"), [*SERIES, "year"]),
+        "rank": (listing(ranks, "rank_in_eu"), [*CROSS_SECTION, "result", "country_code"]),
         "gap": (listing(focus_gaps, "gap"), CROSS_SECTION),
     }

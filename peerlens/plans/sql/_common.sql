@@ -83,7 +83,9 @@ file_lines AS (
         file_id, dataset, downloaded_at, line_no,
         regexp_replace(line, '\r$', '') AS text, string_split(text, chr(9)) AS fields
     FROM (
-        SELECT * EXCLUDE (content, lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        SELECT
+            * EXCLUDE (content, lines),
+            unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (SELECT *, string_split(content, chr(10)) AS lines FROM tsv_files)
     )
 ),

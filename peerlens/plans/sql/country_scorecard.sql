@@ -12,8 +12,10 @@ figures AS (
 )
 SELECT
     country_code, country_name,
-    ghg.value AS ghg_value, ghg.from_lowest AS ghg_rank, ghg.gap AS ghg_gap, ghg.change AS ghg_change,
-    ren.value AS ren_value, ren.from_highest AS ren_rank, ren.gap AS ren_gap, ren.change AS ren_change,
+    ghg.value AS ghg_value, ghg.from_lowest AS ghg_rank,
+    ghg.gap AS ghg_gap, ghg.change AS ghg_change,
+    ren.value AS ren_value, ren.from_highest AS ren_rank,
+    ren.gap AS ren_gap, ren.change AS ren_change,
     sign(ren_change) - sign(ghg_change) = 2 AS both_improved
 FROM members
 LEFT JOIN (SELECT * FROM figures WHERE indicator_code = 'GHG_PC') ghg USING (country_code)

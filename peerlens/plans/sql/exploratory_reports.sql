@@ -23,7 +23,8 @@ SELECT
     report,
     row_number() OVER (
         PARTITION BY report
-        ORDER BY CASE report WHEN 'yoy' THEN country_code END, indicator_code, year, result, country_code
+        ORDER BY
+            CASE report WHEN 'yoy' THEN country_code END, indicator_code, year, result, country_code
     ) AS line_no,
     country_code, indicator_code, year, value, result::DECIMAL(13, 3) AS result
 FROM lines

@@ -1,8 +1,13 @@
 WITH editions AS (
     SELECT
         *,
-        value - lag(value) OVER (PARTITION BY is_new, country_code, indicator_code ORDER BY year) AS yoy
-    FROM (SELECT false AS is_new, * FROM cells UNION ALL BY NAME SELECT true AS is_new, * FROM revised_cells)
+        value - lag(value) OVER (PARTITION BY is_new, country_code, indicator_code ORDER BY year)
+            AS yoy
+    FROM (
+        SELECT false AS is_new, * FROM cells
+        UNION ALL BY NAME
+        SELECT true AS is_new, * FROM revised_cells
+    )
 )
 SELECT
     country_code, indicator_code, year,

@@ -1,7 +1,8 @@
 WITH ranks AS (
     SELECT
         indicator_code, period,
-        1 + count(DISTINCT other.member_mean) FILTER (other.member_mean < focus.focus_mean) AS focus_rank,
+        1 + count(DISTINCT other.member_mean) FILTER (other.member_mean < focus.focus_mean)
+            AS focus_rank,
         count(other.member_mean) AS member_count
     FROM period_means focus
     JOIN period_means other USING (indicator_code, period)

@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY indicator_code, year ORDER BY sense * value, country_code) AS place
+        row_number() OVER (PARTITION BY indicator_code, year ORDER BY sense * value, country_code)
+            AS place
     FROM directed_values
 )
 SELECT

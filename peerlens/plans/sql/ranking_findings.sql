@@ -16,7 +16,8 @@ SELECT
     1 + count(*) FILTER (sense * value < sense * focus_value) AS focus_rank,
     string_agg(country_code, ',' ORDER BY place) FILTER (place <= 3) AS leader_codes,
     array_to_string((
-        list(country_code ORDER BY abs(value - focus_value), country_code) FILTER (country_code <> 'PL')
+        list(country_code ORDER BY abs(value - focus_value), country_code)
+        FILTER (country_code <> 'PL')
     )[:3], ',') AS similar_codes,
     focus_value - exact_mean(of_leader) AS gap_to_leaders
 FROM field

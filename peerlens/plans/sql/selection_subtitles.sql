@@ -1,7 +1,8 @@
 SELECT
     selection_id, indicator_code,
     display_unit AS unit,
-    CASE WHEN direction IN ('lower', 'higher') THEN direction || ' value = better' END AS direction_text,
+    CASE WHEN direction IN ('lower', 'higher') THEN direction || ' value = better' END
+        AS direction_text,
     concat(
         'Selected indicator: ', coalesce(replace(indicator_label, '"', ''), 'select indicator'),
         ' | Unit: ', display_unit, ' | ', direction_text

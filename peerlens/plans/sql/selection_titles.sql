@@ -3,7 +3,8 @@ WITH topics AS (
         selection_id,
         lower(regexp_replace(replace(indicator_label, '"', ''), '[^A-Za-z]', ' ', 'g')) AS label,
         list_position(
-            [regexp_matches(label, 'ghg|emissions'), regexp_matches(label, 'renewable|energy')], true
+            [regexp_matches(label, 'ghg|emissions'), regexp_matches(label, 'renewable|energy')],
+            true
         ) AS topic
     FROM report_selections
     LEFT JOIN selected_indicators USING (selection_id)

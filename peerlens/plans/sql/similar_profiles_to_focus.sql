@@ -15,7 +15,8 @@ candidates AS (
 )
 SELECT
     indicator_code,
-    (row_number() OVER (PARTITION BY indicator_code ORDER BY squares, country_code))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY indicator_code ORDER BY squares, country_code))::INTEGER
+        AS place,
     country_code, year_count::INTEGER AS year_count, sqrt(squares / year_count) AS distance
 FROM candidates
 QUALIFY place <= 10

@@ -6,7 +6,7 @@ WITH sums AS (
         n * sum(x * x) - sx * sx AS xx,
         n * sum(x * y) - sx * sy AS xy,
         n * sum(y * y) - sy * sy AS yy
-    FROM (SELECT *, year - 2030 AS x, (value * 1000)::HUGEINT AS y FROM member_values)
+    FROM (SELECT *, year::HUGEINT - 2030 AS x, (value * 1000)::HUGEINT AS y FROM member_values)
     GROUP BY country_code, indicator_code
     HAVING n >= 3
 )

@@ -61,9 +61,19 @@ def flat_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return Warehouse(spark, out_dir).publish("flat_mart", mart)
 
 
-def publish_views(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Make the seven views available to SQL by name, and count their rows per indicator."""
+def publish_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Make the seven views available to SQL by name, and count their rows per indicator.
+
+    Views last as long as the session. Given a warehouse, their rows are also stored in its
+    ``views`` folder for other tools to import.
+    """
     names = views.register(read_star(spark, data_dir, study))
+    if out_dir:
+        for name in names:
+            stored = Warehouse(spark, out_dir).publish(f"views/{name}", spark.table(name))
+            stored.createOrReplaceTempView(name)
     rows = stack({name: spark.table(name).select("indicator_code") for name in names}, "view_name")
     return rows.groupBy("view_name", "indicator_code").agg(F.count("*").alias("row_count"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from peerlens.functions.numbers import to_units
-from peerlens.functions.tallies import TALLY, mean_of, tally_of
+from peerlens.functions.tallies import TALLY, mean_of, tally_of_units
 from peerlens.limits import fits_window
 from peerlens.schemas import VALUE
 
@@ -50,9 +50,12 @@ def ladder(
         group_size, group_mean: the count of the group's rows, and their mean if they are
             indicator values.
     """
-    rungs = rows.groupBy(*group, number.alias("number")).agg(F.count("*").alias("ties"))
-    amounts = {**tally_of(F.col("number"), F.col("ties")), "rungs": F.lit(1)}
-    rungs = rungs.withColumns({"units": _units(F.col("number"), kind), **amounts})
+    rungs = (
+        rows.withColumn("units", _units(number, kind))
+        .groupBy(*group, "units")
+        .agg(F.count("*").alias("ties"))
+        .withColumns({**tally_of_units(F.col("units"), F.col("ties")), "rungs": F.lit(1)})
+    )
     unit_bits = (2 * 10**kind.precision).bit_length()
     return _running_totals(rungs, list(group), unit_bits).select(
         *group,
@@ -73,14 +76,14 @@ def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataF
         overall = {f"{name}_overall": F.sum(name).over(window) for name in _AMOUNTS}
         rungs = rungs.withColumns(overall)
     else:
-        window = Window.partitionBy(*group, "block")
+        window = Window.partitionBy("block", *group)
         starts = {name: F.col(f"{name}_before") for name in _AMOUNTS}
         rungs = rungs.withColumn("block", F.shiftright("units", BLOCK_BITS))
         blocks = rungs.groupBy(*group, F.col("block").alias("units")).agg(
             *(F.sum(name).alias(name) for name in _AMOUNTS)
         )
         offsets = _running_totals(blocks, group, unit_bits - BLOCK_BITS).drop(*_AMOUNTS)
-        rungs = rungs.join(offsets.withColumnRenamed("units", "block"), [*group, "block"])
+        rungs = rungs.join(offsets.withColumnRenamed("units", "block"), ["block", *group])
     so_far = window.orderBy("units").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {
         f"{name}_before": start + F.sum(name).over(so_far) - F.col(name)
@@ -106,7 +109,8 @@ def with_standing(
     if fits_window(rows.sparkSession, largest_group):
         return _standing_by_window(rows, group, number)
     placed = rows.withColumn("units", _units(number, kind))
-    return placed.join(ladder(rows, group, number, kind), [*group, "units"]).drop("units")
+    # With the most varied key first, the join's sorts rarely have to look at the others.
+    return placed.join(ladder(rows, group, number, kind), ["units", *group], "left").drop("units")
 
 
 def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:

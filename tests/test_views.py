@@ -6,8 +6,9 @@ import pytest
 
 from peerlens import Study
 from peerlens.operators import gaps, rankings, trends
+from peerlens.operators.views import VIEWS
 from peerlens.plans import views
-from tests.support import lookup, series_rows, star_of
+from tests.support import assert_matches_sql, lookup, series_rows, star_of
 
 SERIES = {
     "PL": [10, 8, 5],
@@ -94,3 +95,11 @@ def test_publishing_again_replaces_the_views(spark, awkward_dir, empty_dir):
     assert spark.sql("SELECT * FROM cagr").count() == views.cagr(spark, awkward_dir).count() > 0
     views.publish_views(spark, empty_dir)
     assert spark.sql("SELECT * FROM cagr").count() == 0
+
+
+def test_stored_views_hold_the_rows_of_their_jobs(spark, awkward_dir, warehouse):
+    counts = views.publish_views(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(counts, awkward_dir, "publish_views")
+    for name in VIEWS:
+        stored = spark.read.parquet(warehouse.path(f"views/{name}")).drop("version")
+        assert_matches_sql(stored, awkward_dir, name)
