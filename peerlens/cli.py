@@ -50,6 +50,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.add_argument("--data", required=True, help="a data folder or a warehouse to read")
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
+    command.add_argument("--rows", type=int, default=50, help="rows to show (%(default)s)")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parameters = inspect.signature(job).parameters
     for name, (flag, details) in _OPTIONS.items():
@@ -80,4 +81,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given["save"]:
         result.write.parquet(given["save"])
     else:
-        result.show(truncate=False)
+        result.show(given["rows"], truncate=False)

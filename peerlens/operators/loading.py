@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.fields import KEY_PARTS, field_value, key_length, key_part
+from peerlens.primitives.grouping import dimension_lookup, gathered
 from peerlens.schemas import CELL, SERIES, STAGED_YEARS
 from peerlens.star import Star
 from peerlens.study import SeriesSpec
@@ -20,11 +21,14 @@ def year_fields(staging: DataFrame, keep: Sequence[str]) -> DataFrame:
     return long.select(*keep, (F.col("position") + STAGED_YEARS.start).alias("year"), "field")
 
 
-def _to_fact(lines: DataFrame, countries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Fact rows from lines tagged with an indicator. Unknown countries go before the unpivot."""
+def _of_known_countries(lines: DataFrame, countries: DataFrame) -> DataFrame:
     located = lines.withColumn("country_code", key_part(F.col("raw_key"), "geo"))
-    known = located.join(countries, "country_code", "left_semi")
-    fields = year_fields(known, [*SERIES, *keep])
+    return located.join(countries, "country_code", "left_semi")
+
+
+def _to_fact(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact rows from lines that name their series. This multiplies the rows, so it comes last."""
+    fields = year_fields(lines, [*SERIES, *keep])
     return fields.select(*CELL, field_value(F.col("field")).alias("value"), *keep)
 
 
@@ -50,7 +54,7 @@ def load_series(
         .withColumn("indicator_code", F.explode(fed))
         .where(F.col("indicator_code").isNotNull())
     )
-    return _to_fact(lines, countries, keep)
+    return _to_fact(_of_known_countries(lines, countries), keep)
 
 
 def load_mapped(staging: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def load_mapped(staging: DataFrame, indicators: DataFrame, countries: DataFrame)
     series = {"series_item": key_part(key, "item"), "series_unit": key_part(key, "unit")}
     lines = staging.where(key_length(key) >= len(KEY_PARTS)).withColumns(series)
     mapping = indicators.select("dataset", *series, "indicator_code")
-    return _to_fact(lines.join(mapping, ["dataset", *series]), countries)
+    mapped = lines.join(dimension_lookup(mapping), ["dataset", *series])
+    return _to_fact(gathered(_of_known_countries(mapped, countries), "indicator_code"))
 
 
 def flat_mart(star: Star) -> DataFrame:

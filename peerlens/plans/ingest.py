@@ -42,7 +42,7 @@ def load_mapped_indicators(
         read_table(spark, data_dir, "dim_country"),
     )
     fact = Warehouse(spark, out_dir).fact
-    fact.write(fact.gathered(rows))
+    fact.write(rows)
     return fact.read()
 
 

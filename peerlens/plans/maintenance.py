@@ -1,6 +1,6 @@
 """Keeping stored tables right: reloads, merges, repairs, snapshots and exports.
 
-The jobs that change a stored table first copy it from the data folder if the warehouse doesn't
+The jobs that change a stored table start from the data folder's copy if the warehouse doesn't
 have it yet. The data folder itself is never written to.
 """
 
@@ -60,7 +60,8 @@ def upsert_country_dimension(
     """Store the country dimension with the valid proposed rows applied; quarantine the others."""
     warehouse = Warehouse(spark, out_dir)
     updates = read_table(spark, data_dir, "country_updates")
-    merged = merging.merge_countries(read_table(spark, data_dir, "dim_country"), updates)
+    source = warehouse.root if warehouse.table("dim_country").exists() else data_dir
+    merged = merging.merge_countries(read_table(spark, source, "dim_country"), updates)
     rejected = merging.rejected_country_updates(updates)
     stored, _ = side_by_side(
         spark,

@@ -25,7 +25,7 @@ from peerlens.study import DEFAULT_STUDY, HEADLINE_SERIES, STAGED_DATASETS, Stud
 class Refresh:
     """The stages of a refresh. Each replaces its table, so none can double rows.
 
-    With a ``run_id``, a stage is skipped if its table was finished under the same id.
+    With a ``run_id``, a stage is skipped if its table was last written under the same id.
     """
 
     warehouse: Warehouse
@@ -66,7 +66,7 @@ class Refresh:
         return measures.yearly_comparison(star)
 
     def _store(self, table: Table, rows: DataFrame, primary_key: str | None = None) -> DataFrame:
-        if not (self.run_id and table.holds(self.run_id)):
+        if not (self.run_id and table.last_label() == self.run_id):
             if primary_key:
                 require_primary_key(rows, primary_key)
             table.write(rows, label=self.run_id)

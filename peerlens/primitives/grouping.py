@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.limits import fits_broadcast
+from peerlens.limits import broadcasts_by_itself, fits_broadcast
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -56,6 +56,14 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each rare key together, so that a write partitioned by it makes few files.
+
+    Spark still spreads the rows of a common key over as many tasks as their size calls for.
+    """
+    return rows.hint("rebalance", key)
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """Let Spark split the hot keys of a join that stands next to an aggregate.
 
@@ -75,3 +83,8 @@ def for_lookup(summary: DataFrame, at_most: int | None = None) -> DataFrame:
     rows = summary.count() if at_most is None else at_most
     small = fits_broadcast(summary.sparkSession, rows)
     return F.broadcast(summary) if small else splittable(summary)
+
+
+def dimension_lookup(dimension: DataFrame) -> DataFrame:
+    """Like :func:`for_lookup`, for a stored table whose size Spark can usually check by itself."""
+    return dimension if broadcasts_by_itself(dimension.sparkSession) else for_lookup(dimension)

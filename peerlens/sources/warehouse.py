@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peerlens.primitives.grouping import gathered
 from peerlens.schemas import INPUT_TABLES, TEXT, extend
 from peerlens.sources.folders import Folder
 from peerlens.sources.scratch import fresh_folder
@@ -27,7 +28,7 @@ from peerlens.sources.scratch import fresh_folder
 FULL, APPEND, REPLACE = "full", "append", "replace"
 
 _FACT = "fact_indicator_value"
-_FOLDER_NAME = re.compile(r"version=([0-9]+)-([a-z]+)-(\w*)")
+_FOLDER_NAME = re.compile(r"version=([0-9]+)-([a-z]+)-?(\w*)")
 _REPLACED_NOTE = "_REPLACED.json"
 
 
@@ -41,7 +42,7 @@ class Version(NamedTuple):
     @property
     def name(self) -> str:
         """The value of the ``version`` column; names sort in the order of writing."""
-        return f"{self.number:010d}-{self.mode}-{self.label}"
+        return f"{self.number:010d}-{self.mode}-{self.label}".removesuffix("-")
 
     @property
     def folder(self) -> str:
@@ -65,7 +66,7 @@ class Table:
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has already written to it."""
         if not self.exists():
-            self.write(self.gathered(rows))
+            self.write(gathered(rows, self.partition_by) if self.partition_by else rows)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the table."""
@@ -80,14 +81,6 @@ class Table:
         self._folder.write_note(f"{version.folder}/{_REPLACED_NOTE}", json.dumps(list(partitions)))
         self._save(rows.where(F.col(self.partition_by).isin(*partitions)), version)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows of many partitions, arranged so that small ones make few files.
-
-        Large partitions are still split over many tasks. Rows of a few partitions can do
-        without this shuffle.
-        """
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
     def read(self) -> DataFrame:
         """The table as of now. Later writes don't change the returned frame."""
         return self.read_versioned().drop("version")
@@ -129,9 +122,10 @@ class Table:
         """The folders of the live versions. A table that is only ever replaced whole has one."""
         return [f"{self.path}/{version.folder}" for version in self.live_versions()]
 
-    def holds(self, label: str) -> bool:
-        """Whether a finished write with this label is part of the table."""
-        return any(version.label == label for version in self.live_versions())
+    def last_label(self) -> str | None:
+        """The label of the last finished write, if there is one."""
+        live = self.live_versions()
+        return live[-1].label if live else None
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need, for the owner's retention policy to expire."""

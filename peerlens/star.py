@@ -12,7 +12,7 @@ from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import tallied
 from peerlens.limits import broadcasts_by_itself, fits_broadcast
 from peerlens.primitives.cells import pack, pack_tallies, to_cells, to_timelines, unpack
-from peerlens.primitives.grouping import for_lookup
+from peerlens.primitives.grouping import dimension_lookup, for_lookup
 from peerlens.schemas import CELL, CROSS_SECTION, SERIES
 from peerlens.study import DEFAULT_STUDY, Study
 
@@ -68,7 +68,7 @@ class Star:
     def directions(self) -> DataFrame:
         """The indicators that say which way is better, with that ``direction``."""
         directed = self.indicators.where(F.col("direction").isin("lower", "higher"))
-        return self._as_lookup(directed.select("indicator_code", "direction"))
+        return dimension_lookup(directed.select("indicator_code", "direction"))
 
     @cached_property
     def member_count(self) -> int:
@@ -171,12 +171,9 @@ class Star:
 
     def with_indicator(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
         """Add attributes of the indicator dimension, null for indicators that it lacks."""
-        lookup = self._as_lookup(self.indicators.select("indicator_code", *attributes))
+        lookup = dimension_lookup(self.indicators.select("indicator_code", *attributes))
         return rows.join(lookup, "indicator_code", "left")
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Join country rows to a summary that has at most one row per cross-section."""
         return rows.join(for_lookup(summary, self.cross_sections.number), CROSS_SECTION)
-
-    def _as_lookup(self, indicators: DataFrame) -> DataFrame:
-        return indicators if broadcasts_by_itself(self.spark) else for_lookup(indicators)

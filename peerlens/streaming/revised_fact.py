@@ -83,7 +83,7 @@ class FocusGap(TableSink):
         # Adding to totals isn't repeatable, so they carry the batch's id. They are written first,
         # while the stored revisions still show the state before the batch.
         label = f"batch_{batch_id}"
-        if not self.totals.holds(label):
+        if self.totals.last_label() != label:
             replacements = self.star.with_membership(self._replacements(usable(batch)))
             change = self._tallies(replacements, F.col("sign"))
             self._store_totals(self.totals.read().unionByName(change), label)

@@ -140,15 +140,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Equal as multisets of rows. Only floating-point columns get a tolerance."""
     got, wanted = Counter(tuples(actual)), Counter(tuples(expected))
 
-    def exact_part(row):
-        return repr([value for value in row if not isinstance(value, float)])
+    def exact_part_first(row):
+        floats = [value for value in row if isinstance(value, float)]
+        return repr(["float" if isinstance(value, float) else value for value in row]), floats
 
-    surplus = sorted((got - wanted).elements(), key=exact_part)
-    missing = sorted((wanted - got).elements(), key=exact_part)
+    surplus = sorted((got - wanted).elements(), key=exact_part_first)
+    missing = sorted((wanted - got).elements(), key=exact_part_first)
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     for row, other in zip(surplus, missing):
         close = [pytest.approx(v, rel=1e-9, abs=1e-8) if isinstance(v, float) else v for v in other]
-        assert list(row) == close
+        assert list(row) == close, f"{row} differs from {other}"
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path | str, name: str) -> None:

@@ -48,6 +48,12 @@ def test_merging_a_download_again_changes_nothing(spark, awkward_dir, warehouse)
     assert_same_rows(warehouse.fact.read(), others.union(first.select(*CELL, "value")))
 
 
+def test_applying_country_updates_again_changes_nothing(spark, awkward_dir, warehouse):
+    first = maintenance.upsert_country_dimension(spark, awkward_dir, warehouse.root)
+    again = maintenance.upsert_country_dimension(spark, awkward_dir, warehouse.root)
+    assert_same_rows(again, first.withColumn("action", F.lit("unchanged")))
+
+
 def test_the_refreshed_view_equals_a_full_recomputation(spark, awkward_dir, warehouse):
     with stopping_before("yoy_change/changes"):
         maintenance.incremental_yoy_refresh(spark, awkward_dir, warehouse.root)

@@ -80,6 +80,13 @@ def test_a_new_download_is_not_mistaken_for_finished_work(spark, tmp_path, wareh
     assert lookup(figures, "year", "focus_value")[2013] == 3
 
 
+def test_a_fact_changed_since_the_last_refresh_is_rebuilt(spark, awkward_dir, warehouse):
+    refresh.full_refresh(spark, awkward_dir, warehouse.root)
+    ingest.load_emissions(spark, awkward_dir, warehouse.root)
+    figures = refresh.full_refresh(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(figures, awkward_dir, "full_refresh")
+
+
 def test_files_on_disk_stage_like_their_contents(spark, tmp_path):
     (tmp_path / "emissions").mkdir()
     for file_id, _, _, content in awkward_tables(seed=3)["tsv_files"]:
