@@ -7,26 +7,25 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-WINDOW_ROWS = "spark.peerlens.maxWindowRows"
+GROUP_ROWS = "spark.peerlens.maxGroupRows"
 BROADCAST_ROWS = "spark.peerlens.maxBroadcastRows"
 
-DEFAULTS = {WINDOW_ROWS: "250000", BROADCAST_ROWS: "100000"}
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a window or a join may send to a single task."""
+    return int(spark.conf.get(GROUP_ROWS, "250000"))
 
 
 def fits_window(spark: SparkSession, rows: int) -> bool:
     """Whether one task may sort a group of this many rows."""
-    return rows <= _limit(spark, WINDOW_ROWS)
+    return rows <= max_group_rows(spark)
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether every executor may hold this many rows."""
-    return rows <= _limit(spark, BROADCAST_ROWS)
+    return rows <= int(spark.conf.get(BROADCAST_ROWS, "100000"))
 
 
 def broadcasts_by_itself(spark: SparkSession) -> bool:
-    """Whether Spark broadcasts a table whose files are small without being asked to."""
+    """Whether Spark broadcasts a side that it finds small without being asked to."""
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def _limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, DEFAULTS[setting]))

@@ -22,7 +22,8 @@ from peerlens.operators.insights import (
     field_with_focus,
     notable_members,
 )
-from peerlens.primitives.grouping import among, top_per_group
+from peerlens.primitives.grouping import top_per_group
+from peerlens.primitives.joins import among
 from peerlens.schemas import SERIES
 from peerlens.sources.scratch import materialise
 from peerlens.star import Star

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import own_mean, pooled_mean
 from peerlens.functions.text import by_sign, constant_side, phrase, signed
+from peerlens.limits import broadcasts_by_itself
 from peerlens.primitives.cells import pack, pack_tallies, unpack
-from peerlens.primitives.grouping import splittable
+from peerlens.primitives.joins import for_lookup, likely_small, splittable
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
@@ -45,13 +46,17 @@ def _focus_gap(star: Star, baselines: DataFrame, baseline: str) -> DataFrame:
 
 def focus_gap_to_peer_mean(star: Star) -> DataFrame:
     """Each fact row of the focus country against the members' mean; positive is above it."""
-    return _focus_gap(star, splittable(peer_means(star)), "peer_mean")
+    means = peer_means(star)
+    if broadcasts_by_itself(star.spark):
+        # Adaptive execution broadcasts the means once it has measured them.
+        return _focus_gap(star, splittable(means), "peer_mean")
+    return _focus_gap(star, for_lookup(means, star.cross_sections.number), "peer_mean")
 
 
 def focus_gap_to_aggregate(star: Star) -> DataFrame:
     """Each fact row of the focus country against each of the aggregate's for the same year."""
     aggregate = _rows_of(star, star.study.aggregate, "aggregate_value")
-    return _focus_gap(star, aggregate, "aggregate_value")
+    return _focus_gap(star, likely_small(aggregate), "aggregate_value")
 
 
 def member_gap_labels(star: Star) -> DataFrame:

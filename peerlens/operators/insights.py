@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import headline_change, in_year, score
 from peerlens.functions.text import by_sign, constant_side, ordinal, phrase, signed
 from peerlens.operators import measures
-from peerlens.primitives.grouping import for_lookup, top_per_group
+from peerlens.primitives.grouping import top_per_group
+from peerlens.primitives.joins import for_lookup
 from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
 

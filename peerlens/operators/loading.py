@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.fields import KEY_PARTS, field_value, key_length, key_part
-from peerlens.primitives.grouping import dimension_lookup, gathered
-from peerlens.schemas import CELL, SERIES, STAGED_YEARS
+from peerlens.primitives.grouping import gathered
+from peerlens.primitives.joins import join_dimension, likely_small
+from peerlens.schemas import CELL, FLAT_MART, SERIES, STAGED_YEARS
 from peerlens.star import Star
 from peerlens.study import SeriesSpec
 
@@ -23,7 +24,7 @@ def year_fields(staging: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _of_known_countries(lines: DataFrame, countries: DataFrame) -> DataFrame:
     located = lines.withColumn("country_code", key_part(F.col("raw_key"), "geo"))
-    return located.join(countries, "country_code", "left_semi")
+    return join_dimension(located, countries, "country_code", "left_semi")
 
 
 def _to_fact(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -63,21 +64,11 @@ def load_mapped(staging: DataFrame, indicators: DataFrame, countries: DataFrame)
     series = {"series_item": key_part(key, "item"), "series_unit": key_part(key, "unit")}
     lines = staging.where(key_length(key) >= len(KEY_PARTS)).withColumns(series)
     mapping = indicators.select("dataset", *series, "indicator_code")
-    mapped = lines.join(dimension_lookup(mapping), ["dataset", *series])
+    mapped = lines.join(likely_small(mapping), ["dataset", *series])
     return _to_fact(gathered(_of_known_countries(mapped, countries), "indicator_code"))
 
 
 def flat_mart(star: Star) -> DataFrame:
     """The fact with both dimensions' attributes. Rows with unknown codes drop out."""
-    joined = star.fact.join(star.countries, "country_code").join(star.indicators, "indicator_code")
-    return joined.select(
-        "country_code",
-        "country_name",
-        "is_eu27",
-        "is_aggregate",
-        "year",
-        "indicator_code",
-        "indicator_name",
-        "unit",
-        "value",
-    )
+    located = join_dimension(star.fact, star.countries, "country_code", "inner")
+    return located.join(likely_small(star.indicators), "indicator_code").select(*FLAT_MART.names)

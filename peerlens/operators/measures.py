@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import headline_change, score
 from peerlens.functions.tallies import own_mean, pooled_mean, pooled_tally
 from peerlens.primitives.cells import pack_tallies, unpack
-from peerlens.primitives.grouping import for_lookup, named
+from peerlens.primitives.grouping import named
+from peerlens.primitives.joins import for_lookup
 from peerlens.primitives.ordering import with_standing
 from peerlens.schemas import CROSS_SECTION, MEAN, SERIES
 from peerlens.star import Star

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import to_units
-from peerlens.primitives.grouping import for_lookup, splittable, top_per_group
+from peerlens.primitives.grouping import top_per_group
+from peerlens.primitives.joins import for_lookup, splittable
 from peerlens.primitives.kernels import nearest_in_box
 from peerlens.schemas import VALUE
 from peerlens.sources.scratch import materialise

@@ -12,7 +12,8 @@ from peerlens.functions.numbers import from_units, to_units, twice_median
 from peerlens.functions.text import ascii_upper
 from peerlens.operators.loading import year_fields
 from peerlens.primitives.cells import to_cells
-from peerlens.primitives.grouping import for_lookup, named
+from peerlens.primitives.grouping import named
+from peerlens.primitives.joins import for_lookup
 from peerlens.schemas import CELL, SERIES, VALUE
 from peerlens.star import Star
 from peerlens.study import RENEWABLES
@@ -41,11 +42,12 @@ class PrimaryKeyError(ValueError):
     """A dimension's key is null or repeated."""
 
 
-def require_primary_key(dimension: DataFrame, key: str) -> None:
-    """Raise :class:`PrimaryKeyError`, naming a few offenders, unless ``key`` identifies rows."""
+def with_primary_key(dimension: DataFrame, key: str) -> DataFrame:
+    """The dimension, if ``key`` identifies its rows; else a :class:`PrimaryKeyError` is raised."""
     offenders = dimension.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
     if examples := [row[key] for row in offenders.take(5)]:
         raise PrimaryKeyError(f"{key} is null or repeated, for example in {examples}")
+    return dimension
 
 
 def has_binary_flags() -> Column:

@@ -12,8 +12,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.primitives.cells import align, cells_among, pack, unpack
-from peerlens.primitives.grouping import among, latest_per_key
+from peerlens.primitives.cells import align, pack, unpack
+from peerlens.primitives.grouping import latest_per_key
+from peerlens.primitives.joins import among
 from peerlens.primitives.ordering import with_adjacent, with_range_blocks
 from peerlens.schemas import CELL, SERIES
 
@@ -140,24 +141,22 @@ def daily_activity(arrived: DataFrame) -> DataFrame:
     )
 
 
-def value_moves(fact: DataFrame, revisions: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
+def value_moves(cells: DataFrame, revisions: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
     """Each revision with the value it replaced, and ``is_alert`` if it moved that by too much.
 
-    ``revisions`` must hold the whole history of the cells that it touches.
+    ``cells`` has the loaded values, and ``revisions`` the whole history of the cells it touches.
     """
-    keyed = usable(revisions).distinct()
-    ordered = with_range_blocks(keyed, [*CELL, *REVISION_ORDER])
+    # A loaded cell has no publication time, so it comes before its first revision.
+    editions = usable(revisions).distinct().unionByName(cells, allowMissingColumns=True)
+    ordered = with_range_blocks(editions, [*CELL, *REVISION_ORDER])
     chained = with_adjacent(ordered, CELL, REVISION_ORDER, ["value"])
-    loaded = cells_among(fact, usable(revisions)).withColumnRenamed("value", "loaded_value")
-    is_first = F.col("previous").isNull()
-    old = F.when(is_first, F.col("loaded_value")).otherwise(F.col("previous.value"))
-    is_alert = F.abs(F.col("value") - old) * 100 > F.abs(old) * percent
-    return chained.join(loaded, CELL, "left").select(
+    old, new = F.col("previous.value"), F.col("value")
+    return chained.where(F.col("revision_id").isNotNull()).select(
         "revision_id",
         "published_at",
         *SERIES,
         "year",
         old.alias("old_value"),
-        F.col("value").alias("new_value"),
-        F.coalesce(is_alert, F.lit(False)).alias("is_alert"),
+        new.alias("new_value"),
+        F.coalesce(F.abs(new - old) * 100 > F.abs(old) * percent, F.lit(False)).alias("is_alert"),
     )

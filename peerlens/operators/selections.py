@@ -18,7 +18,8 @@ from peerlens.functions.tallies import TALLY, mean_of, pooled_mean, pooled_tally
 from peerlens.functions.text import ascii_upper, phrase
 from peerlens.operators.measures import anchor_measures, dense_rank_of
 from peerlens.primitives.cells import pack, pack_tallies, running_sums, sum_between, unpack
-from peerlens.primitives.grouping import for_lookup, named, splittable
+from peerlens.primitives.grouping import named
+from peerlens.primitives.joins import for_lookup, splittable
 from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
 

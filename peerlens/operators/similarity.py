@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.limits import fits_window
-from peerlens.primitives.grouping import for_lookup, top_per_group
+from peerlens.primitives.grouping import top_per_group
+from peerlens.primitives.joins import for_lookup, salted_join
 from peerlens.primitives.ordering import value_block, with_adjacent
 from peerlens.schemas import CELL, CROSS_SECTION
 from peerlens.star import Star
@@ -40,7 +41,8 @@ def _candidates_by_blocks(values: DataFrame) -> tuple[DataFrame, list[Column]]:
         .agg(F.min("country_code").alias("code"), F.max("country_code").alias("second_code"))
         .withColumn("block", value_block(F.col("value")))
     )
-    linked = values.join(with_adjacent(levels, CROSS_SECTION, ["value"], ["code", "value"]), level)
+    levels = with_adjacent(levels, CROSS_SECTION, ["value"], ["code", "value"])
+    linked = salted_join(values, levels, level, "inner")
     return linked, [F.col("previous"), F.col("following"), _peer("code"), _peer("second_code")]
 
 

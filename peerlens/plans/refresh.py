@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.operators import loading, measures, views, wide
-from peerlens.operators.quality import require_primary_key
+from peerlens.operators.quality import with_primary_key
 from peerlens.primitives.grouping import union_all
-from peerlens.schemas import STAGED_LINES
+from peerlens.schemas import FLAT_MART, STAGED_LINES
 from peerlens.session import side_by_side
 from peerlens.sources import seeds
 from peerlens.sources.inputs import edition_of, read_table
@@ -37,39 +38,39 @@ class Refresh:
 
         def stage_dataset(dataset: str) -> DataFrame:
             table = self.warehouse.table(f"stg_{dataset}", STAGED_LINES)
-            return self._store(table, lines.where(F.col("dataset") == dataset))
+            return self._store(table, lambda: lines.where(F.col("dataset") == dataset))
 
         jobs = [partial(stage_dataset, dataset) for dataset in STAGED_DATASETS]
         return union_all(side_by_side(self.warehouse.spark, *jobs))
 
     def build_star(self, lines: DataFrame, countries: DataFrame, indicators: DataFrame) -> Star:
         """Write staging, both dimensions and then the fact, unless a primary key is broken."""
-        table = self.warehouse.table
         staging, countries, indicators = side_by_side(
             self.warehouse.spark,
             partial(self.stage, lines),
-            partial(self._store, table("dim_country"), countries, "country_code"),
-            partial(self._store, table("dim_indicator"), indicators, "indicator_code"),
+            partial(self._store_dimension, "dim_country", countries, "country_code"),
+            partial(self._store_dimension, "dim_indicator", indicators, "indicator_code"),
         )
-        fact = loading.load_series(staging, HEADLINE_SERIES, countries)
-        return Star(self._store(self.warehouse.fact, fact), countries, indicators, self.study)
+        load = partial(loading.load_series, staging, HEADLINE_SERIES, countries)
+        return Star(self._store(self.warehouse.fact, load), countries, indicators, self.study)
 
     def run(self, lines: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
         """Build the star, publish the views and the flat table, and return the headline figures."""
         star = self.build_star(lines, countries, indicators)
-        mart = loading.flat_mart(star)
+        mart = self.warehouse.table("flat_mart", FLAT_MART)
         side_by_side(
             self.warehouse.spark,
             partial(views.register, star),
-            partial(self._store, self.warehouse.table("flat_mart", mart.schema), mart),
+            partial(self._store, mart, partial(loading.flat_mart, star)),
         )
         return measures.yearly_comparison(star)
 
-    def _store(self, table: Table, rows: DataFrame, primary_key: str | None = None) -> DataFrame:
+    def _store_dimension(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        return self._store(self.warehouse.table(name), partial(with_primary_key, rows, key))
+
+    def _store(self, table: Table, make_rows: Callable[[], DataFrame]) -> DataFrame:
         if not (self.run_id and table.last_label() == self.run_id):
-            if primary_key:
-                require_primary_key(rows, primary_key)
-            table.write(rows, label=self.run_id)
+            table.write(make_rows(), label=self.run_id)
         return table.read()
 
 

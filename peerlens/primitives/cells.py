@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from peerlens.functions.tallies import TALLY, tallied
-from peerlens.primitives.grouping import among
+from peerlens.primitives.joins import among
 from peerlens.schemas import CELL, SERIES, STAGED_YEARS
 
 PACK = [*SERIES, "span_start"]

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.primitives.grouping import splittable
+from peerlens.primitives.joins import splittable
 from peerlens.primitives.kernels import local_components
 from peerlens.sources.scratch import materialise
 

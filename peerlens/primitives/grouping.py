@@ -1,4 +1,4 @@
-"""Unions, picking rows per group, and joins of many rows to a few."""
+"""Stacking frames, picking rows per group, and arranging rows for a write."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.limits import broadcasts_by_itself, fits_broadcast
-
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Columns under the names that they are listed by."""
@@ -26,14 +24,6 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def among(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``.
-
-    Spark can't split a hot key on that side of a semi join, so repeats are dropped first.
-    """
-    return rows.join(others.select(*key).distinct(), key, "left_semi")
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key; nulls sort lowest.
 
@@ -56,35 +46,10 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each rare key together, so that a write partitioned by it makes few files.
+def gathered(rows: DataFrame, key: str, fan_in: int = 64) -> DataFrame:
+    """Bring the rows of each key together, so that a write partitioned by it makes fewer files.
 
-    Spark still spreads the rows of a common key over as many tasks as their size calls for.
+    Rows meet only within runs of ``fan_in`` input tasks, so a hot key stays spread out.
     """
-    return rows.hint("rebalance", key)
-
-
-def splittable(rows: DataFrame) -> DataFrame:
-    """Let Spark split the hot keys of a join that stands next to an aggregate.
-
-    A join and an aggregate on the same keys share their partitions, and adaptive execution can
-    neither measure nor split those. Dealing the rows out afresh between the two lets it do both.
-    """
-    return rows.hint("rebalance")
-
-
-def for_lookup(summary: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Prepare a summary for a join to many rows that share few keys.
-
-    A shuffle on such keys would send large groups to single tasks, so the summary is broadcast
-    if it is known to be small. ``at_most`` is a bound on its rows; without one they are counted.
-    A larger summary is joined by a shuffle whose hot partitions Spark can split.
-    """
-    rows = summary.count() if at_most is None else at_most
-    small = fits_broadcast(summary.sparkSession, rows)
-    return F.broadcast(summary) if small else splittable(summary)
-
-
-def dimension_lookup(dimension: DataFrame) -> DataFrame:
-    """Like :func:`for_lookup`, for a stored table whose size Spark can usually check by itself."""
-    return dimension if broadcasts_by_itself(dimension.sparkSession) else for_lookup(dimension)
+    runs = rows.withColumn("run", F.floor(F.spark_partition_id() / fan_in))
+    return runs.hint("rebalance", key, "run").drop("run")

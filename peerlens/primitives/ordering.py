@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 from peerlens.functions.numbers import to_units
 from peerlens.functions.tallies import TALLY, mean_of, tally_of_units
 from peerlens.limits import fits_window
+from peerlens.primitives.joins import salted_join
 from peerlens.schemas import VALUE
 
 # A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
@@ -103,14 +104,15 @@ def with_standing(
 
     ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``.
     ``largest_group`` is a bound on the rows of any group. While that is small, one window does
-    the work. Beyond it, rows meet their rung in a join, which Spark splits when very many share
+    the work. Beyond it, rows meet their rung in a join, which is salted where very many share
     a value.
     """
     if fits_window(rows.sparkSession, largest_group):
         return _standing_by_window(rows, group, number)
     placed = rows.withColumn("units", _units(number, kind))
     # With the most varied key first, the join's sorts rarely have to look at the others.
-    return placed.join(ladder(rows, group, number, kind), ["units", *group], "left").drop("units")
+    key = ["units", *group]
+    return salted_join(placed, ladder(rows, group, number, kind), key, "left").drop("units")
 
 
 def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:

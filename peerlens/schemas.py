@@ -69,6 +69,18 @@ INDICATORS = schema_of(
 
 FACT = schema_of(country_code=TEXT, year=IntegerType(), indicator_code=TEXT, value=VALUE)
 
+FLAT_MART = schema_of(
+    country_code=TEXT,
+    country_name=TEXT,
+    is_eu27=ByteType(),
+    is_aggregate=ByteType(),
+    year=IntegerType(),
+    indicator_code=TEXT,
+    indicator_name=TEXT,
+    unit=TEXT,
+    value=VALUE,
+)
+
 REVISIONS = schema_of(
     revision_id=LongType(),
     published_at=TimestampType(),

@@ -16,6 +16,8 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark would otherwise report mean block sizes, which hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A fact row takes about three bytes on disk, so even a small piece is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.primitives.grouping import for_lookup
+from peerlens.primitives.joins import for_lookup
 from peerlens.sources.warehouse import Warehouse
 
 

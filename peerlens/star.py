@@ -12,7 +12,7 @@ from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import tallied
 from peerlens.limits import broadcasts_by_itself, fits_broadcast
 from peerlens.primitives.cells import pack, pack_tallies, to_cells, to_timelines, unpack
-from peerlens.primitives.grouping import dimension_lookup, for_lookup
+from peerlens.primitives.joins import for_lookup, join_dimension, likely_small
 from peerlens.schemas import CELL, CROSS_SECTION, SERIES
 from peerlens.study import DEFAULT_STUDY, Study
 
@@ -68,7 +68,7 @@ class Star:
     def directions(self) -> DataFrame:
         """The indicators that say which way is better, with that ``direction``."""
         directed = self.indicators.where(F.col("direction").isin("lower", "higher"))
-        return dimension_lookup(directed.select("indicator_code", "direction"))
+        return likely_small(directed.select("indicator_code", "direction"))
 
     @cached_property
     def member_count(self) -> int:
@@ -99,7 +99,7 @@ class Star:
     @property
     def member_rows(self) -> DataFrame:
         """The members' fact rows that hold a value."""
-        return self.only_members(self.valued_rows)
+        return join_dimension(self.valued_rows, self.members, "country_code", "left_semi")
 
     @property
     def tallies(self) -> DataFrame:
@@ -171,7 +171,7 @@ class Star:
 
     def with_indicator(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
         """Add attributes of the indicator dimension, null for indicators that it lacks."""
-        lookup = dimension_lookup(self.indicators.select("indicator_code", *attributes))
+        lookup = likely_small(self.indicators.select("indicator_code", *attributes))
         return rows.join(lookup, "indicator_code", "left")
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:

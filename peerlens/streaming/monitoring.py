@@ -12,7 +12,8 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Time
 
 from peerlens.operators import revisions
 from peerlens.operators.revisions import ACTIVITY_KEY
-from peerlens.primitives.grouping import among, splittable
+from peerlens.primitives.cells import cells_among
+from peerlens.primitives.joins import among, salted_join
 from peerlens.schemas import CELL, TEXT, VALUE, extend, schema_of
 from peerlens.sources.upserts import FOLD_AFTER_WRITES, UpsertTable
 from peerlens.sources.warehouse import Table, Warehouse
@@ -100,12 +101,13 @@ class RevisionAlerts(TableSink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = revisions.usable(batch)
-        histories = splittable(among(_logged(self.log, arrived), arrived, CELL))
+        touched = arrived.select(*CELL).distinct()
+        histories = salted_join(_logged(self.log, arrived), touched, CELL, "left_semi")
         raised = self.alerts.read().select("revision_id", F.col("old_value").alias("raised_from"))
         # An alert's old value is never null, and is the only part of it that can change.
         due_from = F.when(F.col("is_alert"), F.col("old_value"))
         changes = (
-            revisions.value_moves(self.fact, histories, self.percent)
+            revisions.value_moves(cells_among(self.fact, arrived), histories, self.percent)
             .join(raised, "revision_id", "left")
             .where(~due_from.eqNullSafe(F.col("raised_from")))
         )

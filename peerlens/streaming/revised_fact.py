@@ -9,7 +9,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
 from peerlens.primitives.cells import cells_among, pack, unpack
-from peerlens.primitives.grouping import among, stack
+from peerlens.primitives.grouping import stack
+from peerlens.primitives.joins import among
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend
 from peerlens.session import side_by_side
 from peerlens.sources.upserts import UpsertTable

@@ -35,7 +35,7 @@ HEADLINE_DIMENSION = [
 # Makes small data take the plans of large data, in a time zone far from UTC.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.peerlens.maxWindowRows": "0",
+    "spark.peerlens.maxGroupRows": "0",
     "spark.peerlens.maxBroadcastRows": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens import limits
-from peerlens.operators import borders, distribution, gaps, loading, rankings, trends
-from peerlens.primitives.grouping import for_lookup
+from peerlens.operators import borders, gaps, loading, rankings, trends
+from peerlens.primitives.joins import for_lookup
 from peerlens.sources.inputs import read_staging, read_star, read_table
 from peerlens.study import EMISSIONS
 from tests.support import (
@@ -31,6 +32,21 @@ EASILY_SKEWED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# Leaves hot keys to the library alone.
+UNAIDED = {
+    **LIKE_A_CLUSTER,
+    limits.GROUP_ROWS: "2000",
+    limits.BROADCAST_ROWS: "100",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    sizes = Counter(row.task for row in rows.select(F.spark_partition_id().alias("task")).collect())
+    return max(sizes.values()) / sizes.total()
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -102,7 +118,7 @@ def test_top_lists_are_cut_before_the_shuffle(star, plan_of):
 
 @pytest.mark.parametrize(("spare_rows", "in_blocks"), [(0, False), (-1, True)])
 def test_only_small_cross_sections_are_ranked_whole(spark, star, plan_of, spare_rows, in_blocks):
-    limit = {limits.WINDOW_ROWS: str(star.cross_sections.largest + spare_rows)}
+    limit = {limits.GROUP_ROWS: str(star.cross_sections.largest + spare_rows)}
     with session_settings(spark, limit):
         assert ("rank(" not in plan_of(rankings.country_rankings(star))) == in_blocks
 
@@ -115,27 +131,25 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, plan_of, rows, is_br
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        loading.flat_mart,
-        gaps.focus_gap_to_peer_mean,
-        distribution.approx_quantiles,
-    ],
-)
-def test_joins_that_keep_every_row_split_a_hot_cell(spark, hot_dir, plan_of, job):
-    with session_settings(spark, EASILY_SKEWED):
-        assert "skew=true" in plan_of(job(read_star(spark, hot_dir)))
+@pytest.mark.parametrize("job", [loading.flat_mart, lambda star: star.member_rows])
+def test_joins_that_keep_every_row_salt_a_hot_country(spark, hot_dir, job):
+    with session_settings(spark, UNAIDED):
+        assert largest_share(job(read_star(spark, hot_dir))) < 0.1
 
 
-def test_a_value_shared_by_a_third_of_the_fact_is_ranked_in_many_tasks(spark, sample_dir, plan_of):
-    star, hot = read_star(spark, sample_dir), {"indicator_code": "GHG_PC", "year": 2013, "value": 0}
-    # Spark splits a partition by the tasks that wrote it, and the sample is a single file.
-    tied = star.fact.repartition(4).withColumns(
-        {name: F.when(F.col("year") < 2017, hot[name]).otherwise(F.col(name)) for name in hot}
-    )
+def test_a_value_shared_by_a_third_of_the_fact_is_ranked_in_many_tasks(spark, hot_dir):
+    star = read_star(spark, hot_dir)
+    tied = {"year": F.lit(2013), "value": F.when(F.col("year") < 2019, 0).otherwise(F.col("value"))}
+    with session_settings(spark, UNAIDED):
+        ranks = rankings.country_rankings(replace(star, fact=star.fact.withColumns(tied)))
+        assert largest_share(ranks.where("rank_in_eu > 0")) < 0.1
+
+
+def test_a_hot_focus_cell_is_split_when_the_means_are_too_many_to_broadcast(
+    spark, hot_dir, plan_of
+):
     with session_settings(spark, EASILY_SKEWED):
-        assert "skew=true" in plan_of(rankings.country_rankings(replace(star, fact=tied)))
+        assert "skew=true" in plan_of(gaps.focus_gap_to_peer_mean(read_star(spark, hot_dir)))
 
 
 def test_both_joins_split_a_country_with_very_many_neighbours(spark, hot_dir, plan_of):

@@ -7,10 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
+from peerlens.limits import GROUP_ROWS
 from peerlens.primitives import cells, ordering
 from peerlens.primitives.components import both_ways, connected_components
+from peerlens.primitives.joins import salted_join
 from peerlens.schemas import CELL, FACT, MEAN, TEXT, VALUE, schema_of
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, frame, lookup, session_settings
 
@@ -80,6 +82,17 @@ def test_adjacent_rows_are_found_across_blocks(spark):
     assert_same_rows(linked.select(*rows.columns, "previous.moment", "following.moment"), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    # Keys 1, 2 and null are hot, and the two sides don't agree on the key's type.
+    keys = [1] * 30 + [2] * 30 + [None] * 30 + [3, 3, 4]
+    rows = frame(spark, enumerate(keys), schema_of(line=LongType(), key=IntegerType()))
+    notes = [(1, "a"), (1, "b"), (3, "c"), (5, "d"), (None, "e")]
+    others = frame(spark, notes, schema_of(key=LongType(), note=TEXT))
+    with session_settings(spark, {GROUP_ROWS: "10"}):
+        assert_same_rows(salted_join(rows, others, ["key"], how), rows.join(others, "key", how))
+
+
 def reachable_sets(edges: list[tuple]) -> set[frozenset]:
     found: set[frozenset] = set()
     for graph, *ends in edges:
