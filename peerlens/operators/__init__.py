@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is kept."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is kept.
+
+Some run Spark jobs as soon as they are called: a count that chooses their plan, or the steps of
+an iterative method.
+"""

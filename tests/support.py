@@ -75,7 +75,10 @@ def add_file(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     place = Path(folder) / f"{table}.parquet"
     place.mkdir(parents=True, exist_ok=True)
     number = len(list(place.iterdir()))
-    pq.write_table(arrow_table(rows, INPUT_TABLES[table]), place / f"part-{number:03}.parquet")
+    # A running stream must not see the file before it is complete.
+    unfinished = place / "_arriving"
+    pq.write_table(arrow_table(rows, INPUT_TABLES[table]), unfinished)
+    unfinished.rename(place / f"part-{number:03}.parquet")
 
 
 def series_rows(series: Mapping[str, list], indicator="GHG_PC", first_year=2013) -> list[tuple]:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 
 import pytest
 
 from peerlens import cli
-from peerlens.operators import wide
+from peerlens.operators import loading, wide
 from peerlens.operators.quality import PrimaryKeyError
 from peerlens.plans import ingest, refresh
+from peerlens.schemas import COUNTRIES, STAGED_LINES
 from peerlens.sources import tsv
+from peerlens.study import RENEWABLES
 from tests.awkward import awkward_tables
 from tests.support import (
     HEADER,
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     hour,
     lookup,
     parquet_files,
@@ -45,6 +49,14 @@ def test_single_loads_share_one_fact_and_can_be_repeated(spark, awkward_dir, war
     assert_matches_sql(fact.where("indicator_code != 'GHG_PC'"), awkward_dir, "load_renewables")
 
 
+@pytest.mark.parametrize(("freq", "values"), [(None, [1, 2]), ("A", [1])])
+def test_a_series_can_be_limited_to_one_frequency(spark, freq, values):
+    lines = [(1, "renewables", "A,REN,PC,PL", "1"), (1, "renewables", "Q,REN,PC,PL", "2")]
+    staging, countries = frame(spark, lines, STAGED_LINES), frame(spark, [("PL",)], COUNTRIES)
+    fact = loading.load_series(staging, [replace(RENEWABLES, freq=freq)], countries)
+    assert sorted(row.value for row in fact.dropna().collect()) == values
+
+
 @pytest.mark.parametrize("tables", [{"dim_country": [("PL",)] * 2}, {"dim_indicator": [(None,)]}])
 def test_a_broken_primary_key_stops_the_build(spark, tmp_path, warehouse, tables):
     data_dir = write_tables(tmp_path / "data", **tables)

@@ -67,6 +67,22 @@ def test_folding_the_stored_batches_keeps_the_result(spark, tmp_path, warehouse,
     assert len(sink.log.live_folders()) <= 2
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, warehouse):
+    rows = awkward_tables(seed=5)["value_revisions"]
+    data_dir = write_tables(tmp_path / "data", value_revisions=rows[0::2])
+    sink = monitoring.RevisionActivity(warehouse)
+    query = sink.start(stream_table(spark, data_dir, "value_revisions"), every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(data_dir, "value_revisions", rows[1::2])
+        # The first wait can end on a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(sink.read(), data_dir, "stream_revision_activity")
+
+
 def test_a_late_revision_alters_and_then_withdraws_an_alert(spark, tmp_path, warehouse):
     cell = ("PL", 2020, "GHG_PC")
     data_dir = write_tables(tmp_path / "data", fact_indicator_value=[(*cell, 100)])
