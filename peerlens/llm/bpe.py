@@ -18,7 +18,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import ahocorasick
@@ -212,15 +212,15 @@ class TextEncoder:
         return self.words.encode(codecs.charmap_decode(word.encode(), "strict", _ALPHABET)[0])
 
     def _cut_words(self, text: str) -> list[str]:
-        if _BEYOND_LATIN.search(text):
-            # Slower, but with the Unicode tables that the vocabulary was made for.
-            if self.rules.normalizer is not None:
-                text = self.rules.normalizer.normalize_str(text)
-            words = self.rules.pre_tokenizer.pre_tokenize_str(text)
-            return [text[start:end] for _, (start, end) in words]
-        for normalise in self.normalisers:
-            text = normalise(text)
-        return self.find_words(text)
+        if not _BEYOND_LATIN.search(text):
+            normal = reduce(lambda so_far, normalise: normalise(so_far), self.normalisers, text)
+            if normal is text or not _BEYOND_LATIN.search(normal):
+                return self.find_words(normal)
+        # Slower, but with the Unicode tables that the vocabulary was made for.
+        if self.rules.normalizer is not None:
+            text = self.rules.normalizer.normalize_str(text)
+        words = self.rules.pre_tokenizer.pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in words]
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
