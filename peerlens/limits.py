@@ -1,6 +1,6 @@
 """The sizes up to which a cheaper plan is safe. Beyond them operators take a plan without limits.
 
-Both are numbers of rows and can be changed as session settings. Results don't depend on them.
+All can be changed as session settings. Results don't depend on them.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.peerlens.maxGroupRows"
 BROADCAST_ROWS = "spark.peerlens.maxBroadcastRows"
+TABLE_BUCKETS = "spark.peerlens.tableBuckets"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,9 +22,19 @@ def fits_window(spark: SparkSession, rows: int) -> bool:
     return rows <= max_group_rows(spark)
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a table that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, "100000"))
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether every executor may hold this many rows."""
-    return rows <= int(spark.conf.get(BROADCAST_ROWS, "100000"))
+    return rows <= max_broadcast_rows(spark)
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The buckets of a new keyed table, by default as many as a shuffle has partitions."""
+    return int(spark.conf.get(TABLE_BUCKETS, spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def broadcasts_by_itself(spark: SparkSession) -> bool:

@@ -141,13 +141,12 @@ def daily_activity(arrived: DataFrame) -> DataFrame:
     )
 
 
-def value_moves(cells: DataFrame, revisions: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
+def value_moves(editions: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
     """Each revision with the value it replaced, and ``is_alert`` if it moved that by too much.
 
-    ``cells`` has the loaded values, and ``revisions`` the whole history of the cells it touches.
+    ``editions`` has the whole history of some cells: the loaded value, and each revision once.
     """
     # A loaded cell has no publication time, so it comes before its first revision.
-    editions = usable(revisions).distinct().unionByName(cells, allowMissingColumns=True)
     ordered = with_range_blocks(editions, [*CELL, *REVISION_ORDER])
     chained = with_adjacent(ordered, CELL, REVISION_ORDER, ["value"])
     old, new = F.col("previous.value"), F.col("value")

@@ -6,6 +6,7 @@ have it yet. The data folder itself is never written to.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,21 @@ from peerlens.sources.inputs import read_staging, read_star, read_table
 from peerlens.sources.tsv import write_wide_tsv
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
+from peerlens.star import Star
 from peerlens.study import DEFAULT_STUDY, EMISSIONS, HEADLINE_INDICATORS, HEADLINE_SERIES, Study
 
 MID_2026 = datetime(2026, 7, 1, tzinfo=UTC)
 
 
+def _mappings(star: Star, indicators: Sequence[str]) -> DataFrame:
+    """The dimension's rows of some indicators, all of which must name a series."""
+    named = star.indicators.where(F.col("indicator_code").isin(*indicators))
+    mapped = named.dropna(subset=["dataset", "series_item", "series_unit"])
+    if unmapped := set(indicators) - {row.indicator_code for row in mapped.collect()}:
+        raise ValueError(f"dim_indicator maps no series to {sorted(unmapped)}")
+    return mapped
+
+
 def reload_indicator(
     spark: SparkSession,
     data_dir: str,
@@ -31,13 +42,34 @@ def reload_indicator(
 ) -> DataFrame:
     """Swap one indicator of the stored fact for its staged edition, and return the whole fact."""
     star, fact = read_star(spark, data_dir), Warehouse(spark, out_dir).fact
+    staging = read_staging(spark, data_dir)
+    if built_in := [spec for spec in HEADLINE_SERIES if spec.indicator_code == indicator]:
+        staged = loading.load_series(staging, built_in, star.countries)
+    else:
+        staged = loading.load_mapped(staging, _mappings(star, [indicator]), star.countries)
     fact.seed(star.fact)
-    spec = HEADLINE_SERIES[HEADLINE_INDICATORS.index(indicator)]
-    staged = loading.load_series(read_staging(spark, data_dir), [spec], star.countries)
     fact.replace_partitions(staged, [indicator])
     return fact.read()
 
 
+def reload_mapped_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    indicators: Sequence[str] | None = None,
+) -> DataFrame:
+    """Swap some mapped indicators, by default all, for their staged editions; return the fact.
+
+    An indicator without staged lines keeps its stored rows, and its files aren't touched.
+    """
+    star, fact = read_star(spark, data_dir), Warehouse(spark, out_dir).fact
+    chosen = star.indicators if indicators is None else _mappings(star, indicators)
+    staged = loading.load_mapped(read_staging(spark, data_dir), chosen, star.countries)
+    fact.seed(star.fact)
+    fact.replace_partitions(staged)
+    return fact.read()
+
+
 def upsert_staging_into_fact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -102,10 +134,11 @@ def incremental_yoy_refresh(
     """Apply the revision feed to the stored year-over-year view, and return only what changed."""
     warehouse = Warehouse(spark, out_dir)
     unrevised = trends.yoy_change(read_star(spark, data_dir))
-    view = UpsertTable(warehouse, "yoy_change", unrevised.schema, CELL)
-    view.base.seed(unrevised)
+    view = UpsertTable(warehouse, "yoy_change", unrevised.schema, CELL, bucket_by=SERIES)
+    view.seed(unrevised)
     feed = read_table(spark, data_dir, "value_revisions")
-    changes = warehouse.publish("yoy_change_delta", revisions.yoy_changes(view.read(), feed))
+    stored = view.read(near=revisions.usable(feed))
+    changes = warehouse.publish("yoy_change_delta", revisions.yoy_changes(stored, feed))
     new_rows = changes.withColumnsRenamed({"new_value": "value", "new_yoy": "yoy_change"})
     view.upsert(new_rows, removes=F.col("change_type") == "delete")
     return changes

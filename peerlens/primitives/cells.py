@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from peerlens.functions.tallies import TALLY, tallied
-from peerlens.primitives.joins import among
 from peerlens.schemas import CELL, SERIES, STAGED_YEARS
 
 PACK = [*SERIES, "span_start"]
@@ -108,14 +107,6 @@ def to_cells(rows: DataFrame, /, **figures: str) -> DataFrame:
     return unpack(pack(rows, **figures))
 
 
-def cells_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Like :func:`to_cells`, for the cells that ``wanted`` names.
-
-    Other series are dropped first: in the scan if few are wanted, and otherwise while packed.
-    """
-    return among(unpack(among(pack(rows), wanted, SERIES)), wanted, CELL)
-
-
 def to_timelines(rows: DataFrame) -> DataFrame:
     """Like :func:`to_cells`, laid out so that windows and groups by series need no shuffle."""
     return unpack(pack(rows).repartition(*SERIES))

@@ -1,4 +1,4 @@
-"""Listing folders and keeping short notes in them, on any file system that Spark can write to."""
+"""Listing, moving and annotating folders, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -8,29 +8,40 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop file system settings."""
+    """A folder reached through the session's Hadoop file system settings. It deletes nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = path
+        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist yet."""
-        if not self._files.exists(self._path):
+    def _below(self, name: str):
+        return self._to_path(f"{self._root}/{name}")
+
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted entries of the folder, or of one inside it; none if that doesn't exist."""
+        if not self.has(inside):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._below(inside))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         """Whether an entry exists below the folder."""
-        return self._files.exists(self._to_path(self._path, name))
+        return self._files.exists(self._below(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place below the folder. An existing one is never replaced."""
+        target = self._below(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._below(name), target):
+            raise OSError(f"can't move {name} to {new_name} in {self._root}")
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, text: str = "") -> None:
         """Create a short note. An existing file is never replaced."""
-        with closing(self._files.create(self._to_path(self._path, name), False)) as note:
+        with closing(self._files.create(self._below(name), False)) as note:
             note.write(bytearray(text.encode()))
 
     def read_note(self, name: str) -> str:
         """The text of a note."""
-        with closing(self._files.open(self._to_path(self._path, name))) as note:
+        with closing(self._files.open(self._below(name))) as note:
             return bytes(note.readAllBytes()).decode()

@@ -25,7 +25,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    stored = Warehouse(spark, data_dir).table(table)
+    stored = Warehouse(spark, data_dir).table(table, read_only=True)
     if stored.exists():
         return stored.read()
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))

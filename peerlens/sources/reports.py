@@ -21,7 +21,7 @@ def write_sorted_report(
     """
     table = warehouse.table(name, rows.schema.toNullable())
     table.write(rows.orderBy(*order))
-    files = warehouse.spark.read.schema(table.schema).parquet(*table.live_folders())
+    files = warehouse.spark.read.schema(table.schema).parquet(table.path)
     lines = files.select("*", "_metadata.file_name", "_metadata.row_index")
 
     # Files are named part-<task>-<job>-c<sequence>, with numbers that can outgrow their padding.
@@ -31,6 +31,6 @@ def write_sorted_report(
     ]
     so_far = F.sum("count").over(Window.orderBy(*file_order))
     starts = lines.groupBy("file_name").count().withColumn("start", so_far - F.col("count") + 1)
-    return lines.join(for_lookup(starts, len(files.inputFiles())), "file_name").select(
+    return lines.join(for_lookup(starts), "file_name").select(
         (F.col("start") + F.col("row_index")).alias("line_no"), *rows.columns
     )

@@ -1,4 +1,4 @@
-"""Merging inserts, updates and deletes into a stored table without rewriting it."""
+"""Merging inserts, updates and deletes into a stored table, bucket by bucket."""
 
 from __future__ import annotations
 
@@ -6,25 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from peerlens.primitives.grouping import latest_per_key
-from peerlens.schemas import extend
-from peerlens.sources.warehouse import Warehouse
-
-FOLD_AFTER_WRITES = 32
+from peerlens.limits import table_buckets
+from peerlens.primitives.grouping import latest_per_key, union_all
+from peerlens.schemas import TEXT, extend
+from peerlens.sources.warehouse import Table, Warehouse
 
 
 class UpsertTable:
-    """A keyed table stored as a base and the changes made to it since.
+    """A keyed table whose folder holds its current rows, partitioned by a hash of ``bucket_by``.
 
-    A batch of changes usually touches every partition, so merging it into the base would rewrite
-    the whole table. Here an upsert costs as much as its own rows, and a read lays the winning
-    change of each key over the base.
+    A batch of changes reads and rewrites only the buckets that it touches. The number of buckets is
+    fixed when the table is first written, and a row's key must determine its ``bucket_by``.
 
-    Among the changes to a key, the greatest ``newest_by`` wins, and then the later write.
-    Deletes are remembered, so an older change that arrives late can't bring a row back, and
-    repeating an upsert changes nothing.
+    Among the rows of a key, the greatest ``newest_by`` wins, and then the later write. With
+    ``newest_by``, deletes are remembered in a second table, so an older change that arrives late
+    can't bring a row back. Repeating an upsert changes nothing.
     """
 
     def __init__(
@@ -34,26 +32,58 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
-        self.key = list(key)
-        self.newest_by = list(newest_by)
-        self.base = warehouse.table(f"{name}/base", schema)
-        self.changes = warehouse.table(f"{name}/changes", extend(schema, is_removed=BooleanType()))
+        self.schema, self.key, self.newest_by = schema, list(key), list(newest_by)
+        bucketed = extend(schema, bucket=TEXT)
+        self.rows = warehouse.table(name, bucketed, "bucket")
+        self.deleted = warehouse.table(f"{name}_deleted", bucketed, "bucket")
+        # Every write is labelled with the number of buckets.
+        self._buckets = self.rows.last_label() or self.deleted.last_label()
+        self._buckets = self._buckets or str(table_buckets(warehouse.spark))
+        self._bucket_by = [F.col(name).cast(schema[name].dataType) for name in bucket_by or key]
+
+    @property
+    def _bucket(self) -> Column:
+        number = F.pmod(F.xxhash64(*self._bucket_by), F.lit(int(self._buckets)))
+        return number.cast(TEXT).alias("bucket")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, one per key, unless it has been written to before."""
+        if not self.rows.exists():
+            bucketed = rows.select("*", self._bucket).hint("rebalance", "bucket")
+            self.rows.write(bucketed, self._buckets)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the buckets that the rows of ``near`` fall into."""
+        if near is None:
+            return self.rows.read().drop("bucket")
+        buckets = [row.bucket for row in near.select(self._bucket).distinct().collect()]
+        return self.rows.read(buckets).drop("bucket")
 
     def upsert(self, rows: DataFrame, removes: Column | bool = False) -> None:
         """Insert or update rows by key; those that meet ``removes`` delete their key instead."""
-        self.changes.append(rows.withColumn("is_removed", F.lit(removes)))
-        if len(self.changes.live_versions()) > FOLD_AFTER_WRITES:
-            self.changes.write(self.winning_changes())
-
-    def winning_changes(self) -> DataFrame:
-        """The deciding change of every changed key."""
-        changes = self.changes.read_versioned()
-        return latest_per_key(changes, self.key, [*self.newest_by, "version"]).drop("version")
-
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        changes = self.winning_changes()
-        untouched = self.base.read().join(changes, self.key, "left_anti")
-        changed = changes.where(~F.col("is_removed")).drop("is_removed")
-        return untouched.unionByName(changed).select(*self.base.schema.names)
+        marks = [F.lit(removes).alias("is_removed"), F.lit(True).alias("is_new")]
+        changes = rows.select(*self.schema.names, self._bucket, *marks).persist()
+        try:
+            touched = dict(changes.groupBy("bucket").agg(F.max("is_removed")).collect())
+            # Deletes are noted first: if the job stops here, its repetition still finds them.
+            if self.newest_by:
+                deletes = changes.where("is_removed").withColumn("is_removed", F.lit(False))
+                self._merge(self.deleted, [b for b in touched if touched[b]], deletes)
+            earlier_deletes = self._stored(self.deleted, list(touched), is_removed=True)
+            self._merge(self.rows, list(touched), changes, earlier_deletes)
+        finally:
+            changes.unpersist()
+
+    @staticmethod
+    def _stored(table: Table, buckets: list[str], is_removed: bool = False) -> DataFrame:
+        marks = {"is_removed": F.lit(is_removed), "is_new": F.lit(False)}
+        return table.read(buckets).withColumns(marks)
+
+    def _merge(self, table: Table, buckets: list[str], *changes: DataFrame) -> None:
+        if buckets:
+            candidates = union_all([*changes, self._stored(table, buckets)])
+            winners = latest_per_key(candidates, self.key, [*self.newest_by, "is_new"])
+            current = winners.where(~F.col("is_removed")).hint("rebalance", "bucket")
+            table.replace_partitions(current, buckets, self._buckets)

@@ -1,9 +1,10 @@
-"""Output tables as plain Parquet that is safe to rerun.
+"""Output tables: plain Parquet folders that hold exactly their current rows, for any reader.
 
-Overwriting a Parquet folder deletes the old rows before the new ones are in place, so a stop in
-between loses the table. Here every write goes to a new ``version=...`` partition of the table
-and counts once Spark has put its ``_SUCCESS`` marker there. A stopped write is never read, a
-job may read the table that it is about to replace, and nothing is ever deleted.
+Overwriting a folder deletes the old rows before the new ones are in place, so a stop in between
+loses the table. Here Spark writes into a numbered folder under ``_editions``, outside the table.
+Only then are the old and the new folders exchanged, and the old rows stay in that edition as the
+table's history. Nothing is deleted. If the exchange is stopped, the next job to open the table
+for writing completes it.
 
 A table takes one writer at a time.
 """
@@ -11,43 +12,27 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peerlens.primitives.grouping import gathered
-from peerlens.schemas import INPUT_TABLES, TEXT, extend
+from peerlens.schemas import INPUT_TABLES
 from peerlens.sources.folders import Folder
 from peerlens.sources.scratch import fresh_folder
 
-FULL, APPEND, REPLACE = "full", "append", "replace"
+FACT_TABLE = "fact_indicator_value"
 
-_FACT = "fact_indicator_value"
-_FOLDER_NAME = re.compile(r"version=([0-9]+)-([a-z]+)-?(\w*)")
-_REPLACED_NOTE = "_REPLACED.json"
+# Notes in an edition: what it changes, and which of its three steps are done.
+_PLAN, _WRITTEN, _SET_ASIDE, _INSTALLED = "plan.json", "written", "set-aside", "installed"
 
-
-class Version(NamedTuple):
-    """One write to a table. The label names the run or batch that made it."""
-
-    number: int
-    mode: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        """The value of the ``version`` column; names sort in the order of writing."""
-        return f"{self.number:010d}-{self.mode}-{self.label}".removesuffix("-")
-
-    @property
-    def folder(self) -> str:
-        """The folder below the table's path."""
-        return f"version={self.name}"
+# What Spark calls the partition of a null or empty value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -55,104 +40,130 @@ class Table:
     """A Parquet table with a declared schema, optionally partitioned by a non-null text column."""
 
     spark: SparkSession
-    path: str
+    root: str
+    name: str
     schema: StructType
     partition_by: str | None = None
 
+    @property
+    def path(self) -> str:
+        """The folder that holds the table's current rows and nothing else."""
+        return f"{self.root}/{self.name}"
+
     def write(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        self._save(rows, self._next_version(FULL, label))
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._save(rows, label, None)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has already written to it."""
         if not self.exists():
             self.write(gathered(rows, self.partition_by) if self.partition_by else rows)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` to the table."""
-        self._save(rows, self._next_version(APPEND, label))
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[str] | None = None, label: str = ""
+    ) -> None:
+        """Put ``rows`` in place of some partitions, leaving the others' files alone.
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Put ``rows`` in place of the named partitions, leaving the others' files alone.
-
-        A named partition that ``rows`` lacks ends up empty.
+        These are the named partitions, which end up empty if ``rows`` lacks them, or by default
+        the partitions that ``rows`` has.
         """
-        version = self._next_version(REPLACE, "")
-        self._folder.write_note(f"{version.folder}/{_REPLACED_NOTE}", json.dumps(list(partitions)))
-        self._save(rows.where(F.col(self.partition_by).isin(*partitions)), version)
-
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes don't change the returned frame."""
-        return self.read_versioned().drop("version")
-
-    def read_versioned(self) -> DataFrame:
-        """Like :meth:`read`, with the ``version`` that wrote each row."""
-        schema = extend(self.schema, version=TEXT)
-        versions = self.live_versions()
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_by).isin(*partitions))
+        self._save(rows, label, list(partitions or []))
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only the named partitions. Use the frame before they are next written."""
+        if self._unfinished_edition():
+            raise RuntimeError(f"{self.path} is being replaced; wait, or run the stopped job again")
+        if partitions is None:
+            folders = [self.path] if self._folder.has(self.name) else []
+        else:
+            folders = [f"{self.path}/{name}" for name in self._partitions(self.name, partitions)]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         if self.partition_by:
             # Partition folders can't tell empty text from null, and the column is never null.
             rows = rows.fillna({self.partition_by: ""})
-        for version in versions:
-            if version.mode == REPLACE:
-                replaced = json.loads(self._folder.read_note(f"{version.folder}/{_REPLACED_NOTE}"))
-                older = F.col("version") < version.name
-                rows = rows.where(~(older & F.col(self.partition_by).isin(replaced)))
-        return rows.select(*schema.names)
-
-    def live_versions(self) -> list[Version]:
-        """The finished writes that make up the table, oldest first."""
-        folder, live = self._folder, []
-        for version in reversed(self._all_versions()):
-            if folder.has(f"{version.folder}/_SUCCESS"):
-                live.append(version)
-                if version.mode == FULL:
-                    break
-        return live[::-1]
+        return rows.select(*self.schema.names)
 
     def exists(self) -> bool:
-        """Whether any write to the table has finished."""
-        return bool(self.live_versions())
-
-    def live_folders(self) -> list[str]:
-        """The folders of the live versions. A table that is only ever replaced whole has one."""
-        return [f"{self.path}/{version.folder}" for version in self.live_versions()]
+        """Whether Spark has finished any write to the table."""
+        return self._last_edition() is not None
 
     def last_label(self) -> str | None:
-        """The label of the last finished write, if there is one."""
-        live = self.live_versions()
-        return live[-1].label if live else None
+        """The label of the last write, which names the run or batch that made it."""
+        edition = self._last_edition()
+        return edition and self._plan(edition)["label"]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer need, for the owner's retention policy to expire."""
-        live = self.live_versions()
-        earlier = [version for version in self._all_versions() if live and version < live[-1]]
-        return [f"{self.path}/{version.folder}" for version in earlier if version not in live]
+    def history_folders(self) -> list[str]:
+        """The Parquet folders with the rows that writes have replaced, oldest first."""
+        kept = (f"{edition}/replaced" for edition in self._editions())
+        return [f"{self.root}/{name}" for name in kept if self._folder.has(name)]
 
-    @property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def recover(self) -> None:
+        """Complete a write that was stopped while its folders were being exchanged."""
+        if edition := self._unfinished_edition():
+            self._install(edition, self._plan(edition)["partitions"])
 
-    def _all_versions(self) -> list[Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [Version(int(match[1]), match[2], match[3]) for match in matches]
-
-    def _next_version(self, mode: str, label: str) -> Version:
-        last = max((version.number for version in self._all_versions()), default=0)
-        version = Version(last + 1, mode, label)
-        if not _FOLDER_NAME.fullmatch(version.folder):
-            raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        return version
-
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        partitions = [self.partition_by] if self.partition_by else []
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").partitionBy(*partitions).parquet(f"{self.path}/{version.folder}")
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
+    def _editions(self) -> list[str]:
+        place = f"_editions/{self.name}"
+        return [f"{place}/{name}" for name in self._folder.names(place) if name.isdigit()]
+
+    def _last_edition(self) -> str | None:
+        newest_first = reversed(self._editions())
+        return next((e for e in newest_first if self._folder.has(f"{e}/{_WRITTEN}")), None)
+
+    def _unfinished_edition(self) -> str | None:
+        edition = self._last_edition()
+        return edition if edition and not self._folder.has(f"{edition}/{_INSTALLED}") else None
+
+    def _plan(self, edition: str) -> dict:
+        return json.loads(self._folder.read_note(f"{edition}/{_PLAN}"))
+
+    def _partitions(self, inside: str, values: Sequence[str] | None = None) -> list[str]:
+        """The names of a folder's partitions, or of those with the given values."""
+        prefix = f"{self.partition_by}="
+        names = [name for name in self._folder.names(inside) if name.startswith(prefix)]
+        wanted = {prefix + (value or _EMPTY_PARTITION) for value in values or []}
+        return [name for name in names if values is None or unquote(name) in wanted]
+
+    def _save(self, rows: DataFrame, label: str, partitions: list[str] | None) -> None:
+        if self.exists():
+            self.recover()
+        elif self._folder.has(self.name):
+            raise FileExistsError(f"{self.path} exists and is not a table of this warehouse")
+        number = max((int(edition[-10:]) for edition in self._editions()), default=0) + 1
+        edition = f"_editions/{self.name}/{number:010d}"
+        plan = json.dumps({"label": label, "partitions": partitions})
+        self._folder.write_note(f"{edition}/{_PLAN}", plan)
+        writer = rows.select(*self.schema.names).to(self.schema).write
+        writer.parquet(f"{self.root}/{edition}/incoming", partitionBy=self.partition_by)
+        self._folder.write_note(f"{edition}/{_WRITTEN}")
+        self._install(edition, partitions)
+
+    def _install(self, edition: str, partitions: list[str] | None) -> None:
+        """Exchange the folders. This can be run again from wherever it stopped."""
+        folder, incoming = self._folder, f"{edition}/incoming"
+        if partitions is None:
+            arriving, leaving = ([""] * folder.has(name) for name in (incoming, self.name))
+        else:
+            arriving = self._partitions(incoming)
+            overlap = set(arriving).intersection(self._partitions(self.name))
+            leaving = overlap.union(self._partitions(self.name, partitions))
+        if not folder.has(f"{edition}/{_SET_ASIDE}"):
+            for name in leaving:
+                folder.move(f"{self.name}/{name}", f"{edition}/replaced/{name}")
+            folder.write_note(f"{edition}/{_SET_ASIDE}")
+        for name in arriving:
+            folder.move(f"{incoming}/{name}", f"{self.name}/{name}")
+        folder.write_note(f"{edition}/{_INSTALLED}")
+        self.spark.catalog.refreshByPath(self.path)
 
 
 class Warehouse:
@@ -166,15 +177,24 @@ class Warehouse:
         """The folder of a table, a report or a stream's checkpoint."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+        read_only: bool = False,
+    ) -> Table:
         """A table by name. Staging, dimension and fact tables know their own schema."""
-        partition_by = "indicator_code" if name == _FACT else None
-        return Table(self.spark, self.path(name), schema or INPUT_TABLES[name], partition_by)
+        partition_by = "indicator_code" if name == FACT_TABLE else partition_by
+        table = Table(self.spark, self.root, name, schema or INPUT_TABLES[name], partition_by)
+        if not read_only:
+            table.recover()
+        return table
 
     @property
     def fact(self) -> Table:
         """The fact table, partitioned so that one indicator can be read or replaced alone."""
-        return self.table(_FACT)
+        return self.table(FACT_TABLE)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as written."""

@@ -3,5 +3,6 @@
 No revision is ever too late, so nothing here uses a watermark, and state that can never expire
 is kept in warehouse tables rather than in executor memory. Spark's checkpoint records which
 input each batch holds. Applying a batch twice changes nothing, so a stream can be stopped at any
-point and started again on the same warehouse.
+point and started again on the same warehouse. A batch reads and rewrites only the buckets of the
+state that its own rows fall into.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, TimestampType
 
 from peerlens.operators import loading, wide
-from peerlens.schemas import CELL, FACT, extend
+from peerlens.schemas import CELL, FACT, SERIES, extend
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
 from peerlens.streaming.sink import TableSink
@@ -24,7 +24,7 @@ class DownloadedFact(TableSink):
         schema = extend(FACT, file_id=LongType(), downloaded_at=TimestampType())
         # Among lines that one file repeats, the greatest value wins.
         newest_by = ["downloaded_at", "file_id", "value"]
-        self.cells = UpsertTable(warehouse, self.name, schema, CELL, newest_by)
+        self.cells = UpsertTable(warehouse, self.name, schema, CELL, newest_by, SERIES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = loading.load_series(

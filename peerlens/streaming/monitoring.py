@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, TimestampType
 
 from peerlens.operators import revisions
-from peerlens.operators.revisions import ACTIVITY_KEY
-from peerlens.primitives.cells import cells_among
+from peerlens.operators.revisions import ACTIVITY_KEY, REVISION_ORDER
+from peerlens.primitives.cells import to_cells
 from peerlens.primitives.joins import among, salted_join
-from peerlens.schemas import CELL, TEXT, VALUE, extend, schema_of
-from peerlens.sources.upserts import FOLD_AFTER_WRITES, UpsertTable
-from peerlens.sources.warehouse import Table, Warehouse
+from peerlens.schemas import CELL, SERIES, TEXT, VALUE, extend, schema_of
+from peerlens.sources.upserts import UpsertTable
+from peerlens.sources.warehouse import Warehouse
 from peerlens.streaming.revised_fact import REVISED_CELLS
 from peerlens.streaming.sink import TableSink
 
@@ -51,14 +51,6 @@ ALERTS = schema_of(
 )
 
 
-def _logged(log: Table, rows: DataFrame) -> DataFrame:
-    """Add rows to a log and return all of it. Readers must count repeated rows once."""
-    log.append(rows)
-    if len(log.live_versions()) > FOLD_AFTER_WRITES:
-        log.write(log.read().distinct().sortWithinPartitions(log.schema.names[0]))
-    return log.read()
-
-
 class RevisionActivity(TableSink):
     """Revisions, withdrawals, late arrivals and countries touched, per day and indicator."""
 
@@ -66,15 +58,16 @@ class RevisionActivity(TableSink):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.log = warehouse.table(f"{self.name}_log", ARRIVALS)
-        self.counts = UpsertTable(warehouse, self.name, ACTIVITY, ACTIVITY_KEY)
+        day = ["published_day"]
+        self.log = UpsertTable(
+            warehouse, f"{self.name}_log", ARRIVALS, ["revision_id"], bucket_by=day
+        )
+        self.counts = UpsertTable(warehouse, self.name, ACTIVITY, ACTIVITY_KEY, bucket_by=day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = revisions.arrivals(batch)
-        # A plain lower bound reaches the scan, which then skips the log's files of older days.
-        (first_day,) = arrived.agg(F.min("published_day")).first()
-        recent = _logged(self.log, arrived).where(F.col("published_day") >= F.lit(first_day))
-        touched = among(recent, arrived, ACTIVITY_KEY)
+        self.log.upsert(arrived)
+        touched = among(self.log.read(near=arrived), arrived, ACTIVITY_KEY)
         self.counts.upsert(revisions.daily_activity(touched))
 
     def read(self) -> DataFrame:
@@ -85,7 +78,7 @@ class RevisionAlerts(TableSink):
     """The revisions that moved their cell by more than ``percent`` of the value they replaced.
 
     A late revision changes what its successor replaced, and so may add, alter or withdraw that
-    one's alert. ``fact`` must stay the same for the life of the warehouse.
+    one's alert. ``fact`` is read on the first run only, as the start of each cell's history.
     """
 
     name = "revision_alerts"
@@ -94,20 +87,26 @@ class RevisionAlerts(TableSink):
         self, warehouse: Warehouse, fact: DataFrame, percent: int = revisions.ALERT_PERCENT
     ) -> None:
         super().__init__(warehouse)
-        self.fact = fact
         self.percent = percent
-        self.log = warehouse.table(f"{self.name}_log", KEYED_REVISIONS)
-        self.alerts = UpsertTable(warehouse, self.name, ALERTS, key=["revision_id"])
+        self.log = UpsertTable(
+            warehouse, f"{self.name}_log", KEYED_REVISIONS, [*CELL, "revision_id"], bucket_by=SERIES
+        )
+        unrevised = {name: F.lit(None) for name in (*REVISION_ORDER, "is_delete")}
+        self.log.seed(to_cells(fact).withColumns(unrevised))
+        self.alerts = UpsertTable(warehouse, self.name, ALERTS, ["revision_id"], bucket_by=SERIES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = revisions.usable(batch)
+        self.log.upsert(arrived)
         touched = arrived.select(*CELL).distinct()
-        histories = salted_join(_logged(self.log, arrived), touched, CELL, "left_semi")
-        raised = self.alerts.read().select("revision_id", F.col("old_value").alias("raised_from"))
+        histories = salted_join(self.log.read(near=arrived), touched, CELL, "left_semi")
+        raised = self.alerts.read(near=arrived).select(
+            "revision_id", F.col("old_value").alias("raised_from")
+        )
         # An alert's old value is never null, and is the only part of it that can change.
         due_from = F.when(F.col("is_alert"), F.col("old_value"))
         changes = (
-            revisions.value_moves(cells_among(self.fact, arrived), histories, self.percent)
+            revisions.value_moves(histories, self.percent)
             .join(raised, "revision_id", "left")
             .where(~due_from.eqNullSafe(F.col("raised_from")))
         )

@@ -8,10 +8,10 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
-from peerlens.primitives.cells import cells_among, pack, unpack
+from peerlens.primitives.cells import to_cells
 from peerlens.primitives.grouping import stack
 from peerlens.primitives.joins import among
-from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, VALUE, extend
+from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, SERIES, VALUE, extend
 from peerlens.session import side_by_side
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Warehouse
@@ -29,6 +29,13 @@ _TALLIES = extend(
 )
 
 
+def _cell_table(warehouse: Warehouse, name: str, cells: DataFrame) -> UpsertTable:
+    """A table of cells that starts as the loaded ones. They have no time, so any revision wins."""
+    table = UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES)
+    table.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
+    return table
+
+
 class RevisedFact(TableSink):
     """A stored copy of the fact with every cell's latest revision merged in.
 
@@ -40,11 +47,10 @@ class RevisedFact(TableSink):
     def __init__(self, warehouse: Warehouse, cells: DataFrame) -> None:
         """``cells`` is the fact with one row per cell. It is stored on the first run only."""
         super().__init__(warehouse)
-        self.cells = UpsertTable(warehouse, self.name, REVISED_CELLS, CELL, REVISION_ORDER)
+        self.cells = _cell_table(warehouse, self.name, cells)
         self.quarantine = UpsertTable(
             warehouse, "quarantined_revisions", REVISIONS, key=["revision_id"]
         )
-        self.cells.base.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         side_by_side(
@@ -60,8 +66,8 @@ class RevisedFact(TableSink):
 class FocusGap(TableSink):
     """The focus country's gap to the members' mean, from running totals.
 
-    The fact is aggregated once. After that a batch only takes its cells' old values out of the
-    totals and puts the new ones in. ``star`` must stay the same for the life of the warehouse.
+    The fact is read once. After that a batch only takes its cells' old values out of the totals
+    and puts the new ones in. The members must stay the same for the life of the warehouse.
     """
 
     name = "focus_gap"
@@ -69,12 +75,10 @@ class FocusGap(TableSink):
     def __init__(self, warehouse: Warehouse, star: Star) -> None:
         super().__init__(warehouse)
         self.star = star
-        self.revised = UpsertTable(
-            warehouse, f"{self.name}_revisions", REVISED_CELLS, CELL, REVISION_ORDER
-        )
+        self.cells = _cell_table(warehouse, f"{self.name}_cells", to_cells(star.valued_rows))
         self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
         if not self.totals.exists():
-            loaded = unpack(star.with_membership(pack(star.valued_rows)))
+            loaded = star.with_membership(self.cells.read())
             self._store_totals(self._tallies(loaded, F.lit(1)), label="seed")
         gaps = self._gaps()
         self.gaps = warehouse.table(self.name, gaps.schema.toNullable())
@@ -82,7 +86,7 @@ class FocusGap(TableSink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Adding to totals isn't repeatable, so they carry the batch's id. They are written first,
-        # while the stored revisions still show the state before the batch.
+        # while the stored cells still show the state before the batch.
         label = f"batch_{batch_id}"
         if self.totals.last_label() != label:
             replacements = self.star.with_membership(self._replacements(usable(batch)))
@@ -90,8 +94,8 @@ class FocusGap(TableSink):
             self._store_totals(self.totals.read().unionByName(change), label)
         side_by_side(
             self.warehouse.spark,
-            # A withdrawal stays as a cell without a value, which goes on hiding the loaded one.
-            lambda: self.revised.upsert(latest_revisions(batch)),
+            # A withdrawal stays as a cell without a value.
+            lambda: self.cells.upsert(latest_revisions(batch)),
             lambda: self.gaps.write(self._gaps()),
         )
 
@@ -114,13 +118,8 @@ class FocusGap(TableSink):
 
     def _replacements(self, revisions: DataFrame) -> DataFrame:
         """Each touched cell's value before the batch, with ``sign`` -1, and after it, with 1."""
-        loaded = cells_among(self.star.fact, revisions)
-        earlier = among(self.revised.read(), revisions, CELL)
-        # Loaded cells have no publication time, so any revision beats them.
-        editions = {
-            "known": earlier.unionByName(loaded, allowMissingColumns=True),
-            "arrived": revisions.drop("is_delete"),
-        }
+        known = among(self.cells.read(near=revisions), revisions, CELL)
+        editions = {"known": known, "arrived": revisions.drop("is_delete")}
         edition = F.struct(*REVISION_ORDER, "value")
         before = F.max(F.when(F.col("source") == "known", edition))["value"]
         by_sign = F.create_map(F.lit(-1), before, F.lit(1), F.max(edition)["value"])

@@ -166,6 +166,14 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path | str, name:
     assert_same_rows(actual, expected)
 
 
+def plain_read(folder: Path | str, columns: Iterable[str] = ("*",)) -> pa.Table:
+    """A stored table as another tool sees it, which takes every Parquet file below the folder."""
+    files = f"'{folder}/**/*.parquet', hive_partitioning = true, hive_types_autocast = false"
+    with duckdb.connect() as database:
+        rows = database.sql(f"SELECT {', '.join(columns)} FROM read_parquet({files})")
+        return rows.to_arrow_table()
+
+
 def parquet_files(folder: Path | str) -> dict[Path, int]:
     """The data files below a folder, with the time each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

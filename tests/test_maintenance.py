@@ -24,6 +24,7 @@ from tests.support import (
     session_settings,
     stopping_before,
     tuples,
+    write_tables,
 )
 
 
@@ -38,8 +39,43 @@ def test_a_reload_rewrites_one_indicator_and_can_be_repeated(spark, awkward_dir,
     assert {path.parent.name for path, _ in touched} == {"indicator_code=GHG_PC"}
 
 
+@pytest.fixture
+def mapped_dir(tmp_path):
+    """Gas and oil have staged lines, coal has none, and wood is mapped to no series."""
+    codes = ["GAS", "OIL", "COAL", "WOOD"]
+    return write_tables(
+        tmp_path / "data",
+        dim_country=[("PL",), ("AT",)],
+        dim_indicator=[*((c, *[None] * 6, "emissions", c, "T") for c in codes[:3]), ("WOOD",)],
+        fact_indicator_value=[("AT", 2013, code, 1) for code in codes],
+        stg_emissions=[("A,GAS,T,PL", "2"), ("A,OIL,T,PL", "3"), ("A,COAL,T,XX", "4")],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "choice", "reloaded"),
+    [
+        (maintenance.reload_indicator, "GAS", {"GAS": 2}),
+        (maintenance.reload_mapped_indicators, ["OIL", "COAL"], {"OIL": 3}),
+        (maintenance.reload_mapped_indicators, None, {"GAS": 2, "OIL": 3}),
+    ],
+)
+def test_any_mapped_indicators_can_be_reloaded(spark, mapped_dir, warehouse, job, choice, reloaded):
+    fact = job(spark, mapped_dir, warehouse.root, choice).dropna()
+    untouched = dict.fromkeys(["GAS", "OIL", "COAL", "WOOD"], 1)
+    assert lookup(fact, "indicator_code", "value") == untouched | reloaded
+    (replaced,) = warehouse.fact.history_folders()
+    assert {path.parent.name.partition("=")[2] for path in parquet_files(replaced)} == set(reloaded)
+
+
+def test_reloading_an_indicator_without_a_series_is_refused(spark, mapped_dir, warehouse):
+    with pytest.raises(ValueError, match="maps no series to .'WOOD'"):
+        maintenance.reload_indicator(spark, mapped_dir, warehouse.root, "WOOD")
+
+
 def test_merging_a_download_again_changes_nothing(spark, awkward_dir, warehouse):
     first = maintenance.upsert_staging_into_fact(spark, awkward_dir, warehouse.root)
+    first = spark.createDataFrame(first.toArrow())
     again = maintenance.upsert_staging_into_fact(spark, awkward_dir, warehouse.root)
     assert {row.action for row in again.collect()} == {"unchanged", "kept"}
 
@@ -50,12 +86,13 @@ def test_merging_a_download_again_changes_nothing(spark, awkward_dir, warehouse)
 
 def test_applying_country_updates_again_changes_nothing(spark, awkward_dir, warehouse):
     first = maintenance.upsert_country_dimension(spark, awkward_dir, warehouse.root)
+    first = spark.createDataFrame(first.toArrow())
     again = maintenance.upsert_country_dimension(spark, awkward_dir, warehouse.root)
     assert_same_rows(again, first.withColumn("action", F.lit("unchanged")))
 
 
 def test_the_refreshed_view_equals_a_full_recomputation(spark, awkward_dir, warehouse):
-    with stopping_before("yoy_change/changes"):
+    with stopping_before("yoy_change"):
         maintenance.incremental_yoy_refresh(spark, awkward_dir, warehouse.root)
     changes = maintenance.incremental_yoy_refresh(spark, awkward_dir, warehouse.root)
     assert_matches_sql(changes, awkward_dir, "incremental_yoy_refresh")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from peerlens.cli import jobs
 from peerlens.plans import streams
-from peerlens.sources import upserts
 from peerlens.sources.inputs import read_table, stream_table
+from peerlens.sources.warehouse import Table
 from peerlens.streaming import monitoring
 from peerlens.streaming.revised_fact import RevisedFact
 from tests.awkward import awkward_tables
 from tests.support import (
+    HEADER,
     add_file,
     assert_matches_sql,
     assert_same_rows,
@@ -26,12 +29,12 @@ from tests.support import (
 @pytest.mark.parametrize(
     ("name", "feed", "interrupted_table"),
     [
-        ("stream_file_ingest", "tsv_files", "downloaded_fact/changes"),
-        ("stream_revision_upsert", "value_revisions", "quarantined_revisions/changes"),
-        ("stream_focus_gap", "value_revisions", "focus_gap_revisions/changes"),
+        ("stream_file_ingest", "tsv_files", "downloaded_fact"),
+        ("stream_revision_upsert", "value_revisions", "quarantined_revisions"),
+        ("stream_focus_gap", "value_revisions", "focus_gap_cells"),
         ("stream_focus_gap", "value_revisions", "focus_gap"),
-        ("stream_revision_activity", "value_revisions", "revision_activity/changes"),
-        ("stream_revision_alerts", "value_revisions", "revision_alerts/changes"),
+        ("stream_revision_activity", "value_revisions", "revision_activity"),
+        ("stream_revision_alerts", "value_revisions", "revision_alerts"),
     ],
 )
 def test_a_stream_stopped_in_mid_batch_loses_and_repeats_nothing(
@@ -54,9 +57,41 @@ def test_a_stream_stopped_in_mid_batch_loses_and_repeats_nothing(
     assert parquet_files(warehouse.root) == written
 
 
-def test_folding_the_stored_batches_keeps_the_result(spark, tmp_path, warehouse, monkeypatch):
-    for module in (upserts, monitoring):
-        monkeypatch.setattr(module, "FOLD_AFTER_WRITES", 2)
+ONE_REVISION = (5000, hour(24), hour(25), "PL", 2014, "GHG_PC", 77, False)
+ONE_DOWNLOAD = (5000, "emissions", hour(9), f"{HEADER}\nA,TOTX4_MEMO,T_HAB,PL\t77")
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_own_buckets(
+    spark, tmp_path, warehouse, monkeypatch, name
+):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=4))
+    jobs()[name](spark, data_dir, warehouse.root)
+    add_file(data_dir, "value_revisions", [ONE_REVISION])
+    add_file(data_dir, "tsv_files", [ONE_DOWNLOAD])
+    # The input fact is deliberately corrupted, so scanning it again would fail the batch.
+    (fact_file,) = parquet_files(f"{data_dir}/fact_indicator_value.parquet")
+    fact_file.write_bytes(b"not to be read")
+
+    before, reads, read = parquet_files(warehouse.root), [], Table.read
+
+    def noted_read(table, partitions=None):
+        if table.partition_by == "bucket":
+            reads.append(partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noted_read)
+    jobs()[name](spark, data_dir, warehouse.root)
+    # The last read is the job's own, of the table that it returns.
+    assert reads[:-1] and all(len(partitions) <= 1 for partitions in reads[:-1])
+    new_files = parquet_files(warehouse.root).keys() - before.keys()
+    rewritten = {path.parent for path in new_files if "_editions" not in path.parts}
+    tables = Counter(folder.parent for folder in rewritten if folder.name.startswith("bucket="))
+    assert set(tables.values()) == {1}
+    assert any(len(list(table.glob("bucket=*"))) > 2 for table in tables)
+
+
+def test_one_batch_per_file_gives_the_same_result(spark, tmp_path, warehouse):
     rows = awkward_tables(seed=5)["value_revisions"]
     data_dir = write_tables(tmp_path / "data")
     for part in range(4):
@@ -64,7 +99,6 @@ def test_folding_the_stored_batches_keeps_the_result(spark, tmp_path, warehouse,
     sink = monitoring.RevisionActivity(warehouse)
     counts = sink.catch_up(stream_table(spark, data_dir, "value_revisions", files_per_batch=1))
     assert_matches_sql(counts, data_dir, "stream_revision_activity")
-    assert len(sink.log.live_folders()) <= 2
 
 
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, warehouse):

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
+from peerlens import limits
 from peerlens.schemas import FACT, TEXT, extend, schema_of
 from peerlens.sources import scratch, upserts
+from peerlens.sources.folders import Folder
+from peerlens.sources.inputs import read_table
 from peerlens.sources.reports import write_sorted_report
-from tests.support import LIKE_A_CLUSTER, frame, lookup, session_settings, tuples
+from tests.support import LIKE_A_CLUSTER, frame, lookup, plain_read, session_settings, tuples
 
 NOTES = schema_of(key=TEXT, edition=IntegerType(), text=TEXT)
 
@@ -38,25 +41,52 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert stored(warehouse) == {"A": 1}
 
 
-def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_edition(spark, warehouse):
+def test_a_table_can_be_rewritten_from_itself_and_keeps_its_history(spark, warehouse):
     warehouse.fact.write(fact_of(spark, {"A": 1}))
-    earlier, folders = warehouse.fact.read(), warehouse.fact.live_folders()
+    earlier = warehouse.fact.read()
     warehouse.fact.write(earlier.withColumn("value", earlier.value + 1))
-    assert stored(warehouse) == {"A": 2}
-    assert earlier.first().value == 1
-    assert warehouse.fact.superseded_folders() == folders
+    assert tuples(plain_read(warehouse.fact.path, ["value"])) == [(2,)]
+    (replaced,) = warehouse.fact.history_folders()
+    assert tuples(plain_read(replaced, ["value"])) == [(1,)]
+
+
+@pytest.mark.parametrize(("partitions", "moves"), [(None, 2), (["A", "B", "C"], 5)])
+def test_a_write_stopped_between_any_two_moves_is_completed(
+    spark, warehouse, monkeypatch, partitions, moves
+):
+    move, new_rows = Folder.move, fact_of(spark, {"A": 10, "B": 20})
+    for finished in range(moves):
+        warehouse.fact.write(fact_of(spark, {"A": 1, "B": 2, "C": 3, "D": 4}))
+        remaining = [move] * finished
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(Folder, "move", lambda *arguments: remaining.pop()(*arguments))
+            if partitions:
+                warehouse.fact.replace_partitions(new_rows, partitions)
+            else:
+                warehouse.fact.write(new_rows)
+        with pytest.raises(RuntimeError, match="being replaced"):
+            read_table(spark, warehouse.root, "fact_indicator_value")
+        assert stored(warehouse) == {"A": 10, "B": 20} | ({"D": 4} if partitions else {})
+
+
+def test_a_folder_that_someone_else_wrote_is_left_alone(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.path("theirs"))
+    with pytest.raises(FileExistsError):
+        warehouse.publish("theirs", spark.range(1))
+    assert len(plain_read(warehouse.path("theirs"))) == 3
 
 
 def test_only_the_named_partitions_are_replaced_whatever_their_names(spark, warehouse):
     warehouse.fact.write(fact_of(spark, {"007": 1, "7": 2, "": 3, "a/b=c %20": 4}))
     warehouse.fact.replace_partitions(fact_of(spark, {"7": 20, "007": 10}), ["7", ""])
     assert stored(warehouse) == {"007": 1, "7": 20, "a/b=c %20": 4}
+    warehouse.fact.replace_partitions(fact_of(spark, {}), ["a/b=c %20"])
+    assert stored(warehouse) == {"007": 1, "7": 20}
 
 
-def test_upserts_keep_the_newest_change_and_remember_deletes(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(upserts, "FOLD_AFTER_WRITES", 1)
+def test_upserts_keep_the_newest_change_and_remember_deletes(spark, warehouse):
     table = upserts.UpsertTable(warehouse, "notes", NOTES, ["key"], newest_by=["edition"])
-    table.base.seed(frame(spark, [(key, 0, "base") for key in "abc"], NOTES))
+    table.seed(frame(spark, [(key, 0, "base") for key in "abc"], NOTES))
     for changes in (
         [("a", 5, None, True), ("b", 5, "newest", False)],
         [("d", 1, "inserted", False)],
@@ -65,7 +95,15 @@ def test_upserts_keep_the_newest_change_and_remember_deletes(spark, warehouse, m
         rows = frame(spark, changes, extend(NOTES, is_gone=BooleanType()))
         table.upsert(rows, removes=rows.is_gone)
     assert lookup(table.read(), "key", "text") == {"b": "newest", "c": "base", "d": "inserted"}
-    assert len(table.changes.live_folders()) == 1
+    assert sorted(tuples(plain_read(table.rows.path, NOTES.names))) == sorted(tuples(table.read()))
+
+
+def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, warehouse):
+    for edition, buckets in enumerate(["3", "7"]):
+        with session_settings(spark, {limits.TABLE_BUCKETS: buckets}):
+            table = upserts.UpsertTable(warehouse, "notes", NOTES, ["key"])
+            table.upsert(frame(spark, [(key, edition) for key in "abcdefgh"], NOTES))
+    assert lookup(table.read(), "key", "edition") == dict.fromkeys("abcdefgh", 1)
 
 
 def test_report_lines_are_numbered_across_tasks_and_files(spark, warehouse):
@@ -80,7 +118,8 @@ def test_working_files_go_to_the_checkpoint_folder_of_the_session(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in path
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
