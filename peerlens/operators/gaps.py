@@ -14,7 +14,7 @@ from peerlens.functions.tallies import own_mean, pooled_mean
 from peerlens.functions.text import by_sign, constant_side, phrase, signed
 from peerlens.limits import broadcasts_by_itself
 from peerlens.primitives.cells import pack, pack_tallies, unpack
-from peerlens.primitives.joins import for_lookup, likely_small, splittable
+from peerlens.primitives.joins import likely_small, splittable
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
@@ -50,7 +50,7 @@ def focus_gap_to_peer_mean(star: Star) -> DataFrame:
     if broadcasts_by_itself(star.spark):
         # Adaptive execution broadcasts the means once it has measured them.
         return _focus_gap(star, splittable(means), "peer_mean")
-    return _focus_gap(star, for_lookup(means, star.cross_sections.number), "peer_mean")
+    return _focus_gap(star, splittable(means), "peer_mean")
 
 
 def focus_gap_to_aggregate(star: Star) -> DataFrame:

@@ -18,7 +18,7 @@ from peerlens.primitives.cells import pack_tallies, unpack
 from peerlens.primitives.grouping import named
 from peerlens.primitives.joins import for_lookup
 from peerlens.primitives.ordering import with_standing
-from peerlens.schemas import CROSS_SECTION, MEAN, SERIES
+from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
 ALL_YEARS = "all"
@@ -99,7 +99,7 @@ def ranking_page(star: Star) -> DataFrame:
     """Each member's value, dense rank from the lowest, sort key and closeness to the focus."""
     value = F.col("country_value")
     members = _country_means(star, star.valued_rows).where("is_member")
-    ranked = with_standing(members, PERIOD, value, star.member_count, MEAN)
+    ranked = with_standing(members, PERIOD, value, star.member_count)
     compared = ranked.join(_focus_means(star), PERIOD, "left")
     distance = F.abs(value - F.col("focus_value"))
     return star.with_indicator(compared, "direction").select(

@@ -42,7 +42,7 @@ def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
     packs = pack(star.keyed_rows)
     cells = unpack(packs)
     changes = trends.with_yoy_change(unpack(packs.repartitionByRange(*SERIES)))
-    in_windows = fits_window(star.spark, star.cross_sections.largest)
+    in_windows = fits_window(star.spark, star.largest_cross_section)
     field = cells.repartitionByRange(*CROSS_SECTION) if in_windows else cells
     ranks = rankings.rank_countries(star, field)
     focus_gaps = gaps.focus_gap_to_aggregate(replace(star, fact=cells)).withColumns(

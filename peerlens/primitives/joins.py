@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.limits import broadcasts_by_itself, fits_broadcast, max_group_rows
+from peerlens.limits import broadcasts_by_itself, fits_broadcast, max_broadcast_rows, max_group_rows
 
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
@@ -36,12 +36,17 @@ def for_lookup(summary: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare a summary for a join to many rows that share few keys.
 
     A shuffle on such keys would send large groups to single tasks, so the summary is broadcast
-    if it is known to be small. ``at_most`` is a bound on its rows; without one they are counted.
-    A larger summary is joined by a shuffle whose hot partitions Spark can split.
+    if it is known to be small. ``at_most`` is a bound on its rows. Without one, the summary is
+    fetched up to the limit, which both checks its size and saves computing it again. A larger
+    summary is joined by a shuffle whose hot partitions Spark can split.
     """
-    rows = summary.count() if at_most is None else at_most
-    small = fits_broadcast(summary.sparkSession, rows)
-    return F.broadcast(summary) if small else splittable(summary)
+    spark = summary.sparkSession
+    if at_most is not None:
+        return F.broadcast(summary) if fits_broadcast(spark, at_most) else splittable(summary)
+    head = summary.limit(max_broadcast_rows(spark) + 1).toArrow()
+    if fits_broadcast(spark, len(head)):
+        return F.broadcast(spark.createDataFrame(head, summary.schema))
+    return splittable(summary)
 
 
 def likely_small(table: DataFrame) -> DataFrame:
@@ -78,7 +83,16 @@ def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> list[int]:
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows that can't be pre-aggregated to a dimension that grows with the data."""
-    spark = rows.sparkSession
-    if broadcasts_by_itself(spark) and fits_broadcast(spark, dimension.count()):
-        return rows.join(dimension, key, how)
+    if fits_broadcast(rows.sparkSession, dimension.count()):
+        return rows.join(F.broadcast(dimension), key, how)
     return salted_join(rows, dimension, [key], how)
+
+
+def dealt_by(rows: DataFrame, others: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` to both sides of a join in which every key is hot.
+
+    The rows are dealt out by another column, and each of the ``others`` is copied to all salts.
+    """
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    copies = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("salt", F.pmod(F.hash(column), F.lit(salts))), copies

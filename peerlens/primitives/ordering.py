@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from peerlens.functions.numbers import to_units
-from peerlens.functions.tallies import TALLY, mean_of, tally_of_units
+from peerlens.functions.tallies import TALLY, mean_of, tally_of, tally_of_units
 from peerlens.limits import fits_window
-from peerlens.primitives.joins import salted_join
 from peerlens.schemas import VALUE
+from peerlens.sources.scratch import materialise
 
 # A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
 BLOCK_BITS = 21
@@ -94,25 +94,86 @@ def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataF
 
 
 def with_standing(
-    rows: DataFrame,
-    group: Sequence[str],
-    number: Column,
-    largest_group: int,
-    kind: DecimalType = VALUE,
+    rows: DataFrame, group: Sequence[str], number: Column, largest_group: int
 ) -> DataFrame:
     """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
-    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``.
-    ``largest_group`` is a bound on the rows of any group. While that is small, one window does
-    the work. Beyond it, rows meet their rung in a join, which is salted where very many share
-    a value.
+    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. The order is
+    cut into ranges of equal length, even through a tie, and each is ranked on its own. A table of
+    at most two rows per range then adds what lies outside. ``largest_group`` is a bound on the
+    rows of any group; while that is small, nothing needs to be cut.
     """
     if fits_window(rows.sparkSession, largest_group):
         return _standing_by_window(rows, group, number)
-    placed = rows.withColumn("units", _units(number, kind))
-    # With the most varied key first, the join's sorts rarely have to look at the others.
-    key = ["units", *group]
-    return salted_join(placed, ladder(rows, group, number, kind), key, "left").drop("units")
+    keys = {"number": number, "tie_break": F.hash("*", F.spark_partition_id())}
+    ranged = with_range_blocks(rows.withColumns(keys), [*group, *keys]).drop(*keys)
+    # Spark samples the bounds of the ranges, so they are written down to stay the same.
+    ranged = materialise(ranged, "ranges")
+    outside = F.broadcast(_surroundings(ranged, group, number))
+    local = _standing_by_window(one_block_per_task(ranged), ["block", *group], number)
+
+    ahead = F.col("rows_before") + F.col("rows_ahead")
+    tie_start = F.when(number == F.col("lowest"), F.col("lowest_start")).otherwise(ahead)
+    through = ahead + F.col("ties")
+    tie_end = F.when(number == F.col("highest"), F.col("highest_end")).otherwise(through)
+    whole = {
+        "ties": tie_end - tie_start,
+        "rows_ahead": tie_start,
+        "values_ahead": F.col("values_before") + F.col("values_ahead"),
+        "group_size": F.col("whole_size"),
+        "group_mean": F.col("whole_mean"),
+    }
+    return (
+        local.withColumn("part", F.struct("block", *group))
+        .join(outside, "part", "left")
+        .select(*rows.columns, *(F.coalesce(whole[name], name).alias(name) for name in whole))
+    )
+
+
+def _surroundings(ranged: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+    """For each ``part`` of a group that spans several blocks, what the other parts hold."""
+    rung = F.struct("number", "count")
+    rungs = ranged.groupBy("block", *group, number.alias("number")).count()
+    parts = rungs.groupBy("block", *group).agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("values"),
+        F.array(*map(F.sum, tally_of(F.col("number"), F.col("count")).values())).alias("tally"),
+        F.min(rung).alias("low"),
+        F.max(rung).alias("high"),
+    )
+    in_order = Window.partitionBy(*group).orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*group).orderBy(F.desc("block"))
+    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    everyone = Window.partitionBy(*group)
+    parts = parts.withColumns(
+        {
+            "rows_before": F.sum("rows").over(in_order) - F.col("rows"),
+            "tied_before": F.lag("high.number").over(in_order).eqNullSafe(F.col("low.number")),
+            "tied_after": F.lead("low.number").over(in_order).eqNullSafe(F.col("high.number")),
+            "whole_size": F.sum("rows").over(everyone),
+        }
+    ).where(F.col("rows") < F.col("whole_size"))
+
+    # A tie runs on through parts that hold nothing else.
+    start, end = F.col("rows_before"), F.col("rows_before") + F.col("rows")
+    tied_before, tied_after = F.col("tied_before"), F.col("tied_after")
+    is_mixed = F.col("values") > 1
+    began = F.last(F.when(is_mixed | ~tied_before, end - F.col("high.count")), True).over(earlier)
+    ended = F.last(F.when(is_mixed | ~tied_after, start + F.col("low.count")), True).over(later)
+    values_so_far = F.sum(F.col("values") - tied_before.cast("int")).over(in_order)
+    tally = (F.sum(F.col("tally")[index]).over(everyone) for index in range(len(TALLY)))
+    return parts.select(
+        F.struct("block", *group).alias("part"),
+        "rows_before",
+        (values_so_far - F.col("values")).alias("values_before"),
+        F.col("low.number").alias("lowest"),
+        F.when(tied_before, began).otherwise(start).alias("lowest_start"),
+        F.col("high.number").alias("highest"),
+        F.when(tied_after, ended).otherwise(end).alias("highest_end"),
+        "whole_size",
+        mean_of(*tally).alias("whole_mean"),
+    )
 
 
 def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
@@ -134,6 +195,12 @@ def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
 
 
+def one_block_per_task(rows: DataFrame) -> DataFrame:
+    """Deal stored blocks out by their number, since a hash would give some tasks several."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "block")
+
+
 def with_adjacent(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:

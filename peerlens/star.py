@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import tallied
-from peerlens.limits import broadcasts_by_itself, fits_broadcast
+from peerlens.limits import fits_broadcast
 from peerlens.primitives.cells import pack, pack_tallies, to_cells, to_timelines, unpack
-from peerlens.primitives.joins import for_lookup, join_dimension, likely_small
+from peerlens.primitives.joins import join_dimension, likely_small, splittable
 from peerlens.schemas import CELL, CROSS_SECTION, SERIES
 from peerlens.study import DEFAULT_STUDY, Study
 
@@ -76,11 +76,10 @@ class Star:
         return self.members.count()
 
     @cached_property
-    def cross_sections(self) -> Row:
-        """The ``number`` of the fact's cross-sections, and the rows of the ``largest``."""
+    def largest_cross_section(self) -> int:
+        """The most fact rows of one indicator and year, which repeated loads leave unbounded."""
         sizes = self.fact.groupBy(*CROSS_SECTION).count()
-        largest = F.coalesce(F.max("count"), F.lit(0))
-        return sizes.agg(F.count("*").alias("number"), largest.alias("largest")).first()
+        return sizes.agg(F.max("count")).first()[0] or 0
 
     @property
     def keyed_rows(self) -> DataFrame:
@@ -108,8 +107,8 @@ class Star:
         Few members are looked up where the rows lie. A dimension too large for that takes a
         shuffle, and the rows are packed for it.
         """
-        if broadcasts_by_itself(self.spark) and fits_broadcast(self.spark, self.member_count):
-            return self.with_membership(tallied(self.keyed_rows))
+        if fits_broadcast(self.spark, self.member_count):
+            return self.with_membership(tallied(self.keyed_rows), broadcast=True)
         return unpack(self.with_membership(pack_tallies(self.keyed_rows)))
 
     @property
@@ -163,10 +162,10 @@ class Star:
         """The rows whose indicator says which way is better, with that ``direction``."""
         return rows.join(self.directions, "indicator_code")
 
-    def with_membership(self, rows: DataFrame) -> DataFrame:
+    def with_membership(self, rows: DataFrame, broadcast: bool = False) -> DataFrame:
         """Add ``is_member``, which is false for countries that the dimension lacks."""
         members = self.members.select("country_code", F.lit(True).alias("is_member"))
-        flagged = rows.join(members, "country_code", "left")
+        flagged = rows.join(F.broadcast(members) if broadcast else members, "country_code", "left")
         return flagged.withColumn("is_member", F.col("is_member").isNotNull())
 
     def with_indicator(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
@@ -175,5 +174,8 @@ class Star:
         return rows.join(lookup, "indicator_code", "left")
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Join country rows to a summary that has at most one row per cross-section."""
-        return rows.join(for_lookup(summary, self.cross_sections.number), CROSS_SECTION)
+        """Join country rows to a summary that has at most one row per cross-section.
+
+        Adaptive execution measures the summary, and broadcasts it or else splits the hot keys.
+        """
+        return rows.join(splittable(summary), CROSS_SECTION)

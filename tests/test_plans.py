@@ -118,9 +118,11 @@ def test_top_lists_are_cut_before_the_shuffle(star, plan_of):
 
 @pytest.mark.parametrize(("spare_rows", "in_blocks"), [(0, False), (-1, True)])
 def test_only_small_cross_sections_are_ranked_whole(spark, star, plan_of, spare_rows, in_blocks):
-    limit = {limits.GROUP_ROWS: str(star.cross_sections.largest + spare_rows)}
+    limit = {limits.GROUP_ROWS: str(star.largest_cross_section + spare_rows)}
     with session_settings(spark, limit):
-        assert ("rank(" not in plan_of(rankings.country_rankings(star))) == in_blocks
+        plan = plan_of(rankings.country_rankings(star))
+    (first_key,) = re.findall(r"rank\(\S+ windowspecdefinition\((\w+)", plan)
+    assert (first_key == "block") == in_blocks
 
 
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(5, True), (6, False)])
@@ -154,6 +156,6 @@ def test_a_hot_focus_cell_is_split_when_the_means_are_too_many_to_broadcast(
 
 def test_both_joins_split_a_country_with_very_many_neighbours(spark, hot_dir, plan_of):
     links = read_table(spark, hot_dir, "country_borders")
-    with session_settings(spark, EASILY_SKEWED):
+    with session_settings(spark, UNAIDED):
         plan = plan_of(borders.neighbour_benchmark(read_star(spark, hot_dir), links))
-    assert plan.count("skew=true") == 2
+    assert len(re.findall(r"SortMergeJoin .*salt#", plan)) == 2

@@ -63,13 +63,25 @@ def numbers_around_block_edges(kind) -> list[tuple]:
 @pytest.mark.parametrize("kind", [VALUE, MEAN])
 def test_the_ladder_ranks_like_a_window_over_the_whole_group(spark, kind):
     rows = frame(spark, numbers_around_block_edges(kind), schema_of(team=TEXT, score=kind))
-    by_window, by_ladder = (
-        ordering.with_standing(rows, ["team"], F.col("score"), size, kind) for size in (0, 1)
-    )
+    by_window = ordering.with_standing(rows, ["team"], F.col("score"), 0).drop("score").distinct()
+    by_ladder = ordering.ladder(rows, ["team"], F.col("score"), kind)
     compared = [name for name in by_window.columns if kind == VALUE or name != "group_mean"]
     assert_same_rows(by_ladder.select(*compared), by_window.select(*compared))
 
 
+@pytest.mark.parametrize(("kind", "ranges"), [(VALUE, 3), (VALUE, 40), (MEAN, 11)])
+def test_ranges_rank_like_a_window_even_where_they_cut_through_ties(spark, kind, ranges):
+    tied = [("a", "0")] * 90 + [("tied", "1")] * 50 + [(None, "2"), (None, "3")] * 20
+    rows = frame(spark, numbers_around_block_edges(kind) + tied, schema_of(team=TEXT, score=kind))
+    rows = rows.withColumn("player", F.monotonically_increasing_id())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
+        by_window, by_ranges = (
+            ordering.with_standing(rows, ["team"], F.col("score"), size) for size in (0, 1)
+        )
+    compared = [name for name in by_window.columns if kind == VALUE or name != "group_mean"]
+    assert_same_rows(by_ranges.select(*compared), by_window.select(*compared))
+
+
 def test_adjacent_rows_are_found_across_blocks(spark):
     moments = [("hot", moment) for moment in range(60)] + [("cold", 1), ("pair", 1), ("pair", 2)]
     rows = frame(spark, moments, schema_of(team=TEXT, moment=IntegerType()))
