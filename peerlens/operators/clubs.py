@@ -4,13 +4,17 @@ This follows the log t method of Phillips and Sul (2007), which adds one country
 so can't be used as it stands on millions of them. Its test needs only a group's spread in each
 year, and that follows from a few sums which can be merged:
 
-1. Spark smooths each member's path to a line in logarithms, leaving out unit slips.
+1. Spark smooths each member's path to a line in logarithms, leaving out unit slips. The last third
+   of the years is held out, and gets a line of its own.
 2. Spark sums the lines' moments over narrow bands of the final level. From the top band down,
    the longest run of bands that passes the test becomes a club.
 3. Spark offers each member to every club that ends near it. It joins the closest one that it
    has been approaching, and diverges if there is none.
 4. The clubs are tested again with these members. One that fails gives up its outermost members,
    and step 3 is repeated until all pass.
+5. Among many members, some always seem to converge by chance. So a club counts only if its spread
+   also shrinks significantly over the held-out years, and keeps only the members that end nearer to
+   it than they began.
 
 Only sums per band leave the cluster. Bands are 2% wide, so the range of the value type limits
 them to about 1,400.
@@ -18,6 +22,7 @@ them to about 1,400.
 
 from __future__ import annotations
 
+import json
 import math
 from typing import NamedTuple
 
@@ -31,11 +36,18 @@ from peerlens.sources.scratch import materialise
 from peerlens.star import Star
 from peerlens.study import EMISSIONS
 
-MIN_YEARS = 6
+# The share of late years that only test the clubs, and the values needed on each side of the cut.
+HELD_OUT_SHARE = 1 / 3
+MIN_FORMING_YEARS, MIN_HELD_OUT_YEARS = 4, 2
 
-# In logarithms. Paths this close to each other count as having met.
+# In logarithms.
 BAND_WIDTH = 0.02
 
+# Over the held-out years a club's spread must fall by this share a year, and by so many standard
+# errors; chance does the latter for one club in a thousand.
+MIN_YEARLY_SHRINKAGE = 0.01
+MIN_SIGNIFICANCE = 3.09
+
 # The share of early years that the log t regression leaves out.
 DISCARDED_SHARE = 0.3
 
@@ -50,20 +62,35 @@ class _Core(NamedTuple):
     reach: int
 
 
+def _first_held_out_year(star: Star) -> int:
+    return star.study.end_year + 1 - max(round(HELD_OUT_SHARE * len(star.study.years)), 2)
+
+
 def _smoothed_paths(star: Star, indicator: str) -> DataFrame:
-    """The fitted log level of each member in the ``first`` and ``last`` year, and its ``band``."""
+    """Each member's log levels, and the ``band`` of its ``last``.
+
+    ``first`` and ``last`` are the period's ends on the line through the early years.
+    ``held_first`` and ``held_last`` are the ends of the line through the held-out years.
+    """
+    cut, (first, last) = _first_held_out_year(star), star.study.ends
+    early, late = F.col("year") < cut, F.col("year") >= cut
+
+    def fitted(years: Column, year: int) -> Column:
+        return F.round(F.regr_intercept(F.when(years, F.log("value")), F.col("year") - year), 6)
+
     values = star.where(
         (F.col("indicator_code") == indicator) & star.in_period & (F.col("value") > 0)
     ).member_timelines
     lines = values.join(outliers(values), CELL, "left_anti").groupBy("country_code").agg(
-        F.count("*").alias("years"),
-        *(
-            F.round(F.regr_intercept(F.log("value"), F.col("year") - year), 6).alias(name)
-            for name, year in (("first", star.study.base_year), ("last", star.study.end_year))
-        ),
+        (F.count_if(early) >= MIN_FORMING_YEARS).alias("can_form"),
+        (F.count_if(late) >= MIN_HELD_OUT_YEARS).alias("can_test"),
+        fitted(early, first).alias("first"),
+        fitted(early, last).alias("last"),
+        fitted(late, cut).alias("held_first"),
+        fitted(late, last).alias("held_last"),
     )
     level = F.least(F.greatest("last", F.lit(_LOG_RANGE[0])), F.lit(_LOG_RANGE[1]))
-    return lines.where(F.col("years") >= MIN_YEARS).withColumn("band", F.floor(level / BAND_WIDTH))
+    return lines.where("can_form AND can_test").withColumn("band", F.floor(level / BAND_WIDTH))
 
 
 def _moments(paths: DataFrame, *key: str) -> dict[tuple, np.ndarray]:
@@ -74,32 +101,41 @@ def _moments(paths: DataFrame, *key: str) -> dict[tuple, np.ndarray]:
     return {row[:-1]: np.array(row[-1]) for row in sorted(sums.collect())}
 
 
-def convergence_rate(moments: np.ndarray, year_count: int) -> float | None:
-    """The log t slope of a group of paths if they converge (0 if they never were apart), else None.
+def _passes_log_t(moments: np.ndarray, year_count: int) -> bool:
+    """Whether the spread of a group of paths falls fast enough to count as convergence.
 
     Smoothed paths leave no noise to judge significance by, so the slope itself must not be
     negative, which is stricter than the usual t-test.
     """
     if moments[0] < 2:
-        return None
+        return False
     first, last, first_square, product, last_square = moments[1:] / moments[0]
     late = np.linspace(0, 1, year_count)
     early = 1 - late
     spread = early**2 * first_square + 2 * early * late * product + late**2 * last_square
     spread = np.maximum(spread - (early * first + late * last) ** 2, 1e-12)
-    if spread.max() <= BAND_WIDTH**2:
-        return 0.0
     skipped = max(int(DISCARDED_SHARE * year_count), 1)
     log_time = np.log(np.arange(skipped + 1, year_count + 1))
     decay = np.log(spread[0] / spread[skipped:]) - 2 * np.log(log_time)
-    slope = np.polyfit(log_time, decay, 1)[0]
-    return round(float(slope), 4) if slope >= 0 else None
+    return spread[-1] < spread[0] and np.polyfit(log_time, decay, 1)[0] >= 0
+
+
+def _confirmed_shrinkage(moments: np.ndarray, years: int) -> float | None:
+    """The yearly fall of a group's deviation, if the Pitman-Morgan test confirms it."""
+    first, last, first_square, product, last_square = moments[1:] / moments[0]
+    before, after = max(first_square - first**2, 1e-12), max(last_square - last**2, 1e-12)
+    shrinkage = 1 - (after / before) ** (0.5 / years)
+    unexplained = max(before * after - (product - first * last) ** 2, 1e-24)
+    evidence = math.asinh((before - after) / (2 * math.sqrt(unexplained)))
+    is_significant = evidence * math.sqrt(max(moments[0] - 3, 0)) >= MIN_SIGNIFICANCE
+    is_confirmed = is_significant and shrinkage >= MIN_YEARLY_SHRINKAGE
+    return round(float(shrinkage), 4) if is_confirmed else None
 
 
 def _longest_converging(parts: list[np.ndarray], year_count: int) -> int:
     """The most parts, taken from the front, whose paths converge as one group."""
     runs = enumerate(np.cumsum(parts, axis=0), start=1)
-    passing = [length for length, run in runs if convergence_rate(run, year_count) is not None]
+    passing = [length for length, run in runs if _passes_log_t(run, year_count)]
     return max(passing, default=0)
 
 
@@ -135,38 +171,60 @@ def _placed(paths: DataFrame, cores: list[_Core]) -> DataFrame:
     return chosen.select(*paths.columns, "best.core", "best.ring")
 
 
-def _sieved(paths: DataFrame, cores: list[_Core], year_count: int) -> dict[_Core, np.ndarray]:
-    """Narrow the cores until each one's members converge; return them with those members' sums."""
+def _sieved(paths: DataFrame, cores: list[_Core], year_count: int) -> list[_Core]:
+    """Narrow the cores until each one's members converge."""
     while True:
-        rings, narrowed = _moments(_placed(paths, cores), "core", "ring"), {}
+        rings, narrowed = _moments(_placed(paths, cores), "core", "ring"), []
         for index, core in enumerate(cores):
             own = {ring: sums for (owner, ring), sums in rings.items() if owner == index}
             if kept := _longest_converging(list(own.values()), year_count):
-                reach = [*own, core.reach][kept]
-                narrowed[core._replace(reach=reach)] = sum(own.values())
-        if list(narrowed) == cores:
+                narrowed.append(core._replace(reach=[*own, core.reach][kept]))
+        if narrowed == cores:
             return narrowed
-        cores = list(narrowed)
+        cores = narrowed
+
+
+def _confirmed(placed: DataFrame, held_out_years: int) -> DataFrame:
+    """Add each club's ``rate``, and clear the ``core`` of members whom the late years refute."""
+    whole = placed.withColumn("last", F.col("held_last"))
+    held_out = _moments(whole.withColumn("first", F.col("held_first")), "core")
+    rates = {key: _confirmed_shrinkage(sums, held_out_years) for key, sums in held_out.items()}
+    means = {key: (sums[1:3] / sums[0]).tolist() for key, sums in _moments(whole, "core").items()}
+    mean, rate = _by_core(means, "array<double>"), _by_core(rates, "double")
+    first_gap, last_gap = F.abs(F.col("first") - mean[0]), F.abs(F.col("held_last") - mean[1])
+    stays = rate.isNotNull() & (last_gap <= F.greatest(first_gap, F.lit(BAND_WIDTH)))
+    return placed.withColumns({"core": F.when(stays, F.col("core")), "rate": F.when(stays, rate)})
+
+
+def _by_core(figures: dict[tuple, object], kind: str) -> Column:
+    """The figure of each row's core, null for rows without one."""
+    listed = [figures.get((core,)) for core in range(max(figures, default=(0,))[0] + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<{kind}>"), "core")
 
 
 def convergence_clubs(star: Star, indicator: str = EMISSIONS.indicator_code) -> DataFrame:
-    """Every member with its club, numbered from the highest final level, or why it has none."""
+    """Every member with its club, numbered from the highest final level, or why it has none.
+
+    'diverging' covers all who converge with no club, parallel paths too. ``convergence_rate`` is
+    the share by which the club's spread fell per held-out year.
+    """
     year_count = len(star.study.years)
     paths = materialise(_smoothed_paths(star, indicator), "club-paths")
     cores = _sieved(paths, _club_cores(paths, year_count), year_count)
-    sizes = F.lit([int(sums[0]) for sums in cores.values()]).cast("array<bigint>")
-    rates = F.lit([convergence_rate(sums, year_count) for sums in cores.values()])
+    placed = _confirmed(_placed(paths, cores), star.study.end_year - _first_held_out_year(star))
+    sizes = {key: int(sums[0]) for key, sums in _moments(placed, "core").items()}
+    numbers = {key: number for number, key in enumerate(sizes, start=1)}
     status = (
         F.when(F.col("core").isNotNull(), "converging")
         .when(F.col("band").isNotNull(), "diverging")
         .otherwise("too_few_years")
     )
-    return star.members.join(_placed(paths, list(cores)), "country_code", "left").select(
+    return star.members.join(placed, "country_code", "left").select(
         "country_code",
         status.alias("status"),
-        (F.col("core") + 1).alias("club_id"),
-        F.get(sizes, "core").alias("club_size"),
-        F.get(rates.cast("array<double>"), "core").alias("convergence_rate"),
+        _by_core(numbers, "int").alias("club_id"),
+        _by_core(sizes, "bigint").alias("club_size"),
+        F.col("rate").alias("convergence_rate"),
         F.round(F.exp("first"), VALUE.scale).alias("start_level"),
-        F.round(F.exp("last"), VALUE.scale).alias("end_level"),
+        F.round(F.exp("held_last"), VALUE.scale).alias("end_level"),
     )

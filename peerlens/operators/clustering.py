@@ -1,13 +1,16 @@
 """Kinds of similar performers, by k-means on both headline indicators at both ends of the period.
 
 Spark ML's k-means draws its start from the partitions, so the same rows in another layout give
-other clusters. Here the start comes from a bounded sample chosen by hash, and Spark then runs
-Lloyd's steps over all members.
+other clusters. Here hashes draw the start from all members, and every step aggregates all of them.
+Only the centres leave the cluster. A few trials share each pass, and the tightest one is kept.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,9 @@ from peerlens.sources.scratch import materialise
 from peerlens.star import Star
 from peerlens.study import HEADLINE_INDICATORS
 
-SEED_SAMPLE = 2_048
-SEED_TRIALS = 8
-SEED_STEPS = 20
+Centres = list[list[float]]
+
+TRIALS = 4
 
 # The search ends when no more than this share of members would still change cluster.
 SETTLED_SHARE = 0.01
@@ -26,6 +29,8 @@ SETTLED_SHARE = 0.01
 # Means are cut to this many decimals, which hides the order in which floats were summed.
 _DECIMALS = 9
 
+_AXES = range(2 * len(HEADLINE_INDICATORS))
+
 
 def _standardised_points(star: Star) -> DataFrame:
     """The members that have all features, each as a ``point`` of z-scores."""
@@ -58,84 +63,97 @@ def _standardised_points(star: Star) -> DataFrame:
     return features.select("country_code", F.array(*scores).alias("point"))
 
 
-def _seed_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """Distinct starting centres: the best of a few k-means++ trials on a sample of the points."""
-    distinct = points.select("point").distinct().orderBy(F.xxhash64("point"), "point")
-    sample = np.array([row.point for row in distinct.take(SEED_SAMPLE)])
-    if len(sample) <= count:
-        return sample.tolist()
-    random = np.random.default_rng(0)
+def _assigned(points: DataFrame, centres: Column | str) -> DataFrame:
+    """Add each point's nearest ``cluster`` among the centres, and its squared ``gap`` to it."""
+    gaps = F.transform(centres, _squared_distance)
+    return points.withColumns({"gaps": gaps}).withColumns(
+        {
+            "gap": F.array_min("gaps"),
+            "cluster": (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int"),
+        }
+    )
+
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _squared_distance(centre: Column) -> Column:
+    differences = [F.get("point", axis) - F.get(centre, axis) for axis in _AXES]
+    return sum(difference * difference for difference in differences)
 
-    def trial() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < count:
-            gaps = squares(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(SEED_STEPS):
-            labels = squares(centres).argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = sample[labels == label].mean(axis=0)
-        return centres
 
-    trials = [trial() for _ in range(SEED_TRIALS)]
-    return sorted(min(trials, key=lambda centres: squares(centres).min(axis=1).sum()).tolist())
+def _literal(trials: list[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    """The array of a point's squared distances to the centres."""
+def _in_each_trial(points: DataFrame, trials: list[Centres]) -> DataFrame:
+    copies = points.select("point", F.posexplode(_literal(trials)).alias("trial", "centres"))
+    return _assigned(copies, "centres")
 
-    def to(centre: list[float]) -> str:
-        gaps = (f"(point[{axis}] - ({at:.17e}))" for axis, at in enumerate(centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array(*(F.expr(to(centre)) for centre in centres)).cast("array<double>")
+def _seed_centres(points: DataFrame, count: int) -> list[Centres]:
+    """For each trial, distinct starting centres drawn from all points by k-means++.
 
+    Each point draws an exponential waiting time from its hash, at a rate of its squared distance
+    from the centres so far. The first to arrive is a weighted draw that one aggregation can find.
+    """
+    trials = [[] for _ in range(TRIALS)]
+    for draw in range(count):
+        chance = (F.shiftrightunsigned(F.xxhash64("point", "trial", F.lit(draw)), 12) + 0.5) / 2**52
+        rate = F.coalesce("gap", F.lit(1.0))
+        first = F.min(F.struct(-F.log(chance) / rate, "point"))["point"]
+        entrants = _in_each_trial(points, trials).where(rate > 0)
+        for trial, point in entrants.groupBy("trial").agg(first).collect():
+            trials[trial].append(point)
+    return trials
 
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+class _Outcome(NamedTuple):
+    """One step of one trial. ``moved`` is the share of points whose cluster it changed."""
 
-def _lloyd_step(
-    points: DataFrame, centres: list[list[float]], earlier: list[list[float]]
-) -> tuple[dict[int, list[float]], float]:
-    """The mean of the points nearest each centre, and the share that ``earlier`` put elsewhere."""
-    axes = range(len(centres[0]))
-    assigned = points.withColumns({"cluster": _nearest(centres), "before": _nearest(earlier)})
-    clusters = assigned.groupBy("cluster").agg(
-        F.array(*(F.round(F.avg(F.get("point", axis)), _DECIMALS) for axis in axes)).alias("mean"),
+    cost: float
+    moved: float
+    means: Centres
+
+
+def _lloyd_step(points: DataFrame, trials: list[Centres], earlier: list[Centres]) -> list[_Outcome]:
+    before = _in_each_trial(points, earlier).withColumnRenamed("cluster", "before")
+    clusters = _assigned(before, F.get(_literal(trials), "trial")).groupBy("trial", "cluster")
+    rows = clusters.agg(
+        F.array(*(F.round(F.avg(F.get("point", axis)), _DECIMALS) for axis in _AXES)).alias("mean"),
         F.count("*").alias("size"),
+        F.sum("gap").alias("cost"),
         F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
     ).collect()
-    moved = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-    return {row.cluster: row.mean for row in clusters}, moved
+    outcomes = []
+    for trial, centres in enumerate(trials):
+        own = sorted(row for row in rows if row.trial == trial)
+        size, cost, moved = (sum(row[name] for row in own) for name in ("size", "cost", "moved"))
+        means = [row.mean for row in own]
+        while len(means) < len(centres):
+            # A cluster has run empty; it starts again from the point that fits worst.
+            misfits = _in_each_trial(points, [means]).orderBy(F.desc("gap"), "point")
+            means, cost = [*means, misfits.first().point], math.inf
+        outcomes.append(_Outcome(round(cost / size, _DECIMALS), moved / size, means))
+    return outcomes
 
 
-def _settle(points: DataFrame, seeds: list[list[float]]) -> tuple[list, list]:
-    """Run Lloyd's steps; return the centres that assign the points and those clusters' means."""
-    earlier, centres = None, seeds
+def _settle(points: DataFrame, seeds: list[Centres]) -> tuple[Centres, Centres]:
+    """Run Lloyd's steps until the best trial settles; return its assigning centres and means."""
+    earlier = trials = [outcome.means for outcome in _lloyd_step(points, seeds, seeds)]
+    costs = [math.inf] * len(trials)
     while True:
-        means, moved = _lloyd_step(points, centres, earlier or centres)
-        if earlier and moved <= SETTLED_SHARE:
-            return earlier, centres
-        earlier = centres if len(means) == len(seeds) else None
-        centres = [means[cluster] for cluster in sorted(means)]
-        if earlier is None:
-            # A cluster has run empty; it starts again from the point that fits worst.
-            misfit = F.array_min(_squared_distances(centres))
-            centres.append(points.orderBy(misfit.desc(), "point").first().point)
+        outcomes, best = _lloyd_step(points, trials, earlier), costs.index(min(costs))
+        if math.isfinite(costs[best]) and outcomes[best].moved <= SETTLED_SHARE:
+            return earlier[best], trials[best]
+        earlier, trials = trials, [outcome.means for outcome in outcomes]
+        costs = [outcome.cost for outcome in outcomes]
 
 
 def profile_clusters(star: Star, count: int = 6) -> DataFrame:
     """Each member's cluster and its distance from that cluster's mean, in standard deviations."""
     points = _standardised_points(star)
     seeds = _seed_centres(points, count)
-    assigning, means = _settle(points, seeds) if seeds else ([], [])
-    return points.withColumn("cluster_id", _nearest(assigning)).select(
+    fitted = _literal(list(_settle(points, seeds)) if seeds[0] else [[], []])
+    return _assigned(points, fitted[0]).select(
         "country_code",
-        "cluster_id",
-        F.sqrt(F.get(_squared_distances(means), "cluster_id")).alias("distance"),
+        F.col("cluster").alias("cluster_id"),
+        F.sqrt(_squared_distance(F.get(fitted[1], "cluster"))).alias("distance"),
     )

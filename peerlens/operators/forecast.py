@@ -1,7 +1,7 @@
 """One-year forecasts from a linear model that all members of an indicator share.
 
-The next step of a series is predicted from its level, its last two steps and its recent median
-step. The median carries the trend, and the last steps tell how much of the latest value is noise.
+The next step of a series is predicted from its level, its last two steps and the median of all
+its steps. The median carries the trend, and the last steps tell how much of the level is noise.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from peerlens.study import HEADLINE_INDICATORS
 PRIOR_WEIGHTS = {"level": 0.0, "step": 0.0, "earlier_step": 0.0, "median_step": 1.0}
 PRIOR_STRENGTH = 0.01
 
-# The years of a series that its median step is taken over.
-TREND_YEARS = 12
-
 # Steps above this share of the level are mostly unit slips, and aren't learnt from.
 MAX_RELATIVE_STEP = 0.5
 
@@ -36,7 +33,7 @@ _RESOLUTION = 2**20
 def _examples(star: Star, indicators: Sequence[str], year: int) -> DataFrame:
     """Every value that follows two others in a row, with its features and the ``next_value``."""
     history = Window.partitionBy(*SERIES).orderBy("year")
-    recent = history.rowsBetween(1 - TREND_YEARS, Window.currentRow)
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_next = F.lead("year").over(history) == F.col("year") + 1
     known = star.where(F.col("indicator_code").isin(*indicators) & (F.col("year") <= year))
     return (
@@ -45,7 +42,7 @@ def _examples(star: Star, indicators: Sequence[str], year: int) -> DataFrame:
         .withColumns(
             {
                 "earlier_step": year_before("step"),
-                "steps": F.sort_array(F.collect_list("step").over(recent)),
+                "steps": F.sort_array(F.collect_list("step").over(so_far)),
                 "next_value": F.when(has_next, F.lead("value").over(history)),
             }
         )
@@ -59,7 +56,8 @@ def _fit(examples: DataFrame) -> dict[str, list[float]]:
     """Ridge weights per indicator, on features relative to the level so that all sizes count."""
     size, next_step = F.abs("level"), F.col("next_value") - F.col("level")
     largest_step = F.greatest(F.abs(next_step), *map(F.abs, list(PRIOR_WEIGHTS)[1:]))
-    scaled = examples.where(largest_step < MAX_RELATIVE_STEP * size).select(
+    is_usable = next_step.isNotNull() & (largest_step < MAX_RELATIVE_STEP * size)
+    scaled = examples.where(is_usable).select(
         "indicator_code",
         *((F.col(name) / size).alias(name) for name in PRIOR_WEIGHTS),
         (next_step / size).alias("target"),

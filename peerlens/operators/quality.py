@@ -13,7 +13,7 @@ from peerlens.functions.text import ascii_upper
 from peerlens.operators.loading import year_fields
 from peerlens.primitives.cells import to_cells
 from peerlens.primitives.grouping import named
-from peerlens.primitives.joins import for_lookup
+from peerlens.primitives.joins import dealt_by, for_lookup
 from peerlens.schemas import CELL, SERIES, VALUE
 from peerlens.star import Star
 from peerlens.study import RENEWABLES
@@ -35,7 +35,6 @@ INTEGRITY_RULES = [
 MAX_CODE_LENGTH, MAX_NAME_LENGTH = 10, 60
 
 _MASK_BITS = 63
-_MAX_INDICATORS = 100_000
 
 
 class PrimaryKeyError(ValueError):
@@ -146,33 +145,38 @@ def duplicate_cells(fact: DataFrame) -> DataFrame:
 
 
 def _expected_series(star: Star) -> DataFrame:
-    """Every member with every indicator. The indicators are a curated list, checked to be short."""
-    if star.indicators.count() > _MAX_INDICATORS:
-        raise ValueError(f"coverage takes at most {_MAX_INDICATORS} indicators at a time")
-    codes = star.indicators.agg(F.collect_list("indicator_code")).scalar()
-    members = star.members.select("country_code", codes.alias("codes"))
-    return members.select("country_code", F.explode("codes").alias("indicator_code"))
+    """Every member with every indicator: the product that a coverage report has to list."""
+    codes = star.members.select("country_code"), star.indicators.select("indicator_code")
+    members, indicators = dealt_by(*codes, "country_code")
+    return members.join(indicators, "salt").drop("salt")
 
 
 def series_coverage(star: Star) -> DataFrame:
     """For every member and indicator, which years are valued, reported as missing, or absent.
 
-    Each series' years are folded into two bit masks, so repeated rows need no pass of their own.
+    Each series' years are folded into bit masks, so repeated rows need no pass of their own.
     """
-    span = len(star.study.years)
-    if span > _MASK_BITS:
-        raise ValueError(f"coverage can be shown for at most {_MASK_BITS} years at a time")
+    years, span = star.study.years, len(star.study.years)
     has_value, year = F.col("value").isNotNull(), F.col("year")
-    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), year - star.study.base_year)
-    reported, valued = F.bit_or(year_bit), F.bit_or(F.when(has_value, year_bit).otherwise(0))
-    gaps = F.split(F.lpad(F.bin(valued), span, "0"), "1")
+
+    def marks(condition: Column) -> Column:
+        """Aggregate: a '1' or a '0' for each year of the period, the last year first."""
+        digits = []
+        for start in range(0, span, _MASK_BITS):
+            some = years[start : start + _MASK_BITS]
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), year - some[0])
+            mask = F.bit_or(F.when(condition & year.between(some[0], some[-1]), bit).otherwise(0))
+            digits.insert(0, F.lpad(F.bin(mask), len(some), "0"))
+        return F.concat(*digits)
+
+    valued, reported = (F.length(F.replace(marks(c), F.lit("0"))) for c in (has_value, F.lit(True)))
     coverage = star.fact.where(star.in_period).groupBy(*SERIES).agg(
-        F.bit_count(valued).alias("valued_years"),
-        (F.bit_count(reported) - F.bit_count(valued)).alias("null_years"),
-        (span - F.bit_count(reported)).alias("absent_years"),
+        valued.alias("valued_years"),
+        (reported - valued).alias("null_years"),
+        (span - reported).alias("absent_years"),
         F.min(F.when(has_value, year)).alias("first_valued"),
         F.max(F.when(has_value, year)).alias("last_valued"),
-        F.length(F.array_max(gaps)).alias("longest_gap"),
+        F.length(F.array_max(F.split(marks(has_value), "1"))).alias("longest_gap"),
     )
     unreported = {"valued_years": 0, "null_years": 0, "absent_years": span, "longest_gap": span}
     return _expected_series(star).join(coverage, SERIES, "left").fillna(unreported)

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import varies
+from peerlens.functions.numbers import correlation, varies
+from peerlens.primitives.joins import for_lookup
 from peerlens.primitives.kernels import year_effects
 from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
 MIN_POINTS = 3
 
+# The attributes that a gap is split among, and what it takes to tell their effects apart.
+SHARES = ["fossil_share", "coal_share", "industry_share"]
+MIN_ATTRIBUTED_MEMBERS = 10
+MIN_DETERMINANT = 1e-6
+
 
 def trend_projection(star: Star, target_year: int = 2030) -> DataFrame:
     """A straight line through every member series of three or more years, extended to a year."""
@@ -94,3 +102,53 @@ def coverage_adjusted_trend(star: Star) -> DataFrame:
             "indicator_code string, year int, member_count bigint, adjusted_mean double",
         )
     )
+
+
+def _determinant(matrix: list[list[Column]]) -> Column:
+    (a, b, c), (d, e, f), (g, h, i) = matrix
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def _share_effects(members: DataFrame) -> DataFrame:
+    """Per indicator, the means and each share's least-squares ``effect``, by Cramer's rule."""
+    pairs = {f"{a}_{b}": (F.col(a), F.col(b)) for a, b in combinations(SHARES, 2)}
+    moments = members.groupBy("indicator_code").agg(
+        F.count("*").alias("members"),
+        *((F.sum(n).cast("double") / F.count(n)).alias(f"mean_{n}") for n in ["value", *SHARES]),
+        *(F.stddev_pop(share).alias(f"spread_{share}") for share in SHARES),
+        *(F.covar_pop(share, "value").alias(f"with_{share}") for share in SHARES),
+        *(correlation(*pair).alias(name) for name, pair in pairs.items()),
+    )
+    one, (first, second, third) = F.lit(1.0), map(F.col, pairs)
+    matrix = [[one, first, second], [first, one, third], [second, third, one]]
+    targets = [F.try_divide(f"with_{share}", f"spread_{share}") for share in SHARES]
+    effects = {
+        f"effect_{share}": F.try_divide(
+            _determinant([*matrix[:row], targets, *matrix[row + 1 :]]),
+            _determinant(matrix) * F.col(f"spread_{share}"),
+        )
+        for row, share in enumerate(SHARES)
+    }
+    has_enough = F.col("members") >= MIN_ATTRIBUTED_MEMBERS
+    return moments.where(has_enough & (_determinant(matrix) > MIN_DETERMINANT)).withColumns(effects)
+
+
+def gap_attribution(star: Star, attributes: DataFrame) -> DataFrame:
+    """Each member's last gap to the mean, split into energy mix, industry and an unexplained rest.
+
+    Only members with a value and all three shares count. An indicator is left out if it has too few
+    of them, or if their shares are constant or go together too closely to be told apart.
+    """
+    latest = star.where(F.col("year") == star.study.end_year).valued_rows
+    values = latest.groupBy(*SERIES).agg(F.max("value").alias("value"))
+    members = values.join(star.only_members(attributes.dropna(subset=SHARES)), "country_code")
+    gap, *excesses = (F.col(name) - F.col(f"mean_{name}") for name in ["value", *SHARES])
+    fossil, coal, industry = (F.col(f"effect_{n}") * excess for n, excess in zip(SHARES, excesses))
+    return members.join(for_lookup(_share_effects(members)), "indicator_code").select(
+        "indicator_code",
+        "country_code",
+        gap.alias("gap"),
+        (fossil + coal).alias("mix_part"),
+        industry.alias("industry_part"),
+        (gap - fossil - coal - industry).alias("unexplained"),
+    )

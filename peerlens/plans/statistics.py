@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import clubs, clustering, distribution, forecast, profile_search, regression
-from peerlens.sources.inputs import read_star
+from peerlens.sources.inputs import read_star, read_table
 from peerlens.study import DEFAULT_STUDY, Study
 
 
@@ -68,6 +68,12 @@ def catch_up_regression(
     return regression.catch_up_regression(read_star(spark, data_dir, study))
 
 
+def gap_attribution(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Show how much of each member's gap to the mean its energy mix and industry account for."""
+    attributes = read_table(spark, data_dir, "country_attributes")
+    return regression.gap_attribution(read_star(spark, data_dir, study), attributes)
+
+
 def next_year_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -99,6 +99,10 @@ COUNTRY_UPDATES = StructType(
 
 POPULATION = schema_of(country_code=TEXT, year=IntegerType(), population=LongType())
 
+COUNTRY_ATTRIBUTES = schema_of(
+    country_code=TEXT, fossil_share=VALUE, coal_share=VALUE, industry_share=VALUE
+)
+
 BORDERS = schema_of(country_code=TEXT, neighbour_code=TEXT)
 
 SELECTIONS = schema_of(
@@ -119,6 +123,7 @@ INPUT_TABLES = {
     "value_revisions": REVISIONS,
     "country_updates": COUNTRY_UPDATES,
     "country_population": POPULATION,
+    "country_attributes": COUNTRY_ATTRIBUTES,
     "country_borders": BORDERS,
     "report_selections": SELECTIONS,
 }

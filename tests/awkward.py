@@ -76,6 +76,10 @@ def awkward_tables(seed: int, focus_is_member: bool = True) -> dict[str, list[tu
             (random.choice(REPORTERS), random.choice([*REPORTERS, None])) for _ in range(70)
         ],
         "report_selections": _selections(random),
+        "country_attributes": [
+            (code, *random.choices([0, 0, 12.5, 40, 40, 77.125, 950], k=2 if code == "SE" else 3))
+            for code in REPORTERS
+        ],
     }
 
 

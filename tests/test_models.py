@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from peerlens.operators import clubs, clustering, forecast, regression
 from peerlens.plans import statistics
+from peerlens.schemas import COUNTRY_ATTRIBUTES
 from peerlens.sources.inputs import read_star
-from tests.support import brute_force, lookup, series_rows, star_of
+from tests.support import brute_force, frame, lookup, series_rows, star_of
 
 
 @pytest.fixture(params=["small_sample_dir", "awkward_dir", "empty_dir"])
@@ -94,6 +95,40 @@ def test_forecasts_ignore_the_held_out_year_and_the_order_of_rows(spark, small_s
     assert seeing == unseeing
 
 
+def test_members_without_a_next_value_teach_the_forecast_nothing(spark):
+    line = {"PL": [100 + 5 * step for step in range(12)]}
+    cut_short = {f"S{number}": [100, 105, 110] for number in range(50)}
+    stars = (star_of(spark, series_rows(series)) for series in (line, line | cut_short))
+    alone, among_others = (
+        lookup(forecast.next_year_forecast(star), "country_code", "forecast") for star in stars
+    )
+    assert among_others == alone == {"PL": pytest.approx(155, abs=0.01)}
+
+
+def test_the_median_step_spans_the_whole_history(spark):
+    values = [*(100 * step for step in range(-30, 0)), *[0, 1] * 7]
+    star = star_of(spark, series_rows({"PL": values}, first_year=2024 - len(values)))
+    examples = forecast._examples(star, ["GHG_PC"], 2024).where("year = 2023")
+    assert examples.first().median_step == 100
+
+
+def test_a_gap_is_split_into_its_planted_parts(spark):
+    shares = np.random.default_rng(0).integers(0, 100, (12, 3))
+    values = (5 + shares @ [2, -1, 0.5]).tolist()
+    fact = [(f"C{n}", 2024, "FIT", value) for n, value in enumerate(values)]
+    fact += [("C0", 2024, "FIT", -999), *((f"C{n}", 2024, "FEW", n) for n in range(9))]
+    star = star_of(spark, [*fact, ("PARTIAL", 2024, "FIT", 999)])
+    rows = [("PARTIAL", 1, None, 1), *((f"C{n}", *own) for n, own in enumerate(shares.tolist()))]
+    attributes = frame(spark, rows, COUNTRY_ATTRIBUTES)
+    parts = regression.gap_attribution(star, attributes)
+    assert lookup(parts, "country_code", "mix_part", "industry_part", "unexplained") == {
+        f"C{n}": pytest.approx((2 * fossil - coal, industry / 2, 0), abs=1e-9)
+        for n, (fossil, coal, industry) in enumerate(shares - shares.mean(axis=0))
+    }
+    for coal in (F.lit(7), F.col("fossil_share") / 2):
+        assert regression.gap_attribution(star, attributes.withColumn("coal_share", coal)).isEmpty()
+
+
 def checked_clusters(spark, data_dir) -> np.ndarray:
     """Check labels and distances against the members' own features; return the distances."""
     features = brute_force(
@@ -123,8 +158,21 @@ def test_members_belong_to_their_nearest_cluster(spark, data_dir):
     checked_clusters(spark, data_dir)
 
 
-def test_clusters_settle_and_are_tight_when_seeded_from_few_points(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_SAMPLE", 40)
+def test_a_small_distant_cluster_is_found_among_very_many_members(spark):
+    points = np.random.default_rng(0).normal(50, 1, (20_000, 4))
+    points[:5] += 400
+    points = points.round(3)
+    fact = [
+        row
+        for code, axes in (("GHG_PC", points[:, :2]), ("REN_SHARE", points[:, 2:]))
+        for row in series_rows({f"C{n}": ends for n, ends in enumerate(axes.tolist())}, code)
+    ]
+    result = clustering.profile_clusters(star_of(spark, fact, end_year=2014))
+    labels = lookup(result, "country_code", "cluster_id")
+    assert {code for code in labels if labels[code] == labels["C0"]} == {f"C{n}" for n in range(5)}
+
+
+def test_clusters_settle_and_are_tight(spark, sample_dir):
     assert (checked_clusters(spark, sample_dir) ** 2).mean() <= 2
 
 
@@ -172,10 +220,35 @@ def test_every_member_is_placed_and_every_club_has_drawn_together(spark, data_di
         club = [row for row in found if row.club_id == club_id]
         before, after = np.log([(row.start_level, row.end_level) for row in club]).std(axis=0)
         assert {row.club_size for row in club} == {len(club)}
-        assert after <= max(before, clubs.BAND_WIDTH)
+        assert after < before and club[0].convergence_rate >= clubs.MIN_YEARLY_SHRINKAGE
 
 
-def test_a_club_that_narrowly_fails_sheds_members_instead_of_dissolving(spark, sample_data):
-    result = statistics.convergence_clubs(spark, str(sample_data / "sf0.1"))
-    members = dict(result.groupBy("status").count().collect())
-    assert members["diverging"] < members["converging"] / 10
+def club_statuses(spark, log_paths: np.ndarray) -> list[str]:
+    paths = {f"C{n:04}": values for n, values in enumerate(np.exp(log_paths).round(3).tolist())}
+    result = clubs.convergence_clubs(star_of(spark, series_rows(paths)))
+    return [row.status for row in result.orderBy("country_code").collect()]
+
+
+@pytest.mark.parametrize("shape", ["fanning out", "parallel", "noisy parallel", "random walks"])
+def test_members_that_do_not_draw_together_form_no_club(spark, shape):
+    random = np.random.default_rng(0)
+    offsets, noise = random.normal(0, 0.2, (2000, 1)), random.normal(0, 0.02, (2000, 12))
+    gaps = {
+        "fanning out": offsets * np.linspace(1, 2, 12),
+        "parallel": offsets * np.ones(12),
+        "noisy parallel": offsets + noise,
+        "random walks": offsets + noise.cumsum(axis=1),
+    }
+    statuses = club_statuses(spark, 2 + gaps[shape])
+    assert "converging" not in statuses and statuses.count("diverging") > 1900
+
+
+def test_a_noisy_club_is_found_only_if_it_keeps_converging_in_the_held_out_years(spark):
+    random = np.random.default_rng(0)
+    offsets, noise = random.normal(0, 0.3, (200, 1)), random.normal(0, 0.005, (200, 12))
+    closing = np.linspace(1, 0.1, 12)
+    turning = np.concatenate([closing[:8], closing[6:2:-1]])
+    groups = [1 + offsets * closing + noise, 5 + offsets * turning + noise]
+    statuses = club_statuses(spark, np.vstack(groups))
+    assert statuses[:200].count("converging") >= 180
+    assert set(statuses[200:]) == {"diverging"}
