@@ -34,8 +34,8 @@ _SUBJECT = ["indicator_code", "subject"]
 
 
 def _subjects(star: Star, count: int) -> DataFrame:
-    """The countries to write about, for each indicator that the focus reports in the last year."""
-    field = field_with_focus(star.where(F.col("year") == star.study.end_year))
+    """The countries to write about, for each indicator; without the focus, only the leaders."""
+    field = field_with_focus(star.where(F.col("year") == star.study.end_year), "left")
     listed = notable_members(star, field, count).select(*_SUBJECT, "place", "country_code")
     listed = materialise(listed, "commentary-subjects")
     once_per_indicator = listed.where((F.col("subject") == LEADERS) & (F.col("place") == 1))
@@ -69,13 +69,15 @@ def _history(subjects: DataFrame, positions: DataFrame) -> DataFrame:
     gap = F.avg("end_value") - F.max("end_mean")
     inherited = F.when(F.count("start_gap") == F.count("*"), F.avg("start_gap"))
     return (
-        subjects.join(positions, SERIES)
+        subjects.join(positions.dropna(subset="end_value"), SERIES)
         .groupBy(*_SUBJECT, "direction")
         .agg(
             codes_by_place(F.lit(True)).alias("country_codes"),
             F.avg("end_value").alias("mean_value"),
             gap.alias("gap"),
             inherited.cast("decimal(17,7)").alias("inherited_gap"),
+            F.avg(F.col("end_value") - F.col("start_value")).alias("own_change"),
+            F.max(F.col("end_mean") - F.col("start_mean")).alias("mean_change"),
         )
         .withColumn("pace_gap", F.col("gap") - F.col("inherited_gap"))
     )
@@ -99,6 +101,12 @@ def _context(subjects: DataFrame, positions: DataFrame, history: DataFrame) -> D
     return strongest.select(*_SUBJECT, "related_indicator", "related_lead")
 
 
+def _movement(name: str) -> Column:
+    change = F.col(name)
+    amount = F.when(change != 0, phrase(" by ", fixed(F.abs(change))))
+    return phrase(by_sign(score(change), "improved", "stood still", "worsened"), amount)
+
+
 def _sentences(star: Star) -> Column:
     study, subject, codes = star.study, F.col("subject"), F.col("country_codes")
     inherited, pace = F.col("inherited_gap"), F.col("pace_gap")
@@ -122,9 +130,12 @@ def _sentences(star: Star) -> Column:
         signed(inherited),
         f" of the gap dates from {study.base_year} and ",
         signed(pace),
-        " has come since, from progress ",
-        by_sign(score(pace), "faster than", "equal to", "slower than"),
-        " the average.",
+        " has come since, as ",
+        F.when(subject == FOCUS, "it ").otherwise("they "),
+        _movement("own_change"),
+        " while the average ",
+        _movement("mean_change"),
+        ".",
     )
     context = phrase(
         "This goes together with a position ",

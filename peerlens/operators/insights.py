@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from peerlens.functions.text import by_sign, constant_side, ordinal, phrase, sig
 from peerlens.operators import measures
 from peerlens.primitives.grouping import top_per_group
 from peerlens.primitives.joins import for_lookup
-from peerlens.schemas import CROSS_SECTION
+from peerlens.schemas import CROSS_SECTION, SERIES
 from peerlens.star import Star
 
 LEADERS, LOOK_ALIKES = "leaders", "look_alikes"
@@ -77,18 +79,20 @@ def _trend_sentence(star: Star) -> Column:
     )
 
 
-def field_with_focus(star: Star) -> DataFrame:
+def field_with_focus(star: Star, how: str = "inner") -> DataFrame:
     """The members' directed values beside the ``focus_value`` of the same indicator and year."""
     focus = star.values_of(star.study.focus, "focus_value")
-    return star.only_directed(star.member_values).join(for_lookup(focus), CROSS_SECTION)
+    return star.only_directed(star.member_values).join(for_lookup(focus), CROSS_SECTION, how)
 
 
-def notable_members(star: Star, field: DataFrame, count: int) -> DataFrame:
-    """Per cross-section, the best members and the others closest to the focus, by ``subject``."""
+def notable_members(
+    star: Star, field: DataFrame, count: int, group: Sequence[str] = tuple(CROSS_SECTION)
+) -> DataFrame:
+    """Per group, the best members and the others closest to the focus, by ``subject``."""
     closeness = F.when(~star.is_focus, F.abs(F.col("value") - F.col("focus_value")))
     lists = F.create_map(F.lit(LEADERS), score(F.col("value")), F.lit(LOOK_ALIKES), closeness)
     entrants = field.select("*", F.explode(lists).alias("subject", "order")).dropna(subset="order")
-    listed = top_per_group(entrants, [*CROSS_SECTION, "subject"], ["order", "country_code"], count)
+    listed = top_per_group(entrants, [*group, "subject"], ["order", "country_code"], count)
     return listed.drop("order")
 
 
@@ -100,7 +104,10 @@ def codes_by_place(condition: Column) -> Column:
 
 def ranking_insights(star: Star, count: int = 3) -> DataFrame:
     """Per indicator and year: the focus country's rank, its look-alikes and the leaders."""
-    field = field_with_focus(star)
+    return _ranking_findings(star, field_with_focus(star), count).drop("others")
+
+
+def _ranking_findings(star: Star, field: DataFrame, count: int) -> DataFrame:
     is_better = score(F.col("value") - F.col("focus_value")) < 0
     ranks = (
         field.groupBy(*CROSS_SECTION)
@@ -131,20 +138,26 @@ def ranking_insights(star: Star, count: int = 3) -> DataFrame:
         F.col("leader_codes"),
         ".",
     )
-    return ranks.join(lists, CROSS_SECTION).withColumn("commentary", sentence).drop("others")
+    return ranks.join(lists, CROSS_SECTION).withColumn("commentary", sentence)
 
 
 def standing_trend(star: Star, count: int = 3) -> DataFrame:
     """Per indicator: did the focus country gain places over the period, and near the leaders?
 
-    A country can improve, and even outpace the mean, while doing neither.
+    A country can improve, and even outpace the mean, while doing neither. Only members with values
+    in both years compete, so lost coverage gains no places; ``field_size`` includes the focus.
     """
     first, last = star.study.ends
     rank, gap = _at_ends(star, "focus_rank"), _at_ends(star, "gap_to_leaders")
+    ends = F.create_map(F.lit(first), "start_value", F.lit(last), "end_value")
+    values = star.member_endpoints.dropna().select(*SERIES, F.explode(ends).alias("year", "value"))
+    focus = star.where(F.col("year").isin(first, last)).values_of(star.study.focus, "focus_value")
+    field = star.only_directed(values).join(for_lookup(focus), CROSS_SECTION)
     return (
-        ranking_insights(star.where(F.col("year").isin(first, last)), count)
+        _ranking_findings(star, field, count)
         .groupBy("indicator_code")
         .agg(
+            (F.max("others") + 1).alias("field_size"),
             *(rank[year].alias(f"rank_{year}") for year in rank),
             (rank[first] - rank[last]).alias("places_gained"),
             *(gap[year].alias(f"gap_to_leaders_{year}") for year in gap),

@@ -89,14 +89,29 @@ def test_a_country_can_outgrow_the_mean_and_still_lose_ground(star):
     assert standing["REN_SHARE"] == (-1, "widened")
 
 
+def test_members_that_stop_reporting_give_up_no_places(spark):
+    fact = series_rows({"PL": [5, 5], "AT": [1], "BE": [2], "CZ": [3, 3], "DE": [9, 9]})
+    trend = insights.standing_trend(star_of(spark, fact, end_year=2014)).first()
+    assert (trend.field_size, trend.rank_2013, trend.places_gained) == (3, 2, 0)
+
+
+def test_commentary_claims_no_progress_for_a_smaller_rise_and_needs_no_focus_value(spark):
+    fact = series_rows({"PL": [10, 11], "AT": [10, 15]})
+    fact += series_rows({"PL": [1], "AT": [2, 3]}, "REN_SHARE")
+    result = commentary.report_commentary(star_of(spark, fact, end_year=2014))
+    texts = lookup(result, ["indicator_code", "subject"], "commentary")
+    assert "it worsened by 1.00 while the average worsened by 3.00" in texts["GHG_PC", "focus"]
+    assert [subject for code, subject in texts if code == "REN_SHARE"] == ["leaders"]
+
+
 def test_commentary_splits_the_gap_and_names_a_related_indicator(star):
     texts = lookup(commentary.report_commentary(star), ["indicator_code", "subject"], "commentary")
     assert len(texts) == 6
     assert texts["GHG_PC", "focus"] == (
         "PL stands at 9.00 t in 2014, worse than the EU-27 average (+3.00). The pace weighs "
-        "most: +1.00 of the gap dates from 2013 and +2.00 has come since, from progress slower "
-        "than the average. This goes together with a position 0.96 standard deviations worse "
-        "than average in Renewables."
+        "most: +1.00 of the gap dates from 2013 and +2.00 has come since, as it improved by 1.00 "
+        "while the average improved by 3.00. This goes together with a position 0.96 standard "
+        "deviations worse than average in Renewables."
     )
 
 
