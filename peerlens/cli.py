@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,24 +23,25 @@ from peerlens.plans import (
     views,
 )
 from peerlens.session import build_session
-from peerlens.study import DEFAULT_STUDY, HEADLINE_INDICATORS, Study
+from peerlens.study import DEFAULT_STUDY, Study
 
-_MODULES = [ingest, refresh, views, report, quality, maintenance, benchmarks, statistics, streams]
+_MODULES = (ingest, refresh, views, report, quality, maintenance, benchmarks, statistics, streams)
 
 # The option behind each parameter that a job may have, besides its session, folder and study.
 _OPTIONS = {
     "out_dir": ("--out", {"help": "warehouse folder for the tables that the job stores"}),
-    "indicator": ("--indicator", {"choices": HEADLINE_INDICATORS}),
+    "indicator": ("--indicator", {"help": "the code of a mapped indicator"}),
+    "indicators": ("--indicators", {"nargs": "+", "help": "codes of mapped indicators"}),
     "moment": ("--moment", {"type": datetime.fromisoformat, "help": "such as 2026-07-01T00:00Z"}),
     "statement": ("--sql", {"required": True, "help": "a Spark SQL query"}),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the modules in :mod:`peerlens.plans`."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the modules, by default :mod:`peerlens.plans`."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -62,22 +64,22 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag, type=type(default), default=default, help="%(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="peerlens", description="Run one benchmarking job.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="peerlens", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, then show or save its result."""
-    given = vars(_parser().parse_args(arguments))
+    given = vars(_parser(modules).parse_args(arguments))
     options = {name: given[name] for name in _OPTIONS if name in given}
     if settings := {name: given[name] for name in asdict(DEFAULT_STUDY) if name in given}:
         options["study"] = Study(**settings)
-    result = jobs()[given["job"]](build_session(given["master"]), given["data"], **options)
+    result = jobs(modules)[given["job"]](build_session(given["master"]), given["data"], **options)
     if given["save"]:
         result.write.parquet(given["save"])
     else:

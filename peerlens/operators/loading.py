@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.fields import KEY_PARTS, field_value, key_length, key_part
-from peerlens.primitives.grouping import gathered
+from peerlens.operators.wide import fields_by_year
+from peerlens.primitives.grouping import gathered, latest_per_key
 from peerlens.primitives.joins import join_dimension, likely_small
 from peerlens.schemas import CELL, FLAT_MART, SERIES, STAGED_YEARS
 from peerlens.star import Star
-from peerlens.study import SeriesSpec
+from peerlens.study import ARCHIVE, SeriesSpec
 
 
 def year_fields(staging: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -58,14 +59,32 @@ def load_series(
     return _to_fact(_of_known_countries(lines, countries), keep)
 
 
-def load_mapped(staging: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:
-    """Fact rows of every indicator that the indicator dimension maps to a staged series."""
+def _mapped_lines(lines: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:
+    """The lines of known countries, once for each indicator that they feed."""
     key = F.col("raw_key")
     series = {"series_item": key_part(key, "item"), "series_unit": key_part(key, "unit")}
-    lines = staging.where(key_length(key) >= len(KEY_PARTS)).withColumns(series)
-    mapping = indicators.select("dataset", *series, "indicator_code")
-    mapped = lines.join(likely_small(mapping), ["dataset", *series])
-    return _to_fact(gathered(_of_known_countries(mapped, countries), "indicator_code"))
+    lines = lines.where(key_length(key) >= len(KEY_PARTS)).withColumns(series)
+    datasets = F.explode(F.array_distinct(F.array("dataset", F.lit(ARCHIVE))))
+    mapping = indicators.select(datasets.alias("dataset"), *series, "indicator_code")
+    return _of_known_countries(lines.join(likely_small(mapping), ["dataset", *series]), countries)
+
+
+def load_mapped(staging: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:
+    """Fact rows of every indicator that the indicator dimension maps to a staged series."""
+    return _to_fact(gathered(_mapped_lines(staging, indicators, countries), "indicator_code"))
+
+
+def load_by_header(headed: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per cell of every mapped indicator, in the years that the files' headers name.
+
+    The newest download that reports a cell decides it, even without a value, and is its
+    ``file_id``. Among lines that this file repeats, the greatest value wins.
+    """
+    lines = _mapped_lines(headed.withColumn("raw_key", F.get("fields", 0)), indicators, countries)
+    newest_by = ["downloaded_at", "file_id", "value"]
+    reports = fields_by_year(lines).withColumn("value", field_value(F.col("field")))
+    cells = latest_per_key(reports.select(*CELL, *newest_by), CELL, newest_by)
+    return gathered(cells.select(*CELL, "value", "file_id"), "indicator_code")
 
 
 def flat_mart(star: Star) -> DataFrame:

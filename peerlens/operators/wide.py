@@ -20,9 +20,9 @@ from peerlens.study import STAGED_DATASETS
 EXPORT_KEY = "indicator_code,country_code"
 
 
-def _header_years() -> Column:
+def header_years(content: str = "content") -> Column:
     """The year that each header field after the key names; null for other headings."""
-    header = F.split(F.substring_index("content", "\n", 1), "\t")
+    header = F.split(F.substring_index(content, "\n", 1), "\t")
     return F.transform(F.slice(header, 2, F.array_size(header)), header_year)
 
 
@@ -32,7 +32,7 @@ def _lines(downloads: DataFrame) -> DataFrame:
     return numbered.where(F.col("number") > 0).drop("content", "number")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
     """Split each ``line`` into its ``fields``. Blank lines are left out."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -47,11 +47,15 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     quotes and backslashes are ordinary characters. Empty fields, the null mark and the fields
     that a short line lacks become null, and extra fields are dropped.
     """
+    return _bound(with_fields(lines))
+
+
+def _bound(lines: DataFrame) -> DataFrame:
     columns = {}
     for position, column in enumerate(STAGING):
         text = F.get("fields", position)
         columns[column.name] = F.when(~text.isin("", NULL_MARK), text).cast(column.dataType)
-    return _with_fields(lines).withColumns(columns).drop("fields")
+    return lines.withColumns(columns).drop("fields")
 
 
 def stage(downloads: DataFrame) -> DataFrame:
@@ -59,26 +63,39 @@ def stage(downloads: DataFrame) -> DataFrame:
     return stage_lines(_lines(downloads.where(F.col("dataset").isin(STAGED_DATASETS))))
 
 
+def headed_lines(downloads: DataFrame) -> DataFrame:
+    """The ``fields`` of every line after a file's first, with the ``years`` of that header."""
+    return with_fields(_lines(downloads.withColumn("years", header_years())))
+
+
+def stage_by_header(headed: DataFrame) -> DataFrame:
+    """Like :func:`stage_lines`, but each year's column takes the field that the header gives it."""
+    places = (F.array_position("years", year).cast("int") for year in STAGED_YEARS)
+    fields = (F.when(place > 0, F.get("fields", place)) for place in places)
+    return _bound(headed.withColumn("fields", F.array(F.get("fields", 0), *fields)).drop("years"))
+
+
+def fields_by_year(headed: DataFrame) -> DataFrame:
+    """One row per line and ``year`` of its header, with that ``field``; null in short lines."""
+    columns = headed.select("*", F.posexplode("years").alias("position", "year"))
+    yearly = columns.dropna(subset="year")
+    return yearly.withColumn("field", F.get("fields", F.col("position") + 1))
+
+
 def unpivot_by_header(downloads: DataFrame) -> DataFrame:
     """Typed long observations with their status flags, taking the years from each file's header."""
     key = F.col("key")
-    files = downloads.select("file_id", "content", _header_years().alias("years"))
     lines = (
-        _with_fields(_lines(files))
+        headed_lines(downloads.select("file_id", "content"))
         .withColumn("key", F.split(F.get("fields", 0), ","))
         .where((F.array_size(key) == len(KEY_PARTS)) & (F.get(key, 0) != KEY_PARTS[0]))
     )
-    field = F.get("fields", F.col("position") + 1)
-    return (
-        lines.select("*", F.posexplode("years").alias("position", "year"))
-        .where(F.col("year").isNotNull())
-        .select(
-            "file_id",
-            *(F.get(key, position).alias(part) for position, part in enumerate(KEY_PARTS)),
-            "year",
-            field_value(field).alias("value"),
-            field_flag(field).alias("flag"),
-        )
+    return fields_by_year(lines).select(
+        "file_id",
+        *(F.get(key, position).alias(part) for position, part in enumerate(KEY_PARTS)),
+        "year",
+        field_value(F.col("field")).alias("value"),
+        field_flag(F.col("field")).alias("flag"),
     )
 
 
@@ -91,7 +108,7 @@ def layout_check(downloads: DataFrame) -> DataFrame:
     measured = downloads.select(
         "file_id",
         (F.coalesce("content", F.lit("")) == "").alias("is_empty"),
-        _header_years().alias("years"),
+        header_years().alias("years"),
         F.transform(data_lines, lambda line: F.array_size(F.split(line, "\t")) - 1).alias("widths"),
     )
     expected = F.array_size("years")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.operators import loading, wide
 from peerlens.plans.refresh import Refresh
 from peerlens.sources.inputs import read_staging, read_table
-from peerlens.sources.warehouse import Warehouse
+from peerlens.sources.warehouse import FACT_TABLE, Warehouse
 from peerlens.study import EMISSIONS, RENEWABLES, SeriesSpec
 
 
@@ -46,6 +46,18 @@ def load_mapped_indicators(
     return fact.read()
 
 
+def load_fact_by_header(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the stored fact from downloads and archives of any years; the newest file wins."""
+    rows = loading.load_by_header(
+        wide.headed_lines(read_table(spark, data_dir, "tsv_files")),
+        read_table(spark, data_dir, "dim_indicator"),
+        read_table(spark, data_dir, "dim_country"),
+    )
+    return Warehouse(spark, out_dir).publish(FACT_TABLE, rows)
+
+
 def _load_indicator(
     spark: SparkSession, data_dir: str, out_dir: str | None, spec: SeriesSpec
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from peerlens.schemas import FLAT_MART, STAGED_LINES
 from peerlens.session import side_by_side
 from peerlens.sources import seeds
 from peerlens.sources.inputs import edition_of, read_table
-from peerlens.sources.tsv import read_wide_tsv
+from peerlens.sources.tsv import read_headed_lines
 from peerlens.sources.warehouse import Table, Warehouse
 from peerlens.star import Star
 from peerlens.study import DEFAULT_STUDY, HEADLINE_SERIES, STAGED_DATASETS, Study
@@ -26,12 +26,14 @@ from peerlens.study import DEFAULT_STUDY, HEADLINE_SERIES, STAGED_DATASETS, Stud
 class Refresh:
     """The stages of a refresh. Each replaces its table, so none can double rows.
 
-    With a ``run_id``, a stage is skipped if its table was last written under the same id.
+    With a ``run_id``, a stage is skipped if its table was last written under the same id. With
+    ``by_header``, the lines come with their headers' years instead of being bound by position.
     """
 
     warehouse: Warehouse
     run_id: str = ""
     study: Study = DEFAULT_STUDY
+    by_header: bool = False
 
     def stage(self, lines: DataFrame) -> DataFrame:
         """Write the downloads' lines to one staging table per dataset, and return them."""
@@ -47,11 +49,14 @@ class Refresh:
         """Write staging, both dimensions and then the fact, unless a primary key is broken."""
         staging, countries, indicators = side_by_side(
             self.warehouse.spark,
-            partial(self.stage, lines),
+            partial(self.stage, wide.stage_by_header(lines) if self.by_header else lines),
             partial(self._store_dimension, "dim_country", countries, "country_code"),
             partial(self._store_dimension, "dim_indicator", indicators, "indicator_code"),
         )
-        load = partial(loading.load_series, staging, HEADLINE_SERIES, countries)
+        if self.by_header:
+            load = partial(loading.load_by_header, lines, indicators, countries)
+        else:
+            load = partial(loading.load_series, staging, HEADLINE_SERIES, countries)
         return Star(self._store(self.warehouse.fact, load), countries, indicators, self.study)
 
     def run(self, lines: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -103,8 +108,9 @@ def refresh_from_files(
 ) -> DataFrame:
     """Do a full refresh from plain files, with the built-in dimensions of the European Union.
 
-    The data folder needs nothing but ``emissions/*.tsv`` and ``renewables/*.tsv``.
+    The data folder needs nothing but ``emissions/*.tsv`` and ``renewables/*.tsv``. Years are taken
+    from each file's header, and where files overlap the one modified last wins.
     """
-    lines = union_all(read_wide_tsv(spark, data_dir, dataset) for dataset in STAGED_DATASETS)
-    refresh = Refresh(Warehouse(spark, out_dir), edition_of(spark, lines), study)
+    lines = union_all(read_headed_lines(spark, data_dir, dataset) for dataset in STAGED_DATASETS)
+    refresh = Refresh(Warehouse(spark, out_dir), edition_of(spark, lines), study, by_header=True)
     return refresh.run(lines, seeds.eu_countries(spark), seeds.headline_indicators(spark))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.operators.wide import stage_lines
+from peerlens.operators.wide import header_years, stage_lines, with_fields
+from peerlens.primitives.joins import for_lookup
+
+_FILE_NAMES = "*.{tsv,tsv.gz,tsv.bz2}"
 
 # The files have a header line, no quoting and significant spaces.
 _FORMAT = {
@@ -35,12 +38,31 @@ def read_wide_tsv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     Spark splits the files among tasks, so this suits files too large to be held in one row.
     """
     # The reader only skips the headers; the lines are split like those of stored downloads.
-    whole_lines = {**_FORMAT, "sep": "\n", "pathGlobFilter": "*.{tsv,tsv.gz,tsv.bz2}"}
+    whole_lines = {**_FORMAT, "sep": "\n", "pathGlobFilter": _FILE_NAMES}
     lines = spark.read.schema("line string").options(**whole_lines).csv(f"{folder}/{dataset}")
     origin = {"file_id": F.xxhash64("_metadata.file_path"), "dataset": F.lit(dataset)}
     return stage_lines(lines.withColumns(origin))
 
 
+def read_headed_lines(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Read the same files as the ``fields`` of each line, with the ``years`` of its file's header.
+
+    The headers are found in the first piece of each file, and joined to the lines of all pieces.
+    """
+    text = spark.read.text(f"{folder}/{dataset}", lineSep="\n", pathGlobFilter=_FILE_NAMES)
+    lines = text.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        F.col("_metadata.file_modification_time").alias("downloaded_at"),
+        F.col("_metadata.file_block_start").alias("piece_start"),
+        F.col("value").alias("line"),
+    )
+    openings = lines.where("piece_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = openings.groupBy("file_id").agg(F.min_by("line", "place").alias("header"))
+    headed = lines.join(for_lookup(headers.withColumn("years", header_years("header"))), "file_id")
+    return with_fields(headed.where("line != header").drop("piece_start", "header"))
+
+
 def write_wide_tsv(wide: DataFrame, folder: str) -> None:
     """Write text columns to a new folder, as files that each start with the column names."""
     wide.write.csv(folder, escapeQuotes=False, **_FORMAT)

@@ -62,3 +62,6 @@ RENEWABLES = SeriesSpec("REN_SHARE", dataset="renewables", item="REN", unit="PC"
 HEADLINE_SERIES = (EMISSIONS, RENEWABLES)
 HEADLINE_INDICATORS = [spec.indicator_code for spec in HEADLINE_SERIES]
 STAGED_DATASETS = [spec.dataset for spec in HEADLINE_SERIES]
+
+# The dataset of files that may hold the series of any other.
+ARCHIVE = "archive"

@@ -14,7 +14,7 @@ from peerlens.plans import ingest, refresh
 from peerlens.schemas import COUNTRIES, STAGED_LINES
 from peerlens.sources import tsv
 from peerlens.study import RENEWABLES
-from tests.awkward import awkward_tables
+from tests.awkward import INDICATORS, awkward_tables
 from tests.support import (
     HEADER,
     add_file,
@@ -24,6 +24,8 @@ from tests.support import (
     hour,
     lookup,
     parquet_files,
+    plain_read,
+    session_settings,
     stopping_before,
     write_tables,
 )
@@ -41,6 +43,76 @@ def test_building_the_star_twice_doubles_no_table(spark, awkward_dir, warehouse)
     assert all(first) and sizes() == first
 
 
+def one_edition(folder, country: str, value: int) -> str:
+    """A data folder in which every table speaks of one country with one value."""
+    key = f"A,TOTX4_MEMO,T_HAB,{country}"
+    return write_tables(
+        folder,
+        tsv_files=[(1, "emissions", hour(1), f"{HEADER}\n{key}\t{value}")],
+        stg_emissions=[(key, str(value))],
+        fact_indicator_value=[(country, 2013, code, value) for code in ("GHG_PC", "REN_SHARE")],
+        dim_country=[(country, None, 1, 0)],
+        dim_indicator=INDICATORS[:2],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("flat_mart", "flat_mart"),
+        ("full_refresh", "flat_mart"),
+        ("build_star_schema", "fact_indicator_value"),
+        ("load_fact_by_header", "fact_indicator_value"),
+        ("reload_indicator", "fact_indicator_value"),
+        ("reload_mapped_indicators", "fact_indicator_value"),
+    ],
+)
+def test_after_every_rerun_other_tools_read_just_the_current_rows(
+    spark, tmp_path, warehouse, name, table
+):
+    first = one_edition(tmp_path / "first", "PL", 1)
+    changed = one_edition(tmp_path / "changed", "AT", 2)
+    for data_dir, value in ((first, 1), (first, 1), (changed, 2)):
+        returned = cli.jobs()[name](spark, data_dir, warehouse.root)
+        returned = spark.table(table) if name == "full_refresh" else returned
+        assert_same_rows(plain_read(warehouse.path(table), returned.columns), returned)
+        by_spark = spark.read.parquet(warehouse.path(table))
+        assert_same_rows(by_spark.select(returned.columns), returned)
+        assert lookup(returned.dropna(subset="value"), "indicator_code", "value")["GHG_PC"] == value
+
+
+def test_the_newest_file_decides_each_year_that_its_header_names(spark, tmp_path):
+    key = "A,TOTX4_MEMO,T_HAB,PL"
+    downloads = [
+        (1, "archive", hour(2), f"key\t2014\tremark\t2004\n{key}\t1\tx\t2\n{key}\t3"),
+        (2, "emissions", hour(1), f"key\t2014\t2015\t2016\r\n{key}\t9\t9\t9\r\n"),
+        (3, "emissions", hour(1), f"key\t2015\n{key}\t:"),
+        (4, "renewables", hour(9), f"key\t2016\n{key}\t5"),
+    ]
+    data_dir = write_tables(
+        tmp_path, tsv_files=downloads, dim_country=[("PL",)], dim_indicator=INDICATORS[:1]
+    )
+    fact = lookup(ingest.load_fact_by_header(spark, data_dir), "year", "value", "file_id")
+    assert fact == {2004: (2, 1), 2014: (3, 1), 2015: (None, 3), 2016: (9, 2)}
+
+
+def test_plain_files_load_to_the_years_of_their_headers(spark, tmp_path, warehouse):
+    files = {
+        "emissions": ("A,TOTX4_MEMO,T_HAB", range(2004, 2025)),
+        "renewables": ("A,REN,PC", range(2025, 2010, -1)),
+    }
+    for dataset, (series, years) in files.items():
+        keys = ["\ufeffkey", *(f"{series},{country}" for country in ("AT", "BE", "PL"))]
+        (tmp_path / dataset).mkdir()
+        lines = ("\t".join([key, *map(str, years)]) for key in keys)
+        (tmp_path / dataset / "long.tsv").write_bytes("\r\n".join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        refresh.refresh_from_files(spark, str(tmp_path), warehouse.root)
+    cells = warehouse.fact.read().collect()
+    assert len(cells) == 3 * (21 + 15) and all(cell.value == cell.year for cell in cells)
+    assert {line.y2013 for line in warehouse.table("stg_renewables").read().collect()} == {"2013"}
+
+
 def test_single_loads_share_one_fact_and_can_be_repeated(spark, awkward_dir, warehouse):
     for load in (ingest.load_emissions, ingest.load_renewables, ingest.load_emissions):
         load(spark, awkward_dir, warehouse.root)
@@ -77,7 +149,7 @@ def test_a_stopped_refresh_resumes_without_redoing_stages(spark, awkward_dir, wa
     figures = refresh.full_refresh(spark, awkward_dir, warehouse.root)
     assert_matches_sql(figures, awkward_dir, "full_refresh")
     assert all(parquet_files(warehouse.path(name)).items() <= before.items() for name in finished)
-    mart = spark.read.parquet(warehouse.path("flat_mart")).drop("version")
+    mart = spark.read.parquet(warehouse.path("flat_mart"))
     assert_same_rows(mart, spark.table("flat_mart"))
 
 
