@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,36 +33,42 @@ def _yearly_comparison(star: Star) -> DataFrame:
     )
 
 
-def _card(name: str, value_text: Column, change_text: Column, points_up: Column) -> Column:
+def _card(name: str, amount: Column, text: Column, change: Column, points_up: Column) -> Column:
     return F.struct(
         F.lit(name).alias("card"),
-        value_text.alias("value_text"),
-        change_text.alias("change_text"),
-        F.when(points_up, UP).otherwise(DOWN).alias("arrow"),
-        F.when(points_up, RED).otherwise(GREEN).alias("colour"),
+        amount.cast("decimal(17,7)").alias("amount"),
+        F.when(amount.isNotNull(), text).alias("value_text"),
+        change.alias("change_percent"),
+        F.concat(fixed(F.abs(change), 1), F.lit("%")).alias("change_text"),
+        F.when(points_up, UP).when(~points_up, DOWN).alias("arrow"),
+        F.when(points_up, RED).when(~points_up, GREEN).alias("colour"),
     )
 
 
-def kpi_cards(star: Star) -> DataFrame:
-    """The focus, peers and gap cards of every indicator and year.
+def three_cards(star: Star, figures: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The focus, peers and gap cards of each row of levels, gap, changes and indicator.
 
     Colours follow the arrow, down being green. :func:`gap_status` judges by direction instead.
     """
     unit, gap = F.col("display_unit"), F.col("gap")
 
-    def level_card(name: str, level: str, change: str) -> Column:
-        change_text = phrase(fixed(F.abs(change), 1), "%")
-        return _card(name, phrase(fixed(F.col(level)), " ", unit), change_text, F.col(change) >= 0)
+    def level_card(name: str, level: Column, change: Column) -> Column:
+        return _card(name, level, phrase(fixed(level), " ", unit), change, change >= 0)
 
     gap_unit = F.when(unit == "%", "p.p.").otherwise(unit)
     gap_text = phrase(F.when(gap > 0, "+"), fixed(gap), " ", gap_unit)
     cards = F.array(
-        level_card("focus", "focus_value", "focus_change"),
-        level_card("peers", "peer_mean", "peer_change"),
-        _card("gap", gap_text, F.lit(None).cast("string"), gap > 0),
+        level_card("focus", F.col("focus_value"), F.col("focus_change")),
+        level_card("peers", F.col("peer_mean"), F.col("peer_change")),
+        _card("gap", gap, gap_text, F.lit(None).cast("decimal(20,1)"), gap > 0),
     )
-    years = star.with_indicator(_yearly_comparison(star), "display_unit")
-    return years.select(*CROSS_SECTION, F.inline(cards))
+    return star.with_indicator(figures, "display_unit").select(*key, F.inline(cards))
+
+
+def kpi_cards(star: Star) -> DataFrame:
+    """The texts, arrows and colours of the :func:`three_cards` of every indicator and year."""
+    cards = three_cards(star, _yearly_comparison(star), CROSS_SECTION)
+    return cards.drop("amount", "change_percent")
 
 
 def gap_status(star: Star) -> DataFrame:
@@ -88,14 +96,18 @@ def gap_status(star: Star) -> DataFrame:
     )
 
 
-def rank_card(star: Star) -> DataFrame:
-    """The focus country's dense rank from the lowest, as a number, as text and as a colour."""
+def rank_fields() -> dict[str, Column]:
+    """A row's ``focus_rank`` as text, and as a colour by its ``direction``; null without a rank."""
     rank, lower_is_better = F.col("focus_rank"), F.col("direction") == "lower"
     colour = (
         F.when(rank <= LOW_BAND_END, F.when(lower_is_better, GREEN).otherwise(RED))
         .when(rank <= MIDDLE_BAND_END, AMBER)
-        .otherwise(F.when(lower_is_better, RED).otherwise(GREEN))
+        .when(rank.isNotNull(), F.when(lower_is_better, RED).otherwise(GREEN))
     )
+    return {"rank_text": F.concat(ordinal(rank), F.lit(" lowest")), "colour": colour}
+
+
+def rank_card(star: Star) -> DataFrame:
+    """The focus country's dense rank from the lowest, as a number, as text and as a colour."""
     ranks = star.with_indicator(measures.focus_rank(star), "direction")
-    fields = {"rank_text": phrase(ordinal(rank), " lowest"), "colour": colour}
-    return ranks.withColumns(fields).drop("direction")
+    return ranks.withColumns(rank_fields()).drop("direction")

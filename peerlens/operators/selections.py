@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import in_year
 from peerlens.functions.tallies import TALLY, mean_of, pooled_mean, pooled_tally
 from peerlens.functions.text import ascii_upper, phrase
-from peerlens.operators.measures import anchor_measures, dense_rank_of
-from peerlens.primitives.cells import pack, pack_tallies, running_sums, sum_between, unpack
+from peerlens.operators.cards import three_cards
+from peerlens.operators.measures import anchor_measures
+from peerlens.primitives.cells import pack, unpack
 from peerlens.primitives.grouping import named
-from peerlens.primitives.joins import for_lookup, splittable
+from peerlens.primitives.joins import salted_join
 from peerlens.schemas import CROSS_SECTION
 from peerlens.star import Star
 
@@ -33,7 +34,7 @@ TITLE_TOPICS = [
 ]
 
 
-def _keys(codes: str) -> Column:
+def filter_keys(codes: str) -> Column:
     """A list filter as sorted lookup keys: its distinct codes, or one null if it doesn't filter."""
     listed = F.sort_array(F.array_distinct(F.array_compact(codes)))
     return F.when(F.array_size(codes) > 0, listed).otherwise(F.array(F.lit(None).cast("string")))
@@ -43,8 +44,8 @@ def _own_and_all(name: str) -> Column:
     return F.explode(F.array(F.col(name), F.lit(None)))
 
 
-def _in_year_range() -> Column:
-    year = F.col("year")
+def _in_year_range(totals: Column) -> Column:
+    year = totals["year"]
     return year.between(F.coalesce("year_from", year), F.coalesce("year_to", year))
 
 
@@ -53,7 +54,7 @@ def _probes(selections: DataFrame, country_keys: Column) -> DataFrame:
 
     A list that holds nothing but nulls leaves one probe, which can't match.
     """
-    indicator_keys = _keys("indicator_codes")
+    indicator_keys = filter_keys("indicator_codes")
     can_match = (F.array_size(country_keys) > 0) & (F.array_size(indicator_keys) > 0)
     return (
         selections.withColumn("can_match", can_match)
@@ -78,6 +79,7 @@ def _look_up(
     """Pair probes with the yearly ``totals`` of the rows that they keep, or with nulls if none.
 
     ``listed`` has the rows of single countries, and ``pooled`` those of all countries together.
+    Many selections ask for the same few keys, so the join is salted.
     """
     yearly = (
         listed.unionByName(pooled, allowMissingColumns=True)
@@ -85,18 +87,21 @@ def _look_up(
         .groupBy("country_code", "indicator_key", "year")
         .agg(*named(totals))
     )
-    matches = [
-        F.col("wanted_country").eqNullSafe(F.col("country_code")),
-        F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")),
-        F.col("can_match") & _in_year_range(),
-    ]
-    return probes.join(yearly, matches, "left")
+
+    def key(country: str, indicator: str) -> Column:
+        return F.struct(F.col(country).alias("country"), F.col(indicator).alias("indicator"))
+
+    by_key = yearly.groupBy(key("country_code", "indicator_key").alias("key"))
+    by_key = by_key.agg(F.collect_list(F.struct("year", *totals)).alias("years"))
+    keyed = probes.withColumn("key", key("wanted_country", "wanted_indicator"))
+    kept = F.when(F.col("can_match"), F.filter("years", _in_year_range))
+    return salted_join(keyed, by_key, ["key"], "left").select(*probes.columns, F.inline_outer(kept))
 
 
 def selection_measures(star: Star, selections: DataFrame) -> DataFrame:
     """The core measures under every selection. The focus value ignores the country filter."""
     for_focus, is_member = F.col("for_focus"), F.col("is_member")
-    selected_probes = _probes(selections, _keys("country_codes"))
+    selected_probes = _probes(selections, filter_keys("country_codes"))
     focus_probes = _probes(selections, F.array(F.lit(star.study.focus)))
     probes = selected_probes.withColumn("for_focus", F.lit(False)).unionByName(
         focus_probes.withColumn("for_focus", F.lit(True))
@@ -139,85 +144,26 @@ def selection_anchor_change(star: Star, selections: DataFrame) -> DataFrame:
     )
 
 
-def _with_scope(star: Star, selections: DataFrame) -> DataFrame:
-    """Normalise the indicator and year filters, so that selections that mean the same are equal."""
-    first_year, last_year = star.fact.agg(F.min("year"), F.max("year")).first()
-    return selections.select(
-        "selection_id",
-        _keys("indicator_codes").alias("indicator_keys"),
-        F.greatest("year_from", F.lit(first_year)).alias("year_from"),
-        F.least("year_to", F.lit(last_year)).alias("year_to"),
-    )
-
-
-def _scope_means(star: Star, probes: DataFrame) -> DataFrame:
-    """The pooled ``mean`` of every member and the focus country under every probe's scope.
-
-    A country's packs are brought together first, so its many means need no shuffle of their own.
-    """
-    packs = pack_tallies(star.valued_rows).withColumns({name: running_sums(name) for name in TALLY})
-    in_range = {name: sum_between(name, "year_from", "year_to") for name in TALLY}
-    return (
-        star.with_membership(packs.repartition("country_code"))
-        .where(F.col("is_member") | star.is_focus)
-        .withColumn("indicator_key", _own_and_all("indicator_code"))
-        .join(probes, F.col("wanted_indicator").eqNullSafe(F.col("indicator_key")))
-        .withColumns(in_range)
-        .groupBy("scope_id", "country_code", "is_member")
-        .agg(pooled_mean().alias("mean"))
-    )
-
-
-def _scope_ranks(star: Star, scopes: DataFrame) -> DataFrame:
-    """The focus value, its ``rank`` and the number of ``members`` in scopes that have values."""
-    wanted = F.explode("indicator_keys").alias("wanted_indicator")
-    probes = scopes.select("scope_id", "year_from", "year_to", wanted)
-    probe_count = probes.count()
-    means = _scope_means(star, for_lookup(probes, probe_count))
-    focus = means.where(star.is_focus).select("scope_id", F.col("mean").alias("focus_value"))
-    member_mean = F.when(F.col("is_member"), F.col("mean"))
-    return (
-        means.join(for_lookup(focus, probe_count), "scope_id", "left")
-        .groupBy("scope_id", "focus_value")
-        .agg(
-            dense_rank_of(F.col("focus_value"), member_mean).alias("rank"),
-            F.count(member_mean).alias("members"),
-        )
-    )
-
-
-def selection_focus_rank(star: Star, selections: DataFrame) -> DataFrame:
-    """The focus country's dense rank among all members under every selection.
-
-    The country filter doesn't apply. Selections that are alike share one scope, which is ranked
-    only once.
-    """
-    scope = ["indicator_keys", "year_from", "year_to"]
-    scoped = _with_scope(star, selections)
-    scopes = (
-        scoped.where(F.col("year_from") <= F.col("year_to"))
-        .groupBy(*scope)
-        .agg(F.min("selection_id").alias("scope_id"))
-    )
-    ranks = scopes.join(_scope_ranks(star, scopes), "scope_id")
-    return scoped.join(splittable(ranks), scope, "left").select(
-        "selection_id",
-        "focus_value",
-        F.when(F.col("focus_value").isNotNull(), F.col("rank")).alias("focus_rank"),
-        F.coalesce("members", F.lit(0)).alias("member_count"),
-    )
-
-
 def selected_indicator(star: Star, selections: DataFrame) -> DataFrame:
     """The only indicator among the rows that each selection keeps; null for none or several."""
     span = {"first": F.min("indicator_code"), "last": F.max("indicator_code")}
     only = F.when(F.min("first") == F.max("last"), F.min("first"))
     pooled = star.fact.select(*CROSS_SECTION).distinct()
-    probes = _probes(selections, _keys("country_codes"))
+    probes = _probes(selections, filter_keys("country_codes"))
     found = _look_up(probes, unpack(_asked_for(pack(star.fact), probes)), pooled, span)
     return found.groupBy("selection_id").agg(only.alias("indicator_code"))
 
 
+def selection_kpi_cards(star: Star, selections: DataFrame) -> DataFrame:
+    """The three cards under every selection. They show a unit if just one indicator is kept."""
+    figures = (
+        selection_measures(star, selections)
+        .join(selection_anchor_change(star, selections), "selection_id")
+        .join(selected_indicator(star, selections), "selection_id")
+    )
+    return three_cards(star, figures, ["selection_id"])
+
+
 def _label() -> Column:
     return F.coalesce(F.replace("indicator_label", F.lit('"')), F.lit(NO_LABEL))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.operators import cards, commentary, gaps, insights, measures, selections
+from peerlens.operators import cards, commentary, gaps, insights, measures, scopes, selections
 from peerlens.sources.inputs import read_star, read_table
 from peerlens.sources.warehouse import Warehouse
 from peerlens.study import DEFAULT_STUDY, Study
@@ -76,7 +76,23 @@ def selection_focus_rank(
 ) -> DataFrame:
     """Rank the focus country among the members for each saved selection."""
     saved = read_table(spark, data_dir, "report_selections")
-    return selections.selection_focus_rank(read_star(spark, data_dir, study), saved)
+    return scopes.selection_focus_rank(read_star(spark, data_dir, study), saved)
+
+
+def selection_kpi_cards(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Fill the focus, peers and gap cards for each saved selection, with or without its years."""
+    saved = read_table(spark, data_dir, "report_selections")
+    return selections.selection_kpi_cards(read_star(spark, data_dir, study), saved)
+
+
+def selection_ranking_insights(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Give the rank card, the leaders and the look-alikes for each saved selection."""
+    saved = read_table(spark, data_dir, "report_selections")
+    return scopes.selection_ranking_insights(read_star(spark, data_dir, study), saved)
 
 
 def selection_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
