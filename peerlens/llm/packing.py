@@ -11,10 +11,10 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from operator import attrgetter
+from itertools import groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, is_leftover boolean"
 )
+_SEQUENCE_BITS = 32
 _ROOM = attrgetter("room")
 
 
@@ -93,19 +94,25 @@ class _OpenWindows:
                 yield from self.place(piece)
 
 
-def _pack_partition(
+def _pack_streams(
     rows: Iterator[tuple], settings: tuple[int, int, int], is_merge: bool
 ) -> Iterator[tuple]:
-    packer = _OpenWindows(*settings)
+    """A stream is a partition, or the leftovers of some; its number goes into its sequence ids."""
+    for stream, pieces in groupby(rows, itemgetter(-1)):
+        first_id = (2 * stream + is_merge) << _SEQUENCE_BITS
+        yield from _pack_stream(pieces, _OpenWindows(*settings), first_id, is_merge)
 
+
+def _pack_stream(
+    rows: Iterator[tuple], packer: _OpenWindows, first_id: int, is_merge: bool
+) -> Iterator[tuple]:
     def windows() -> Iterator[_Window]:
-        for doc_id, start, doc_tokens, ids in rows:
+        for doc_id, start, doc_tokens, ids, _ in rows:
             yield from packer.place(_Piece(doc_id, start, doc_tokens, memoryview(ids)))
         if is_merge:
             yield from packer.merge()
         yield from packer.windows
 
-    first_id = (2 * TaskContext.get().partitionId() + is_merge) << 32
     for sequence_id, window in enumerate(windows(), first_id):
         is_leftover, offset = not is_merge and window.room > packer.max_padding, 0
         for piece in window.pieces:
@@ -134,7 +141,7 @@ def pack(
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive and max_padding not negative")
-    step = partial(_pack_partition, settings=(capacity, open_windows, max_padding))
+    step = partial(_pack_streams, settings=(capacity, open_windows, max_padding))
     end = b"" if end_id is None else packed_ids(end_id)
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end))
     whole = encoded.select(
@@ -142,14 +149,16 @@ def pack(
         F.lit(0).alias("start"),
         (F.length(ids) / ID_BYTES).cast("long").alias("doc_tokens"),
         ids.alias("ids"),
+        F.spark_partition_id().alias("stream"),
     )
     placed = materialise(from_rows(whole, partial(step, is_merge=False), _PIECES), "packed")
 
-    partition = F.shiftright("sequence_id", 33)
+    partition = F.shiftright("sequence_id", _SEQUENCE_BITS + 1)
     leftovers = (
         placed.where("is_leftover")
-        .repartition(F.floor(partition / MERGED_PARTITIONS))
-        .sortWithinPartitions("sequence_id", "offset")
+        .withColumn("stream", F.floor(partition / MERGED_PARTITIONS))
+        .repartition("stream")
+        .sortWithinPartitions("stream", "sequence_id", "offset")
         .select(*whole.columns)
     )
     merged = from_rows(leftovers, partial(step, is_merge=True), _PIECES)
