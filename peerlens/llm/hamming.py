@@ -57,7 +57,8 @@ def _ball_size(width: int, radius: int) -> int:
 def _ball(width: int, radius: int) -> np.ndarray:
     """All masks that flip at most ``radius`` of ``width`` bits."""
     bits = [1 << bit for bit in range(width)]
-    return np.array([sum(some) for flips in range(radius + 1) for some in combinations(bits, flips)])
+    choices = (some for flips in range(radius + 1) for some in combinations(bits, flips))
+    return np.array([sum(some) for some in choices])
 
 
 def _slabs(weights: np.ndarray) -> list[np.ndarray]:
@@ -209,7 +210,8 @@ def plan_search(fingerprints: DataFrame, distance: int, groups: int | None = Non
         raise ValueError(f"the distance must be below {BITS}, and there must be 2 to {BITS} groups")
     count = fingerprints.count()
     together = _total(fingerprints, lambda matrix: (matrix.T.astype(float) @ matrix).ravel())
-    grouped = group_bits(together.reshape(BITS, BITS), count, groups or group_count(count, distance))
+    groups = groups or group_count(count, distance)
+    grouped = group_bits(together.reshape(BITS, BITS), count, groups)
     pieces = [np.array_split(bits, ceil(len(bits) / _HISTOGRAM_BITS)) for bits in grouped]
 
     def histograms(matrix: np.ndarray) -> np.ndarray:

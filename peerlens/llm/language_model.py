@@ -8,8 +8,10 @@ probability needs after any context thus lies in one shard, and the tokens to sc
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -39,6 +41,8 @@ _LOG_UNIT = -(2.0**-32)
 _RECORD = ("word", "state", "value")
 _PACKETS = "route long, word binary, state binary, value binary"
 _SUMS = ("n_tokens", "n_unknown", "base_score", "score")
+_SENDER = "block long, doc_ids array<long>"
+_ANSWERS = ", ".join([_SENDER, *(f"{name} binary" for name in ("text", *_SUMS))])
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,12 @@ class Sharding:
     def parts(self) -> dict[int, int]:
         return {shard: ceil(load * self.shards) for shard, load in self.loads.items()}
 
+    def routes(self, shard: Column) -> Column:
+        """The array of all routes to a shard."""
+        listed = F.from_json(F.lit(json.dumps(self.parts)), "map<string, long>")
+        parts = F.coalesce(F.try_element_at(listed, shard.cast("string")), F.lit(1))
+        return F.sequence(shard, parts * self.shards - 1, F.lit(self.shards))
+
     def pack(self, block: int, *record: np.ndarray) -> pa.RecordBatch:
         """One block's records, sorted by word, as packets. Blocks take turns among the parts."""
         shards, columns = packets.pack(self.shard_of(record[0]), **dict(zip(_RECORD, record)))
@@ -129,7 +139,9 @@ def _candidates(
     tokens = sums.agg(F.max("count")).first()[0] or 0
     least = max(min_count, min_share * tokens) - min_share / 2 * tokens
     found = sums.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow()
-    found = found.sort_by([("count", "descending"), ("depth", "ascending"), ("context", "ascending")])
+    # Common states get small numbers, which take the fewest bytes in a packet.
+    order = [("count", "descending"), ("depth", "ascending"), ("context", "ascending")]
+    found = found.sort_by(order)
     contexts, parents, depths, counts = (
         np.append(of_root, column.to_numpy()) for of_root, column in zip((0, 0, 0, tokens), found)
     )
@@ -137,7 +149,9 @@ def _candidates(
     return Tree(contexts.view(np.uint64), parents, depths, np.arange(len(contexts))), counts
 
 
-def _count_followers(rows: DataFrame, tree: Tree, sharding: Sharding, block_bytes: int) -> DataFrame:
+def _count_followers(
+    rows: DataFrame, tree: Tree, sharding: Sharding, block_bytes: int
+) -> DataFrame:
     """How often each word follows each state, counting a position under its longest state only."""
 
     def count(batches: Batches, tree: Tree) -> Batches:
@@ -224,6 +238,21 @@ def train_model(
     return LanguageModel(replace(tree, retained=retained), sharding, counts)
 
 
+def _ask(batches: Batches, tree: Tree, sharding: Sharding, block_bytes: int) -> Batches:
+    """Every token as its word, its state and the number of its text in the block."""
+    for number, block in _numbered_blocks(batches, block_bytes):
+        tokens = Tokens(block["text"])
+        fields = (tokens.codes, tree.states_of(tokens), tokens.text_of)
+        shape = (len(tokens.words), len(tree), len(block))
+        codes, states, text = np.unravel_index(np.sort(np.ravel_multi_index(fields, shape)), shape)
+        asked = sharding.pack(number, tokens.words[codes], states, text)
+        # The block's ids make the round trip in just one of its packets.
+        doc_ids = [None] * len(asked)
+        doc_ids[len(tokens) % len(asked)] = block["doc_id"].to_pylist()
+        asked = asked.append_column("block", pa.array(np.full(len(asked), number)))
+        yield asked.append_column("doc_ids", pa.array(doc_ids, pa.list_(pa.int64())))
+
+
 def _answer(requests: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
     """For each packet of tokens, a packet of sums by text."""
     row, words, states, text = packets.unpack(requests, *_RECORD)
@@ -269,32 +298,15 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     the same without any context, and ``n_known`` counts those of the ``n_tokens`` that training
     saw. A null or blank text is its end token alone. A model trained on nothing scores zero.
     """
-    sharding = model.sharding
-
-    def ask(batches: Batches, tree: Tree) -> Batches:
-        for number, block in _numbered_blocks(batches, block_bytes):
-            tokens = Tokens(block["text"])
-            shape = (len(tokens.words), len(tree), len(block))
-            keys = np.ravel_multi_index((tokens.codes, tree.states_of(tokens), tokens.text_of), shape)
-            codes, states, text = np.unravel_index(np.sort(keys), shape)
-            asked = sharding.pack(number, tokens.words[codes], states, text)
-            # The block's ids make the round trip in just one of its packets.
-            doc_ids = [None] * len(asked)
-            doc_ids[len(tokens) % len(asked)] = block["doc_id"].to_pylist()
-            asked = asked.append_column("block", pa.array(np.full(len(asked), number)))
-            yield asked.append_column("doc_ids", pa.array(doc_ids, pa.list_(pa.int64())))
-
     rows = _repeatable(_in_full_blocks(docs, block_bytes)[0])
-    requests = _with_tree(rows, model.tree, ask, f"{_PACKETS}, block long, doc_ids array<long>")
+    ask = partial(_ask, sharding=model.sharding, block_bytes=block_bytes)
+    requests = _with_tree(rows, model.tree, ask, f"{_PACKETS}, {_SENDER}")
 
-    known_parts = F.create_map(*(F.lit(n) for item in (sharding.parts or {0: 1}).items() for n in item))
-    parts = F.coalesce(F.try_element_at(known_parts, F.col("route").cast("int")), F.lit(1))
-    copies = F.sequence("route", parts * sharding.shards - 1, F.lit(sharding.shards))
-    served = model.counts.withColumn("route", F.explode(copies))
+    # The counts have no block, so they come first on their route.
+    served = model.counts.withColumn("route", F.explode(model.sharding.routes(F.col("route"))))
     routed = requests.unionByName(served, allowMissingColumns=True).repartition("route")
-    schema = ", ".join(["block long, doc_ids array<long>", *(f"{n} binary" for n in ("text", *_SUMS))])
     ordered = routed.sortWithinPartitions("route", F.asc_nulls_first("block"))
-    answers = _with_tree(ordered, model.tree, _answer_routes, schema)
+    answers = _with_tree(ordered, model.tree, _answer_routes, _ANSWERS)
 
     ordered = answers.repartition("block").sortWithinPartitions("block", F.isnull("doc_ids"))
     sums = ordered.mapInArrow(_total_blocks, ", ".join(f"{n} long" for n in ("doc_id", *_SUMS)))

@@ -49,7 +49,12 @@ _GNU = {
 }
 
 # The elements of the Creative Commons licences, their combinations and their versions.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_KINDS = {
     "BY": PERMISSIVE,
     "BY-SA": COPYLEFT,
@@ -105,11 +110,12 @@ _PASSAGES = {
 
 def _notices(licence: str, category: str, names: list[str]) -> list[Template]:
     texts = [f"{lead_in} {name}" for lead_in in _LEAD_INS for name in (*names, licence)]
-    return [Template(licence, category, text) for text in (*texts, f"License-Identifier: {licence}")]
+    texts.append(f"License-Identifier: {licence}")
+    return [Template(licence, category, text) for text in texts]
 
 
 def standard_templates() -> list[Template]:
-    """Wordings of the common software and content licences, and of a plain reservation of rights."""
+    """Wordings of the common software and content licences, and of a reservation of rights."""
     templates = [Template("All-Rights-Reserved", PROPRIETARY, "All rights reserved.")]
     for licence, (category, names) in _NAMED.items():
         templates += _notices(licence, category, names)

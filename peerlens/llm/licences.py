@@ -41,7 +41,7 @@ def normalised_words(text: str) -> list[str]:
 
 
 class _Passage(NamedTuple):
-    """Words ``first`` to ``last`` resemble a template. ``merit`` is agreements minus differences."""
+    """Words ``first`` to ``last`` resemble a template. ``merit`` is agreements less misses."""
 
     merit: int
     dice: float
@@ -96,7 +96,8 @@ class LicenceMatcher:
         candidates = {}
         for template, count in shared.items():
             if count >= self.least_ratio * self.sizes[template]:
-                hits = [(at, gram) for gram in self.bigrams[template] for at in places.get(gram, ())]
+                own = self.bigrams[template]
+                hits = [(place, bigram) for bigram in own for place in places.get(bigram, ())]
                 for passage in self._passages(template, sorted(hits)):
                     key = template, passage.first
                     candidates[key] = max(passage, candidates.get(key, passage))
@@ -109,7 +110,8 @@ class LicenceMatcher:
         for _, dice, first, last, template in ranked:
             if not any(taken[first : last + 1]):
                 taken[first : last + 1] = b"\1" * (last + 1 - first)
-                matches.append((*self.templates[template][:2], dice, spans[first][0], spans[last][1]))
+                licence, category, _ = self.templates[template]
+                matches.append((licence, category, dice, spans[first][0], spans[last][1]))
         return sorted(matches, key=lambda match: match[3])
 
 

@@ -71,7 +71,7 @@ def unpack(packets: pa.RecordBatch, *fields: str) -> list[np.ndarray]:
 
 
 def groups(batches: Batches, key: str, field: str) -> Iterator[tuple[int, Batches]]:
-    """Packets that are sorted by ``key``, group by group, in portions bounded by one field's size."""
+    """Packets sorted by ``key``, group by group, in portions bounded by one field's size."""
 
     def portions() -> Batches:
         for batch in batches:

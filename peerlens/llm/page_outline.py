@@ -22,7 +22,8 @@ _FURNITURE = set(
 )
 _CONTAINERS = set("article center details div dl figure h1 main ol section table td ul".split())
 _BLOCKS = set(
-    "address blockquote br caption dd dt figcaption h2 h3 h4 h5 h6 hr li p pre summary th tr".split()
+    "address blockquote br caption dd dt figcaption h2 h3 h4 h5 h6 hr li p pre summary th tr"
+    .split()
 )
 _ENDS_PARAGRAPH = (_CONTAINERS | _BLOCKS | {"aside", "footer", "form", "header", "nav"}) - {"br"}
 _ENDS_SIBLING = {
@@ -166,7 +167,8 @@ class _Outliner:
                 continue
             is_container = child.tag in _CONTAINERS or is_block and child.names
             target = Part(".".join([child.tag, *child.names])) if is_container else part
-            self.fill(target, child, in_article or child.tag == "article", in_link or child.tag == "a")
+            inside = (in_article or child.tag == "article", in_link or child.tag == "a")
+            self.fill(target, child, *inside)
             if is_block:
                 self.end_block(target)
             if is_container and (target.children or child.tag == "article"):

@@ -56,7 +56,7 @@ def text_features(text: bytes) -> np.ndarray:
     """A constant, the length and variety of the words, and root frequencies of byte sequences."""
     words = text.split()
     variety = [len(set(words)), len(set(zip(words, words[1:]))) + 1]
-    summary = [1, np.log1p(len(words)) / 10, *(distinct / (len(words) or 1) for distinct in variety)]
+    summary = [1, np.log1p(len(words)) / 10, *np.divide(variety, len(words) or 1)]
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
     kind_pairs = np.bincount(kinds[:-1] * _KIND_COUNT + kinds[1:], minlength=_KIND_COUNT**2)
     codes = np.frombuffer(text, np.uint8).astype(np.uint32)

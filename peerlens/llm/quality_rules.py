@@ -146,24 +146,22 @@ class LabelModel:
 
 def _improve(model: LabelModel, patterns: DataFrame, prior_weight: float) -> LabelModel:
     """One step of expectation-maximisation, as one aggregation over the patterns of votes."""
-    rules, good = range(len(model.on_good)), model.probability(F.col("votes"))
-    expected = patterns.select("*", (F.col("count") * good).alias("good"))
-    tallies = [("good", "true", "count", "true")]
-    for mass, right in (("good", GOOD), ("count - good", BAD)):
-        tallies += [(mass, f"votes[{k}] = {right}", mass, f"votes[{k}] != {ABSTAIN}") for k in rules]
-    sums = [
-        f"coalesce(sum(if({condition}, {mass}, 0)), 0D)"
-        for tally in tallies
-        for mass, condition in (tally[:2], tally[2:])
-    ]
-    totals = expected.selectExpr(*sums).first()
-    pseudo_count = 1 + prior_weight * totals[1]
-    presumed = LabelModel.presumed(len(rules)).parameters
+    rules = len(model.on_good)
+    good = F.col("count") * model.probability(F.col("votes"))
+    expected = patterns.withColumns({"good": good, "bad": F.col("count") - good})
+    # For each parameter, the expected numbers of hits and of trials.
+    tallies = ["array(sum(good), sum(count))"]
+    for kind, right in (("good", GOOD), ("bad", BAD)):
+        for rule in range(rules):
+            hits = f"sum(if(votes[{rule}] = {right}, {kind}, 0))"
+            tallies.append(f"array({hits}, sum(if(votes[{rule}] = {ABSTAIN}, 0, {kind})))")
+    totals = [(hits or 0, trials or 0) for hits, trials in expected.selectExpr(*tallies).first()]
+    pseudo_count = 1 + prior_weight * totals[0][1]
     share, *accuracies = (
-        (hits + pseudo_count * prior) / (trials + pseudo_count)
-        for hits, trials, prior in zip(totals[::2], totals[1::2], presumed)
+        (hits + pseudo_count * presumed) / (trials + pseudo_count)
+        for (hits, trials), presumed in zip(totals, LabelModel.presumed(rules).parameters)
     )
-    return LabelModel(share, accuracies[: len(rules)], accuracies[len(rules) :])
+    return LabelModel(share, accuracies[:rules], accuracies[rules:])
 
 
 def fit_label_model(

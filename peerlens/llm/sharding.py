@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerlens.llm.corpus import whole_text
+from peerlens.primitives.ordering import one_block_per_task, with_range_blocks
 from peerlens.sources.scratch import materialise
 
 
@@ -20,7 +21,7 @@ def stored_size(column: str = "text") -> Column:
     return F.octet_length(whole_text(column)).cast("long") + 1
 
 
-def _sums_before(order: Window) -> dict[str, Column]:
+def _sums_before(order: WindowSpec) -> dict[str, Column]:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("bytes", "rows")}
 
@@ -50,24 +51,23 @@ def assign_shards(
         F.spark_partition_id().alias("origin"),
     )
     # Spark samples the bounds of the ranges, so they are written down to stay the same.
-    ranged = entries.repartitionByRange("order", "origin").withColumn("range", F.spark_partition_id())
-    ranged = materialise(ranged, "ranges")
+    ranged = materialise(with_range_blocks(entries, ["order", "origin"]), "ranges")
 
     # These two broadcast tables have one row per shuffle partition and one per shard.
-    totals = ranged.groupBy("range").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
-    before = _sums_before(Window.orderBy("range"))
+    totals = ranged.groupBy("block").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
+    before = _sums_before(Window.orderBy("block"))
     starts = totals.select(
-        "range",
+        "block",
         before["bytes"].alias("start_byte"),
         before["rows"].alias("start_row"),
         F.sum("bytes").over(Window.partitionBy()).alias("all_bytes"),
     )
-    within = _sums_before(Window.partitionBy("range").orderBy("order"))
+    within = _sums_before(Window.partitionBy("block").orderBy("order"))
     twice_middle = 2 * (F.col("start_byte") + within["bytes"]) + F.col("bytes")
     shard = F.call_function(
         "div", twice_middle.cast("decimal(20)") * shards, 2 * F.col("all_bytes")
     )
-    placed = ranged.join(F.broadcast(starts), "range").select(
+    placed = one_block_per_task(ranged).join(F.broadcast(starts), "block").select(
         "row",
         shard.cast("int").alias("shard"),
         (F.col("start_row") + within["rows"]).alias("position"),

@@ -53,7 +53,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 def _first_of_components(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """For each fingerprint with a link, the least ``first`` that it is connected to."""
-    edges = links.select(F.lit("").alias("graph"), *(links[end].cast("string") for end in links.columns))
+    ends = (F.col(end).cast("string") for end in links.columns)
+    edges = links.select(F.lit("").alias("graph"), *ends)
     edges = materialise(both_ways(edges, "node", "neighbour"), "links")
     labels = connected_components(edges).select(
         F.col("node").cast("long").alias("fingerprint"), "component"

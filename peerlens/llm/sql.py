@@ -21,7 +21,8 @@ WITH sized AS (
     SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents
 ), placed AS (
     SELECT *,
-           ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()))::INT AS shard
+           ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()))::INT
+               AS shard
     FROM sized
 )
 SELECT doc_id, size, shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot

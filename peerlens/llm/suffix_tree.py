@@ -121,7 +121,9 @@ class Counts:
     counts: np.ndarray
 
     @classmethod
-    def add_up(cls, tree: Tree, words: np.ndarray, states: np.ndarray, counts: np.ndarray) -> Counts:
+    def add_up(
+        cls, tree: Tree, words: np.ndarray, states: np.ndarray, counts: np.ndarray
+    ) -> Counts:
         """Sum records in which equal words mostly stand together."""
         starts = run_starts(words)
         distinct, index = np.unique(words[starts], return_inverse=True)
@@ -129,7 +131,9 @@ class Counts:
         return cls._summed(tree, distinct, events, counts)
 
     @classmethod
-    def _summed(cls, tree: Tree, words: np.ndarray, events: np.ndarray, counts: np.ndarray) -> Counts:
+    def _summed(
+        cls, tree: Tree, words: np.ndarray, events: np.ndarray, counts: np.ndarray
+    ) -> Counts:
         order = np.argsort(events)
         starts = run_starts(events[order])
         return cls(tree, words, events[order[starts]], np.add.reduceat(counts[order], starts))

@@ -30,7 +30,8 @@ def unmarked_page(seed: int, slogan: str = SLOGAN) -> str:
         f"<div class='q'><a href='/'>Home {seed}</a> <a href='/a'>More {seed}</a></div>"
         f"<div class='w'><div class='e'>{slogan}</div>{offer}<h1>{headline}</h1>"
         f"<div class='r'>{''.join(f'<p>{text}' for text in paragraphs)}</div>"
-        f"<div class='t'>Tell your friends about us.</div></div><div class='y'>Buy item {seed}</div>"
+        "<div class='t'>Tell your friends about us.</div></div>"
+        f"<div class='y'>Buy item {seed}</div>"
     )
 
 
@@ -65,7 +66,7 @@ def test_very_deep_and_very_long_pages_keep_their_text():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &x", "div", "<p>", "<article>", "<h1>", "<!--", "<li>"])))
+@given(st.lists(st.sampled_from([*"<>/='\" &x", *"div <p> <article> <h1> <!-- <li>".split()])))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))
@@ -94,10 +95,12 @@ def test_constant_nodes_become_template(spark, monkeypatch, broadcast_bytes):
 
 def test_copies_of_an_article_are_not_taken_for_template(spark):
     def copies(host, first):
-        return [(first + n, f"//{host}/{n}", "<article><h1>T</h1><p>same</article>") for n in range(5)]
+        page = "<article><h1>T</h1><p>same</article>"
+        return [(first + n, f"//{host}/{n}", page) for n in range(5)]
 
-    others = [(n, f"//b.example/{n}", f"<article><h1>{n}</h1><p>own {n}</article>") for n in range(9)]
-    pages = table_of(spark, [*copies("a.example", 100), *copies("b.example", 200), *others], "pages")
+    others = [(n, f"//b.example/{n}", f"<article><h1>{n}</h1><p>own {n}") for n in range(9)]
+    rows = [*copies("a.example", 100), *copies("b.example", 200), *others]
+    pages = table_of(spark, rows, "pages")
     texts = lookup(extract_articles(pages), "page_id", "text")
     assert {text for page_id, text in texts.items() if page_id >= 100} == {"T\nsame"}
 
@@ -105,7 +108,9 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
 def test_the_job_gives_the_article_of_every_sample_page(spark, sample_dir):
     expected = {}
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        inside = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        parts = re.split("<[^>]*>", inside)
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected[page["page_id"]] = (page["url"], text, len(text))
-    assert lookup(jobs.page_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == expected
+    result = jobs.page_texts(spark, sample_dir)
+    assert lookup(result, "page_id", "url", "text", "n_chars") == expected

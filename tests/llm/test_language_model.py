@@ -53,7 +53,10 @@ class PlainTree:
 
     def divergence(self, context):
         seen = self.counts[context]
-        ratios = {t: self.probability(t, context, 1) / self.probability(t, context[1:], 1) for t in seen}
+        ratios = {
+            token: self.probability(token, context, 1) / self.probability(token, context[1:], 1)
+            for token in seen
+        }
         return sum(count * log2(ratios[token]) for token, count in seen.items()) / seen.total()
 
     def score(self, text):
@@ -120,7 +123,8 @@ def test_a_model_trained_on_nothing_scores_zero(spark):
 @settings(deadline=None, database=None)
 @given(
     st.lists(
-        st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1), st.integers(0, 2**63 - 1)), min_size=1
+        st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1), st.integers(0, 2**63 - 1)),
+        min_size=1,
     )
 )
 def test_packets_give_back_their_records(records):
@@ -129,4 +133,4 @@ def test_packets_give_back_their_records(records):
     for skipped in range(len(addresses)):
         row, *fields = packets.unpack(pa.record_batch(columns)[skipped:], "word", "value")
         found = zip(addresses[skipped:][row].tolist(), *(field.tolist() for field in fields))
-        assert list(found) == sorted(record for record in records if record[0] >= addresses[skipped])
+        assert list(found) == sorted(each for each in records if each[0] >= addresses[skipped])

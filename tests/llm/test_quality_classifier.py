@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from peerlens.llm import jobs
 from peerlens.llm.corpus import read_corpus
-from peerlens.llm.quality_classifier import combine_with_sites, judge_by_classifier, train_classifier
+from peerlens.llm.quality_classifier import (
+    combine_with_sites,
+    judge_by_classifier,
+    train_classifier,
+)
 from tests.llm.support import junk, prose, table_of
 from tests.support import LIKE_A_CLUSTER, lookup, session_settings
 
@@ -59,7 +63,8 @@ def test_sparse_sites_shrink_towards_the_level_above(spark, settings):
 
 def test_sites_that_differ_only_by_chance_share_one_prior(spark):
     goods = np.random.default_rng(0).binomial(20, 0.7, 100).tolist()
-    rows = [row for host, good in enumerate(goods) for row in site(host, 1, good, 20 - good, f"{host}")]
+    sites = (site(host, 1, good, 20 - good, f"{host}") for host, good in enumerate(goods))
+    rows = [row for own in sites for row in own]
     priors = list(lookup(combined(spark, rows), "name", "site_prior").values())
     assert np.std(priors) < np.std(goods) / 20 / 3
 

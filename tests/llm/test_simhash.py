@@ -80,7 +80,8 @@ def test_the_allocation_is_the_cheapest_that_the_principle_allows():
 
 def test_correlated_bits_share_a_group():
     draw = np.random.default_rng(0)
-    matrix = draw.integers(2, size=(2000, 4))[:, np.arange(64) % 4] ^ (draw.random((2000, 64)) < 0.1)
+    causes, noise = draw.integers(2, size=(2000, 4)), draw.random((2000, 64)) < 0.1
+    matrix = causes[:, np.arange(64) % 4] ^ noise
     groups = hamming.group_bits(matrix.T @ matrix, len(matrix), 4)
     assert all(len(set(bits % 4)) == 1 for bits in groups)
 
