@@ -38,7 +38,7 @@ _OPTIONS = {
 
 
 def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the modules, by default :mod:`peerlens.plans`."""
+    """Every job by name: the modules' public functions of a session and a data folder."""
     return {
         name: member
         for module in modules
@@ -46,6 +46,7 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., Da
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

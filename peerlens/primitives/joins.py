@@ -60,7 +60,7 @@ def salted_join(rows: DataFrame, others: DataFrame, key: list[str], how: str) ->
     The matching rows of ``others`` are copied to all of those tasks. A sample only tells which
     keys are hot; the result is that of a plain join whichever it picks.
     """
-    key_fields = rows.select(*key).schema
+    key_fields = rows.select(*key).schema.toNullable()
     fingerprint = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in key_fields))
     hot = _hot_fingerprints(rows, fingerprint)
     if not hot:

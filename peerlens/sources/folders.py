@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -12,18 +13,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._sort = getattr(spark._jvm, "java.util.Arrays").sort
         self._root = path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _below(self, name: str):
         return self._to_path(f"{self._root}/{name}")
 
-    def names(self, inside: str = "") -> list[str]:
-        """The sorted entries of the folder, or of one inside it; none if that doesn't exist."""
-        if not self.has(inside):
-            return []
-        entries = self._files.listStatus(self._below(inside))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, inside: str) -> Iterator[str]:
+        """The entries of a folder below this one, greatest name first, fetched as they are used."""
+        if self.has(inside):
+            self._sort(entries := self._files.listStatus(self._below(inside)))
+            yield from (entry.getPath().getName() for entry in reversed(entries))
 
     def has(self, name: str) -> bool:
         """Whether an entry exists below the folder."""

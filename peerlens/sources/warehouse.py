@@ -12,7 +12,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -98,7 +98,7 @@ class Table:
         return edition and self._plan(edition)["label"]
 
     def history_folders(self) -> list[str]:
-        """The Parquet folders with the rows that writes have replaced, oldest first."""
+        """The Parquet folders with the rows that writes have replaced, newest first."""
         kept = (f"{edition}/replaced" for edition in self._editions())
         return [f"{self.root}/{name}" for name in kept if self._folder.has(name)]
 
@@ -111,13 +111,12 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
-    def _editions(self) -> list[str]:
+    def _editions(self) -> Iterator[str]:
         place = f"_editions/{self.name}"
-        return [f"{place}/{name}" for name in self._folder.names(place) if name.isdigit()]
+        return (f"{place}/{name}" for name in self._folder.names(place) if name.isdigit())
 
     def _last_edition(self) -> str | None:
-        newest_first = reversed(self._editions())
-        return next((e for e in newest_first if self._folder.has(f"{e}/{_WRITTEN}")), None)
+        return next((e for e in self._editions() if self._folder.has(f"{e}/{_WRITTEN}")), None)
 
     def _unfinished_edition(self) -> str | None:
         edition = self._last_edition()
@@ -138,7 +137,7 @@ class Table:
             self.recover()
         elif self._folder.has(self.name):
             raise FileExistsError(f"{self.path} exists and is not a table of this warehouse")
-        number = max((int(edition[-10:]) for edition in self._editions()), default=0) + 1
+        number = int(next(self._editions(), "0").rpartition("/")[2]) + 1
         edition = f"_editions/{self.name}/{number:010d}"
         plan = json.dumps({"label": label, "partitions": partitions})
         self._folder.write_note(f"{edition}/{_PLAN}", plan)
