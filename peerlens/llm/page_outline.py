@@ -35,6 +35,9 @@ _ENDS_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
+# The names of headings and of inline elements rather tell of their text, such as a comment in code.
+_NAMED_BY_PURPOSE = (_CONTAINERS | {"blockquote", "li", "p", "tr"}) - {"h1", "main"}
+
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = set(
     """
@@ -129,7 +132,7 @@ def _parse(html: str) -> _Element:
             if tag in _ENDS_PARAGRAPH:
                 _close_implied(path, tag)
             path[-1].children.append(element := _element(tag, markup[3]))
-            is_empty = tag in _VOID or tag == "svg" and markup[3].endswith("/")
+            is_empty = tag in _VOID or (tag == "svg" and markup[3].endswith("/"))
             if not is_empty and len(path) < _MAX_DEPTH:
                 path.append(element)
 
@@ -143,12 +146,14 @@ class _Outliner:
         self.link_chars = 0
 
     def _is_furniture(self, element: _Element, in_article: bool) -> bool:
-        hints = _FURNITURE_WORDS.intersection(element.names) | _FURNITURE & {element.tag}
+        hints = _FURNITURE & {element.tag}
+        if element.tag in _NAMED_BY_PURPOSE:
+            hints |= _FURNITURE_WORDS.intersection(element.names)
         if in_article:
             # An article's own header holds its headline.
             hints.discard("header")
-        wraps_page = element.holds_main_part and 2 * element.chars > self.page_chars
-        return element.is_hidden or bool(hints) and not wraps_page
+        is_major = element.tag == "article" or 2 * element.chars > self.page_chars
+        return element.is_hidden or (bool(hints) and not (is_major and element.holds_main_part))
 
     def end_block(self, part: Part) -> None:
         if block := " ".join("".join(self.running).split()):
@@ -165,7 +170,7 @@ class _Outliner:
                 self.end_block(part)
             if self._is_furniture(child, in_article):
                 continue
-            is_container = child.tag in _CONTAINERS or is_block and child.names
+            is_container = child.tag in _CONTAINERS or (is_block and child.names)
             target = Part(".".join([child.tag, *child.names])) if is_container else part
             inside = (in_article or child.tag == "article", in_link or child.tag == "a")
             self.fill(target, child, *inside)

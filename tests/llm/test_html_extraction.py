@@ -52,6 +52,8 @@ def site(seeds, host: str = "news.example.com") -> list[tuple]:
         ("<nav><a>m</a></nav><article></article><footer>f</footer>", ""),
         ("<form class='has-sidebar'><h1>T</h1><p>the whole page</p></form>", "T\nthe whole page"),
         ("<article><ul><li>a<li><a>b</a></ul><table><tr><td>1<td>2<tr><td>3", "a\nb\n1\n2\n3"),
+        ("<article class=tag-menu><h1>T</h1><h2 id=related-work>w</h2></article>long rest", "T\nw"),
+        ("<pre>x <span class='comment'># why</span></pre><article class=comment>c", "x # why"),
         ("<P TITLE='a > b'>x</i></P></div>y<img src=z", "x\ny"),
     ],
 )
