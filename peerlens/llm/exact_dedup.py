@@ -108,7 +108,8 @@ def find_copies(
     Texts are equal if they are identical without ASCII white space, so null, empty and blank texts
     are all equal. The row with the most code points stays, then the one with the smallest
     ``doc_id``, null last. Of repeated rows exactly one is ``kept``. The other columns are
-    ``doc_id``, ``keep_id``, ``group_size``, ``text_sha256`` and ``text_hash``.
+    ``doc_id``, ``keep_id``, ``group_size``, ``text_sha256`` and ``text_hash``. Texts of any length
+    are compared whole, other input columns are ignored, and an empty table gives no rows.
 
     To add a batch to a corpus, pass the documents accepted so far as ``live``: they count in their
     groups and win over any new copy. The texts of ``withdrawn`` documents are first deleted from

@@ -261,7 +261,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds. Null or empty HTML gives empty text. A page without a host, or alone on
-    its host, is judged by its markup and links only. Repeated rows count as pages each.
+    its host, is judged by its markup and links only. Repeated rows count as pages each. Other
+    input columns are ignored, and an empty table gives no rows.
 
     ``wrappers`` from an earlier :func:`induce_wrappers` save the first pass. The pages are shuffled
     only if the wrappers are too large to broadcast, and then a large host is dealt to many tasks.

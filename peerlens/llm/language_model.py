@@ -297,6 +297,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     Each token is predicted from the longest retained suffix of what precedes it. ``base_score`` is
     the same without any context, and ``n_known`` counts those of the ``n_tokens`` that training
     saw. A null or blank text is its end token alone. A model trained on nothing scores zero.
+    Repeated rows are each scored, other columns are ignored, and an empty table gives no rows.
     """
     rows = _repeatable(_in_full_blocks(docs, block_bytes)[0])
     ask = partial(_ask, sharding=model.sharding, block_bytes=block_bytes)

@@ -124,6 +124,7 @@ def scan_licences(
     exclusive ``end`` of the passage in code points. The document's own ``licence``, ``category``
     and ``dice`` are those of its strictest match, then the closest, then the first. They are null
     without a match, as for null and empty texts. Of templates that fit equally, the first counts.
+    Repeated rows are each scanned, other columns are ignored, and an empty table gives no rows.
     """
     matcher = LicenceMatcher(standard_templates() if templates is None else templates, min_dice)
 

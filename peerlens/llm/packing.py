@@ -137,7 +137,8 @@ def pack(
     A document is cut only if it is longer than ``capacity``, or to top up a window that would
     otherwise be emitted with more than ``max_padding`` free. Null ids count as none, so an empty
     document gives a piece of ``end_id`` alone. Repeated rows are each packed. Which documents
-    share a sequence depends on the partitioning; sequence ids are unique but not consecutive.
+    share a sequence depends on the partitioning; sequence ids are unique but not consecutive. Other
+    input columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive and max_padding not negative")

@@ -199,6 +199,9 @@ def judge_by_classifier(
     ``levels`` name a document's site from the widest to the narrowest, such as its host and the
     first folder of its path; null is a site like any other. The result also has ``doc_id``,
     ``text_probability``, ``site_prior`` and ``text_hash``. Only those numbers are shuffled.
+
+    A null text is scored as an empty one. Repeated rows each count for their site and get the same
+    score. Other input columns are ignored, and an empty table gives no rows.
     """
     names = [(F.col(level) if isinstance(level, str) else level).cast("string") for level in levels]
     sites = F.array(*map(F.xxhash64, names)).cast("array<long>").alias("sites")

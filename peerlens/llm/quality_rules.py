@@ -193,7 +193,8 @@ def judge_by_rules(
 
     ``base_failed`` marks a document that is too short or mostly repeats itself, as null and empty
     texts do. Any other is ``kept`` if its ``quality_probability`` is at least ``min_probability``.
-    ``objections`` names the rules that voted against it. Repeated rows each count in the fit.
+    ``objections`` names the rules that voted against it. Repeated rows each count in the fit and
+    get the same verdict. Other input columns are ignored, and an empty table gives no rows.
     """
     measured = materialise(measure(docs), "text-measures")
     voted = measured.withColumn("votes", F.array(*(rule.vote for rule in rules)))

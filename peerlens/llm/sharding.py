@@ -37,7 +37,8 @@ def assign_shards(
     shard, some shards stay empty.
 
     Nulls sort first. Ties are ordered by a hash of the row, and repeated rows get neighbouring
-    slots. Columns that are already called ``shard`` or ``slot`` are replaced.
+    slots. Columns that are already called ``shard`` or ``slot`` are replaced, and all others are
+    carried along. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

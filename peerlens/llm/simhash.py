@@ -93,6 +93,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
     Every row gets its ``fingerprint`` and as ``component_id`` the smallest ``doc_id`` of its group,
     null only if no member has one. That document is ``kept``; rows that share its id are told apart
-    by ``text_hash``, and its exact repeats share its verdict. All blank texts are in one group.
+    by ``text_hash``, and its exact repeats share its verdict. All blank texts are in one group,
+    and null ones too. Other input columns are ignored, and an empty table gives no rows.
     """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance)
