@@ -13,7 +13,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._sort = getattr(spark._jvm, "java.util.Arrays").sort
         self._root = path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,7 +22,8 @@ class Folder:
     def names(self, inside: str) -> Iterator[str]:
         """The entries of a folder below this one, greatest name first, fetched as they are used."""
         if self.has(inside):
-            self._sort(entries := self._files.listStatus(self._below(inside)))
+            # Unlike a plain listing, a pattern's matches come sorted.
+            entries = self._files.globStatus(self._below(f"{inside}/*"))
             yield from (entry.getPath().getName() for entry in reversed(entries))
 
     def has(self, name: str) -> bool:

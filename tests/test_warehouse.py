@@ -69,6 +69,14 @@ def test_a_write_stopped_between_any_two_moves_is_completed(
         assert stored(warehouse) == {"A": 10, "B": 20} | ({"D": 4} if partitions else {})
 
 
+def test_the_last_of_many_writes_counts(spark, warehouse):
+    for number in range(12):
+        warehouse.fact.write(fact_of(spark, {"A": number}), label=f"run {number}")
+    assert (warehouse.fact.last_label(), stored(warehouse)) == ("run 11", {"A": 11})
+    history = [tuples(plain_read(folder, ["value"])) for folder in warehouse.fact.history_folders()]
+    assert history == [[(number,)] for number in reversed(range(11))]
+
+
 def test_a_folder_that_someone_else_wrote_is_left_alone(spark, warehouse):
     spark.range(3).write.parquet(warehouse.path("theirs"))
     with pytest.raises(FileExistsError):
