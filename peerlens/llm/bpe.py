@@ -37,16 +37,16 @@ ID_BYTES = 4
 # Vocabularies spell a printable byte as itself, and the other bytes in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(0x100) if byte not in _PRINTABLE]
-_ALPHABET = "".join(
+ALPHABET = "".join(
     chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(0x100)
 )
 
 # How a byte-level pre-tokenizer cuts words if the file gives no pattern of its own.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # All editions of Unicode agree on Latin letters and common punctuation, but not beyond them.
-_LATIN = "".join(map(chr, [*range(0x250), *range(0x2010, 0x2028)]))
-_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]")
+LATIN = "".join(map(chr, [*range(0x250), *range(0x2010, 0x2028)]))
+_BEYOND_LATIN = re.compile(f"[^{re.escape(LATIN)}]")
 _CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^\]])+\]|\\[pP]\{\w+\}|\\[sSwWdD]")
 
 # Added to the code of a word's last symbol, where the vocabulary tells word ends apart.
@@ -142,17 +142,6 @@ class WordEncoder:
         return packed_ids(*reversed(ids))
 
 
-class MergingWordEncoder:
-    """The same ids from the tokenizers library's compiled merge loop."""
-
-    def __init__(self, definition: str) -> None:
-        self.model = Tokenizer.from_str(definition).model
-
-    def encode(self, word: str) -> bytes:
-        """The ids of a word."""
-        return packed_ids(*[token.id for token in self.model.tokenize(word)])
-
-
 def _steps(section: dict | None, members: str) -> list[dict]:
     return section.get(members, [section]) if section else []
 
@@ -161,7 +150,7 @@ def _for_latin(pattern: str) -> re.Pattern:
     """A pattern with its Unicode classes spelled out, which is much faster on Latin text."""
 
     def spelled_out(found: re.Match) -> str:
-        members = "".join(regex.findall(found[0], _LATIN))
+        members = "".join(regex.findall(found[0], LATIN))
         return f"[{re.escape(members)}]" if members else r"[^\s\S]"
 
     return re.compile(_CHARACTER_CLASS.sub(spelled_out, pattern))
@@ -181,7 +170,7 @@ def _normaliser(step: dict) -> Callable[[str], str]:
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
-            return _BYTE_LEVEL_WORDS
+            return BYTE_LEVEL_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
@@ -193,9 +182,9 @@ def _word_pattern(steps: list[dict]) -> str:
 class TextEncoder:
     """Cuts a text into special tokens and words as its tokenizer file says, and encodes those."""
 
-    def __init__(self, definition: str, by_merging: bool = False) -> None:
+    def __init__(self, definition: str) -> None:
         config = json.loads(definition)
-        self.words = MergingWordEncoder(definition) if by_merging else WordEncoder(config["model"])
+        self.words = WordEncoder(config["model"])
         self.special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
@@ -209,7 +198,7 @@ class TextEncoder:
         )
 
     def _encode_word(self, word: str) -> bytes:
-        return self.words.encode(codecs.charmap_decode(word.encode(), "strict", _ALPHABET)[0])
+        return self.words.encode(codecs.charmap_decode(word.encode(), "strict", ALPHABET)[0])
 
     def _cut_words(self, text: str) -> list[str]:
         if not _BEYOND_LATIN.search(text):
@@ -241,7 +230,7 @@ class TextDecoder:
         self.byte_level = config["decoder"] is not None
         if self.byte_level and config["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"unsupported decoder: {config['decoder']}")
-        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(_ALPHABET)}
+        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(ALPHABET)}
         spelled = {
             token: text.translate(as_bytes).encode("latin-1") if self.byte_level else text.encode()
             for text, token in config["model"]["vocab"].items()
@@ -259,25 +248,25 @@ class TextDecoder:
         return joined.removesuffix(self.separator).decode(errors="replace")
 
 
-def _shared_definition(rows: DataFrame, tokenizer_path: str) -> Broadcast[str]:
+def shared_definition(rows: DataFrame, tokenizer_path: str) -> Broadcast[str]:
     """The tokenizer file's text for all executors; its size doesn't depend on the corpus."""
     return rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, by_merging: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and the binary ``ids`` of every whole text, without a shuffle.
 
     The ids equal those of the tokenizers library for the same byte-level BPE file. No special
     tokens are added, but those that a text spells out are recognised. A null or empty text has no
-    ids, and a word may be of any length. ``by_merging`` leaves each new word to that library
-    instead of the dynamic programme, for jobs in which encoding is only a first step.
+    ids, and a word may be of any length. Repeated rows are each encoded, other columns are
+    ignored, and an empty table gives no rows.
     """
-    definition = _shared_definition(docs, tokenizer_path)
+    definition = shared_definition(docs, tokenizer_path)
 
     def encode_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = None
         for doc_id, text in rows:
-            encoder = encoder or TextEncoder(definition.value, by_merging)
+            encoder = encoder or TextEncoder(definition.value)
             yield doc_id, encoder.encode(text)
 
     return from_rows(texts(docs), encode_rows, "doc_id long, ids binary")
@@ -288,7 +277,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null ids give an empty text, and bytes that aren't UTF-8 the replacement character.
     """
-    definition = _shared_definition(encoded, tokenizer_path)
+    definition = shared_definition(encoded, tokenizer_path)
 
     def decode_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         decoder = None
