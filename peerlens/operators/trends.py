@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import in_year, percent_of, sample_deviation, score
 from peerlens.functions.text import by_sign
-from peerlens.primitives.cells import to_cells, to_timelines
-from peerlens.schemas import CELL, SERIES
+from peerlens.primitives.cells import to_timelines
+from peerlens.schemas import BEYOND_ALL_VALUES, CELL, SERIES
 from peerlens.star import Star
 
 # Roots are computed in floating point; a rate this close to a half is rounded as a half.
@@ -36,13 +36,15 @@ def yoy_change(star: Star) -> DataFrame:
 
 
 def _series_ends(rows: DataFrame) -> DataFrame:
-    """Each series' first and last year with their values."""
-    cells = to_cells(rows)
-    return cells.groupBy(*SERIES).agg(
+    """Each series' first and last year with their greatest values, in one aggregation."""
+    # One number orders the rows by year and then by value, in which null is the lowest.
+    year = F.col("year").cast("decimal(10)") * (4 * BEYOND_ALL_VALUES)
+    value = F.coalesce("value", F.lit(-BEYOND_ALL_VALUES))
+    return rows.groupBy(*SERIES).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.min_by("value", "year").alias("start_value"),
-        F.max_by("value", "year").alias("end_value"),
+        F.min_by("value", year - value).alias("start_value"),
+        F.max_by("value", year + value).alias("end_value"),
     )
 
 

@@ -26,6 +26,9 @@ TEXT = StringType()
 VALUE = DecimalType(12, 3)
 MEAN = DecimalType(16, 7)
 
+# Larger than any value, so it can stand in for a missing one at either end of an order.
+BEYOND_ALL_VALUES = 10 ** (VALUE.precision - VALUE.scale)
+
 # The years that the staging tables bind, by position, to the fields of a line.
 STAGED_YEARS = range(2013, 2025)
 
