@@ -21,16 +21,19 @@ from peerlens.llm.batches import Batches, text_blocks
 from peerlens.llm.bpe import (
     ALPHABET,
     BYTE_LEVEL_WORDS,
+    ID_BYTES,
     LATIN,
     TextEncoder,
-    packed_ids,
     shared_definition,
 )
 from peerlens.llm.corpus import texts
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _LONGEST_PLAIN_CHUNK = 1000
 
+# A special token that no plain chunk holds, which lets one call encode many chunks.
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**32 - 1
+
 # Whether a character that begins with a given byte in UTF-8 is certainly no white space.
 _BEGINS_NO_SPACE = np.array([b > 0x20 and b not in b"\xc2\xe1\xe2\xe3" for b in range(256)])
 
@@ -49,7 +52,10 @@ class BlockEncoder:
         vocabulary = config["model"]["vocab"].items()
         ranks = {text.translate(as_bytes).encode("latin-1"): token for text, token in vocabulary}
         self.compiled = tiktoken.Encoding(
-            "bulk", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+            "bulk",
+            pat_str=BYTE_LEVEL_WORDS,
+            mergeable_ranks=ranks,
+            special_tokens={_SEPARATOR: _SEPARATOR_ID},
         )
         latin = "".join(rf"\x{{{ord(char):x}}}" for char in LATIN)
         self.unusual = "|".join([f"[^{latin}]", *map(re.escape, special)])
@@ -58,24 +64,28 @@ class BlockEncoder:
     def general(self) -> TextEncoder:
         return TextEncoder(self.definition)
 
+    def _encode_plain(self, chunks: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks), _SEPARATOR)
+        ids = self.compiled.encode_to_numpy(joined[0].as_py() + _SEPARATOR, allowed_special="all")
+        ends = np.flatnonzero(ids == _SEPARATOR_ID) - np.arange(len(chunks))
+        buffers = ((np.append(0, ends) * ID_BYTES).astype(np.int32), ids[ids != _SEPARATOR_ID])
+        return pa.Array.from_buffers(pa.binary(), len(chunks), [None, *map(pa.py_buffer, buffers)])
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         is_long = pc.greater(pc.binary_length(chunks), _LONGEST_PLAIN_CHUNK)
         unusual = pc.or_(is_long, pc.match_substring_regex(chunks, self.unusual))
-        plain_ids = self.compiled.encode_ordinary
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in (chunks, unusual))
-        ids = [
-            self.general.encode(chunk) if is_unusual else packed_ids(*plain_ids(chunk))
-            for chunk, is_unusual in zip(*columns)
-        ]
-        return pa.array(ids, pa.binary())
+        ids = self._encode_plain(pc.if_else(unusual, "", chunks))
+        others = [self.general.encode(chunk) for chunk in chunks.filter(unusual).to_pylist()]
+        return pc.replace_with_mask(ids, unusual, pa.array(others)) if others else ids
 
     def encode(self, block: pa.Array) -> pa.Array:
         """The ids of each of some non-null texts."""
         _, offsets, data = block.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(block) + 1, 4 * block.offset)
         codes = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-        cuts = offsets[0] + np.flatnonzero((codes[:-1] == 0x20) & _BEGINS_NO_SPACE[codes[1:]])
-        bounds = np.sort(np.append(offsets, cuts[~np.isin(cuts + 1, offsets)])).astype(np.int32)
+        spaces = np.flatnonzero(codes[:-1] == 0x20).astype(np.int32)
+        cuts = offsets[0] + spaces[_BEGINS_NO_SPACE[codes[spaces + 1]]]
+        bounds = np.sort(np.append(offsets, cuts[~np.isin(cuts + 1, offsets, kind="table")]))
         chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), data)
         chunks = chunks.dictionary_encode()
         ids = self._encode_chunks(chunks.dictionary).take(chunks.indices)
