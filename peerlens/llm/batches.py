@@ -38,6 +38,8 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
             held, size = [], 0
     if held:
         yield pa.record_batch(list(zip(*held)), schema=schema)
+    # The worker lives on after its task, and would otherwise keep the task's largest footprint.
+    pa.default_memory_pool().release_unused()
 
 
 def from_batches(

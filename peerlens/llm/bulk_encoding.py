@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -26,7 +27,6 @@ from peerlens.llm.bpe import (
     TextEncoder,
     shared_definition,
 )
-from peerlens.llm.corpus import texts
 
 _BLOCK_BYTES = 4 << 20
 _LONGEST_PLAIN_CHUNK = 1000
@@ -92,15 +92,18 @@ class BlockEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), ids), b"")
 
 
-def encode_in_bulk(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The result of :func:`peerlens.llm.bpe.encode`, if the ids ascend in the order of merges."""
+def bulk_encoder(docs: DataFrame, tokenizer_path: str) -> Callable[[Batches], Batches]:
+    """A step for tasks that puts ``ids`` in place of the non-null ``text`` of their batches.
+
+    These are the ids of :func:`peerlens.llm.bpe.encode` if they ascend in the order of the merges.
+    """
     definition = shared_definition(docs, tokenizer_path)
 
     def encode_blocks(batches: Batches) -> Batches:
         encoder = None
         for block in text_blocks(batches, _BLOCK_BYTES):
             encoder = encoder or BlockEncoder(definition.value)
-            doc_ids, text = (column.combine_chunks() for column in block.columns)
-            yield pa.record_batch({"doc_id": doc_ids, "ids": encoder.encode(text)})
+            ids = encoder.encode(block["text"].combine_chunks())
+            yield from block.set_column(block.column_names.index("text"), "ids", ids).to_batches()
 
-    return texts(docs).mapInArrow(encode_blocks, "doc_id long, ids binary")
+    return encode_blocks

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm import bpe
-from peerlens.llm.bulk_encoding import encode_in_bulk
+from peerlens.llm.bulk_encoding import bulk_encoder
 from peerlens.llm.corpus import read_corpus, whole_text
 from peerlens.llm.exact_dedup import find_copies
 from peerlens.llm.html_extraction import extract_articles
@@ -50,7 +50,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of training sequences that hold the given documents, each with an end token."""
-    return pack(encode_in_bulk(docs, bpe.tokenizer_file(TRAINING_TOKENIZER)), END_OF_DOCUMENT)
+    encoder = bulk_encoder(docs, bpe.tokenizer_file(TRAINING_TOKENIZER))
+    return pack(docs, END_OF_DOCUMENT, encoder=encoder)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

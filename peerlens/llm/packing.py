@@ -8,7 +8,7 @@ open at the end of the partitions are then merged. Only these leftovers are shuf
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.batches import from_rows
+from peerlens.llm.batches import Batches, from_batches, from_rows, rows_of
 from peerlens.llm.bpe import ID_BYTES, packed_ids
+from peerlens.llm.corpus import texts
 from peerlens.sources.scratch import materialise
 
 # The leftovers of so many partitions meet in one task, which leaves at most one short sequence.
@@ -122,11 +123,12 @@ def _pack_stream(
 
 
 def pack(
-    encoded: DataFrame,
+    docs: DataFrame,
     end_id: int | None,
     capacity: int = 2048,
     open_windows: int = 128,
     max_padding: int = 16,
+    encoder: Callable[[Batches], Batches] | None = None,
 ) -> DataFrame:
     """Cut the binary ``ids`` of documents into pieces, and place those in sequences.
 
@@ -139,20 +141,24 @@ def pack(
     document gives a piece of ``end_id`` alone. Repeated rows are each packed. Which documents
     share a sequence depends on the partitioning; sequence ids are unique but not consecutive. Other
     input columns are ignored, and an empty table gives no pieces.
+
+    With an ``encoder`` step, the documents bring their ``text`` instead. It runs in the packing
+    task's own Python worker, which halves the workers that an executor has to hold.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive and max_padding not negative")
     step = partial(_pack_streams, settings=(capacity, open_windows, max_padding))
     end = b"" if end_id is None else packed_ids(end_id)
-    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end))
-    whole = encoded.select(
-        F.col("doc_id").cast("long"),
-        F.lit(0).alias("start"),
-        (F.length(ids) / ID_BYTES).cast("long").alias("doc_tokens"),
-        ids.alias("ids"),
-        F.spark_partition_id().alias("stream"),
-    )
-    placed = materialise(from_rows(whole, partial(step, is_merge=False), _PIECES), "packed")
+
+    def place(batches: Batches) -> Iterator[tuple]:
+        rows = rows_of(encoder(batches) if encoder else batches)
+        ended = ((doc_id, (ids or b"") + end, stream) for doc_id, ids, stream in rows)
+        whole = ((doc_id, 0, len(ids) // ID_BYTES, ids, stream) for doc_id, ids, stream in ended)
+        return step(whole, is_merge=False)
+
+    given = texts(docs) if encoder else docs.select(F.col("doc_id").cast("long"), "ids")
+    streams = given.withColumn("stream", F.spark_partition_id())
+    placed = materialise(from_batches(streams, place, _PIECES), "packed")
 
     partition = F.shiftright("sequence_id", _SEQUENCE_BITS + 1)
     leftovers = (
@@ -160,7 +166,7 @@ def pack(
         .withColumn("stream", F.floor(partition / MERGED_PARTITIONS))
         .repartition("stream")
         .sortWithinPartitions("stream", "sequence_id", "offset")
-        .select(*whole.columns)
+        .select("doc_id", "start", "doc_tokens", "ids", "stream")
     )
     merged = from_rows(leftovers, partial(step, is_merge=True), _PIECES)
     return placed.where(~F.col("is_leftover")).unionByName(merged).drop("is_leftover")

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from peerlens.llm import bpe, jobs
-from peerlens.llm.bulk_encoding import BlockEncoder, encode_in_bulk
+from peerlens.llm.bulk_encoding import BlockEncoder
 from tests.llm.support import ODD_TEXTS, table_of
 from tests.support import lookup
 
@@ -90,10 +90,9 @@ def test_a_block_encodes_like_its_texts_one_by_one(parts):
     assert block_encoder().encode(pa.array(texts)[1:]).to_pylist() == expected
 
 
-@pytest.mark.parametrize("encode", [bpe.encode, encode_in_bulk])
-def test_byte_level_ids_spell_the_original_text(spark, encode):
+def test_byte_level_ids_spell_the_original_text(spark):
     path = bpe.tokenizer_file(jobs.TRAINING_TOKENIZER)
-    encoded = encode(table_of(spark, enumerate(ODD_TEXTS)), path)
+    encoded = bpe.encode(table_of(spark, enumerate(ODD_TEXTS)).coalesce(1), path)
     decoded = lookup(bpe.decode(encoded, path), "doc_id", "text")
     assert decoded == {number: text or "" for number, text in enumerate(ODD_TEXTS)}
 
