@@ -99,6 +99,7 @@ def ranking_page(star: Star) -> DataFrame:
     """Each member's value, dense rank from the lowest, sort key and closeness to the focus."""
     value = F.col("country_value")
     members = _country_means(star, star.valued_rows).where("is_member")
+    members = members.select(*PERIOD, "country_code", value)
     ranked = with_standing(members, PERIOD, value, star.member_count)
     compared = ranked.join(_focus_means(star), PERIOD, "left")
     distance = F.abs(value - F.col("focus_value"))

@@ -132,14 +132,17 @@ def with_standing(
 
 def _surroundings(ranged: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
     """For each ``part`` of a group that spans several blocks, what the other parts hold."""
-    rung = F.struct("number", "count")
+
+    def rung(number: Column, ties: Column) -> Column:
+        return F.struct(number.alias("number"), ties.alias("count"))
+
     rungs = ranged.groupBy("block", *group, number.alias("number")).count()
     parts = rungs.groupBy("block", *group).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("values"),
         F.array(*map(F.sum, tally_of(F.col("number"), F.col("count")).values())).alias("tally"),
-        F.min(rung).alias("low"),
-        F.max(rung).alias("high"),
+        rung(F.min("number"), F.min_by("count", "number")).alias("low"),
+        rung(F.max("number"), F.max_by("count", "number")).alias("high"),
     )
     in_order = Window.partitionBy(*group).orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
