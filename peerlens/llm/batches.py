@@ -38,8 +38,19 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
             held, size = [], 0
     if held:
         yield pa.record_batch(list(zip(*held)), schema=schema)
-    # The worker lives on after its task, and would otherwise keep the task's largest footprint.
-    pa.default_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
+    """Run a step on each partition's Arrow batches; it yields batches of the given schema."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker lives on after its task, and would otherwise keep the task's largest footprint.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def from_batches(
@@ -48,7 +59,7 @@ def from_batches(
     """Run a step on each partition's Arrow batches; it yields tuples of the given schema."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: _as_batches(step(batches), arrow_schema), schema)
+    return map_batches(rows, lambda batches: _as_batches(step(batches), arrow_schema), schema)
 
 
 def from_rows(

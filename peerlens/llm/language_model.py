@@ -3,7 +3,10 @@
 The tree's contexts are broadcast: a context must precede ``min_share`` of all tokens, so with its
 candidates it has at most ``2 * max_depth / min_share`` states. The counts of the words that follow
 them are complete, grow with the corpus and stay distributed, in shards by word. All that a word's
-probability needs after any context thus lies in one shard, and the tokens to score are sent there.
+probability needs after any context thus lies in one shard.
+
+To be scored, a block of texts asks the shards once about each distinct pair of a word and a state
+in it. The questions and answers of a block are therefore the same however many shards there are.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.llm import packets
-from peerlens.llm.batches import Batches, run_starts, text_blocks
+from peerlens.llm.batches import Batches, map_batches, run_starts, text_blocks
 from peerlens.llm.corpus import texts
 from peerlens.llm.suffix_tree import ROOT, Counts, Tokens, Tree
 from peerlens.primitives.grouping import union_all
@@ -40,9 +43,10 @@ _LOG_UNIT = -(2.0**-32)
 
 _RECORD = ("word", "state", "value")
 _PACKETS = "route long, word binary, state binary, value binary"
-_SUMS = ("n_tokens", "n_unknown", "base_score", "score")
-_SENDER = "block long, doc_ids array<long>"
-_ANSWERS = ", ".join([_SENDER, *(f"{name} binary" for name in ("text", *_SUMS))])
+_SENDER = "block long, doc_ids array<long>, uses binary"
+_QUESTIONS = f"route long, word binary, state binary, {_SENDER}"
+_ANSWERS = f"route long, {_SENDER}, word_count binary, log binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score long, score long"
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,7 @@ def _with_tree(
     rows: DataFrame, tree: Tree, step: Callable[[Batches, Tree], Batches], schema: str
 ) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(asdict(tree))
-    return rows.mapInArrow(lambda batches: step(batches, Tree(**shared.value)), schema)
+    return map_batches(rows, lambda batches: step(batches, Tree(**shared.value)), schema)
 
 
 def _repeatable(rows: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def _candidates(
             levels = Tokens(block["text"]).common_contexts(max_depth, min_share / 2)
             yield from map(pa.record_batch, levels)
 
-    reports = rows.mapInArrow(report, "context long, parent long, depth long, count long")
+    reports = map_batches(rows, report, "context long, parent long, depth long, count long")
     sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
     sums = materialise(sums, "contexts")
     tokens = sums.agg(F.max("count")).first()[0] or 0
@@ -238,38 +242,54 @@ def train_model(
     return LanguageModel(replace(tree, retained=retained), sharding, counts)
 
 
+def _questions(number: int, block: pa.Table, tree: Tree, sharding: Sharding) -> pa.RecordBatch:
+    """A block's distinct events as packets. ``uses`` tells each token's event and text."""
+    tokens = Tokens(block["text"])
+    events = tokens.codes * len(tree) + tree.states_of(tokens)
+    events, text = np.divmod(np.sort(events * len(block) + tokens.text_of), len(block))
+    is_new = np.diff(events, prepend=-1) > 0
+    codes, states = np.divmod(events[is_new], len(tree))
+    asked = sharding.pack(number, tokens.words[codes], states)
+    uses = (np.cumsum(is_new) - 1) * len(block) + text
+    _, packed = packets.pack(np.zeros(len(uses), bool), uses=uses)
+    sender = pa.record_batch({"doc_ids": _one_list(block["doc_id"]), **packed})
+    # What the block needs to add up its answers makes the round trip in just one of its packets.
+    is_bare = np.arange(len(asked)) != len(tokens) % len(asked)
+    sender = sender.take(pa.array(np.zeros(len(asked), int), mask=is_bare))
+    columns = [*asked.columns, np.full(len(asked), number), *sender.columns]
+    return pa.record_batch(columns, names=[*asked.column_names, "block", *sender.column_names])
+
+
+def _one_list(values: pa.ChunkedArray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
+
+
 def _ask(batches: Batches, tree: Tree, sharding: Sharding, block_bytes: int) -> Batches:
-    """Every token as its word, its state and the number of its text in the block."""
     for number, block in _numbered_blocks(batches, block_bytes):
-        tokens = Tokens(block["text"])
-        fields = (tokens.codes, tree.states_of(tokens), tokens.text_of)
-        shape = (len(tokens.words), len(tree), len(block))
-        codes, states, text = np.unravel_index(np.sort(np.ravel_multi_index(fields, shape)), shape)
-        asked = sharding.pack(number, tokens.words[codes], states, text)
-        # The block's ids make the round trip in just one of its packets.
-        doc_ids = [None] * len(asked)
-        doc_ids[len(tokens) % len(asked)] = block["doc_id"].to_pylist()
-        asked = asked.append_column("block", pa.array(np.full(len(asked), number)))
-        yield asked.append_column("doc_ids", pa.array(doc_ids, pa.list_(pa.int64())))
-
-
-def _answer(requests: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
-    """For each packet of tokens, a packet of sums by text."""
-    row, words, states, text = packets.unpack(requests, *_RECORD)
-    alone = counts.events_of(words, ROOT)
-    logs = (np.log10(counts.probability(events)) for events in (alone, alone + states))
-    terms = [np.ones(len(row)), counts.count_of(alone) == 0, *(log / _LOG_UNIT for log in logs)]
-    order = np.argsort(key := row << 32 | text)
-    starts = run_starts(key[order])
-    sums = (np.add.reduceat(np.rint(term).astype(np.int64)[order], starts) for term in terms)
-    firsts = order[starts]
-    _, columns = packets.pack(row[firsts], text=text[firsts], **dict(zip(_SUMS, sums)))
-    return pa.record_batch({"block": requests["block"], "doc_ids": requests["doc_ids"], **columns})
+        yield _questions(number, block, tree, sharding)
+
+
+def _in_log_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / _LOG_UNIT).astype(np.uint64)
+
+
+def _answer(questions: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
+    """For each event, in the order asked, the count of its word and its own log-probability."""
+    row, words, states = packets.unpack(questions, "word", "state")
+    alone, starts = counts.events_of(words, ROOT), run_starts(row)
+    figures = {
+        "word_count": counts.count_of(alone).astype(np.uint64),
+        "log": _in_log_units(counts.probability(alone + states)),
+    }
+    answers = questions.drop_columns(list(_RECORD))
+    for name, values in figures.items():
+        answers = answers.append_column(name, packets.to_column(values, starts))
+    return answers
 
 
 def _answer_routes(batches: Batches, tree: Tree) -> Batches:
     nothing_seen = Counts(tree, np.zeros(1, np.uint64), np.zeros(1, int), np.zeros(1, int))
-    for _, portions in packets.groups(batches, "route", "value"):
+    for _, portions in packets.groups(batches, "route", "state"):
         counts = nothing_seen
         for portion in portions:
             if not portion["block"][0].is_valid:
@@ -278,17 +298,23 @@ def _answer_routes(batches: Batches, tree: Tree) -> Batches:
                 yield _answer(portion, counts)
 
 
-def _total_blocks(batches: Batches) -> Batches:
-    for _, portions in packets.groups(batches, "block", "text"):
-        sums = None
-        for portion in portions:
-            if sums is None:
-                doc_ids = portion["doc_ids"][0].values
-                sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
-            _, text, *terms = packets.unpack(portion, "text", *_SUMS)
-            for total, term in zip(sums, terms):
-                np.add.at(total, text.view(np.int64), term)
-        yield pa.record_batch([doc_ids, *sums], names=["doc_id", *_SUMS])
+def _block_scores(answers: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
+    """Add up by text all the answers to one block, which are in the order of their shards."""
+    sender = answers.filter(answers["uses"].is_valid())
+    doc_ids, (_, uses) = sender["doc_ids"][0].values, packets.unpack(sender, "uses")
+    event, text = np.divmod(uses.view(np.int64), len(doc_ids))
+    word_counts, logs = (packets.from_column(answers[name])[0] for name in ("word_count", "log"))
+    base_logs = _in_log_units(tree.root_probability(word_counts))
+    sums = np.zeros((4, len(doc_ids)), np.int64)
+    for total, term in zip(sums, (np.ones_like(logs), word_counts > 0, base_logs, logs)):
+        np.add.at(total, text, term.astype(np.int64)[event])
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    return pa.record_batch([doc_ids, *sums], names=names)
+
+
+def _total_blocks(batches: Batches, tree: Tree) -> Batches:
+    for _, portions in packets.groups(batches, "block", "log"):
+        yield _block_scores(pa.concat_batches(list(portions)), tree)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -301,19 +327,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     """
     rows = _repeatable(_in_full_blocks(docs, block_bytes)[0])
     ask = partial(_ask, sharding=model.sharding, block_bytes=block_bytes)
-    requests = _with_tree(rows, model.tree, ask, f"{_PACKETS}, {_SENDER}")
+    questions = _with_tree(rows, model.tree, ask, _QUESTIONS)
 
     # The counts have no block, so they come first on their route.
     served = model.counts.withColumn("route", F.explode(model.sharding.routes(F.col("route"))))
-    routed = requests.unionByName(served, allowMissingColumns=True).repartition("route")
+    routed = questions.unionByName(served, allowMissingColumns=True).repartition("route")
     ordered = routed.sortWithinPartitions("route", F.asc_nulls_first("block"))
     answers = _with_tree(ordered, model.tree, _answer_routes, _ANSWERS)
 
-    ordered = answers.repartition("block").sortWithinPartitions("block", F.isnull("doc_ids"))
-    sums = ordered.mapInArrow(_total_blocks, ", ".join(f"{n} long" for n in ("doc_id", *_SUMS)))
-    return sums.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
-        *((F.col(name) * _LOG_UNIT + 0.0).alias(name) for name in ("base_score", "score")),
-    )
+    shard = F.col("route") % model.sharding.shards
+    ordered = answers.repartition("block").sortWithinPartitions("block", shard)
+    sums = _with_tree(ordered, model.tree, _total_blocks, _SCORES)
+    logs = {name: F.col(name) * _LOG_UNIT + 0.0 for name in ("base_score", "score")}
+    return sums.withColumns(logs)

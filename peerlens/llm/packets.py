@@ -20,7 +20,8 @@ _SIZE_STEPS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 _PORTION_BYTES = 1 << 19
 
 
-def _to_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+def to_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Unsigned integers as a binary column, with a new row at each of the ``starts``."""
     sizes = np.searchsorted(_SIZE_STEPS, values, side="right") + 1
     places = np.cumsum(sizes) - sizes
     data = np.empty(sizes.sum(), np.uint8)
@@ -34,7 +35,8 @@ def _to_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _from_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def from_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of a binary column, and where each row starts and the last one ends."""
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
@@ -57,17 +59,17 @@ def pack(routes: np.ndarray, **fields: np.ndarray) -> tuple[np.ndarray, dict[str
     first, *others = (values.astype(np.uint64, copy=False) for values in fields.values())
     steps = np.diff(first, prepend=first[:1])
     steps[starts] = first[starts]
-    columns = (_to_column(values, starts) for values in (steps, *others))
+    columns = (to_column(values, starts) for values in (steps, *others))
     return routes[starts], dict(zip(fields, columns))
 
 
 def unpack(packets: pa.RecordBatch, *fields: str) -> list[np.ndarray]:
     """Each record's row among the packets, then its unsigned first and its signed other fields."""
-    steps, bounds = _from_column(packets[fields[0]])
+    steps, bounds = from_column(packets[fields[0]])
     row = np.arange(len(packets)).repeat(np.diff(bounds))
     sums, starts = np.cumsum(steps), bounds[:-1]
     first = sums - (sums[starts] - steps[starts])[row]
-    return [row, first, *(_from_column(packets[name])[0].view(np.int64) for name in fields[1:])]
+    return [row, first, *(from_column(packets[name])[0].view(np.int64) for name in fields[1:])]
 
 
 def groups(batches: Batches, key: str, field: str) -> Iterator[tuple[int, Batches]]:

@@ -101,6 +101,10 @@ class Tree:
             states[at] = found[found >= 0]
         return self.retained[states]
 
+    def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The probabilities without context of words with these counts, smoothed by adding one."""
+        return (counts + 1) / (self.totals[ROOT] - left_out + self.followers[ROOT] + 1)
+
     def longest_retained(self, passed: np.ndarray) -> np.ndarray:
         """The value of ``retained`` if the states that ``passed`` stay, with all their suffixes."""
         stays, retained = passed.copy(), np.full(len(self), ROOT)
@@ -179,7 +183,7 @@ class Counts:
         """
         tree, states = self.tree, events % len(self.tree)
         counts = self.count_of(events) - left_out
-        result = (counts + 1) / (tree.totals[ROOT] - left_out + tree.followers[ROOT] + 1)
+        result = tree.root_probability(counts, left_out)
         inner, shortened = self._shortened(events)
         if len(inner):
             states, counts = states[inner], counts[inner]

@@ -115,6 +115,20 @@ def test_unseen_text_scores_better_than_its_shuffled_words(spark):
     assert scores[0] > scores[1] + 50
 
 
+def test_a_block_asks_each_question_once_however_many_shards_there_are(spark):
+    texts = list(map(patterned_text, range(200)))
+    tree = train_model(table_of(spark, enumerate(texts))).tree
+
+    def questions(texts, shards):
+        block = pa.table({"doc_id": range(len(texts)), "text": texts})
+        asked = language_model._questions(0, block, tree, language_model.Sharding(shards, {}))
+        return list(zip(*packets.unpack(asked, "word", "state")[1:]))
+
+    asked = questions(texts, 4)
+    assert len(set(asked)) == len(asked)
+    assert questions(texts * 20, 10**7) == asked
+
+
 def test_a_model_trained_on_nothing_scores_zero(spark):
     scores = score_texts(table_of(spark, [(1, "some words")]), train_model(table_of(spark, [])))
     assert tuple(scores.first()) == (1, 3, 0, 0.0, 0.0)
