@@ -2,14 +2,16 @@
 
 1. Every input partition folds its own copies of a text into one *leader*, so a text crosses the
    network once per partition however often it occurs. The other copies travel without content.
-2. Leaders are dealt to shards by digest. Each shard inserts and deletes them in a
-   :class:`~peerlens.llm.cuckoo.TextIndex`, which compares contents on a hit.
+2. Leaders are dealt to shards by digest. A task inserts and deletes them in a
+   :class:`~peerlens.llm.cuckoo.TextIndex`, which compares contents on a hit. One index takes in
+   whole shards until it is full, so memory doesn't depend on the size of a partition.
 3. Each leader hands the verdict on to the copies that it stood for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -22,8 +24,12 @@ from peerlens.llm.batches import from_rows
 from peerlens.llm.corpus import SPACES, text_hash, texts
 from peerlens.llm.cuckoo import TextIndex
 
-# A task holds the texts of one shard at a time, which is this fraction of a partition.
-SHARDS_PER_PARTITION = 16
+# A shard is the least that a task must hold at once. Of 100 TB, that is 6 MB.
+SHARDS = 1 << 24
+
+# An index is full at this size. Besides its text, an entry takes about so many bytes.
+INDEX_BYTES = 16 << 20
+_ENTRY_BYTES = 600
 
 # What a row does to the index, in the order in which a shard applies them.
 _LIVE, _WITHDRAWN, _NEW = range(3)
@@ -79,9 +85,18 @@ def _fold_copies(rows: Iterator[tuple]) -> Iterator[_Row]:
         next_leader += 1
 
 
-def _judge_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _verdicts(index: TextIndex) -> Iterator[tuple]:
+    for text in index:
+        best = min(text.holders, key=_Row.precedence)
+        size = sum(holder.copies for holder in text.holders)
+        for holder in text.holders:
+            if holder.action == _NEW:
+                yield holder.verdict(holder is best, best.doc_id, size)
+
+
+def _judge_shards(rows: Iterator[tuple], index_bytes: int) -> Iterator[tuple]:
+    index, filled = TextIndex(), 0
     for _, shard in groupby(rows, itemgetter(-1)):
-        index = TextIndex()
         for row in (_Row._make(fields[:-1]) for fields in shard):
             if row.content is None:
                 yield row.verdict(False, None, None)
@@ -90,18 +105,20 @@ def _judge_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
             if row.action != _WITHDRAWN:
                 text = text or index.insert(row.digest, row.content)
                 text.holders.append(row._replace(content=None))
+                filled += len(row.content) + _ENTRY_BYTES
             elif text:
                 index.delete(text)
-        for text in index:
-            best = min(text.holders, key=_Row.precedence)
-            size = sum(holder.copies for holder in text.holders)
-            for holder in text.holders:
-                if holder.action == _NEW:
-                    yield holder.verdict(holder is best, best.doc_id, size)
+        if filled >= index_bytes:
+            yield from _verdicts(index)
+            index, filled = TextIndex(), 0
+    yield from _verdicts(index)
 
 
 def find_copies(
-    docs: DataFrame, live: DataFrame | None = None, withdrawn: DataFrame | None = None
+    docs: DataFrame,
+    live: DataFrame | None = None,
+    withdrawn: DataFrame | None = None,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Tell for every row whether it is the one of its text that stays.
 
@@ -113,7 +130,8 @@ def find_copies(
 
     To add a batch to a corpus, pass the documents accepted so far as ``live``: they count in their
     groups and win over any new copy. The texts of ``withdrawn`` documents are first deleted from
-    them, and so may come in again. Only the rows of ``docs`` get a result.
+    them, and so may come in again. Only the rows of ``docs`` get a result. ``index_bytes`` bounds
+    a task's memory and doesn't change the result.
     """
     rows = _index_rows(docs, _NEW)
     for earlier, action in ((live, _LIVE), (withdrawn, _WITHDRAWN)):
@@ -122,12 +140,11 @@ def find_copies(
     best_first = ["digest", "action", F.desc("n_chars"), F.asc_nulls_last("doc_id"), "text_hash"]
     folded = from_rows(rows.sortWithinPartitions(*best_first), _fold_copies, rows.schema)
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Copies only pass through a shard, so those of a common text needn't meet in one.
     route = F.xxhash64("digest", F.when(F.col("content").isNull(), F.col("leader")))
-    sharded = folded.withColumn("shard", F.pmod(route, F.lit(partitions * SHARDS_PER_PARTITION)))
+    sharded = folded.withColumn("shard", F.pmod(route, F.lit(SHARDS)))
     sharded = sharded.repartition("shard").sortWithinPartitions("shard", "action")
-    judged = from_rows(sharded, _judge_shards, _VERDICTS)
+    judged = from_rows(sharded, partial(_judge_shards, index_bytes=index_bytes), _VERDICTS)
 
     led = Window.partitionBy("leader")
     return judged.select(

@@ -7,7 +7,8 @@ from hashlib import sha256
 
 import pytest
 
-from peerlens.llm import jobs, sql
+from peerlens.llm import exact_dedup, jobs, sql
+from peerlens.llm.corpus import read_corpus
 from peerlens.llm.cuckoo import CuckooFilter, TextIndex
 from peerlens.llm.exact_dedup import find_copies
 from tests.llm.support import query_documents, table_of
@@ -56,6 +57,20 @@ def test_the_job_matches_its_sql(spark, mixed_dir, settings):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("index_bytes", [0, 20_000])
+def test_a_full_index_never_parts_the_copies_of_a_text(spark, mixed_dir, index_bytes):
+    docs = read_corpus(spark, mixed_dir).repartition(5)
+    result = find_copies(docs, index_bytes=index_bytes).drop("text_hash").toArrow()
+    assert_same_rows(result, query_documents(mixed_dir, sql.EXACT_COPIES))
+
+
+def test_a_task_holds_one_index_however_long_its_partition_is():
+    shards = iter(range(100_000))
+    rows = ((keyed(n)[0], exact_dedup._NEW, 1, n, 0, bytes(1000), n, 1, n) for n in shards)
+    next(exact_dedup._judge_shards(rows, index_bytes=50_000))
+    assert next(shards) <= 50
+
+
 def test_the_longest_copy_stays_and_then_the_first(spark):
     rows = [(1, "ab"), (3, "a b"), (2, "a\nb"), (None, "ab "), (4, "a b"), (5, None), (6, "")]
     verdicts = find_copies(table_of(spark, rows).repartition(3))
