@@ -22,6 +22,9 @@ from peerlens.sources.scratch import materialise
 # A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
 BLOCK_BITS = 21
 
+# The rows that a block of the usual length leaves in the sample that the pivots are drawn from.
+_SAMPLED_PER_BLOCK = 100
+
 _AMOUNTS = [*TALLY, "rungs"]
 
 
@@ -98,27 +101,28 @@ def with_standing(
 ) -> DataFrame:
     """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
-    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. The order is
-    cut into ranges of equal length, even through a tie, and each is ranked on its own. A table of
-    at most two rows per range then adds what lies outside. ``largest_group`` is a bound on the
-    rows of any group; while that is small, nothing needs to be cut.
+    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. Groups are cut
+    into blocks at sampled pivots, and each block is ranked on its own. A table of at most three
+    rows per pivot then adds what lies outside. The sample only balances the tasks and can't change
+    the result. ``largest_group`` is a bound on the rows of any group; while that is small, nothing
+    needs to be cut.
     """
     if fits_window(rows.sparkSession, largest_group):
         return _standing_by_window(rows, group, number)
-    keys = {"number": number, "tie_break": F.hash("*", F.spark_partition_id())}
-    ranged = with_range_blocks(rows.withColumns(keys), [*group, *keys]).drop(*keys)
-    # Spark samples the bounds of the ranges, so they are written down to stay the same.
-    ranged = materialise(ranged, "ranges")
-    outside = F.broadcast(_surroundings(ranged, group, number))
-    local = _standing_by_window(one_block_per_task(ranged), ["block", *group], number)
-
-    ahead = F.col("rows_before") + F.col("rows_ahead")
-    tie_start = F.when(number == F.col("lowest"), F.col("lowest_start")).otherwise(ahead)
-    through = ahead + F.col("ties")
-    tie_end = F.when(number == F.col("highest"), F.col("highest_end")).otherwise(through)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = _cut_at_pivots(materialise(rows, "unranked"), group, number, tasks)
+    outside = F.broadcast(_surroundings(cut, group, number))
+
+    # Rows that equal a pivot all have one standing, so even a huge tie can go to any tasks.
+    anywhere = F.hash(*rows.columns, F.spark_partition_id())
+    in_turn = F.hash(*group).cast("long") + F.shiftright(F.coalesce("block", F.lit(0)), 1)
+    task = F.pmod(F.when(_is_pivot(), anywhere).otherwise(in_turn), F.lit(tasks)).cast("int")
+    dealt = cut.withColumn("task", task).repartitionById(tasks, "task")
+    local = _standing_by_window(dealt, ["block", "task", *group], number)
+
     whole = {
-        "ties": tie_end - tie_start,
-        "rows_ahead": tie_start,
+        "ties": F.col("pivot_ties"),
+        "rows_ahead": F.col("rows_before") + F.col("rows_ahead"),
         "values_ahead": F.col("values_before") + F.col("values_ahead"),
         "group_size": F.col("whole_size"),
         "group_mean": F.col("whole_mean"),
@@ -130,51 +134,56 @@ def with_standing(
     )
 
 
-def _surroundings(ranged: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
-    """For each ``part`` of a group that spans several blocks, what the other parts hold."""
+def _is_pivot() -> Column:
+    return F.col("block") % 2 == 1
 
-    def rung(number: Column, ties: Column) -> Column:
-        return F.struct(number.alias("number"), ties.alias("count"))
 
-    rungs = ranged.groupBy("block", *group, number.alias("number")).count()
+def _pivots(rows: DataFrame, group: Sequence[str], number: Column, tasks: int) -> DataFrame:
+    """The ascending ``pivots`` of each ``cut_group``. There are at most ``tasks`` in all."""
+    wanted = _SAMPLED_PER_BLOCK * tasks
+    sample = rows.select(F.struct(*group).alias("cut_group"), number.alias("number"))
+    sample = sample.sample(wanted / max(rows.count(), wanted), seed=0)
+    stretch = F.ntile(tasks).over(Window.orderBy("cut_group", "number"))
+    ends = sample.withColumn("stretch", stretch).groupBy("stretch")
+    ends = ends.agg(F.max(F.struct("cut_group", "number")).alias("end")).select("end.*")
+    pivots = ends.groupBy("cut_group").agg(F.sort_array(F.collect_set("number")).alias("pivots"))
+    # Fetched once, so that every task and every retry cuts at the same pivots.
+    return rows.sparkSession.createDataFrame(pivots.toArrow(), pivots.schema)
+
+
+def _cut_at_pivots(rows: DataFrame, group: Sequence[str], number: Column, tasks: int) -> DataFrame:
+    """Add a ``block`` that ascends with the number, or null in a group without pivots.
+
+    Each pivot has an odd block to itself, so no tie reaches across blocks.
+    """
+    pivots = F.broadcast(_pivots(rows, group, number, tasks))
+    joined = rows.join(pivots, F.struct(*group) == F.col("cut_group"), "left")
+    # A binary search for the number of smaller pivots.
+    joined, smaller = joined.withColumn("smaller", F.lit(0)), F.col("smaller")
+    for step in (1 << bit for bit in reversed(range(tasks.bit_length()))):
+        is_past = F.get("pivots", smaller + step - 1) < number
+        joined = joined.withColumn("smaller", F.when(is_past, smaller + step).otherwise(smaller))
+    block = 2 * smaller + F.when(F.get("pivots", smaller) == number, 1).otherwise(0)
+    return joined.select(*rows.columns, F.when(F.isnotnull("pivots"), block).alias("block"))
+
+
+def _surroundings(cut: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+    """For each ``part`` of a group that was cut, what the other parts hold."""
+    rungs = cut.dropna(subset="block").groupBy("block", *group, number.alias("number")).count()
     parts = rungs.groupBy("block", *group).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("values"),
         F.array(*map(F.sum, tally_of(F.col("number"), F.col("count")).values())).alias("tally"),
-        rung(F.min("number"), F.min_by("count", "number")).alias("low"),
-        rung(F.max("number"), F.max_by("count", "number")).alias("high"),
     )
-    in_order = Window.partitionBy(*group).orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*group).orderBy(F.desc("block"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy(*group)
-    parts = parts.withColumns(
-        {
-            "rows_before": F.sum("rows").over(in_order) - F.col("rows"),
-            "tied_before": F.lag("high.number").over(in_order).eqNullSafe(F.col("low.number")),
-            "tied_after": F.lead("low.number").over(in_order).eqNullSafe(F.col("high.number")),
-            "whole_size": F.sum("rows").over(everyone),
-        }
-    ).where(F.col("rows") < F.col("whole_size"))
-
-    # A tie runs on through parts that hold nothing else.
-    start, end = F.col("rows_before"), F.col("rows_before") + F.col("rows")
-    tied_before, tied_after = F.col("tied_before"), F.col("tied_after")
-    is_mixed = F.col("values") > 1
-    began = F.last(F.when(is_mixed | ~tied_before, end - F.col("high.count")), True).over(earlier)
-    ended = F.last(F.when(is_mixed | ~tied_after, start + F.col("low.count")), True).over(later)
-    values_so_far = F.sum(F.col("values") - tied_before.cast("int")).over(in_order)
+    so_far = Window.partitionBy(*group).orderBy("block")
+    everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tally = (F.sum(F.col("tally")[index]).over(everyone) for index in range(len(TALLY)))
     return parts.select(
         F.struct("block", *group).alias("part"),
-        "rows_before",
-        (values_so_far - F.col("values")).alias("values_before"),
-        F.col("low.number").alias("lowest"),
-        F.when(tied_before, began).otherwise(start).alias("lowest_start"),
-        F.col("high.number").alias("highest"),
-        F.when(tied_after, ended).otherwise(end).alias("highest_end"),
-        "whole_size",
+        F.when(_is_pivot(), F.col("rows")).alias("pivot_ties"),
+        (F.sum("rows").over(so_far) - F.col("rows")).alias("rows_before"),
+        (F.sum("values").over(so_far) - F.col("values")).alias("values_before"),
+        F.sum("rows").over(everyone).alias("whole_size"),
         mean_of(*tally).alias("whole_mean"),
     )
 

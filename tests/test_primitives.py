@@ -82,6 +82,22 @@ def test_ranges_rank_like_a_window_even_where_they_cut_through_ties(spark, kind,
     assert_same_rows(by_ranges.select(*compared), by_window.select(*compared))
 
 
+def test_pivots_from_a_small_sample_rank_exactly_and_spread_a_large_group(spark):
+    player = F.col("id")
+    rows = spark.range(20_000).select(
+        player,
+        F.when(player % 2 == 0, -1).otherwise(player % 501).alias("team"),
+        F.when(player % 97 > 0, F.pmod(F.hash(player), F.lit(3000))).cast(VALUE).alias("score"),
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        by_window, by_pivots = (
+            ordering.with_standing(rows, ["team"], F.col("score"), size) for size in (0, 10**9)
+        )
+        tasks = by_pivots.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rows_ahead"))
+        assert max(size for _, size, _ in tasks.collect()) < 2500
+    assert_same_rows(by_pivots, by_window)
+
+
 def test_adjacent_rows_are_found_across_blocks(spark):
     moments = [("hot", moment) for moment in range(60)] + [("cold", 1), ("pair", 1), ("pair", 2)]
     rows = frame(spark, moments, schema_of(team=TEXT, moment=IntegerType()))
