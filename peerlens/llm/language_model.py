@@ -1,12 +1,14 @@
 """Training a probabilistic suffix tree on a corpus, and scoring texts with it.
 
-The tree's contexts are broadcast: a context must precede ``min_share`` of all tokens, so with its
-candidates it has at most ``2 * max_depth / min_share`` states. The counts of the words that follow
-them are complete, grow with the corpus and stay distributed, in shards by word. All that a word's
-probability needs after any context thus lies in one shard.
-
-To be scored, a block of texts asks the shards once about each distinct pair of a word and a state
-in it. The questions and answers of a block are therefore the same however many shards there are.
+The tree grows with the corpus and has no limit. Its *trunk*, the contexts that precede
+``trunk_share`` of all tokens, would overload single tasks, so it is broadcast: with its candidates
+it has at most ``2 * max_depth / trunk_share`` states. The counts of the words that follow them stay
+distributed, in shards by word. All other contexts lie with their counts in :mod:`.branches`, in
+shards by the hash of a context. Both kinds are retained by the same test.
+
+To be scored, a block of texts asks the word shards once about each distinct pair of a word and a
+state of the trunk in it, however many shards there are. It also asks the branches about every
+position that may have a longer context, and combines the two answers.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from peerlens.llm import packets
 from peerlens.llm.batches import Batches, map_batches, run_starts, text_blocks
+from peerlens.llm.branches import BRANCHES, POSITIONS, Branches, Branching
 from peerlens.llm.corpus import texts
 from peerlens.llm.suffix_tree import ROOT, Counts, Tokens, Tree
 from peerlens.primitives.grouping import union_all
@@ -44,8 +49,11 @@ _LOG_UNIT = -(2.0**-32)
 _RECORD = ("word", "state", "value")
 _PACKETS = "route long, word binary, state binary, value binary"
 _SENDER = "block long, doc_ids array<long>, uses binary"
-_QUESTIONS = f"route long, word binary, state binary, {_SENDER}"
-_ANSWERS = f"route long, {_SENDER}, word_count binary, log binary"
+_QUESTIONS = f"{POSITIONS}, token binary, {_SENDER}"
+_TERMS = "token binary, own binary, inherited binary"
+_ANSWERS = f"route long, {_SENDER}, word_count binary, log binary, {_TERMS}"
+_FORK_QUESTIONS = "route long, block long, word binary, state binary"
+_FORK_ANSWERS = "route long, block long, value binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score long, score long"
 
 
@@ -89,11 +97,18 @@ class Sharding:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained tree, and one packet of counts for each shard that has any."""
+    """A trained trunk, and one packet of its counts or of branches for each shard that has any."""
 
     tree: Tree
     sharding: Sharding
     counts: DataFrame
+    branching: Branching
+    branches: DataFrame
+
+    def count_contexts(self) -> int:
+        """The number of retained contexts, including the empty one."""
+        in_branches = self.branches.agg(F.sum("contexts")).first()[0] or 0
+        return len(np.unique(self.tree.retained)) + in_branches
 
     @property
     def train_tokens(self) -> int:
@@ -114,8 +129,16 @@ def _numbered_blocks(batches: Batches, block_bytes: int) -> Iterable[tuple[int,
 def _with_tree(
     rows: DataFrame, tree: Tree, step: Callable[[Batches, Tree], Batches], schema: str
 ) -> DataFrame:
+    """Run a step that needs the tree. Columns of the schema that a batch lacks are null."""
     shared = rows.sparkSession.sparkContext.broadcast(asdict(tree))
-    return map_batches(rows, lambda batches: step(batches, Tree(**shared.value)), schema)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        for batch in step(batches, Tree(**shared.value)):
+            nulls = {field.name: pa.nulls(len(batch), field.type) for field in fields}
+            yield pa.record_batch(nulls | dict(zip(batch.column_names, batch.columns)), fields)
+
+    return map_batches(rows, run, schema)
 
 
 def _repeatable(rows: DataFrame) -> DataFrame:
@@ -124,9 +147,9 @@ def _repeatable(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    rows: DataFrame, max_depth: int, min_share: float, min_count: int, block_bytes: int
+    rows: DataFrame, max_depth: int, trunk_share: float, min_count: int, block_bytes: int
 ) -> tuple[Tree, np.ndarray]:
-    """A tree with every context that may be common enough, and lower bounds of their counts.
+    """A tree with every context that may belong to the trunk, and lower bounds of their counts.
 
     A block reports only the contexts that have half the required share in it. What goes unreported
     adds up to at most half the required count, so no common context is missed.
@@ -134,14 +157,14 @@ def _candidates(
 
     def report(batches: Batches) -> Batches:
         for block in text_blocks(batches, block_bytes):
-            levels = Tokens(block["text"]).common_contexts(max_depth, min_share / 2)
+            levels = Tokens(block["text"]).common_contexts(max_depth, trunk_share / 2)
             yield from map(pa.record_batch, levels)
 
     reports = map_batches(rows, report, "context long, parent long, depth long, count long")
     sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
     sums = materialise(sums, "contexts")
     tokens = sums.agg(F.max("count")).first()[0] or 0
-    least = max(min_count, min_share * tokens) - min_share / 2 * tokens
+    least = max(min_count, trunk_share * tokens) - trunk_share / 2 * tokens
     found = sums.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow()
     # Common states get small numbers, which take the fewest bytes in a packet.
     order = [("count", "descending"), ("depth", "ascending"), ("context", "ascending")]
@@ -210,43 +233,144 @@ def _sum_by_state(
     return np.array([np.bincount(states.to_numpy(), part.to_numpy(), len(tree)) for part in sums])
 
 
+def _from_block(number: int, asked: pa.RecordBatch) -> pa.RecordBatch:
+    return asked.append_column("block", pa.array(np.full(len(asked), number)))
+
+
+def _routed(questions: DataFrame, counts: DataFrame, sharding: Sharding) -> DataFrame:
+    """Questions by route. What answers them has no block, so it comes first on its route."""
+    served = counts.withColumn("route", F.explode(sharding.routes(F.col("route"))))
+    routed = questions.unionByName(served, allowMissingColumns=True).repartition("route")
+    return routed.sortWithinPartitions("route", F.asc_nulls_first("block"))
+
+
+def _returned(answers: DataFrame, sharding: Sharding) -> DataFrame:
+    """Answers by block, those of the word shards in the order of the questions."""
+    shard = F.col("route") % sharding.shards
+    return answers.repartition("block").sortWithinPartitions("block", shard)
+
+
+def _by_origin(portions: Batches) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The packets that come from word shards, and those that come from branches."""
+    arrived = pa.concat_batches(list(portions))
+    is_branch = arrived["route"].to_numpy() < 0
+    return arrived.filter(~is_branch), arrived.filter(is_branch)
+
+
+def _grow_branches(
+    rows: DataFrame, tree: Tree, branching: Branching, min_count: int, block_bytes: int
+) -> DataFrame:
+    """Every context beyond the trunk that precedes ``min_count`` tokens, with its followers."""
+
+    def deal(batches: Batches, tree: Tree) -> Batches:
+        for block in text_blocks(batches, block_bytes):
+            tokens = Tokens(block["text"])
+            at, forks = np.arange(len(tokens)), tree.forks[tree.states_of(tokens)]
+            yield from branching.pack(tokens, tree, at, forks, np.ones(len(at), bool))
+
+    def grow(batches: Batches, tree: Tree) -> Batches:
+        for route, portions in packets.groups(batches, "route", "state"):
+            seen = branching.unpack(pa.concat_batches(list(portions)), tree)
+            if grown := Branches.grow(seen, min_count):
+                yield grown.pack(route)
+
+    dealt = _with_tree(rows, tree, deal, POSITIONS).repartition("route")
+    grown = _with_tree(dealt.sortWithinPartitions("route"), tree, grow, BRANCHES)
+    return materialise(grown, "grown-branches")
+
+
+def _test_branches(
+    grown: DataFrame, tree: Tree, counts: DataFrame, sharding: Sharding, min_divergence: float
+) -> DataFrame:
+    """What is retained of the branches. Each shard asks, like a block, what follows its forks."""
+
+    def ask(batches: Batches, tree: Tree) -> Batches:
+        for route, (packet,) in packets.groups(batches, "route", "state"):
+            questions = Branches.unpack(packet).questions(tree)
+            yield _from_block(route, sharding.pack(-route, *questions))
+
+    def answer(batches: Batches, tree: Tree) -> Batches:
+        for _, portions in packets.groups(batches, "route", "state"):
+            for questions, shard in _served(portions, partial(_shard_counts, tree=tree)):
+                row, words, states = packets.unpack(questions, "word", "state")
+                left_out = shard.probability(shard.events_of(words, states), 1)
+                values = packets.to_column(left_out.view(np.uint64), run_starts(row))
+                yield questions.select(["route", "block"]).append_column("value", values)
+
+    def prune(batches: Batches, tree: Tree) -> Batches:
+        for route, portions in packets.groups(batches, "block", "value"):
+            answers, packet = _by_origin(portions)
+            left_out = packets.from_column(answers["value"])[0].view(np.float64)
+            if retained := Branches.unpack(packet).tested(tree, left_out, min_divergence):
+                yield retained.pack(route)
+
+    questions = _with_tree(grown, tree, ask, _FORK_QUESTIONS)
+    answers = _with_tree(_routed(questions, counts, sharding), tree, answer, _FORK_ANSWERS)
+    met = answers.unionByName(grown.withColumn("block", F.col("route")), allowMissingColumns=True)
+    return materialise(_with_tree(_returned(met, sharding), tree, prune, BRANCHES), "branches")
+
+
+def _has_branches(branches: DataFrame, tree: Tree) -> np.ndarray:
+    """Whether each state of the trunk is the fork of any branch."""
+
+    def report(batches: Batches) -> Batches:
+        for batch in batches:
+            forks = np.unique(packets.from_column(batch["fork"])[0])
+            yield pa.record_batch({"fork": forks.view(np.int64)})
+
+    forks = map_batches(branches.select("fork"), report, "fork long").distinct().toArrow()
+    return np.bincount(forks["fork"].to_numpy(), minlength=len(tree)) > 0
+
+
 def train_model(
     docs: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-5,
+    trunk_share: float = 1e-5,
     min_count: int = 8,
     min_divergence: float = 0.01,
     block_bytes: int = BLOCK_BYTES,
 ) -> LanguageModel:
     """Learn from all tokens of all documents; repeated rows count each time.
 
-    A context of up to ``max_depth`` tokens is retained if it precedes ``min_count`` tokens and
-    ``min_share`` of all, and if what follows it diverges by ``min_divergence`` bits from what
-    follows its parent. The suffixes of a retained context are retained too. ``block_bytes`` bounds
-    a task's memory and doesn't change the model.
+    A context of up to ``max_depth`` tokens is retained if it precedes ``min_count`` tokens, and if
+    what follows it diverges by ``min_divergence`` bits from what follows its parent. The suffixes
+    of a retained context are retained too. ``trunk_share`` tells which contexts are broadcast, and
+    ``block_bytes`` bounds a task's memory. Neither changes the model.
     """
     rows, blocks = _in_full_blocks(docs, block_bytes)
-    tree, seen = _candidates(rows, max_depth, min_share, min_count, block_bytes)
+    # The test leaves one position out, so it needs two.
+    min_count = max(min_count, 2)
+    tree, seen = _candidates(rows, max_depth, trunk_share, min_count, block_bytes)
     # A context of one word has that word's hash.
     words, shares = tree.contexts[tree.depths == 1], seen[tree.depths == 1] / max(seen[ROOT], 1)
     sharding = Sharding.balanced(max(MIN_SHARDS, blocks // 2), words, shares)
     counts = _count_followers(rows, tree, sharding, block_bytes)
 
-    totals, followers, once, twice = _sum_by_state(counts, tree, Counts.summary, 4)
-    # The usual estimate of an absolute discount, kept strictly between 0 and 1.
-    discounts = (once + 1) / (once + 2 * twice + 1.25)
-    tree = replace(tree, totals=totals, followers=followers, discounts=discounts)
+    tree = tree.with_statistics(_sum_by_state(counts, tree, Counts.summary, 4))
     [divergence] = _sum_by_state(counts, tree, Counts.divergence, 1)
-    is_common = totals >= max(min_count, min_share * totals[ROOT], 2)
-    retained = tree.longest_retained(is_common & (divergence >= min_divergence))
-    return LanguageModel(replace(tree, retained=retained), sharding, counts)
+    in_trunk = tree.totals >= max(min_count, trunk_share * tree.totals[ROOT])
+    tree = replace(tree, forks=tree.longest_retained(in_trunk))
+
+    branching = Branching(max(MIN_SHARDS, blocks), max_depth)
+    grown = _grow_branches(rows, tree, branching, min_count, block_bytes)
+    branches = _test_branches(grown, tree, counts, sharding, min_divergence)
+    stays = in_trunk & (divergence >= min_divergence) | _has_branches(branches, tree)
+    tree = replace(tree, retained=tree.longest_retained(stays))
+    return LanguageModel(tree, sharding, counts, branching, branches)
 
 
-def _questions(number: int, block: pa.Table, tree: Tree, sharding: Sharding) -> pa.RecordBatch:
-    """A block's distinct events as packets. ``uses`` tells each token's event and text."""
+def _questions(
+    number: int, block: pa.Table, tree: Tree, sharding: Sharding, branching: Branching
+) -> Batches:
+    """A block's packets for the word shards, then those for the branches.
+
+    The first hold its distinct events, and ``uses`` tells each token's event and text.
+    """
     tokens = Tokens(block["text"])
-    events = tokens.codes * len(tree) + tree.states_of(tokens)
-    events, text = np.divmod(np.sort(events * len(block) + tokens.text_of), len(block))
+    forks = tree.forks[tree.states_of(tokens)]
+    events = tokens.codes * len(tree) + tree.retained[forks]
+    at = np.argsort(events * len(block) + tokens.text_of)
+    events, text, forks = events[at], tokens.text_of[at], forks[at]
     is_new = np.diff(events, prepend=-1) > 0
     codes, states = np.divmod(events[is_new], len(tree))
     asked = sharding.pack(number, tokens.words[codes], states)
@@ -257,16 +381,21 @@ def _questions(number: int, block: pa.Table, tree: Tree, sharding: Sharding) ->
     is_bare = np.arange(len(asked)) != len(tokens) % len(asked)
     sender = sender.take(pa.array(np.zeros(len(asked), int), mask=is_bare))
     columns = [*asked.columns, np.full(len(asked), number), *sender.columns]
-    return pa.record_batch(columns, names=[*asked.column_names, "block", *sender.column_names])
+    yield pa.record_batch(columns, names=[*asked.column_names, "block", *sender.column_names])
+    # A fork that isn't retained has no branches.
+    for asked in branching.pack(tokens, tree, at, forks, tree.retained[forks] == forks):
+        yield _from_block(number, asked)
 
 
 def _one_list(values: pa.ChunkedArray) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
 
 
-def _ask(batches: Batches, tree: Tree, sharding: Sharding, block_bytes: int) -> Batches:
+def _ask(
+    batches: Batches, tree: Tree, sharding: Sharding, branching: Branching, block_bytes: int
+) -> Batches:
     for number, block in _numbered_blocks(batches, block_bytes):
-        yield _questions(number, block, tree, sharding)
+        yield from _questions(number, block, tree, sharding, branching)
 
 
 def _in_log_units(probabilities: np.ndarray) -> np.ndarray:
@@ -287,34 +416,64 @@ def _answer(questions: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
     return answers
 
 
-def _answer_routes(batches: Batches, tree: Tree) -> Batches:
+def _answer_branches(
+    questions: pa.RecordBatch, branches: Branches, tree: Tree, branching: Branching
+) -> Batches:
+    """The two terms of the probability of each token that has a context in the branches."""
+    found, own, inherited = branches.predict(branching.unpack(questions, tree))
+    if len(found):
+        row, tokens = packets.unpack(questions, "token")
+        terms = {"own": own.view(np.uint64), "inherited": inherited.view(np.uint64)}
+        rows, columns = packets.pack(row[found], token=tokens[found], **terms)
+        address = {name: questions[name].take(rows) for name in ("route", "block")}
+        yield pa.record_batch(address | columns)
+
+
+def _served(portions: Batches, load: Callable) -> Iterable[tuple]:
+    """A route's questions, each portion with the loaded packet of its shard, if it has one."""
+    shard = None
+    for portion in portions:
+        if not portion["block"][0].is_valid:
+            shard, portion = load(portion[:1]), portion[1:]
+        if len(portion):
+            yield portion, shard
+
+
+def _answer_routes(batches: Batches, tree: Tree, branching: Branching) -> Batches:
     nothing_seen = Counts(tree, np.zeros(1, np.uint64), np.zeros(1, int), np.zeros(1, int))
-    for _, portions in packets.groups(batches, "route", "state"):
-        counts = nothing_seen
-        for portion in portions:
-            if not portion["block"][0].is_valid:
-                counts, portion = _shard_counts(portion[:1], tree), portion[1:]
-            if len(portion):
-                yield _answer(portion, counts)
+    for route, portions in packets.groups(batches, "route", "state"):
+        load = Branches.unpack if route < 0 else partial(_shard_counts, tree=tree)
+        for questions, shard in _served(portions, load):
+            if route >= 0:
+                yield _answer(questions, shard or nothing_seen)
+            elif shard:
+                yield from _answer_branches(questions, shard, tree, branching)
 
 
-def _block_scores(answers: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
-    """Add up by text all the answers to one block, which are in the order of their shards."""
+def _block_scores(answers: pa.RecordBatch, longer: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
+    """Add up by text a block's answers from the word shards, in order, and from the branches."""
     sender = answers.filter(answers["uses"].is_valid())
     doc_ids, (_, uses) = sender["doc_ids"][0].values, packets.unpack(sender, "uses")
     event, text = np.divmod(uses.view(np.int64), len(doc_ids))
     word_counts, logs = (packets.from_column(answers[name])[0] for name in ("word_count", "log"))
     base_logs = _in_log_units(tree.root_probability(word_counts))
+    terms = [term[event] for term in (np.ones_like(logs), word_counts > 0, base_logs, logs)]
+    if len(longer):
+        (_, at), logs = packets.unpack(longer, "token"), terms[-1]
+        own, inherited = (
+            packets.from_column(longer[name])[0].view(np.float64) for name in ("own", "inherited")
+        )
+        logs[at] = _in_log_units((own + inherited * 10 ** (logs[at] * _LOG_UNIT)).clip(max=1))
     sums = np.zeros((4, len(doc_ids)), np.int64)
-    for total, term in zip(sums, (np.ones_like(logs), word_counts > 0, base_logs, logs)):
-        np.add.at(total, text, term.astype(np.int64)[event])
+    for total, term in zip(sums, terms):
+        np.add.at(total, text, term.astype(np.int64))
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     return pa.record_batch([doc_ids, *sums], names=names)
 
 
 def _total_blocks(batches: Batches, tree: Tree) -> Batches:
     for _, portions in packets.groups(batches, "block", "log"):
-        yield _block_scores(pa.concat_batches(list(portions)), tree)
+        yield _block_scores(*_by_origin(portions), tree)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -326,17 +485,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     Repeated rows are each scored, other columns are ignored, and an empty table gives no rows.
     """
     rows = _repeatable(_in_full_blocks(docs, block_bytes)[0])
-    ask = partial(_ask, sharding=model.sharding, block_bytes=block_bytes)
+    ask = partial(_ask, sharding=model.sharding, branching=model.branching, block_bytes=block_bytes)
     questions = _with_tree(rows, model.tree, ask, _QUESTIONS)
 
-    # The counts have no block, so they come first on their route.
-    served = model.counts.withColumn("route", F.explode(model.sharding.routes(F.col("route"))))
-    routed = questions.unionByName(served, allowMissingColumns=True).repartition("route")
-    ordered = routed.sortWithinPartitions("route", F.asc_nulls_first("block"))
-    answers = _with_tree(ordered, model.tree, _answer_routes, _ANSWERS)
+    with_branches = questions.unionByName(model.branches, allowMissingColumns=True)
+    routed = _routed(with_branches, model.counts, model.sharding)
+    answer = partial(_answer_routes, branching=model.branching)
+    answers = _with_tree(routed, model.tree, answer, _ANSWERS)
 
-    shard = F.col("route") % model.sharding.shards
-    ordered = answers.repartition("block").sortWithinPartitions("block", shard)
-    sums = _with_tree(ordered, model.tree, _total_blocks, _SCORES)
+    sums = _with_tree(_returned(answers, model.sharding), model.tree, _total_blocks, _SCORES)
     logs = {name: F.col(name) * _LOG_UNIT + 0.0 for name in ("base_score", "score")}
     return sums.withColumns(logs)

@@ -77,7 +77,8 @@ def groups(batches: Batches, key: str, field: str) -> Iterator[tuple[int, Batche
 
     def portions() -> Batches:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch[field]).to_numpy()) // _PORTION_BYTES
+            sizes = pc.binary_length(batch[field]).fill_null(0).to_numpy()
+            filled = np.cumsum(sizes) // _PORTION_BYTES
             cuts = np.union1d(run_starts(batch[key].to_numpy()), run_starts(filled))
             yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
 

@@ -8,7 +8,7 @@ and contexts are known by 64-bit hashes. See Ron, Singer and Tishby, "The Power
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -22,6 +22,11 @@ from peerlens.llm.batches import run_starts
 ROOT = 0
 
 
+def lengthened(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The contexts that have these words before their parents."""
+    return (parents ^ parents >> 31) * np.uint64(0x9E3779B97F4A7C15) + words
+
+
 class Tokens:
     """The tokens of a block of texts: words with A to Z in lower case, then one end per text.
 
@@ -47,8 +52,7 @@ class Tokens:
         """Those of the positions that have a context of this depth, its parent and itself."""
         possible = self.places[at] >= depth - 1
         at, parents = at[possible], parents[possible]
-        scrambled = (parents ^ parents >> 31) * np.uint64(0x9E3779B97F4A7C15)
-        return at, parents, scrambled + self.words[self.codes[at - depth]]
+        return at, parents, lengthened(parents, self.words[self.codes[at - depth]])
 
     def common_contexts(self, max_depth: int, share: float) -> Iterator[dict[str, np.ndarray]]:
         """The contexts of more than ``share`` of the positions, and their counts, by depth."""
@@ -82,6 +86,8 @@ class Tree:
     totals: np.ndarray | None = None
     followers: np.ndarray | None = None
     discounts: np.ndarray | None = None
+    # The longest suffix of each state that proved common enough for the trunk.
+    forks: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.contexts)
@@ -90,16 +96,27 @@ class Tree:
     def _states(self) -> pd.Index:
         return pd.Index(self.contexts)
 
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The states of contexts, or -1 for those that the tree lacks."""
+        return self._states.get_indexer(contexts)
+
     def states_of(self, tokens: Tokens) -> np.ndarray:
-        """For each position, the state of the longest retained suffix of what precedes it."""
+        """For each position, the state of the longest suffix of what precedes it."""
         states = np.full(len(tokens), ROOT)
         at, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depths[self.retained].max() + 1):
+        for depth in range(1, self.depths.max() + 1):
             at, _, contexts = tokens.lengthen(at, contexts, depth)
-            found = self._states.get_indexer(contexts)
+            found = self.find(contexts)
             at, contexts = at[found >= 0], contexts[found >= 0]
             states[at] = found[found >= 0]
-        return self.retained[states]
+        return states
+
+    def with_statistics(self, summary: np.ndarray) -> Tree:
+        """The tree with what smoothing needs, from the :meth:`Counts.summary` of all words."""
+        totals, followers, once, twice = summary
+        # The usual estimate of an absolute discount, kept strictly between 0 and 1.
+        discounts = (once + 1) / (once + 2 * twice + 1.25)
+        return replace(self, totals=totals, followers=followers, discounts=discounts)
 
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The probabilities without context of words with these counts, smoothed by adding one."""
@@ -175,21 +192,25 @@ class Counts:
         found = np.searchsorted(self.events, events).clip(max=len(self.events) - 1)
         return np.where(self.events[found] == events, self.counts[found], 0)
 
-    def probability(self, events: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def probability(
+        self, events: np.ndarray, left_out: int = 0, at_root: np.ndarray | None = None
+    ) -> np.ndarray:
         """Smoothed probabilities; with ``left_out`` 1, as if each event were seen once less.
 
-        The root adds one to every count. Any other state takes its discount off every count, and
-        spreads what that frees as its parent does.
+        The root adds one to every count, unless ``at_root`` gives its probability for each event.
+        Any other state takes its discount off every count, and spreads what that frees as its
+        parent does.
         """
         tree, states = self.tree, events % len(self.tree)
         counts = self.count_of(events) - left_out
-        result = tree.root_probability(counts, left_out)
+        result = tree.root_probability(counts, left_out) if at_root is None else at_root.copy()
         inner, shortened = self._shortened(events)
         if len(inner):
             states, counts = states[inner], counts[inner]
             freed = tree.discounts[states] * (tree.followers[states] - left_out * (counts == 0))
             own = np.maximum(counts - tree.discounts[states], 0)
-            inherited = freed * self.probability(shortened, left_out)
+            at_root = None if at_root is None else at_root[inner]
+            inherited = freed * self.probability(shortened, left_out, at_root)
             result[inner] = (own + inherited) / (tree.totals[states] - left_out)
         return result
 
@@ -198,7 +219,7 @@ class Counts:
         parts = [self.counts, self.counts > 0, self.counts == 1, self.counts == 2]
         return np.array([np.bincount(self.states, part, len(self.tree)) for part in parts])
 
-    def divergence(self) -> np.ndarray:
+    def divergence(self, at_root: np.ndarray | None = None) -> np.ndarray:
         """These words' part, in bits, of each state's Kullback-Leibler divergence from its parent.
 
         Each position is judged by the counts of the others. Plain counts would make every rare
@@ -207,5 +228,7 @@ class Counts:
         totals = self.tree.totals[self.states]
         testable = (self.states != ROOT) & (totals > 1)
         events, shares = self.events[testable], (self.counts / totals)[testable]
-        ratios = self.probability(events, 1) / self.probability(self._shortened(events)[1], 1)
+        at_root = None if at_root is None else at_root[testable]
+        after_parent = self.probability(self._shortened(events)[1], 1, at_root)
+        ratios = self.probability(events, 1, at_root) / after_parent
         return np.bincount(events % len(self.tree), shares * np.log2(ratios), len(self.tree))[None]

@@ -29,14 +29,13 @@ def positions(text: str | None, depth: int):
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_share, min_count, min_divergence):
+    def __init__(self, texts, max_depth, min_count, min_divergence):
         self.depth, self.counts = max_depth, defaultdict(Counter)
         for text in texts:
             for token, contexts in positions(text, max_depth):
                 for context in contexts:
                     self.counts[context][token] += 1
-        least = max(min_count, min_share * self.counts[()].total())
-        common = [context for context, seen in self.counts.items() if seen.total() >= least]
+        common = [context for context, seen in self.counts.items() if seen.total() >= min_count]
         passed = [c for c in common if c and self.divergence(c) >= min_divergence]
         self.retained = {(), *(context[cut:] for context in passed for cut in range(len(context)))}
 
@@ -79,20 +78,42 @@ def test_the_model_matches_a_plain_one_at_any_block_size(spark, monkeypatch, blo
     monkeypatch.setattr(language_model, "_MERGED_PARTS", 4)
     texts = [*map(patterned_text, range(200)), *ODD_TEXTS]
     scored = [*texts[::5], *map(patterned_text, range(200, 230)), "never seen before", *ODD_TEXTS]
-    options = {"max_depth": 3, "min_share": 0.002, "min_count": 8, "min_divergence": 0.01}
+    options = {"max_depth": 3, "min_count": 8, "min_divergence": 0.01}
     plain = PlainTree(texts, **options)
     with session_settings(spark, LIKE_A_CLUSTER):
         docs = table_of(spark, enumerate(texts)).repartition(3)
-        model = train_model(docs, block_bytes=block_bytes, **options)
+        model = train_model(docs, trunk_share=0.002, block_bytes=block_bytes, **options)
         scores = score_texts(table_of(spark, enumerate(scored)), model, block_bytes)
         found = lookup(scores, "doc_id", "score")
     assert {("red", "fox"), ("a", "b", "c")} <= plain.retained
     assert ("the", "red", "fox") not in plain.retained
-    assert len(set(model.tree.retained)) == len(plain.retained)
+    assert model.count_contexts() == len(plain.retained)
     assert max(model.sharding.parts.values()) > 4
     assert found == pytest.approx(dict(enumerate(map(plain.score, scored))), abs=1e-6)
 
 
+@pytest.mark.parametrize("trunk_share", [0.02, 0.1, 1])
+def test_the_size_of_the_trunk_does_not_change_the_model(spark, trunk_share):
+    texts = [*map(patterned_text, range(200)), *ODD_TEXTS]
+    scored = [*texts[::5], *map(patterned_text, range(200, 230)), "red fox unseen", *ODD_TEXTS]
+    plain = PlainTree(texts, max_depth=4, min_count=8, min_divergence=0.01)
+    model = train_model(table_of(spark, enumerate(texts)), trunk_share=trunk_share)
+    scores = score_texts(table_of(spark, enumerate(scored)), model, block_bytes=3000)
+    assert model.count_contexts() == len(plain.retained) > len(set(model.tree.retained))
+    expected = dict(enumerate(map(plain.score, scored)))
+    assert lookup(scores, "doc_id", "score") == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_rare_context_is_retained_however_large_the_corpus_is(spark):
+    phrases = ["red big old fox runs", "shy big old fox sleeps"]
+    texts = [*phrases * 8, *["filler " * 10_000] * 100]
+    plain = PlainTree(texts, max_depth=4, min_count=8, min_divergence=0.01)
+    model = train_model(table_of(spark, enumerate(texts)))
+    found = lookup(score_texts(table_of(spark, enumerate(phrases)), model), "doc_id", "score")
+    assert ("red", "big", "old", "fox") in plain.retained
+    assert found == pytest.approx(dict(enumerate(map(plain.score, phrases))), abs=1e-6)
+
+
 def test_the_job_counts_and_scores_without_context_exactly(spark, mixed_dir, mixed_texts):
     tokens = [[*words_of(text, lower=True), END] for text in mixed_texts]
     held_out = [zlib.crc32(str(number).encode()) % 7 == 2 for number in range(len(tokens))]
@@ -117,11 +138,12 @@ def test_unseen_text_scores_better_than_its_shuffled_words(spark):
 
 def test_a_block_asks_each_question_once_however_many_shards_there_are(spark):
     texts = list(map(patterned_text, range(200)))
-    tree = train_model(table_of(spark, enumerate(texts))).tree
+    model = train_model(table_of(spark, enumerate(texts)))
 
     def questions(texts, shards):
         block = pa.table({"doc_id": range(len(texts)), "text": texts})
-        asked = language_model._questions(0, block, tree, language_model.Sharding(shards, {}))
+        sharding = language_model.Sharding(shards, {})
+        asked = next(language_model._questions(0, block, model.tree, sharding, model.branching))
         return list(zip(*packets.unpack(asked, "word", "state")[1:]))
 
     asked = questions(texts, 4)
