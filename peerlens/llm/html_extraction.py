@@ -5,25 +5,29 @@ syntactic differences between two programs") and folded into one *wrapper* tree.
 constant text are the host's template, and the others are slots. A page's main text is what it has
 in the slots of its main region.
 
-Wrappers merge like sums, so tasks fold their own pages first and only wrappers are shuffled.
+Wrappers merge like sums, so tasks fold their own pages first and only wrappers are shuffled. A
+wrapper that outgrows its task is written out whole. Spark adds up the counts of all nodes and texts
+by host and path, so each is judged on all pages of its host.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh64_intdigest
 
 from peerlens.llm.batches import Memo, from_rows
 from peerlens.llm.corpus import whole_text
 from peerlens.llm.page_outline import TEXT, Part, outline
-from peerlens.primitives.joins import salted_join
+from peerlens.primitives.joins import salted_join, splittable
 from peerlens.sources.scratch import materialise
 
 # A text is constant if the pages that have it outnumber the others by this many and this share.
@@ -39,20 +43,31 @@ DECLARED_SHARE = 0.2
 
 MAX_BROADCAST_BYTES = 16 << 20
 
-# A wrapper forgets its rarest nodes beyond this many. Text that has no node counts as varying.
-_WRAPPER_NODES = 512
+# A task writes a wrapper out, and starts another, when it has this many nodes more than twice its
+# largest page. It writes all of them out after so many hosts, or so many nodes of pages.
+_SPARE_NODES = 512
+_NODES_IN_HAND = 1 << 19
 _HOSTS_IN_HAND = 1024
 _MERGED_PARTITIONS = 256
 
 _WRAPPERS = "host string, wrapper string, pages long"
+_COUNTS = "host string, piece string, path long, digest long, depth int, pages long"
 
 # Pairs of aligned children: their two positions, and the alignment of their own children.
 Alignment = list[tuple[int, int, "Alignment"]]
 
 
+def _digest(text: str, seed: int = 0) -> int:
+    return xxh64_intdigest(text.encode(), seed) >> 1
+
+
 @dataclass(slots=True)
 class Slot:
-    """A node of a wrapper. ``digest`` and ``lead`` are a running majority vote on its text."""
+    """A node of a wrapper. ``texts`` counts a leaf's pages by the digest of their text.
+
+    ``digest`` and ``lead`` are a running majority vote that guides the alignment, until
+    :meth:`settle` replaces them by the exact result.
+    """
 
     label: str
     pages: int
@@ -61,21 +76,23 @@ class Slot:
     chars: int
     link_chars: int
     children: list[Slot] = field(default_factory=list)
+    texts: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def of_page(cls, part: Part) -> Slot:
         """The wrapper of a single page."""
         text, children = "\n".join(part.blocks), list(map(cls.of_page, part.children))
-        digest = xxh32_intdigest(text.encode())
-        return cls(part.label, 1, digest, 1, len(text), part.link_chars, children)
+        digest = _digest(text)
+        texts = {digest: 1} if part.label == TEXT else {}
+        return cls(part.label, 1, digest, 1, len(text), part.link_chars, children, texts)
 
     @classmethod
     def from_lists(cls, fields: list) -> Slot:
-        return cls(*fields[:-1], list(map(cls.from_lists, fields[-1])))
+        return cls(*fields[:6], list(map(cls.from_lists, fields[6])), dict(fields[7:]))
 
     def as_lists(self) -> list:
         own = [self.label, self.pages, self.digest, self.lead, self.chars, self.link_chars]
-        return [*own, [child.as_lists() for child in self.children]]
+        return [*own, [child.as_lists() for child in self.children], *self.texts.items()]
 
     @property
     def is_constant(self) -> bool:
@@ -87,11 +104,36 @@ class Slot:
             found += node.children
         return found
 
+    def paths(self) -> list[tuple[Slot, int, int]]:
+        """Every node, with a digest of the labels that lead to it and its depth."""
+        found = [(self, 0, 0)]
+        for node, path, depth in found:
+            found += [(child, _digest(child.label, path), depth + 1) for child in node.children]
+        return found
+
+    def keep(self, wanted: set[tuple[int, int | None]], path: int = 0) -> None:
+        """Keep the texts that are wanted by path and digest, and the nodes wanted by path alone."""
+        self.texts = {text: pages for text, pages in self.texts.items() if (path, text) in wanted}
+        children, self.children = self.children, []
+        for child in children:
+            if (below := _digest(child.label, path), None) in wanted:
+                child.keep(wanted, below)
+                self.children.append(child)
+
+    def settle(self) -> None:
+        """Give each node its commonest text, and by how many pages that outnumbers the others."""
+        for node in self.nodes():
+            node.digest = max(sorted(node.texts), key=node.texts.get, default=0)
+            node.lead = max(2 * node.texts.get(node.digest, 0) - node.pages, 0)
+            node.texts = {}
+
     def absorb(self, other: Slot, alignment: Alignment) -> None:
         """Add the pages of another wrapper. Its unmatched nodes are inserted where they stand."""
         self.pages += other.pages
         self.chars += other.chars
         self.link_chars += other.link_chars
+        for text, pages in other.texts.items():
+            self.texts[text] = self.texts.get(text, 0) + pages
         self.lead += other.lead if other.digest == self.digest else -other.lead
         if self.lead < 0:
             self.digest, self.lead = other.digest, -self.lead
@@ -103,6 +145,21 @@ class Slot:
         self.children = merged + other.children[others_done:] + self.children[own_done:]
 
 
+def _match_whole(first: Slot, second: Slot) -> tuple[float, Alignment] | None:
+    """The match of two trees of the same shape, in which all nodes pair up without a search."""
+    if first.label != second.label or len(first.children) != len(second.children):
+        return None
+    if first.label == TEXT:
+        return 1.25 if first.digest == second.digest else 1, []
+    score, alignment = 1, []
+    for i, pair in enumerate(zip(first.children, second.children)):
+        if not (match := _match_whole(*pair)):
+            return None
+        score += match[0]
+        alignment.append((i, i, match[1]))
+    return score, alignment
+
+
 def match_trees(first: Slot, second: Slot) -> tuple[float, Alignment]:
     """Simple tree matching: the most nodes that pair up, keeping parents and the order of siblings.
 
@@ -110,8 +167,8 @@ def match_trees(first: Slot, second: Slot) -> tuple[float, Alignment]:
     """
     if first.label != second.label:
         return 0, []
-    if first.label == TEXT:
-        return 1.25 if first.digest == second.digest else 1, []
+    if whole := _match_whole(first, second):
+        return whole
     row = [(0, [])] * (len(second.children) + 1)
     for i, left in enumerate(first.children):
         above, row = row, [(0, [])]
@@ -127,14 +184,8 @@ def match_trees(first: Slot, second: Slot) -> tuple[float, Alignment]:
 
 def _merge(wrapper: Slot | None, other: Slot) -> Slot:
     if wrapper is None:
-        wrapper = other
-    else:
-        wrapper.absorb(other, match_trees(wrapper, other)[1])
-    if len(nodes := wrapper.nodes()) > _WRAPPER_NODES:
-        common = sorted(nodes, key=lambda node: -node.pages)[:_WRAPPER_NODES]
-        staying = set(map(id, common))
-        for node in common:
-            node.children = [child for child in node.children if id(child) in staying]
+        return other
+    wrapper.absorb(other, match_trees(wrapper, other)[1])
     return wrapper
 
 
@@ -148,20 +199,65 @@ def _load(wrapper: str) -> Slot:
 
 
 def _fold_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
-    wrappers = {}
+    wrappers, largest, nodes = {}, {}, 0
     for host, html in rows:
-        wrappers[host] = _merge(wrappers.get(host), Slot.of_page(outline(html)))
-        if len(wrappers) >= _HOSTS_IN_HAND:
+        page = Slot.of_page(outline(html))
+        size = len(page.nodes())
+        nodes, largest[host] = nodes + size, max(largest.get(host, 0), size)
+        wrappers[host] = _merge(wrappers.get(host), page)
+        if len(wrappers[host].nodes()) > 2 * largest[host] + _SPARE_NODES:
+            yield from _as_rows([(host, wrappers.pop(host))])
+        if len(wrappers) >= _HOSTS_IN_HAND or nodes >= _NODES_IN_HAND:
             yield from _as_rows(wrappers.items())
-            wrappers = {}
+            wrappers, largest, nodes = {}, {}, 0
     yield from _as_rows(wrappers.items())
 
 
-def _fold_wrappers(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _count_nodes(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """A piece's pages for each path, with a null digest, and for each text on that path."""
+    for host, piece, wrapper in rows:
+        counts = Counter()
+        for node, path, depth in _load(wrapper).paths():
+            for digest, pages in [(None, node.pages), *node.texts.items()]:
+                counts[path, digest, depth] += pages
+        yield from ((host, piece, *key, pages) for key, pages in counts.items())
+
+
+def _keep_wanted(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for host, piece, wanted in rows:
+        wrapper = _load(piece)
+        wrapper.keep({(each["path"], each["digest"]) for each in wanted})
+        yield from _as_rows([(host, wrapper)])
+
+
+def _recurring(pieces: DataFrame) -> DataFrame:
+    """Pieces of wrappers, without what the counts over the whole host prove to be of no use.
+
+    Extraction uses a node only if it has half the pages of its parent, and so one in
+    ``2 ** depth`` of the host's. A node of a single page tells no more than that page does. A
+    constant text needs over half the pages of its node.
+    """
+    pieces = pieces.withColumn("piece", F.md5("wrapper"))
+    counts = from_rows(pieces.select("host", "piece", "wrapper"), _count_nodes, _COUNTS)
+    counts = counts.withColumn("node", F.struct("path", "digest"))
+    totals = counts.groupBy("host", "node", "depth").agg(F.sum("pages").alias("pages"))
+    hosts = pieces.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    halvings = F.col("depth") + F.col("node.digest").isNotNull().cast("int")
+    useful = totals.where(F.col("pages") > 1).join(splittable(hosts), "host")
+    useful = useful.where(F.col("pages") * F.pow(2, halvings) >= F.col("host_pages"))
+    wanted = counts.join(useful, ["host", "node"], "left_semi")
+    wanted = wanted.groupBy("host", "piece").agg(F.collect_set("node").alias("wanted"))
+    rows = pieces.join(wanted, ["host", "piece"]).select("host", "wrapper", "wanted")
+    return from_rows(rows, _keep_wanted, _WRAPPERS)
+
+
+def _fold_wrappers(rows: Iterator[tuple], is_last: bool) -> Iterator[tuple]:
     for host, parts in groupby(rows, itemgetter(0)):
         wrapper = None
         for _, part, _ in parts:
             wrapper = _merge(wrapper, _load(part))
+        if is_last:
+            wrapper.settle()
         yield from _as_rows([(host, wrapper)])
 
 
@@ -174,12 +270,12 @@ def host_of(url: Column | str) -> Column:
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host``'s ``wrapper`` as JSON, learnt from all its ``pages``, if it has several."""
     rows = pages.select(host_of("url").alias("host"), "html").dropna()
-    wrappers = from_rows(rows, _fold_pages, _WRAPPERS)
+    wrappers = _recurring(materialise(from_rows(rows, _fold_pages, _WRAPPERS), "wrapper-pieces"))
     neighbours = F.floor(F.spark_partition_id() / _MERGED_PARTITIONS)
-    for salt in (neighbours, F.lit(0)):
+    for salt, is_last in ((neighbours, False), (F.lit(0), True)):
         dealt = wrappers.withColumn("salt", salt).repartition("host", "salt").drop("salt")
         ordered = dealt.sortWithinPartitions("host", F.desc("pages"), "wrapper")
-        wrappers = from_rows(ordered, _fold_wrappers, _WRAPPERS)
+        wrappers = from_rows(ordered, partial(_fold_wrappers, is_last=is_last), _WRAPPERS)
     return wrappers.where(F.col("pages") > 1)
 
 

@@ -95,6 +95,40 @@ def test_constant_nodes_become_template(spark, monkeypatch, broadcast_bytes):
     assert texts == {seed: "\n".join(article(seed)) for seed in range(31)}
 
 
+def noticed_page(seed: int, before: str = "", notice: str = SLOGAN) -> tuple:
+    """A page with an unmarked notice deep inside its article."""
+    inside = f"{before}<h1>Headline {seed}</h1><p>Story {seed}<div><div><div>{notice}"
+    return seed, f"//news.example.com/{seed}", f"<article>{inside}</article>"
+
+
+def test_a_constant_node_after_a_large_table_becomes_template(spark):
+    cells = {seed: [f"cell {seed} {n}" for n in range(300 + seed % 2)] for seed in range(6)}
+    pages = [noticed_page(n, f"<table><td>{'<td>'.join(own)}</table>") for n, own in cells.items()]
+    articles = extract_articles(table_of(spark, pages, "pages").repartition(2))
+    expected = {n: "\n".join([*own, f"Headline {n}", f"Story {n}"]) for n, own in cells.items()}
+    assert lookup(articles, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize(("step", "partitions"), [(1, 1), (-1, 1), (1, 5)])
+def test_a_node_is_judged_on_all_pages_of_a_host_with_many_layouts(spark, step, partitions):
+    def boxes(seed):
+        names = ("".join(chr(97 + int(d)) for d in f"{seed:02}{n:03}") for n in range(300))
+        return "".join(f"<div class=x{name}>box</div>" for name in names)
+
+    pages = [noticed_page(seed, boxes(seed) * (seed < 5)) for seed in range(12)][::step]
+    articles = extract_articles(table_of(spark, pages, "pages").repartition(partitions))
+    expected = {n: "box\n" * 300 * (n < 5) + f"Headline {n}\nStory {n}" for n in range(12)}
+    assert lookup(articles, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("step", [1, -1])
+@pytest.mark.parametrize(("others", "is_template"), [(4, True), (6, False)])
+def test_the_vote_on_a_text_is_exact_in_any_order(spark, step, others, is_template):
+    pages = [noticed_page(n, notice=f"Note {n}" if n < others else SLOGAN) for n in range(20)]
+    articles = extract_articles(table_of(spark, pages[::step], "pages").coalesce(1))
+    assert (SLOGAN not in lookup(articles, "page_id", "text")[19]) == is_template
+
+
 def test_copies_of_an_article_are_not_taken_for_template(spark):
     def copies(host, first):
         page = "<article><h1>T</h1><p>same</article>"
