@@ -25,6 +25,18 @@ POSITIONS = "route long, word binary, state binary, older binary"
 BRANCHES = ", ".join(["route long", "contexts long", *(f"{name} binary" for name in _FIELDS)])
 
 
+def _sieve_bits(contexts: np.ndarray, width: int) -> np.ndarray:
+    """The bit of each context in a sieve's row of ``width`` bytes."""
+    return ((lengthened(contexts, 0) >> 32) * np.uint64(8 * width) >> 32).view(np.int64)
+
+
+def _may_exist(sieve: np.ndarray, shards: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The indices of the contexts whose bit is set in the row of their shard."""
+    bits = _sieve_bits(contexts, sieve.shape[1])
+    held = sieve.take(shards.astype(np.int64) * sieve.shape[1] + (bits >> 3))
+    return np.flatnonzero((held >> (bits.astype(np.uint8) & 7) & 1).view(bool))
+
+
 @dataclass(frozen=True)
 class Branching:
     """Deals positions to the shards of their branches, whose routes are ``-1 - shard``."""
@@ -33,25 +45,47 @@ class Branching:
     max_depth: int
 
     def pack(
-        self, tokens: Tokens, trunk: Tree, at: np.ndarray, forks: np.ndarray, wanted: np.ndarray
+        self,
+        tokens: Tokens,
+        trunk: Tree,
+        forks: np.ndarray,
+        wanted: np.ndarray | bool = True,
+        only: range | None = None,
     ) -> Iterator[pa.RecordBatch]:
-        """The ``wanted`` positions that reach past their forks. ``token`` indexes into ``at``."""
-        reach = np.minimum(tokens.places[at] + 1, self.max_depth) - trunk.depths[forks]
+        """The ``wanted`` positions that reach past their forks, into all or ``only`` some shards.
+
+        Once the trunk has a sieve, a position takes along only the words that can be of use.
+        """
+        depths = trunk.depths[forks]
+        reach = np.minimum(tokens.places + 1, self.max_depth) - depths
         chosen = np.flatnonzero(wanted & (reach > 0))
-        if not len(chosen):
-            return
-        first = at[chosen] - trunk.depths[forks[chosen]] - 1
+        first = chosen - depths[chosen] - 1
         heads = lengthened(trunk.contexts[forks[chosen]], tokens.words[tokens.codes[first]])
         shards = (heads % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        chosen, first, shards = chosen[order], first[order], shards[order]
         reach = reach[chosen]
+        if trunk.sieve is not None:
+            passed = _may_exist(trunk.sieve, shards, heads)
+            contexts, most, reach = heads[passed], reach, np.zeros_like(reach)
+            for depth in range(1, self.max_depth + 1):
+                reach[passed] = depth
+                further = np.flatnonzero(most[passed] > depth)
+                passed = passed[further]
+                words = tokens.words[tokens.codes[first[passed] - depth]]
+                contexts = lengthened(contexts[further], words)
+                further = _may_exist(trunk.sieve, shards[passed], contexts)
+                passed, contexts = passed[further], contexts[further]
+        only = range(self.shards) if only is None else only
+        sent = np.flatnonzero((reach > 0) & (shards >= only.start) & (shards < only.stop))
+        if not len(sent):
+            return
+        sent = sent[np.argsort(shards[sent], kind="stable")]
+        chosen, first, shards, reach = chosen[sent], first[sent], shards[sent], reach[sent]
 
         # A word of the trunk travels as its state, which takes fewer bytes than its hash.
         known = trunk.find(tokens.words)
         names = np.where(known < 0, tokens.words, known.astype(np.uint64))[tokens.codes]
         states = forks[chosen] * self.max_depth + reach - 1
-        routes, columns = packets.pack(shards, token=chosen, word=names[at[chosen]], state=states)
+        routes, columns = packets.pack(shards, token=chosen, word=names[chosen], state=states)
         offsets = np.cumsum(reach) - reach
         older = names[(first + offsets).repeat(reach) - np.arange(reach.sum())]
         columns["older"] = packets.to_column(older, offsets[run_starts(shards)])
@@ -85,6 +119,10 @@ class Positions:
     def _offsets(self) -> np.ndarray:
         return np.cumsum(self.reach) - self.reach
 
+    def shortest_states(self, tree: Tree) -> np.ndarray:
+        """For each position, the state of its branch's head, or -1 if the tree lacks that."""
+        return tree.find(lengthened(self.fork_contexts, self.older[self._offsets]))
+
     def lengthen(self, at: np.ndarray, parents: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
         """Like :meth:`Tokens.lengthen`, with depths counted from the fork."""
         possible = self.reach[at] >= depth
@@ -140,6 +178,13 @@ class Branches:
         tree = Tree(contexts.view(np.uint64), parents, depths, np.arange(len(contexts)))
         return cls(Counts.add_up(tree, *records), forks)
 
+    @staticmethod
+    def sieve_row(packet: pa.RecordBatch, width: int) -> bytes:
+        """``width`` bytes with a bit set for each context of a packed shard."""
+        bits = np.zeros(8 * width, bool)
+        bits[_sieve_bits(packets.from_column(packet["context"])[0], width)] = True
+        return np.packbits(bits, bitorder="little").tobytes()
+
     def pack(self, route: int) -> pa.RecordBatch:
         tree, records = self.counts.tree, self.counts.records()
         by_state = tree.contexts, tree.parents, tree.depths, self.forks
@@ -184,8 +229,5 @@ class Branches:
         found = np.flatnonzero(states != ROOT)
         events = self._complete.events_of(asked.words[found], states[found])
         events, event = np.unique(events, return_inverse=True)
-        own, whole = (
-            self._complete.probability(events, at_root=np.full(len(events), after_fork))
-            for after_fork in (0.0, 1.0)
-        )
-        return found, own[event], (whole - own)[event]
+        own, inherited = self._complete.terms(events)
+        return found, own[event], inherited[event]

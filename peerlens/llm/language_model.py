@@ -8,7 +8,11 @@ shards by the hash of a context. Both kinds are retained by the same test.
 
 To be scored, a block of texts asks the word shards once about each distinct pair of a word and a
 state of the trunk in it, however many shards there are. It also asks the branches about every
-position that may have a longer context, and combines the two answers.
+position that may have a longer context, and combines the two answers. A broadcast *sieve* of
+bounded size rules out most of the others; what it lets through wrongly costs only a question.
+
+Positions take several times the room of their text, so the branches are grown and the texts are
+scored in a few *waves*, each of which frees its shuffles before the next begins.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -34,12 +39,20 @@ from peerlens.llm.branches import BRANCHES, POSITIONS, Branches, Branching
 from peerlens.llm.corpus import texts
 from peerlens.llm.suffix_tree import ROOT, Counts, Tokens, Tree
 from peerlens.primitives.grouping import union_all
-from peerlens.sources.scratch import materialise
+from peerlens.sources.scratch import settle
 
 # A task handles the tokens of this much text at once, and a shard those of about twice as much.
 BLOCK_BYTES = 6 << 20
 MIN_SHARDS = 64
 
+# The most waves of either kind, and the blocks that are worth one.
+_GROWING_WAVES = 2
+_SCORING_WAVES = 4
+_WAVE_BLOCKS = 6
+
+_SIEVE_BITS_PER_CONTEXT = 12
+_MAX_SIEVE_BYTES = 32 << 20
+
 # The counts of a very common word are added up in steps, so many parts at a time.
 _MERGED_PARTS = 256
 
@@ -48,7 +61,7 @@ _LOG_UNIT = -(2.0**-32)
 
 _RECORD = ("word", "state", "value")
 _PACKETS = "route long, word binary, state binary, value binary"
-_SENDER = "block long, doc_ids array<long>, uses binary"
+_SENDER = "block long, doc_ids array<long>, lengths array<long>, uses binary"
 _QUESTIONS = f"{POSITIONS}, token binary, {_SENDER}"
 _TERMS = "token binary, own binary, inherited binary"
 _ANSWERS = f"route long, {_SENDER}, word_count binary, log binary, {_TERMS}"
@@ -115,13 +128,21 @@ class LanguageModel:
         return int(self.tree.totals[ROOT])
 
 
+def _count_blocks(rows: DataFrame, block_bytes: int) -> int:
+    return ceil((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
+
+
 def _in_full_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The texts, in no more partitions than they fill blocks, and the number of those blocks."""
     rows = texts(docs)
-    blocks = ceil((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
+    blocks = _count_blocks(rows, block_bytes)
     return rows.coalesce(blocks), blocks
 
 
+def _waves(blocks: int, most: int) -> int:
+    return min(ceil(blocks / _WAVE_BLOCKS), most)
+
+
 def _numbered_blocks(batches: Batches, block_bytes: int) -> Iterable[tuple[int, pa.Table]]:
     return enumerate(text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32)
 
@@ -162,7 +183,7 @@ def _candidates(
 
     reports = map_batches(rows, report, "context long, parent long, depth long, count long")
     sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
-    sums = materialise(sums, "contexts")
+    sums = settle(sums, "contexts")
     tokens = sums.agg(F.max("count")).first()[0] or 0
     least = max(min_count, trunk_share * tokens) - trunk_share / 2 * tokens
     found = sums.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow()
@@ -200,7 +221,7 @@ def _count_followers(
     shard, parts = F.col("route") % sharding.shards, sharding.parts
     while True:
         ordered = unmerged.repartition("route").sortWithinPartitions("route")
-        counts = materialise(_with_tree(ordered, tree, merge, _PACKETS), "followers")
+        counts = settle(_with_tree(ordered, tree, merge, _PACKETS), "followers")
         divided = [number for number, pieces in parts.items() if pieces > 1]
         merged.append(counts.where(~shard.isin(divided)))
         if not divided:
@@ -258,15 +279,14 @@ def _by_origin(portions: Batches) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 
 
 def _grow_branches(
-    rows: DataFrame, tree: Tree, branching: Branching, min_count: int, block_bytes: int
+    rows: DataFrame, tree: Tree, branching: Branching, only: range, min_count: int, block_bytes: int
 ) -> DataFrame:
-    """Every context beyond the trunk that precedes ``min_count`` tokens, with its followers."""
+    """Every context of some shards that precedes ``min_count`` tokens, with its followers."""
 
     def deal(batches: Batches, tree: Tree) -> Batches:
         for block in text_blocks(batches, block_bytes):
             tokens = Tokens(block["text"])
-            at, forks = np.arange(len(tokens)), tree.forks[tree.states_of(tokens)]
-            yield from branching.pack(tokens, tree, at, forks, np.ones(len(at), bool))
+            yield from branching.pack(tokens, tree, tree.forks[tree.states_of(tokens)], only=only)
 
     def grow(batches: Batches, tree: Tree) -> Batches:
         for route, portions in packets.groups(batches, "route", "state"):
@@ -276,7 +296,7 @@ def _grow_branches(
 
     dealt = _with_tree(rows, tree, deal, POSITIONS).repartition("route")
     grown = _with_tree(dealt.sortWithinPartitions("route"), tree, grow, BRANCHES)
-    return materialise(grown, "grown-branches")
+    return settle(grown, "grown-branches")
 
 
 def _test_branches(
@@ -307,7 +327,7 @@ def _test_branches(
     questions = _with_tree(grown, tree, ask, _FORK_QUESTIONS)
     answers = _with_tree(_routed(questions, counts, sharding), tree, answer, _FORK_ANSWERS)
     met = answers.unionByName(grown.withColumn("block", F.col("route")), allowMissingColumns=True)
-    return materialise(_with_tree(_returned(met, sharding), tree, prune, BRANCHES), "branches")
+    return settle(_with_tree(_returned(met, sharding), tree, prune, BRANCHES), "branches")
 
 
 def _has_branches(branches: DataFrame, tree: Tree) -> np.ndarray:
@@ -322,6 +342,22 @@ def _has_branches(branches: DataFrame, tree: Tree) -> np.ndarray:
     return np.bincount(forks["fork"].to_numpy(), minlength=len(tree)) > 0
 
 
+def _sieve(branches: DataFrame, shards: int) -> np.ndarray:
+    """The :attr:`Tree.sieve` of the branches. At its largest size it merely lets more through."""
+    contexts = branches.agg(F.sum("contexts")).first()[0] or 1
+    width = ceil(min(contexts * _SIEVE_BITS_PER_CONTEXT / 8, _MAX_SIEVE_BYTES) / shards)
+
+    def report(batches: Batches) -> Batches:
+        for route, (packet,) in packets.groups(batches, "route", "context"):
+            yield pa.record_batch({"route": [route], "bits": [Branches.sieve_row(packet, width)]})
+
+    sieve = np.zeros((shards, width), np.uint8)
+    rows = map_batches(branches.select("route", "context"), report, "route long, bits binary")
+    for route, bits in rows.collect():
+        sieve[-1 - route] = np.frombuffer(bits, np.uint8)
+    return sieve
+
+
 def train_model(
     docs: DataFrame,
     max_depth: int = 4,
@@ -352,11 +388,16 @@ def train_model(
     tree = replace(tree, forks=tree.longest_retained(in_trunk))
 
     branching = Branching(max(MIN_SHARDS, blocks), max_depth)
-    grown = _grow_branches(rows, tree, branching, min_count, block_bytes)
+    waves = _waves(blocks, _GROWING_WAVES)
+    bounds = pairwise(branching.shards * wave // waves for wave in range(waves + 1))
+    grown = union_all(
+        _grow_branches(rows, tree, branching, range(*own), min_count, block_bytes) for own in bounds
+    )
     branches = _test_branches(grown, tree, counts, sharding, min_divergence)
     stays = in_trunk & (divergence >= min_divergence) | _has_branches(branches, tree)
     tree = replace(tree, retained=tree.longest_retained(stays))
-    return LanguageModel(tree, sharding, counts, branching, branches)
+    sieve = _sieve(branches, branching.shards)
+    return LanguageModel(replace(tree, sieve=sieve), sharding, counts, branching, branches)
 
 
 def _questions(
@@ -364,26 +405,27 @@ def _questions(
 ) -> Batches:
     """A block's packets for the word shards, then those for the branches.
 
-    The first hold its distinct events, and ``uses`` tells each token's event and text.
+    The first hold its distinct events, and ``uses`` tells each token's event.
     """
     tokens = Tokens(block["text"])
     forks = tree.forks[tree.states_of(tokens)]
-    events = tokens.codes * len(tree) + tree.retained[forks]
-    at = np.argsort(events * len(block) + tokens.text_of)
-    events, text, forks = events[at], tokens.text_of[at], forks[at]
-    is_new = np.diff(events, prepend=-1) > 0
-    codes, states = np.divmod(events[is_new], len(tree))
+    events, uses = np.unique(tokens.codes * len(tree) + tree.retained[forks], return_inverse=True)
+    codes, states = np.divmod(events, len(tree))
     asked = sharding.pack(number, tokens.words[codes], states)
-    uses = (np.cumsum(is_new) - 1) * len(block) + text
-    _, packed = packets.pack(np.zeros(len(uses), bool), uses=uses)
-    sender = pa.record_batch({"doc_ids": _one_list(block["doc_id"]), **packed})
+    sender = pa.record_batch(
+        {
+            "doc_ids": _one_list(block["doc_id"]),
+            "lengths": _one_list(pa.chunked_array([np.bincount(tokens.text_of)])),
+            "uses": packets.to_column(uses.view(np.uint64), np.zeros(1, int)),
+        }
+    )
     # What the block needs to add up its answers makes the round trip in just one of its packets.
     is_bare = np.arange(len(asked)) != len(tokens) % len(asked)
     sender = sender.take(pa.array(np.zeros(len(asked), int), mask=is_bare))
     columns = [*asked.columns, np.full(len(asked), number), *sender.columns]
     yield pa.record_batch(columns, names=[*asked.column_names, "block", *sender.column_names])
     # A fork that isn't retained has no branches.
-    for asked in branching.pack(tokens, tree, at, forks, tree.retained[forks] == forks):
+    for asked in branching.pack(tokens, tree, forks, tree.retained[forks] == forks):
         yield _from_block(number, asked)
 
 
@@ -402,6 +444,15 @@ def _in_log_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / _LOG_UNIT).astype(np.uint64)
 
 
+def _term_codes(terms: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1 as one more than their logarithm in units; zero stays zero."""
+    return (_in_log_units(np.where(terms > 0, terms, 1).clip(max=1)) + 1) * (terms > 0)
+
+
+def _terms(codes: np.ndarray) -> np.ndarray:
+    return np.where(codes > 0, 10 ** ((codes - 1.0) * _LOG_UNIT), 0)
+
+
 def _answer(questions: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
     """For each event, in the order asked, the count of its word and its own log-probability."""
     row, words, states = packets.unpack(questions, "word", "state")
@@ -423,7 +474,7 @@ def _answer_branches(
     found, own, inherited = branches.predict(branching.unpack(questions, tree))
     if len(found):
         row, tokens = packets.unpack(questions, "token")
-        terms = {"own": own.view(np.uint64), "inherited": inherited.view(np.uint64)}
+        terms = {"own": _term_codes(own), "inherited": _term_codes(inherited)}
         rows, columns = packets.pack(row[found], token=tokens[found], **terms)
         address = {name: questions[name].take(rows) for name in ("route", "block")}
         yield pa.record_batch(address | columns)
@@ -453,20 +504,18 @@ def _answer_routes(batches: Batches, tree: Tree, branching: Branching) -> Batche
 def _block_scores(answers: pa.RecordBatch, longer: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
     """Add up by text a block's answers from the word shards, in order, and from the branches."""
     sender = answers.filter(answers["uses"].is_valid())
-    doc_ids, (_, uses) = sender["doc_ids"][0].values, packets.unpack(sender, "uses")
-    event, text = np.divmod(uses.view(np.int64), len(doc_ids))
+    doc_ids, lengths = sender["doc_ids"][0].values, sender["lengths"][0].values.to_numpy()
+    event = packets.from_column(sender["uses"])[0].view(np.int64)
     word_counts, logs = (packets.from_column(answers[name])[0] for name in ("word_count", "log"))
     base_logs = _in_log_units(tree.root_probability(word_counts))
     terms = [term[event] for term in (np.ones_like(logs), word_counts > 0, base_logs, logs)]
     if len(longer):
         (_, at), logs = packets.unpack(longer, "token"), terms[-1]
         own, inherited = (
-            packets.from_column(longer[name])[0].view(np.float64) for name in ("own", "inherited")
+            _terms(packets.from_column(longer[name])[0]) for name in ("own", "inherited")
         )
         logs[at] = _in_log_units((own + inherited * 10 ** (logs[at] * _LOG_UNIT)).clip(max=1))
-    sums = np.zeros((4, len(doc_ids)), np.int64)
-    for total, term in zip(sums, terms):
-        np.add.at(total, text, term.astype(np.int64))
+    sums = [np.add.reduceat(term.astype(np.int64), np.cumsum(lengths) - lengths) for term in terms]
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     return pa.record_batch([doc_ids, *sums], names=names)
 
@@ -476,6 +525,18 @@ def _total_blocks(batches: Batches, tree: Tree) -> Batches:
         yield _block_scores(*_by_origin(portions), tree)
 
 
+def _score_wave(rows: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
+    ask = partial(_ask, sharding=model.sharding, branching=model.branching, block_bytes=block_bytes)
+    questions = _with_tree(_repeatable(rows), model.tree, ask, _QUESTIONS)
+
+    tree = replace(model.tree, sieve=None)
+    with_branches = questions.unionByName(model.branches, allowMissingColumns=True)
+    routed = _routed(with_branches, model.counts, model.sharding)
+    answers = _with_tree(routed, tree, partial(_answer_routes, branching=model.branching), _ANSWERS)
+    sums = _with_tree(_returned(answers, model.sharding), tree, _total_blocks, _SCORES)
+    return settle(sums, "scores")
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The decimal logarithm of each whole text's probability, as ``score``.
 
@@ -484,15 +545,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     saw. A null or blank text is its end token alone. A model trained on nothing scores zero.
     Repeated rows are each scored, other columns are ignored, and an empty table gives no rows.
     """
-    rows = _repeatable(_in_full_blocks(docs, block_bytes)[0])
-    ask = partial(_ask, sharding=model.sharding, branching=model.branching, block_bytes=block_bytes)
-    questions = _with_tree(rows, model.tree, ask, _QUESTIONS)
-
-    with_branches = questions.unionByName(model.branches, allowMissingColumns=True)
-    routed = _routed(with_branches, model.counts, model.sharding)
-    answer = partial(_answer_routes, branching=model.branching)
-    answers = _with_tree(routed, model.tree, answer, _ANSWERS)
-
-    sums = _with_tree(_returned(answers, model.sharding), model.tree, _total_blocks, _SCORES)
+    rows = texts(docs)
+    blocks = _count_blocks(rows, block_bytes)
+    waves = _waves(blocks, _SCORING_WAVES)
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves))
+    parts = (rows.where(turn == wave).coalesce(ceil(blocks / waves)) for wave in range(waves))
+    sums = union_all(_score_wave(part, model, block_bytes) for part in parts)
     logs = {name: F.col(name) * _LOG_UNIT + 0.0 for name in ("base_score", "score")}
     return sums.withColumns(logs)

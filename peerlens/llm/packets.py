@@ -19,18 +19,52 @@ from peerlens.llm.batches import Batches, run_starts
 _SIZE_STEPS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 _PORTION_BYTES = 1 << 19
 
+# Numbers are coded in slices that fit the processor's cache, eight bytes of each at once.
+_SLICE = 1 << 15
+# The bits that move up, and how far, to turn 56 bits into eight bytes of seven.
+_SPREAD = [(0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1)]
+# By a number's size: the bits of its first eight bytes that say it goes on, and those that hold it.
+_GOES_ON = np.array([int.from_bytes(b"\x80" * min(size - 1, 8)) for size in range(11)], np.uint64)
+_HOLDS = np.array([int.from_bytes(b"\x7f" * min(size, 8)) for size in range(11)], np.uint64)
+_IN_USE = (np.arange(16) < np.arange(11)[:, None]).view(np.uint64)
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some numbers, and how many each takes."""
+    sizes = np.ones(len(values), np.uint8)
+    steps = _SIZE_STEPS[_SIZE_STEPS <= values.max(initial=0)]
+    for step in steps:
+        sizes += values >= step
+    low = values & (1 << 56) - 1
+    for bits, shift in _SPREAD:
+        low += (low & bits) * ((1 << shift) - 1)
+    coded = np.empty((len(values), 1 + (len(steps) > 7)), "<u8")
+    coded[:, 0] = low | _GOES_ON.take(sizes)
+    if len(steps) > 7:
+        coded[:, 1] = values >> 56 | values >> 63 << 8
+    in_use = _IN_USE[:, : coded.shape[1]].take(sizes, axis=0).view(bool)
+    return coded.view(np.uint8).ravel().compress(in_use.ravel()), sizes
+
+
+def _decode(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers that fill some bytes, given the last byte of each."""
+    sizes = np.diff(ends, prepend=-1)
+    places, padded = ends - sizes + 1, np.append(data, np.zeros(16, np.uint8))
+    eight_from = np.ndarray(len(data) + 8, "<u8", padded, strides=1)
+    values = eight_from[places] & _HOLDS.take(sizes)
+    for bits, shift in reversed(_SPREAD):
+        values -= (values >> shift & bits) * ((1 << shift) - 1)
+    if sizes.max() > 8:
+        values |= (padded.take(places + 8) * (sizes > 8)).astype(np.uint64) << 56
+    return values
+
 
 def to_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Unsigned integers as a binary column, with a new row at each of the ``starts``."""
-    sizes = np.searchsorted(_SIZE_STEPS, values, side="right") + 1
-    places = np.cumsum(sizes) - sizes
-    data = np.empty(sizes.sum(), np.uint8)
-    offsets = np.append(places[starts], len(data)).astype(np.int32)
-    while len(values):
-        goes_on = values > 127
-        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
+    slices = np.split(values, range(_SLICE, len(values), _SLICE))
+    data, sizes = map(np.concatenate, zip(*map(_encode, slices)))
+    lengths = np.add.reduceat(sizes, starts, dtype=np.int32)
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
@@ -41,12 +75,11 @@ def from_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
     ends = np.flatnonzero(data < 128)
-    values, unread, places = data[ends].astype(np.uint64), np.arange(len(ends)), ends - 1
-    # The byte before the first one is the very last, which always ends a number.
-    while len(longer := np.flatnonzero(data[places] > 127)):
-        unread, places = unread[longer], places[longer]
-        values[unread] = values[unread] << 7 | data[places] & 127
-        places -= 1
+    values, read = np.empty(len(ends), np.uint64), 0
+    for start in range(0, len(ends), _SLICE):
+        own = ends[start : start + _SLICE]
+        values[start : start + _SLICE] = _decode(data[read : own[-1] + 1], own - read)
+        read = own[-1] + 1
     return values, np.searchsorted(ends, offsets - offsets[0])
 
 

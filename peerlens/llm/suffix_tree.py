@@ -48,6 +48,10 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.codes)
 
+    def shortest_states(self, tree: Tree) -> np.ndarray:
+        """For each position, the state of the word before it, or -1 if the tree lacks that."""
+        return np.roll(tree.find(self.words)[self.codes], 1)
+
     def lengthen(self, at: np.ndarray, parents: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
         """Those of the positions that have a context of this depth, its parent and itself."""
         possible = self.places[at] >= depth - 1
@@ -56,14 +60,18 @@ class Tokens:
 
     def common_contexts(self, max_depth: int, share: float) -> Iterator[dict[str, np.ndarray]]:
         """The contexts of more than ``share`` of the positions, and their counts, by depth."""
-        at = np.arange(len(self))
-        parents = contexts = np.zeros(len(self), np.uint64)
+        at, codes = np.arange(len(self)), np.roll(self.codes, 1)
+        distinct, counts = np.zeros(1, np.uint64), np.array([len(self)])
         for depth in range(max_depth + 1):
-            if depth:
-                at, parents, contexts = self.lengthen(at, contexts, depth)
-            codes, distinct = pd.factorize(contexts)
-            counts, parent_of = np.bincount(codes), np.empty_like(distinct)
-            parent_of[codes] = parents
+            if depth == 1:
+                distinct, counts = self.words, np.bincount(codes)
+            parent_of = np.zeros_like(distinct)
+            if depth > 1:
+                stays = np.flatnonzero((counts > share * len(self))[codes])
+                at, parents, contexts = self.lengthen(at[stays], distinct[codes[stays]], depth)
+                codes, distinct = pd.factorize(contexts)
+                counts, parent_of = np.bincount(codes), np.empty_like(distinct)
+                parent_of[codes] = parents
             common = counts > share * len(self)
             yield {
                 "context": distinct[common].view(np.int64),
@@ -71,7 +79,6 @@ class Tokens:
                 "depth": np.full(common.sum(), depth),
                 "count": counts[common],
             }
-            at, contexts = at[common[codes]], contexts[common[codes]]
 
 
 @dataclass(frozen=True)
@@ -88,6 +95,8 @@ class Tree:
     discounts: np.ndarray | None = None
     # The longest suffix of each state that proved common enough for the trunk.
     forks: np.ndarray | None = None
+    # One row of bits per shard of the branches. A context whose bit is clear isn't in that shard.
+    sieve: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.contexts)
@@ -102,13 +111,15 @@ class Tree:
 
     def states_of(self, tokens: Tokens) -> np.ndarray:
         """For each position, the state of the longest suffix of what precedes it."""
-        states = np.full(len(tokens), ROOT)
-        at, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depths.max() + 1):
+        found = tokens.shortest_states(self)
+        states, at = np.maximum(found, ROOT), np.flatnonzero(found >= 0)
+        contexts = self.contexts[found[at]]
+        for depth in range(2, self.depths.max() + 1):
             at, _, contexts = tokens.lengthen(at, contexts, depth)
             found = self.find(contexts)
-            at, contexts = at[found >= 0], contexts[found >= 0]
-            states[at] = found[found >= 0]
+            known = np.flatnonzero(found >= 0)
+            at, contexts = at[known], contexts[known]
+            states[at] = found[known]
         return states
 
     def with_statistics(self, summary: np.ndarray) -> Tree:
@@ -214,6 +225,20 @@ class Counts:
             result[inner] = (own + inherited) / (tree.totals[states] - left_out)
         return result
 
+    def terms(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each :meth:`probability` as a part of its own, and the share it takes of the root's."""
+        tree, own, inherited = self.tree, np.zeros(len(events)), np.ones(len(events))
+        at = np.arange(len(events))
+        while len(at):
+            inner, shortened = self._shortened(events)
+            at, events = at[inner], events[inner]
+            states = events % len(tree)
+            share, discounts = inherited[at] / tree.totals[states], tree.discounts[states]
+            own[at] += share * np.maximum(self.count_of(events) - discounts, 0)
+            inherited[at] = share * discounts * tree.followers[states]
+            events = shortened
+        return own, inherited
+
     def summary(self) -> np.ndarray:
         """By state: the positions, the different followers, and those seen once and twice."""
         parts = [self.counts, self.counts > 0, self.counts == 1, self.counts == 2]

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import log2, log10
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 
 from peerlens.llm import jobs, language_model, packets
 from peerlens.llm.language_model import score_texts, train_model
@@ -151,6 +155,40 @@ def test_a_block_asks_each_question_once_however_many_shards_there_are(spark):
     assert questions(texts * 20, 10**7) == asked
 
 
+def test_a_block_does_not_ask_about_contexts_that_the_sieve_rules_out(spark):
+    model = train_model(table_of(spark, enumerate(map(patterned_text, range(200)))), trunk_share=1)
+    block = pa.table({"doc_id": [0], "text": [" ".join(f"new{n}" for n in range(5000))]})
+
+    def bytes_for_branches(tree):
+        _, *asked = language_model._questions(0, block, tree, model.sharding, model.branching)
+        return sum(batch.nbytes for batch in asked)
+
+    assert bytes_for_branches(model.tree) < bytes_for_branches(replace(model.tree, sieve=None)) / 4
+
+
+def test_training_and_scoring_leave_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        local = Path(SparkFiles.getRootDirectory()).parents[1]
+        return set(local.glob("blockmgr-*/*/shuffle_*.data"))
+
+    def large_files_left():
+        return [path for path in shuffle_files() - before if size_of(path) > 4000]
+
+    def size_of(path):
+        try:
+            return path.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    before, docs = shuffle_files(), table_of(spark, enumerate(map(patterned_text, range(200))))
+    scores = score_texts(docs, train_model(docs))
+    assert len(scores.collect()) == 200
+    deadline = time.monotonic() + 10
+    while large_files_left() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not large_files_left()
+
+
 def test_a_model_trained_on_nothing_scores_zero(spark):
     scores = score_texts(table_of(spark, [(1, "some words")]), train_model(table_of(spark, [])))
     assert tuple(scores.first()) == (1, 3, 0, 0.0, 0.0)
