@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.numbers import score
 from peerlens.functions.tallies import TALLY, pooled_mean, tallied
-from peerlens.limits import fits_broadcast
+from peerlens.limits import fits_broadcast, tasks_for
 from peerlens.operators.cards import rank_fields
 from peerlens.operators.insights import LEADERS, codes_by_place, notable_members
 from peerlens.operators.measures import dense_rank_of
@@ -24,6 +25,9 @@ from peerlens.star import Star
 
 _OPEN_YEARS = {"year_from": -(2**31), "year_to": 2**31 - 1}
 
+# One member in this many helps to set the bar that all must clear to be sorted for a list.
+_PACEMAKER_SHARE = 64
+
 
 def _filters(selections: DataFrame) -> DataFrame:
     """Each selection's ``scope`` and ``country_keys``, which are equal if they mean the same."""
@@ -40,41 +44,59 @@ def _numbered(filters: DataFrame, key: list[str], name: str) -> DataFrame:
     return materialise(filters.groupBy(*key).agg(F.min("selection_id").alias(name)), "filters")
 
 
-def _means(star: Star, scopes: DataFrame) -> DataFrame:
-    """The mean ``value`` of every member and of the focus country under every scope.
+def _packs(star: Star) -> DataFrame:
+    """The running tallies of the members and the focus country, by their indicator as ``key``.
 
-    A country's packs are brought together first, so its many means need no shuffle of their own.
-    For the scopes without an indicator filter, it has one more pack that pools all indicators.
+    For the scopes without an indicator filter, a country has one more pack that pools them all.
     """
     sums = {name: f"sum({name})" for name in TALLY}
     single, pooled = (pack(tallied(star.valued_rows), key, **sums) for key in (SERIES, SERIES[:1]))
-    packs = single.unionByName(pooled, allowMissingColumns=True).repartition("country_code")
-    packs = star.with_membership(packs.withColumns({name: running_sums(name) for name in TALLY}))
-    packs = packs.where(F.col("is_member") | star.is_focus)
-
+    packs = star.with_membership(single.unionByName(pooled, allowMissingColumns=True))
+    packs = packs.where(F.col("is_member") | star.is_focus).drop("filled_slots")
+    packs = materialise(packs.withColumns({name: running_sums(name) for name in TALLY}), "packs")
     # In a struct, the null that stands for all indicators is a key like any other.
-    packs = packs.withColumn("key", F.struct("indicator_code"))
-    probes = scopes.withColumn("indicator_code", F.explode("scope.indicator_keys")).select(
-        "scope_id", "scope.year_from", "scope.year_to", F.struct("indicator_code").alias("key")
+    return packs.withColumn("key", F.struct("indicator_code")).drop("indicator_code")
+
+
+def _probes(scoped: DataFrame, *columns: str) -> DataFrame:
+    """The rows' years and given columns, once for each ``key`` of their scope."""
+    return scoped.withColumn("indicator_code", F.explode("scope.indicator_keys")).select(
+        *columns, "scope.year_from", "scope.year_to", F.struct("indicator_code").alias("key")
     )
-    if fits_broadcast(star.spark, probes.count()):
-        probed = packs.join(F.broadcast(probes), "key")
-    else:
-        packs, probes = dealt_by(packs, probes, "country_code")
-        probed = packs.join(probes, ["key", "salt"])
+
+
+def _pooled(probed: DataFrame, *group: str) -> DataFrame:
+    """Each group's mean ``value`` over the years that its probes keep of their packs."""
     return (
         probed.withColumns({name: sum_between(name, "year_from", "year_to") for name in TALLY})
         .where(F.col("count") > 0)
-        .groupBy("scope_id", "country_code", "is_member")
+        .groupBy(*group)
         .agg(pooled_mean().alias("value"))
     )
 
 
-def _field(star: Star, scopes: DataFrame) -> DataFrame:
-    """The :func:`_means`, each beside the ``focus_value`` of its scope."""
-    focus = _means(star.where(star.is_focus), scopes)
-    focus = focus.select("scope_id", F.col("value").alias("focus_value"))
-    return _means(star, scopes).join(for_lookup(focus), "scope_id", "left")
+def _means(packs: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The mean ``value`` of every country of the packs under every scope.
+
+    A country's packs are brought together first, so its many means need no shuffle of their own.
+    The tasks are counted by the pairs of a pack and a probe, since those are what they hold.
+    """
+    spark, probes = packs.sparkSession, _probes(scopes, "scope_id")
+    met = probes.join(packs.groupBy("key").count(), "key", "left")
+    probe_count, pairs = met.agg(F.count("*"), F.sum("count")).first()
+    tasks = tasks_for(spark, pairs or 0)
+    if fits_broadcast(spark, probe_count):
+        probed = packs.repartition(tasks, "country_code").join(F.broadcast(probes), "key")
+    else:
+        packs, probes = dealt_by(packs, probes, "country_code")
+        probed = packs.join(probes, ["key", "salt"])
+    return _pooled(probed, "scope_id", "country_code", "is_member")
+
+
+def _focus_values(star: Star, packs: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The ``focus_value`` of every scope that has one, ready to be looked up."""
+    focus = _means(packs.where(star.is_focus), scopes)
+    return for_lookup(focus.select("scope_id", F.col("value").alias("focus_value")))
 
 
 def _ranks(field: DataFrame) -> DataFrame:
@@ -89,21 +111,43 @@ def selection_focus_rank(star: Star, selections: DataFrame) -> DataFrame:
     """The focus country's dense rank among all members, whatever the selection's countries."""
     filters = _filters(selections)
     scopes = _numbered(filters, ["scope"], "scope_id")
-    ranks = scopes.join(_ranks(_field(star, scopes)), "scope_id")
+    packs = _packs(star)
+    field = _means(packs, scopes).join(_focus_values(star, packs, scopes), "scope_id", "left")
+    ranks = scopes.join(_ranks(field), "scope_id")
     ranked = salted_join(filters, ranks, ["scope"], "left").fillna({"member_count": 0})
     return ranked.select("selection_id", "focus_value", "focus_rank", "member_count")
 
 
-def _entrants(members: DataFrame, views: DataFrame) -> DataFrame:
-    """The members' rows, once for each view whose country filter they pass."""
-    wanted = views.select(
-        "view_id", "scope_id", "direction", F.explode("country_keys").alias("wanted_country")
+def _named_entrants(packs: DataFrame, views: DataFrame) -> DataFrame:
+    """The means of the members that views name, which are looked up by country."""
+    entrant = ["view_id", "scope_id", "direction", "country_code"]
+    wanted = views.withColumn("country_code", F.explode("country_keys"))
+    probes = _probes(wanted.dropna(subset="country_code"), *entrant)
+    probed = salted_join(probes, packs.where("is_member"), ["country_code", "key"], "inner")
+    return _pooled(probed, *entrant)
+
+
+def _open_entrants(
+    star: Star, field: DataFrame, pacemakers: DataFrame, views: DataFrame, count: int
+) -> DataFrame:
+    """The members that may make a list of a view without a country filter.
+
+    ``pacemakers`` is any part of the field. Whoever trails ``count`` of them in both lists can't
+    make either, so the result is the same whichever they are.
+    """
+    unfiltered = views.where(F.exists("country_keys", lambda code: code.isNull()))
+    unfiltered = unfiltered.select("view_id", "scope_id", "direction")
+    lead, distance = score(F.col("value")), F.abs(F.col("value") - F.col("focus_value"))
+    early = pacemakers.where("is_member").join(for_lookup(unfiltered), "scope_id")
+    last = notable_members(star, early, count, ["view_id"]).where(F.col("place") == count)
+    bars = last.groupBy("view_id").agg(
+        F.max(F.when(F.col("subject") == LEADERS, lead)).alias("lead_bar"),
+        F.max(F.when(F.col("subject") != LEADERS, distance)).alias("distance_bar"),
     )
-    own_and_all = F.explode(F.array("country_code", F.lit(None)))
-    offers = members.withColumn("offered_country", own_and_all)
-    wanted = for_lookup(wanted.withColumnRenamed("scope_id", "wanted_scope"))
-    is_wanted = F.expr("scope_id = wanted_scope AND offered_country <=> wanted_country")
-    return offers.join(wanted, is_wanted)
+    barred = for_lookup(unfiltered.join(bars, "view_id", "left"))
+    may_lead = lead <= F.coalesce("lead_bar", lead)
+    may_resemble = distance <= F.coalesce("distance_bar", distance)
+    return field.where("is_member").join(barred, "scope_id").where(may_lead | may_resemble)
 
 
 def selection_ranking_insights(star: Star, selections: DataFrame, count: int = 3) -> DataFrame:
@@ -120,8 +164,17 @@ def selection_ranking_insights(star: Star, selections: DataFrame, count: int = 3
     views = _numbered(filters, view, "view_id").join(scopes, "scope")
     views = materialise(views.join(star.with_indicator(chosen, "direction"), "scope_id"), "views")
 
-    field, leads = _field(star, scopes), F.col("subject") == LEADERS
-    listed = notable_members(star, _entrants(field.where("is_member"), views), count, ["view_id"])
+    packs = _packs(star)
+    focus = _focus_values(star, packs, scopes)
+    sets_pace = F.pmod(F.xxhash64("country_code"), F.lit(_PACEMAKER_SHARE)) == 0
+    field, pacemakers = (
+        _means(part, scopes).join(focus, "scope_id", "left")
+        for part in (packs, packs.where(sets_pace))
+    )
+    by_name = _named_entrants(packs, views).join(focus, "scope_id", "left")
+    unnamed = _open_entrants(star, field, pacemakers, views, count).select(*by_name.columns)
+    listed = notable_members(star, by_name.unionByName(unnamed), count, ["view_id"])
+    leads = F.col("subject") == LEADERS
     lists = listed.groupBy("view_id").agg(
         codes_by_place(leads).alias("leader_codes"),
         F.when(F.bool_or(~leads), codes_by_place(~leads)).alias("similar_codes"),
