@@ -8,6 +8,7 @@ parallel, and then pass only one or two rows per block through a second window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +16,16 @@ from pyspark.sql.types import DecimalType
 
 from peerlens.functions.numbers import to_units
 from peerlens.functions.tallies import TALLY, mean_of, tally_of, tally_of_units
-from peerlens.limits import fits_window
+from peerlens.limits import fits_window, tasks_for
 from peerlens.schemas import VALUE
 from peerlens.sources.scratch import materialise
 
 # A block spans 2**21 consecutive decimal values, so it holds at most that many distinct ones.
 BLOCK_BITS = 21
 
-# The rows that a block of the usual length leaves in the sample that the pivots are drawn from.
-_SAMPLED_PER_BLOCK = 100
+# Many short blocks even out the tasks, and sort faster than a few long ones.
+_PIVOTS_PER_TASK = 64
+_MAX_PIVOTS = 20_000
 
 _AMOUNTS = [*TALLY, "rungs"]
 
@@ -97,90 +99,126 @@ def _running_totals(rungs: DataFrame, group: list[str], unit_bits: int) -> DataF
 
 
 def with_standing(
-    rows: DataFrame, group: Sequence[str], number: Column, largest_group: int
+    rows: DataFrame,
+    group: Sequence[str],
+    number: Column,
+    largest_group: int,
+    dense: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
-    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``. Groups are cut
-    into blocks at sampled pivots, and each block is ranked on its own. A table of at most three
-    rows per pivot then adds what lies outside. The sample only balances the tasks and can't change
-    the result. ``largest_group`` is a bound on the rows of any group; while that is small, nothing
-    needs to be cut.
+    ``rows_ahead + 1`` is SQL's ``RANK`` and ``values_ahead + 1`` its ``DENSE_RANK``; the latter
+    costs more, and is left out unless ``dense``. Groups are cut into :class:`Blocks`, and each
+    block is ranked on its own. A table of one row per block then adds what lies outside.
+    ``largest_group`` is a bound on the rows of any group; while that is small, nothing needs to be
+    cut. Cutting reads the rows several times, from a copy unless they are ``stored`` already.
     """
     if fits_window(rows.sparkSession, largest_group):
-        return _standing_by_window(rows, group, number)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = _cut_at_pivots(materialise(rows, "unranked"), group, number, tasks)
-    outside = F.broadcast(_surroundings(cut, group, number))
-
-    # Rows that equal a pivot all have one standing, so even a huge tie can go to any tasks.
-    anywhere = F.hash(*rows.columns, F.spark_partition_id())
-    in_turn = F.hash(*group).cast("long") + F.shiftright(F.coalesce("block", F.lit(0)), 1)
-    task = F.pmod(F.when(_is_pivot(), anywhere).otherwise(in_turn), F.lit(tasks)).cast("int")
-    dealt = cut.withColumn("task", task).repartitionById(tasks, "task")
-    local = _standing_by_window(dealt, ["block", "task", *group], number)
-
+        ranked = _standing_by_window(rows, group, number)
+        return ranked if dense else ranked.drop("values_ahead")
+    blocks = Blocks.cut(rows, group, number, stored)
+    outside = F.broadcast(_surroundings(blocks.rows, number, dense))
+    local = _standing_by_window(blocks.dealt(), blocks.keys, number)
     whole = {
         "ties": F.col("pivot_ties"),
         "rows_ahead": F.col("rows_before") + F.col("rows_ahead"),
-        "values_ahead": F.col("values_before") + F.col("values_ahead"),
+        **({"values_ahead": F.col("values_before") + F.col("values_ahead")} if dense else {}),
         "group_size": F.col("whole_size"),
         "group_mean": F.col("whole_mean"),
     }
-    return (
-        local.withColumn("part", F.struct("block", *group))
-        .join(outside, "part", "left")
-        .select(*rows.columns, *(F.coalesce(whole[name], name).alias(name) for name in whole))
+    return local.join(outside, "block", "left").select(
+        *rows.columns, *(F.coalesce(whole[name], name).alias(name) for name in whole)
     )
 
 
-def _is_pivot() -> Column:
+def is_pivot() -> Column:
+    """Whether a row of :class:`Blocks` lies in a block of equal numbers."""
     return F.col("block") % 2 == 1
 
 
-def _pivots(rows: DataFrame, group: Sequence[str], number: Column, tasks: int) -> DataFrame:
-    """The ascending ``pivots`` of each ``cut_group``. There are at most ``tasks`` in all."""
-    wanted = _SAMPLED_PER_BLOCK * tasks
-    sample = rows.select(F.struct(*group).alias("cut_group"), number.alias("number"))
-    sample = sample.sample(wanted / max(rows.count(), wanted), seed=0)
-    stretch = F.ntile(tasks).over(Window.orderBy("cut_group", "number"))
-    ends = sample.withColumn("stretch", stretch).groupBy("stretch")
-    ends = ends.agg(F.max(F.struct("cut_group", "number")).alias("end")).select("end.*")
-    pivots = ends.groupBy("cut_group").agg(F.sort_array(F.collect_set("number")).alias("pivots"))
-    # Fetched once, so that every task and every retry cuts at the same pivots.
-    return rows.sparkSession.createDataFrame(pivots.toArrow(), pivots.schema)
+@dataclass(frozen=True)
+class Blocks:
+    """Rows whose groups are cut at sampled pivots, which balance tasks but change no result.
 
-
-def _cut_at_pivots(rows: DataFrame, group: Sequence[str], number: Column, tasks: int) -> DataFrame:
-    """Add a ``block`` that ascends with the number, or null in a group without pivots.
-
-    Each pivot has an odd block to itself, so no tie reaches across blocks.
+    ``block`` ascends with the number within a group, and no two groups share one; ``first_block``
+    names the group. Each pivot has an odd block to itself, so no tie reaches across blocks. There
+    are at most three blocks per pivot. Both columns are negative in a group without pivots.
     """
-    pivots = F.broadcast(_pivots(rows, group, number, tasks))
-    joined = rows.join(pivots, F.struct(*group) == F.col("cut_group"), "left")
-    # A binary search for the number of smaller pivots.
-    joined, smaller = joined.withColumn("smaller", F.lit(0)), F.col("smaller")
-    for step in (1 << bit for bit in reversed(range(tasks.bit_length()))):
-        is_past = F.get("pivots", smaller + step - 1) < number
-        joined = joined.withColumn("smaller", F.when(is_past, smaller + step).otherwise(smaller))
-    block = 2 * smaller + F.when(F.get("pivots", smaller) == number, 1).otherwise(0)
-    return joined.select(*rows.columns, F.when(F.isnotnull("pivots"), block).alias("block"))
-
-
-def _surroundings(cut: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
-    """For each ``part`` of a group that was cut, what the other parts hold."""
-    rungs = cut.dropna(subset="block").groupBy("block", *group, number.alias("number")).count()
-    parts = rungs.groupBy("block", *group).agg(
+
+    rows: DataFrame
+    group: Sequence[str]
+    tasks: int
+
+    @classmethod
+    def cut(
+        cls, rows: DataFrame, group: Sequence[str], number: Column, stored: bool = False
+    ) -> Blocks:
+        """Cut a copy of the rows, or the rows themselves if they are ``stored`` already."""
+        spark, rows = rows.sparkSession, rows if stored else materialise(rows, "unranked")
+        size = rows.count()
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, size))
+        wanted = min(_PIVOTS_PER_TASK * tasks, _MAX_PIVOTS)
+        pivots, most = _pivots(rows.sample(wanted / max(size, wanted), seed=0), group, number)
+        joined = rows.join(F.broadcast(pivots), F.struct(*group) == F.col("cut_group"), "left")
+
+        # A binary search for the number of smaller pivots. A filter on ``block`` would be pushed
+        # through it and double in size at every step, so ``block`` is never null and never tested.
+        joined, smaller = joined.withColumn("smaller", F.lit(0)), F.col("smaller")
+        joined = joined.withColumn("sought", number)
+        for step in (1 << bit for bit in reversed(range(most.bit_length()))):
+            is_past = F.get("pivots", smaller + step - 1) < F.col("sought")
+            joined = joined.withColumn("smaller", smaller + F.when(is_past, step).otherwise(0))
+        on_pivot = F.when(F.get("pivots", smaller) == F.col("sought"), 1).otherwise(0)
+        first = F.coalesce("first_block", F.lit(-2))
+        columns = (first + 2 * smaller + on_pivot).alias("block"), first.alias("first_block")
+        return cls(joined.select(*rows.columns, *columns), group, tasks)
+
+    @property
+    def keys(self) -> list[str]:
+        """What to partition a window over the :meth:`dealt` rows by."""
+        return ["block", "task", *self.group]
+
+    def dealt(self) -> DataFrame:
+        """The rows with each block in one task. A pivot's may be huge, and goes to any tasks."""
+        rows = self.rows.drop("first_block")
+        anywhere = F.hash(*rows.columns, F.spark_partition_id())
+        in_turn = F.hash(*self.group).cast("long") + F.shiftright("block", 1)
+        task = F.pmod(F.when(is_pivot(), anywhere).otherwise(in_turn), F.lit(self.tasks))
+        return rows.withColumn("task", task.cast("int")).repartitionById(self.tasks, "task")
+
+
+def _pivots(sample: DataFrame, group: Sequence[str], number: Column) -> tuple[DataFrame, int]:
+    """Each ``cut_group`` with its ascending ``pivots`` and ``first_block``, and the most pivots."""
+    numbers = sample.select(F.struct(*group).alias("cut_group"), number.alias("number"))
+    pivots = numbers.dropna(subset="number").groupBy("cut_group")
+    pivots = pivots.agg(F.sort_array(F.collect_set("number")).alias("pivots"))
+    width = 2 * F.array_size("pivots") + 2
+    first = F.sum(width).over(Window.orderBy("cut_group")) - width
+    pivots = pivots.withColumn("first_block", first.cast("int"))
+    # Fetched once, so that every task and every retry cuts at the same pivots.
+    fetched = pivots.toArrow()
+    most = max(map(len, fetched["pivots"]), default=0)
+    return sample.sparkSession.createDataFrame(fetched, pivots.schema), most
+
+
+def _surroundings(cut: DataFrame, number: Column, dense: bool) -> DataFrame:
+    """For each ``block`` of a group that was cut, what the group's other blocks hold."""
+    rungs = cut.where(F.col("first_block") >= 0)
+    rungs = rungs.select("block", "first_block", number.alias("number"))
+    rungs = rungs.groupBy(*rungs.columns).count() if dense else rungs.withColumn("count", F.lit(1))
+    parts = rungs.groupBy("block").agg(
+        F.min("first_block").alias("first_block"),
         F.sum("count").alias("rows"),
         F.count("*").alias("values"),
         F.array(*map(F.sum, tally_of(F.col("number"), F.col("count")).values())).alias("tally"),
     )
-    so_far = Window.partitionBy(*group).orderBy("block")
+    so_far = Window.partitionBy("first_block").orderBy("block")
     everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tally = (F.sum(F.col("tally")[index]).over(everyone) for index in range(len(TALLY)))
     return parts.select(
-        F.struct("block", *group).alias("part"),
-        F.when(_is_pivot(), F.col("rows")).alias("pivot_ties"),
+        "block",
+        F.when(is_pivot(), F.col("rows")).alias("pivot_ties"),
         (F.sum("rows").over(so_far) - F.col("rows")).alias("rows_before"),
         (F.sum("values").over(so_far) - F.col("values")).alias("values_before"),
         F.sum("rows").over(everyone).alias("whole_size"),

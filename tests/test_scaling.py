@@ -83,3 +83,16 @@ def test_lists_sort_only_named_members_and_those_that_clear_a_bar(checked_plan):
     plan = checked_plan("selection_ranking_insights", {})
     assert "lead_bar" in plan
     assert "explode(array(country_code" not in plan
+
+
+def assert_ranked_in_one_pass(plan: str) -> None:
+    """Blocks are summed without a shuffle by value, and no filter repeats the pivot search."""
+    assert "windowspecdefinition(block" in plan
+    assert not re.search(r"hashpartitioning\(.*number#", plan)
+    assert not re.search(r"(Filter|Join) .*pivots#\d+\[", plan)
+
+
+def test_countries_are_ranked_straight_from_the_fact(checked_plan):
+    plan = checked_plan("country_rankings", LARGE_GROUPS)
+    assert_ranked_in_one_pass(plan)
+    assert "unranked" not in plan
