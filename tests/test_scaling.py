@@ -96,3 +96,8 @@ def test_countries_are_ranked_straight_from_the_fact(checked_plan):
     plan = checked_plan("country_rankings", LARGE_GROUPS)
     assert_ranked_in_one_pass(plan)
     assert "unranked" not in plan
+
+
+def test_the_means_of_selections_take_tasks_by_their_number(checked_plan):
+    plan = checked_plan("selection_focus_rank", {limits.TASK_ROWS: "40"})
+    assert max(sized_shuffles(plan)) >= 2 * len(CODES) // 40
