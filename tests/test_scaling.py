@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from peerlens import limits
 from peerlens.cli import jobs
+from peerlens.sources.warehouse import Table
 from tests.support import (
     HEADLINE_DIMENSION,
     assert_matches_sql,
@@ -101,3 +103,23 @@ def test_countries_are_ranked_straight_from_the_fact(checked_plan):
 def test_the_means_of_selections_take_tasks_by_their_number(checked_plan):
     plan = checked_plan("selection_focus_rank", {limits.TASK_ROWS: "40"})
     assert max(sized_shuffles(plan)) >= 2 * len(CODES) // 40
+
+
+@pytest.fixture
+def written_plans(monkeypatch, explained):
+    """The plan of the last write to each table."""
+    plans, save = {}, Table._save
+
+    def noted_save(table: Table, rows: DataFrame, *arguments) -> None:
+        with lock:
+            plans[table.name] = explained(rows)
+        save(table, rows, *arguments)
+
+    lock = Lock()
+    monkeypatch.setattr(Table, "_save", noted_save)
+    return plans
+
+
+def test_the_rank_report_is_ranked_in_one_pass(checked_plan, written_plans):
+    checked_plan("exploratory_reports", LARGE_GROUPS)
+    assert_ranked_in_one_pass(written_plans["reports/rank"])
