@@ -123,3 +123,9 @@ def written_plans(monkeypatch, explained):
 def test_the_rank_report_is_ranked_in_one_pass(checked_plan, written_plans):
     checked_plan("exploratory_reports", LARGE_GROUPS)
     assert_ranked_in_one_pass(written_plans["reports/rank"])
+
+
+def test_counting_the_views_neither_copies_the_fact_nor_sorts_it_for_a_join(checked_plan):
+    plan = checked_plan("publish_views", LARGE_GROUPS)
+    assert "unranked" not in plan
+    assert re.search(r"ShuffledHashJoin \[country_code", plan)
