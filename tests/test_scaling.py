@@ -129,3 +129,7 @@ def test_counting_the_views_neither_copies_the_fact_nor_sorts_it_for_a_join(chec
     plan = checked_plan("publish_views", LARGE_GROUPS)
     assert "unranked" not in plan
     assert re.search(r"ShuffledHashJoin \[country_code", plan)
+
+
+def test_peer_groups_are_ranked_in_one_pass(checked_plan):
+    assert_ranked_in_one_pass(checked_plan("peer_group_benchmark", LARGE_GROUPS))
