@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.limits import fits_window
 from peerlens.primitives.grouping import top_per_group
-from peerlens.primitives.joins import for_lookup, salted_join
-from peerlens.primitives.ordering import value_block, with_adjacent
+from peerlens.primitives.joins import for_lookup
+from peerlens.primitives.ordering import Blocks, is_pivot
 from peerlens.schemas import CELL, CROSS_SECTION
 from peerlens.star import Star
 
@@ -17,9 +19,11 @@ def _peer(code: str) -> Column:
     return F.struct(F.col(code).alias("code"), "value")
 
 
-def _candidates_by_window(values: DataFrame) -> tuple[DataFrame, list[Column]]:
+def _candidates_by_window(
+    values: DataFrame, group: Sequence[str] = tuple(CROSS_SECTION)
+) -> tuple[DataFrame, list[Column]]:
     """The row after each member's, and the first holder of the value in the row before it."""
-    line = Window.partitionBy(*CROSS_SECTION).orderBy("value", "country_code")
+    line = Window.partitionBy(*group).orderBy("value", "country_code")
     so_far = line.rowsBetween(Window.unboundedPreceding, -1)
     is_first_holder = ~F.lag("value").over(line).eqNullSafe(F.col("value"))
     first_holder = F.when(F.col("is_first_holder"), _peer("country_code"))
@@ -32,18 +36,38 @@ def _candidates_by_window(values: DataFrame) -> tuple[DataFrame, list[Column]]:
     return linked, [F.col("previous"), F.col("following")]
 
 
-def _candidates_by_blocks(values: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The first two holders of each member's value, and the first of the values next to it."""
-    level = ["value", *CROSS_SECTION]
-    levels = (
-        top_per_group(values, level, ["country_code"], 2)
+def _block_edges(cut: DataFrame) -> DataFrame:
+    """Per block, the first holders of the values ``below`` and ``above`` it.
+
+    A block of equal values also has its own ``first`` and ``second`` holder.
+    """
+    cut, value = cut.where(F.col("first_block") >= 0), F.col("value")
+    ends = cut.groupBy("block").agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    at_ends = cut.join(F.broadcast(ends), "block").where(F.expr("value IN (lowest, highest)"))
+    level = ["block", "first_block", "value"]
+    first, second = (F.min(F.when(F.col("place") == at, _peer("country_code"))) for at in (1, 2))
+    line = Window.partitionBy("first_block").orderBy("value")
+    return (
+        top_per_group(at_ends, level, ["country_code"], 2)
         .groupBy(*level)
-        .agg(F.min("country_code").alias("code"), F.max("country_code").alias("second_code"))
-        .withColumn("block", value_block(F.col("value")))
+        .agg(first.alias("first"), second.alias("second"))
+        .withColumns({"below": F.lag("first").over(line), "above": F.lead("first").over(line)})
+        .groupBy("block")
+        .agg(
+            F.min_by("below", value).alias("below"),
+            F.max_by("above", value).alias("above"),
+            *(F.when(is_pivot(), F.min(name)).alias(name) for name in ("first", "second")),
+        )
     )
-    levels = with_adjacent(levels, CROSS_SECTION, ["value"], ["code", "value"])
-    linked = salted_join(values, levels, level, "inner")
-    return linked, [F.col("previous"), F.col("following"), _peer("code"), _peer("second_code")]
+
+
+def _candidates_by_blocks(values: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The candidates within each member's block, completed by those at the block's edges."""
+    blocks = Blocks.cut(values, CROSS_SECTION, F.col("value"))
+    linked, (previous, following) = _candidates_by_window(blocks.dealt(), blocks.keys)
+    linked = linked.join(F.broadcast(_block_edges(blocks.rows)), "block", "left")
+    first = F.when(F.col("first.code") != F.col("country_code"), F.col("first"))
+    return linked, [F.coalesce(first, previous, "below"), F.coalesce("second", following, "above")]
 
 
 def nearest_peers(star: Star) -> DataFrame:

@@ -30,11 +30,6 @@ _MAX_PIVOTS = 20_000
 _AMOUNTS = [*TALLY, "rungs"]
 
 
-def value_block(number: Column) -> Column:
-    """The block of an indicator value. Blocks ascend with the values."""
-    return F.shiftright(to_units(number), BLOCK_BITS)
-
-
 def _units(number: Column, kind: DecimalType) -> Column:
     # The number is never null. Declaring that keeps joins from adding null tests to only some
     # of the branches that could share a shuffle.

@@ -133,3 +133,9 @@ def test_counting_the_views_neither_copies_the_fact_nor_sorts_it_for_a_join(chec
 
 def test_peer_groups_are_ranked_in_one_pass(checked_plan):
     assert_ranked_in_one_pass(checked_plan("peer_group_benchmark", LARGE_GROUPS))
+
+
+def test_nearest_peers_shuffle_the_values_once(checked_plan):
+    plan = checked_plan("nearest_peer_for_all", LARGE_GROUPS)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 1
