@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerlens.limits import table_buckets
+from peerlens.limits import table_buckets, tasks_for
 from peerlens.primitives.grouping import latest_per_key, union_all
 from peerlens.schemas import TEXT, extend
 from peerlens.sources.warehouse import Table, Warehouse
@@ -18,7 +19,9 @@ class UpsertTable:
     """A keyed table whose folder holds its current rows, partitioned by a hash of ``bucket_by``.
 
     A batch of changes reads and rewrites only the buckets that it touches. The number of buckets is
-    fixed when the table is first written, and a row's key must determine its ``bucket_by``.
+    fixed when the table is first written, and a row's key must determine its ``bucket_by``. A large
+    bucket is rewritten by several tasks. Rows that agree in ``spread_by``, a part of the key that
+    only few rows share, stay in one of them, where they compress well.
 
     Among the rows of a key, the greatest ``newest_by`` wins, and then the later write. With
     ``newest_by``, deletes are remembered in a second table, so an older change that arrives late
@@ -33,6 +36,7 @@ class UpsertTable:
         key: Sequence[str],
         newest_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
     ) -> None:
         self.schema, self.key, self.newest_by = schema, list(key), list(newest_by)
         bucketed = extend(schema, bucket=TEXT)
@@ -42,6 +46,7 @@ class UpsertTable:
         self._buckets = self.rows.last_label() or self.deleted.last_label()
         self._buckets = self._buckets or str(table_buckets(warehouse.spark))
         self._bucket_by = [F.col(name).cast(schema[name].dataType) for name in bucket_by or key]
+        self._spread_by = list(spread_by or key)
 
     @property
     def _bucket(self) -> Column:
@@ -81,9 +86,22 @@ class UpsertTable:
         marks = {"is_removed": F.lit(is_removed), "is_new": F.lit(False)}
         return table.read(buckets).withColumns(marks)
 
+    def _dealt(self, rows: DataFrame, bucket_rows: dict[str, int]) -> DataFrame:
+        """Lay the buckets end to end and cut them into equal tasks, each with whole keys."""
+        sizes = [bucket_rows.get(str(number), 0) for number in range(int(self._buckets))]
+        tasks, number = tasks_for(rows.sparkSession, sum(sizes)), F.col("bucket").cast("int")
+        size, end = (F.get(F.lit(list(figures)), number) for figures in (sizes, accumulate(sizes)))
+        place = end.cast("long") - 1 - F.pmod(F.hash(*self._spread_by), F.greatest(size, F.lit(1)))
+        task = (place * tasks / max(sum(sizes), 1)).cast("int")
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
+
     def _merge(self, table: Table, buckets: list[str], *changes: DataFrame) -> None:
+        """Stored rows take one shuffle, which serves both the merge and the write."""
         if buckets:
-            candidates = union_all([*changes, self._stored(table, buckets)])
-            winners = latest_per_key(candidates, self.key, [*self.newest_by, "is_new"])
-            current = winners.where(~F.col("is_removed")).hint("rebalance", "bucket")
-            table.replace_partitions(current, buckets, self._buckets)
+            arrived, stored = union_all(changes), self._stored(table, buckets)
+            sizes = dict(arrived.unionByName(stored).groupBy("bucket").count().collect())
+            order = [*self.newest_by, "is_new"]
+            candidates = latest_per_key(arrived, self.key, order).unionByName(stored)
+            dealt = self._dealt(candidates, sizes)
+            winners = latest_per_key(dealt, ["bucket", *self.key, "task"], order)
+            table.replace_partitions(winners.where(~F.col("is_removed")), buckets, self._buckets)

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Time
 
 from peerlens.operators import revisions
 from peerlens.operators.revisions import ACTIVITY_KEY, REVISION_ORDER
-from peerlens.primitives.cells import to_cells
+from peerlens.primitives.cells import cells_among, to_cells
 from peerlens.primitives.joins import among, salted_join
 from peerlens.schemas import CELL, SERIES, TEXT, VALUE, extend, schema_of
 from peerlens.sources.upserts import UpsertTable
@@ -89,7 +89,12 @@ class RevisionAlerts(TableSink):
         super().__init__(warehouse)
         self.percent = percent
         self.log = UpsertTable(
-            warehouse, f"{self.name}_log", KEYED_REVISIONS, [*CELL, "revision_id"], bucket_by=SERIES
+            warehouse,
+            f"{self.name}_log",
+            KEYED_REVISIONS,
+            [*CELL, "revision_id"],
+            bucket_by=SERIES,
+            spread_by=[*SERIES, "revision_id"],
         )
         unrevised = {name: F.lit(None) for name in (*REVISION_ORDER, "is_delete")}
         self.log.seed(to_cells(fact).withColumns(unrevised))
@@ -99,7 +104,10 @@ class RevisionAlerts(TableSink):
         arrived = revisions.usable(batch)
         self.log.upsert(arrived)
         touched = arrived.select(*CELL).distinct()
-        histories = salted_join(self.log.read(near=arrived), touched, CELL, "left_semi")
+        log, is_loaded = self.log.read(near=arrived), F.col("revision_id").isNull()
+        loaded = cells_among(log.where(is_loaded).select(*CELL, "value"), arrived)
+        revised = salted_join(log.where(~is_loaded), touched, CELL, "left_semi")
+        histories = revised.unionByName(loaded, allowMissingColumns=True)
         raised = self.alerts.read(near=arrived).select(
             "revision_id", F.col("old_value").alias("raised_from")
         )

@@ -139,3 +139,14 @@ def test_nearest_peers_shuffle_the_values_once(checked_plan):
     plan = checked_plan("nearest_peer_for_all", LARGE_GROUPS)
     assert "SortMergeJoin" not in plan
     assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def assert_merged_in_one_shuffle(plan: str) -> None:
+    """Only one shuffle lies between the union with the stored rows and the write."""
+    assert plan.split("Union")[0].count("Exchange") == 1
+
+
+def test_alerts_shuffle_the_log_once_and_look_up_loaded_cells_in_packs(checked_plan, written_plans):
+    checked_plan("stream_revision_alerts", SMALL_TASKS)
+    assert_merged_in_one_shuffle(written_plans["revision_alerts_log"])
+    assert "filled_slots" in written_plans["revision_alerts"]
