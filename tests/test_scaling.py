@@ -150,3 +150,7 @@ def test_alerts_shuffle_the_log_once_and_look_up_loaded_cells_in_packs(checked_p
     checked_plan("stream_revision_alerts", SMALL_TASKS)
     assert_merged_in_one_shuffle(written_plans["revision_alerts_log"])
     assert "filled_slots" in written_plans["revision_alerts"]
+
+
+def test_rank_movement_is_ranked_in_one_pass(checked_plan):
+    assert_ranked_in_one_pass(checked_plan("rank_movement", LARGE_GROUPS))
