@@ -154,3 +154,9 @@ def test_alerts_shuffle_the_log_once_and_look_up_loaded_cells_in_packs(checked_p
 
 def test_rank_movement_is_ranked_in_one_pass(checked_plan):
     assert_ranked_in_one_pass(checked_plan("rank_movement", LARGE_GROUPS))
+
+
+def test_dense_ranks_do_not_repeat_the_pivot_search_in_a_filter(checked_plan, written_plans):
+    checked_plan("ranking_page", LARGE_GROUPS)
+    assert "windowspecdefinition(block" in written_plans["ranking_page"]
+    assert not re.search(r"(Filter|Join) .*pivots#\d+\[", written_plans["ranking_page"])
