@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.primitives.cells import align, pack, unpack
+from peerlens.primitives.cells import align, by_series, pack, unpack
 from peerlens.primitives.grouping import latest_per_key
 from peerlens.primitives.joins import among
 from peerlens.primitives.ordering import with_adjacent, with_range_blocks
@@ -108,7 +108,7 @@ def yoy_changes(view: DataFrame, revisions: DataFrame) -> DataFrame:
         .when(~same, "update")
     )
     return (
-        unpack(revised_series.repartition(*SERIES))
+        unpack(by_series(revised_series, view.count()))
         .withColumn("new_value", value)
         .withColumn("new_yoy", F.col("new_value") - previous["new_value"])
         .withColumn("change_type", change_type)

@@ -134,7 +134,9 @@ def incremental_yoy_refresh(
     """Apply the revision feed to the stored year-over-year view, and return only what changed."""
     warehouse = Warehouse(spark, out_dir)
     unrevised = trends.yoy_change(read_star(spark, data_dir))
-    view = UpsertTable(warehouse, "yoy_change", unrevised.schema, CELL, bucket_by=SERIES)
+    view = UpsertTable(
+        warehouse, "yoy_change", unrevised.schema, CELL, bucket_by=SERIES, spread_by=SERIES
+    )
     view.seed(unrevised)
     feed = read_table(spark, data_dir, "value_revisions")
     stored = view.read(near=revisions.usable(feed))

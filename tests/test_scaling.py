@@ -160,3 +160,9 @@ def test_dense_ranks_do_not_repeat_the_pivot_search_in_a_filter(checked_plan, wr
     checked_plan("ranking_page", LARGE_GROUPS)
     assert "windowspecdefinition(block" in written_plans["ranking_page"]
     assert not re.search(r"(Filter|Join) .*pivots#\d+\[", written_plans["ranking_page"])
+
+
+def test_a_refresh_shuffles_the_stored_view_once_to_merge_it(checked_plan, written_plans):
+    checked_plan("incremental_yoy_refresh", {**SMALL_TASKS, limits.TABLE_BUCKETS: "1"})
+    assert_merged_in_one_shuffle(written_plans["yoy_change"])
+    assert min(sized_shuffles(written_plans["yoy_change_delta"])) >= FACT_ROWS // 400
