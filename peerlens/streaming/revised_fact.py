@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
-from peerlens.primitives.cells import to_cells
+from peerlens.primitives.cells import cells_among, to_cells
 from peerlens.primitives.grouping import stack
-from peerlens.primitives.joins import among
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, SERIES, VALUE, extend
 from peerlens.session import side_by_side
 from peerlens.sources.upserts import UpsertTable
@@ -31,7 +32,7 @@ _TALLIES = extend(
 
 def _cell_table(warehouse: Warehouse, name: str, cells: DataFrame) -> UpsertTable:
     """A table of cells that starts as the loaded ones. They have no time, so any revision wins."""
-    table = UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES)
+    table = UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES, SERIES)
     table.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
     return table
 
@@ -78,8 +79,8 @@ class FocusGap(TableSink):
         self.cells = _cell_table(warehouse, f"{self.name}_cells", to_cells(star.valued_rows))
         self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
         if not self.totals.exists():
-            loaded = star.with_membership(self.cells.read())
-            self._store_totals(self._tallies(loaded, F.lit(1)), label="seed")
+            loaded = replace(star, fact=self.cells.read().select(*FACT.names)).tallies
+            self._store_totals(loaded.withColumn("is_focus", star.is_focus), label="seed")
         gaps = self._gaps()
         self.gaps = warehouse.table(self.name, gaps.schema.toNullable())
         self.gaps.seed(gaps)
@@ -118,7 +119,7 @@ class FocusGap(TableSink):
 
     def _replacements(self, revisions: DataFrame) -> DataFrame:
         """Each touched cell's value before the batch, with ``sign`` -1, and after it, with 1."""
-        known = among(self.cells.read(near=revisions), revisions, CELL)
+        known = cells_among(self.cells.read(near=revisions), revisions)
         editions = {"known": known, "arrived": revisions.drop("is_delete")}
         edition = F.struct(*REVISION_ORDER, "value")
         before = F.max(F.when(F.col("source") == "known", edition))["value"]

@@ -166,3 +166,9 @@ def test_a_refresh_shuffles_the_stored_view_once_to_merge_it(checked_plan, writt
     checked_plan("incremental_yoy_refresh", {**SMALL_TASKS, limits.TABLE_BUCKETS: "1"})
     assert_merged_in_one_shuffle(written_plans["yoy_change"])
     assert min(sized_shuffles(written_plans["yoy_change_delta"])) >= FACT_ROWS // 400
+
+
+def test_the_focus_gap_finds_replaced_cells_in_packs(checked_plan, written_plans):
+    checked_plan("stream_focus_gap", SMALL_TASKS)
+    assert_merged_in_one_shuffle(written_plans["focus_gap_cells"])
+    assert "filled_slots" in written_plans["focus_gap_totals"]
