@@ -172,3 +172,8 @@ def test_the_focus_gap_finds_replaced_cells_in_packs(checked_plan, written_plans
     checked_plan("stream_focus_gap", SMALL_TASKS)
     assert_merged_in_one_shuffle(written_plans["focus_gap_cells"])
     assert "filled_slots" in written_plans["focus_gap_totals"]
+
+
+def test_trend_lines_take_tasks_by_the_rows_to_sort(checked_plan):
+    plan = checked_plan("trend_projection", SMALL_TASKS)
+    assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
