@@ -177,3 +177,7 @@ def test_the_focus_gap_finds_replaced_cells_in_packs(checked_plan, written_plans
 def test_trend_lines_take_tasks_by_the_rows_to_sort(checked_plan):
     plan = checked_plan("trend_projection", SMALL_TASKS)
     assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
+
+
+def test_both_ends_of_the_period_are_ranked_in_one_pass(checked_plan):
+    assert_ranked_in_one_pass(checked_plan("progress_vs_position", LARGE_GROUPS))
