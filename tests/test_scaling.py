@@ -181,3 +181,8 @@ def test_trend_lines_take_tasks_by_the_rows_to_sort(checked_plan):
 
 def test_both_ends_of_the_period_are_ranked_in_one_pass(checked_plan):
     assert_ranked_in_one_pass(checked_plan("progress_vs_position", LARGE_GROUPS))
+
+
+def test_the_trend_index_takes_tasks_by_the_rows_to_sort(checked_plan):
+    plan = checked_plan("trend_index", SMALL_TASKS)
+    assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
