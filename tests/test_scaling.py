@@ -191,3 +191,8 @@ def test_the_trend_index_takes_tasks_by_the_rows_to_sort(checked_plan):
 def test_the_biggest_shifts_take_tasks_by_the_rows_to_sort(checked_plan):
     plan = checked_plan("biggest_yoy_shifts", SMALL_TASKS)
     assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
+
+
+def test_streaks_take_tasks_by_the_rows_to_sort(checked_plan):
+    plan = checked_plan("improvement_consistency", SMALL_TASKS)
+    assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
