@@ -196,3 +196,8 @@ def test_the_biggest_shifts_take_tasks_by_the_rows_to_sort(checked_plan):
 def test_streaks_take_tasks_by_the_rows_to_sort(checked_plan):
     plan = checked_plan("improvement_consistency", SMALL_TASKS)
     assert min(sized_shuffles(plan)) >= FACT_ROWS // 400
+
+
+def test_revisions_shuffle_the_stored_fact_once(checked_plan, written_plans):
+    checked_plan("stream_revision_upsert", SMALL_TASKS)
+    assert_merged_in_one_shuffle(written_plans["revised_fact"])
