@@ -201,3 +201,8 @@ def test_streaks_take_tasks_by_the_rows_to_sort(checked_plan):
 def test_revisions_shuffle_the_stored_fact_once(checked_plan, written_plans):
     checked_plan("stream_revision_upsert", SMALL_TASKS)
     assert_merged_in_one_shuffle(written_plans["revised_fact"])
+
+
+def test_leaders_and_laggards_take_tasks_by_the_rows_of_both_sides(checked_plan):
+    plan = checked_plan("leaders_and_laggards", SMALL_TASKS)
+    assert min(sized_shuffles(plan)) >= 2 * FACT_ROWS // 400
