@@ -206,3 +206,7 @@ def test_revisions_shuffle_the_stored_fact_once(checked_plan, written_plans):
 def test_leaders_and_laggards_take_tasks_by_the_rows_of_both_sides(checked_plan):
     plan = checked_plan("leaders_and_laggards", SMALL_TASKS)
     assert min(sized_shuffles(plan)) >= 2 * FACT_ROWS // 400
+
+
+def test_the_scorecard_is_ranked_in_one_pass(checked_plan):
+    assert_ranked_in_one_pass(checked_plan("country_scorecard", LARGE_GROUPS))
