@@ -91,6 +91,34 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column, and where each row starts and the last one ends."""
+    _, offsets, data = column.buffers()
+    kind = np.dtype(np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32)
+    offsets = np.frombuffer(offsets, kind, len(column) + 1, kind.itemsize * column.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of non-negative integers by key. If a pair fits one integer, that sorts far faster."""
+    bits = int(values.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], values[order]
+    pairs = keys << bits
+    pairs |= values
+    pairs.sort()
+    return pairs >> bits, pairs & (1 << bits) - 1
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers, ascending, and each one's index in those."""
+    ordered, places = sorted_pairs(keys, np.arange(len(keys)))
+    is_first, index = np.append(True, ordered[1:] != ordered[:-1]), np.empty_like(places)
+    index[places] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), index
+
+
 class Memo(dict):
     """A function's results by argument, at most ``capacity`` of them.
 

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 
 from peerlens.llm import packets
-from peerlens.llm.batches import run_starts
+from peerlens.llm.batches import numbered, run_starts
 from peerlens.llm.suffix_tree import ROOT, Counts, Tokens, Tree, lengthened
 
 _FIELDS = ("word", "state", "value", "context", "parent", "depth", "fork")
@@ -56,13 +56,13 @@ class Branching:
 
         Once the trunk has a sieve, a position takes along only the words that can be of use.
         """
-        depths = trunk.depths[forks]
+        depths = trunk.depths.astype(np.int32).take(forks)
         reach = np.minimum(tokens.places + 1, self.max_depth) - depths
         chosen = np.flatnonzero(wanted & (reach > 0))
-        first = chosen - depths[chosen] - 1
-        heads = lengthened(trunk.contexts[forks[chosen]], tokens.words[tokens.codes[first]])
-        shards = (heads % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        reach = reach[chosen]
+        first = chosen - depths.take(chosen) - 1
+        heads = lengthened(trunk.contexts.take(forks.take(chosen)), tokens.hashes.take(first))
+        shards = (heads >> 32) * np.uint64(self.shards) >> 32
+        shards, reach = shards.astype(np.min_scalar_type(self.shards)), reach.take(chosen)
         if trunk.sieve is not None:
             passed = _may_exist(trunk.sieve, shards, heads)
             contexts, most, reach = heads[passed], reach, np.zeros_like(reach)
@@ -70,7 +70,7 @@ class Branching:
                 reach[passed] = depth
                 further = np.flatnonzero(most[passed] > depth)
                 passed = passed[further]
-                words = tokens.words[tokens.codes[first[passed] - depth]]
+                words = tokens.hashes.take(first.take(passed) - depth)
                 contexts = lengthened(contexts[further], words)
                 further = _may_exist(trunk.sieve, shards[passed], contexts)
                 passed, contexts = passed[further], contexts[further]
@@ -79,15 +79,15 @@ class Branching:
         if not len(sent):
             return
         sent = sent[np.argsort(shards[sent], kind="stable")]
-        chosen, first, shards, reach = chosen[sent], first[sent], shards[sent], reach[sent]
+        chosen, first, shards, reach = (own.take(sent) for own in (chosen, first, shards, reach))
 
         # A word of the trunk travels as its state, which takes fewer bytes than its hash.
-        known = trunk.find(tokens.words)
-        names = np.where(known < 0, tokens.words, known.astype(np.uint64))[tokens.codes]
-        states = forks[chosen] * self.max_depth + reach - 1
-        routes, columns = packets.pack(shards, token=chosen, word=names[chosen], state=states)
+        known = trunk.find(tokens.hashes)
+        names = np.where(known < 0, tokens.hashes, known.view(np.uint64))
+        states = forks.take(chosen) * self.max_depth + reach - 1
+        routes, columns = packets.pack(shards, token=chosen, word=names.take(chosen), state=states)
         offsets = np.cumsum(reach) - reach
-        older = names[(first + offsets).repeat(reach) - np.arange(reach.sum())]
+        older = names.take((first + offsets).repeat(reach) - np.arange(reach.sum()))
         columns["older"] = packets.to_column(older, offsets[run_starts(shards)])
         yield pa.record_batch({"route": -1 - routes.astype(np.int64), **columns})
 
@@ -176,7 +176,7 @@ class Branches:
     def unpack(cls, packet: pa.RecordBatch) -> Branches:
         _, *records, contexts, parents, depths, forks = packets.unpack(packet, *_FIELDS)
         tree = Tree(contexts.view(np.uint64), parents, depths, np.arange(len(contexts)))
-        return cls(Counts.add_up(tree, *records), forks)
+        return cls(Counts.listed(tree, *records), forks)
 
     @staticmethod
     def sieve_row(packet: pa.RecordBatch, width: int) -> bytes:
@@ -211,7 +211,7 @@ class Branches:
     def tested(self, trunk: Tree, answers: np.ndarray, min_divergence: float) -> Branches | None:
         """The contexts that pass, and their suffixes, given the answers to :meth:`questions`."""
         tree, at_root = self.counts.tree, np.ones(len(self._complete.events))
-        _, question = np.unique(self._fork_events(trunk), return_inverse=True)
+        _, question = numbered(self._fork_events(trunk))
         at_root[self._complete.states != ROOT] = answers[question]
         retained = tree.longest_retained(self._complete.divergence(at_root)[0] >= min_divergence)
         kept, numbers = np.unique(retained, return_inverse=True)
@@ -228,6 +228,6 @@ class Branches:
         states = self.counts.tree.states_of(asked)
         found = np.flatnonzero(states != ROOT)
         events = self._complete.events_of(asked.words[found], states[found])
-        events, event = np.unique(events, return_inverse=True)
+        events, event = numbered(events)
         own, inherited = self._complete.terms(events)
         return found, own[event], inherited[event]

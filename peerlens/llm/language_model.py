@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerlens.llm import packets
-from peerlens.llm.batches import Batches, map_batches, run_starts, text_blocks
+from peerlens.llm.batches import Batches, map_batches, numbered, run_starts, text_blocks
 from peerlens.llm.branches import BRANCHES, POSITIONS, Branches, Branching
 from peerlens.llm.corpus import texts
 from peerlens.llm.suffix_tree import ROOT, Counts, Tokens, Tree
@@ -205,8 +205,9 @@ def _count_followers(
     def count(batches: Batches, tree: Tree) -> Batches:
         for number, block in _numbered_blocks(batches, block_bytes):
             tokens = Tokens(block["text"])
-            events = tokens.codes * len(tree) + tree.states_of(tokens)
-            counts = Counts(tree, tokens.words, *np.unique(events, return_counts=True))
+            words, codes = tokens.vocabulary()
+            events = codes * len(tree) + tree.states_of(tokens)
+            counts = Counts(tree, words, *np.unique(events, return_counts=True))
             yield sharding.pack(number, *counts.records())
 
     def merge(batches: Batches, tree: Tree) -> Batches:
@@ -234,7 +235,7 @@ def _count_followers(
 
 def _shard_counts(packet: pa.RecordBatch, tree: Tree) -> Counts:
     _, words, states, counts = packets.unpack(packet, *_RECORD)
-    return Counts.add_up(tree, words, tree.retained[states], counts).under_all_suffixes()
+    return Counts.listed(tree, words, tree.retained[states], counts).under_all_suffixes()
 
 
 def _sum_by_state(
@@ -409,13 +410,14 @@ def _questions(
     """
     tokens = Tokens(block["text"])
     forks = tree.forks[tree.states_of(tokens)]
-    events, uses = np.unique(tokens.codes * len(tree) + tree.retained[forks], return_inverse=True)
-    codes, states = np.divmod(events, len(tree))
-    asked = sharding.pack(number, tokens.words[codes], states)
+    words, codes = tokens.vocabulary()
+    events, uses = numbered(codes * len(tree) + tree.retained.take(forks))
+    codes = events // len(tree)
+    asked = sharding.pack(number, words.take(codes), events - codes * len(tree))
     sender = pa.record_batch(
         {
             "doc_ids": _one_list(block["doc_id"]),
-            "lengths": _one_list(pa.chunked_array([np.bincount(tokens.text_of)])),
+            "lengths": _one_list(pa.chunked_array([tokens.lengths])),
             "uses": packets.to_column(uses.view(np.uint64), np.zeros(1, int)),
         }
     )

@@ -3,6 +3,9 @@
 A Spark row per token would be many times the size of the text. Records that go to the same place
 therefore share one row, a *packet*, with each field as a binary column of variable-length integers.
 Whole batches of packets are packed and unpacked at once, so small packets cost no more per record.
+
+A number is one *lead* byte and a *tail* of 0, 1, 2, 4 or 8 bytes. A field holds all its leads and
+then the tails of each width together, so each of these *sections* is read as one plain array.
 """
 
 from __future__ import annotations
@@ -14,73 +17,65 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from peerlens.llm.batches import Batches, run_starts
+from peerlens.llm.batches import Batches, bytes_of, run_starts
 
-_SIZE_STEPS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 _PORTION_BYTES = 1 << 19
 
-# Numbers are coded in slices that fit the processor's cache, eight bytes of each at once.
-_SLICE = 1 << 15
-# The bits that move up, and how far, to turn 56 bits into eight bytes of seven.
-_SPREAD = [(0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1)]
-# By a number's size: the bits of its first eight bytes that say it goes on, and those that hold it.
-_GOES_ON = np.array([int.from_bytes(b"\x80" * min(size - 1, 8)) for size in range(11)], np.uint64)
-_HOLDS = np.array([int.from_bytes(b"\x7f" * min(size, 8)) for size in range(11)], np.uint64)
-_IN_USE = (np.arange(16) < np.arange(11)[:, None]).view(np.uint64)
-
-
-def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some numbers, and how many each takes."""
-    sizes = np.ones(len(values), np.uint8)
-    steps = _SIZE_STEPS[_SIZE_STEPS <= values.max(initial=0)]
-    for step in steps:
-        sizes += values >= step
-    low = values & (1 << 56) - 1
-    for bits, shift in _SPREAD:
-        low += (low & bits) * ((1 << shift) - 1)
-    coded = np.empty((len(values), 1 + (len(steps) > 7)), "<u8")
-    coded[:, 0] = low | _GOES_ON.take(sizes)
-    if len(steps) > 7:
-        coded[:, 1] = values >> 56 | values >> 63 << 8
-    in_use = _IN_USE[:, : coded.shape[1]].take(sizes, axis=0).view(bool)
-    return coded.view(np.uint8).ravel().compress(in_use.ravel()), sizes
-
-
-def _decode(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers that fill some bytes, given the last byte of each."""
-    sizes = np.diff(ends, prepend=-1)
-    places, padded = ends - sizes + 1, np.append(data, np.zeros(16, np.uint8))
-    eight_from = np.ndarray(len(data) + 8, "<u8", padded, strides=1)
-    values = eight_from[places] & _HOLDS.take(sizes)
-    for bits, shift in reversed(_SPREAD):
-        values -= (values >> shift & bits) * ((1 << shift) - 1)
-    if sizes.max() > 8:
-        values |= (padded.take(places + 8) * (sizes > 8)).astype(np.uint64) << 56
-    return values
+# Each type of tail, and the leads that announce it. A lead's place among them gives the high bits.
+_TAILS = [
+    (np.dtype("<u1"), range(128, 208)),
+    (np.dtype("<u2"), range(208, 224)),
+    (np.dtype("<u4"), range(224, 255)),
+    (np.dtype("<u8"), range(255, 256)),
+]
+# A field begins with the sizes of all its sections but the last.
+_SIZE = np.dtype("<i4")
+_HEADER_BYTES = len(_TAILS) * _SIZE.itemsize
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of an array as a binary column, with a row between every two ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def to_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Unsigned integers as a binary column, with a new row at each of the ``starts``."""
-    slices = np.split(values, range(_SLICE, len(values), _SLICE))
-    data, sizes = map(np.concatenate, zip(*map(_encode, slices)))
-    lengths = np.add.reduceat(sizes, starts, dtype=np.int32)
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    bounds, leads = np.append(starts, len(values)), values.astype(np.uint8)
+    sections, is_left = [(leads, bounds)], values >= _TAILS[0][1].start
+    for kind, own in _TAILS:
+        bits = 8 * kind.itemsize
+        is_larger = values > (len(own) << bits) - 1
+        at, is_left = np.flatnonzero(is_left ^ is_larger), is_larger
+        numbers = values.take(at)
+        leads[at] = (numbers >> bits).astype(np.uint8) + own.start
+        sections.append((numbers.astype(kind, copy=False), np.searchsorted(at, bounds)))
+    sizes = np.column_stack([np.diff(cuts) * part.itemsize for part, cuts in sections[:-1]])
+    header = sizes.astype(_SIZE).ravel(), np.arange(len(bounds)) * len(_TAILS)
+    return pc.binary_join_element_wise(*(_cut(*part) for part in (header, *sections)), b"")
 
 
 def from_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The integers of a binary column, and where each row starts and the last one ends."""
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
-    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-    ends = np.flatnonzero(data < 128)
-    values, read = np.empty(len(ends), np.uint64), 0
-    for start in range(0, len(ends), _SLICE):
-        own = ends[start : start + _SLICE]
-        values[start : start + _SLICE] = _decode(data[read : own[-1] + 1], own - read)
-        read = own[-1] + 1
-    return values, np.searchsorted(ends, offsets - offsets[0])
+    data, offsets = bytes_of(column)
+    starts = offsets[:-1, None]
+    sizes = data[starts + np.arange(_HEADER_BYTES)].view(_SIZE)
+    cuts = np.hstack([starts, np.full_like(starts, _HEADER_BYTES), sizes]).cumsum(axis=1)
+    pieces, width = _cut(data, np.append(cuts, len(data))), cuts.shape[1]
+    leads, *tails = (
+        bytes_of(pieces.take(np.arange(section, cuts.size, width)))[0]
+        for section in range(1, width)
+    )
+    values = leads.astype(np.uint64)
+    for (kind, own), tail in zip(_TAILS, tails):
+        if len(tail):
+            high = leads - np.uint8(own.start)
+            at, numbers = np.flatnonzero(high < len(own)), tail.view(kind)
+            if len(own) > 1:
+                numbers = high.take(at).astype(np.uint64) << 8 * kind.itemsize | numbers
+            values[at] = numbers
+    return values, np.append(0, np.cumsum(sizes[:, 0]))
 
 
 def pack(routes: np.ndarray, **fields: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
@@ -101,7 +96,7 @@ def unpack(packets: pa.RecordBatch, *fields: str) -> list[np.ndarray]:
     steps, bounds = from_column(packets[fields[0]])
     row = np.arange(len(packets)).repeat(np.diff(bounds))
     sums, starts = np.cumsum(steps), bounds[:-1]
-    first = sums - (sums[starts] - steps[starts])[row]
+    first = sums - (sums[starts] - steps[starts]).repeat(np.diff(bounds))
     return [row, first, *(from_column(packets[name])[0].view(np.int64) for name in fields[1:])]
 
 

@@ -17,14 +17,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from peerlens.llm.batches import run_starts
+from peerlens.llm.batches import bytes_of, run_starts, sorted_pairs
 
 ROOT = 0
 
+# Words up to this many bytes are hashed together, in slices that fit the processor's cache.
+_SHORT_WORD = 32
+_SLICE = 1 << 15
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 def lengthened(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The contexts that have these words before their parents."""
-    return (parents ^ parents >> 31) * np.uint64(0x9E3779B97F4A7C15) + words
+    contexts = parents >> 31
+    contexts ^= parents
+    contexts *= np.uint64(0x9E3779B97F4A7C15)
+    contexts += words
+    return contexts
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, which is one to one and lets every bit reach all others."""
+    numbers = (numbers ^ numbers >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> 27) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> 31
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hashes of words, eight bytes at a time. The data must go on for eight more bytes."""
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    seeds = _scrambled(np.arange(1, _SHORT_WORD + 2, dtype=np.uint64))
+    hashes, at = seeds.take(sizes, mode="clip"), slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        piece = eight_from[starts[at] + done] & _FIRST_BYTES.take(sizes[at] - done, mode="clip")
+        hashes[at] = _scrambled(hashes[at] ^ piece)
+        at = np.flatnonzero(sizes > done + 8)
+    text, spans = data.data, zip(starts[at].tolist(), sizes[at].tolist())
+    long_words = (text[start : start + size] for start, size in spans)
+    hashes[at] = np.fromiter(map(xxh64_intdigest, long_words), np.uint64, len(at))
+    return hashes
 
 
 class Tokens:
@@ -34,37 +65,47 @@ class Tokens:
     """
 
     def __init__(self, texts: pa.ChunkedArray) -> None:
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.combine_chunks()))
-        ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
-        split = pc.ascii_split_whitespace(ended)
-        encoded = split.flatten().cast(pa.binary()).dictionary_encode()
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
-        self.words, ranks = np.unique(hashes, return_inverse=True)
-        self.codes = ranks[encoded.indices.to_numpy()]
-        self.text_of = pc.list_parent_indices(split).to_numpy()
-        self.places = np.arange(len(self.codes)) - split.offsets.to_numpy()[self.text_of]
+        lowered = pc.ascii_lower(texts.combine_chunks())
+        data, bounds = bytes_of(pc.binary_join_element_wise(lowered, "", " "))
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        padded = np.append(data, np.zeros(8, np.uint8))
+        parts = np.split(edges, range(2 * _SLICE, len(edges), 2 * _SLICE))
+        hashes = [_word_hashes(padded, own[::2], own[1::2] - own[::2]) for own in parts]
+        words_before = np.searchsorted(edges, bounds) // 2
+        end = _word_hashes(padded, *np.zeros((2, 1), int))
+        self.hashes = np.insert(np.concatenate(hashes), words_before[1:], end)
+        self.lengths = np.diff(words_before) + 1
+        self.places = np.arange(len(self), dtype=np.int32)
+        self.places -= self.places[np.cumsum(self.lengths) - self.lengths].repeat(self.lengths)
 
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.hashes)
+
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct words, ascending, and each token's index among them."""
+        codes, words = pd.factorize(self.hashes, size_hint=_SLICE)
+        words, ranks = np.unique(words, return_inverse=True)
+        return words, ranks.take(codes)
 
     def shortest_states(self, tree: Tree) -> np.ndarray:
         """For each position, the state of the word before it, or -1 if the tree lacks that."""
-        return np.roll(tree.find(self.words)[self.codes], 1)
+        return np.roll(tree.find(self.hashes), 1)
 
     def lengthen(self, at: np.ndarray, parents: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
         """Those of the positions that have a context of this depth, its parent and itself."""
-        possible = self.places[at] >= depth - 1
+        possible = self.places.take(at) >= depth - 1
         at, parents = at[possible], parents[possible]
-        return at, parents, lengthened(parents, self.words[self.codes[at - depth]])
+        return at, parents, lengthened(parents, self.hashes.take(at - depth))
 
     def common_contexts(self, max_depth: int, share: float) -> Iterator[dict[str, np.ndarray]]:
         """The contexts of more than ``share`` of the positions, and their counts, by depth."""
-        at, codes = np.arange(len(self)), np.roll(self.codes, 1)
+        at = np.arange(len(self))
         distinct, counts = np.zeros(1, np.uint64), np.array([len(self)])
         for depth in range(max_depth + 1):
             if depth == 1:
-                distinct, counts = self.words, np.bincount(codes)
+                codes, distinct = pd.factorize(np.roll(self.hashes, 1), size_hint=_SLICE)
+                counts = np.bincount(codes)
             parent_of = np.zeros_like(distinct)
             if depth > 1:
                 stays = np.flatnonzero((counts > share * len(self))[codes])
@@ -162,17 +203,30 @@ class Counts:
         events = index.repeat(np.diff(starts, append=len(words))) * len(tree) + states
         return cls._summed(tree, distinct, events, counts)
 
+    @classmethod
+    def listed(
+        cls, tree: Tree, words: np.ndarray, states: np.ndarray, counts: np.ndarray
+    ) -> Counts:
+        """Records as they are, which must be in the order that :meth:`records` gave them."""
+        is_first = np.append(True, words[1:] != words[:-1])
+        events = (np.cumsum(is_first) - 1) * len(tree) + states
+        return cls(tree, words.compress(is_first), events, counts)
+
     @classmethod
     def _summed(
         cls, tree: Tree, words: np.ndarray, events: np.ndarray, counts: np.ndarray
     ) -> Counts:
-        order = np.argsort(events)
-        starts = run_starts(events[order])
-        return cls(tree, words, events[order[starts]], np.add.reduceat(counts[order], starts))
+        events, counts = sorted_pairs(events, counts)
+        ends = np.flatnonzero(np.append(events[1:] != events[:-1], True))
+        return cls(tree, words, events.take(ends), np.diff(np.cumsum(counts).take(ends), prepend=0))
+
+    def _states_in(self, events: np.ndarray) -> np.ndarray:
+        # NumPy divides by one number several times faster than it takes remainders.
+        return events - events // len(self.tree) * len(self.tree)
 
-    @property
+    @cached_property
     def states(self) -> np.ndarray:
-        return self.events % len(self.tree)
+        return self._states_in(self.events)
 
     def records(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words, states and counts, as :meth:`add_up` takes them."""
@@ -180,9 +234,9 @@ class Counts:
 
     def _shortened(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which events lie below the root, and the same words after those states' parents."""
-        states = events % len(self.tree)
+        states = self._states_in(events)
         inner = np.flatnonzero(states != ROOT)
-        return inner, (events - states + self.tree.parents[states])[inner]
+        return inner, (events - states + self.tree.parents.take(states)).take(inner)
 
     def under_all_suffixes(self) -> Counts:
         """From counts under each position's longest state, those under every suffix of it."""
@@ -193,15 +247,18 @@ class Counts:
             counts.append(counts[-1][inner])
         return self._summed(self.tree, self.words, np.concatenate(events), np.concatenate(counts))
 
+    @cached_property
+    def _word_index(self) -> pd.Index:
+        return pd.Index(self.words)
+
     def events_of(self, words: np.ndarray, states: np.ndarray | int) -> np.ndarray:
         """The events of any words; those that were never seen share an index past the last."""
-        index = np.searchsorted(self.words, words)
-        is_seen = self.words.take(index, mode="clip") == words
-        return np.where(is_seen, index, len(self.words)) * len(self.tree) + states
+        index = self._word_index.get_indexer(words)
+        return np.where(index < 0, len(self.words), index) * len(self.tree) + states
 
     def count_of(self, events: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(self.events, events).clip(max=len(self.events) - 1)
-        return np.where(self.events[found] == events, self.counts[found], 0)
+        found = np.searchsorted(self.events[:-1], events)
+        return self.counts.take(found) * (self.events.take(found) == events)
 
     def probability(
         self, events: np.ndarray, left_out: int = 0, at_root: np.ndarray | None = None
@@ -212,7 +269,7 @@ class Counts:
         Any other state takes its discount off every count, and spreads what that frees as its
         parent does.
         """
-        tree, states = self.tree, events % len(self.tree)
+        tree, states = self.tree, self._states_in(events)
         counts = self.count_of(events) - left_out
         result = tree.root_probability(counts, left_out) if at_root is None else at_root.copy()
         inner, shortened = self._shortened(events)
@@ -232,7 +289,7 @@ class Counts:
         while len(at):
             inner, shortened = self._shortened(events)
             at, events = at[inner], events[inner]
-            states = events % len(tree)
+            states = self._states_in(events)
             share, discounts = inherited[at] / tree.totals[states], tree.discounts[states]
             own[at] += share * np.maximum(self.count_of(events) - discounts, 0)
             inherited[at] = share * discounts * tree.followers[states]
@@ -256,4 +313,4 @@ class Counts:
         at_root = None if at_root is None else at_root[testable]
         after_parent = self.probability(self._shortened(events)[1], 1, at_root)
         ratios = self.probability(events, 1, at_root) / after_parent
-        return np.bincount(events % len(self.tree), shares * np.log2(ratios), len(self.tree))[None]
+        return np.bincount(self._states_in(events), shares * np.log2(ratios), len(self.tree))[None]

@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import SparkFiles
 
-from peerlens.llm import jobs, language_model, packets
+from peerlens.llm import batches, jobs, language_model, packets, suffix_tree
 from peerlens.llm.language_model import score_texts, train_model
 from tests.llm.support import ODD_TEXTS, table_of, words_of
 from tests.support import LIKE_A_CLUSTER, lookup, session_settings
@@ -208,3 +208,37 @@ def test_packets_give_back_their_records(records):
         row, *fields = packets.unpack(pa.record_batch(columns)[skipped:], "word", "value")
         found = zip(addresses[skipped:][row].tolist(), *(field.tolist() for field in fields))
         assert list(found) == sorted(each for each in records if each[0] >= addresses[skipped])
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    # Made-up words of every length, which differ only in their last character.
+    words = ["x" * size + last for size in range(42) for last in ("a", "A", "b", "\0", "\x1f", "é")]
+    texts = [" ".join(words), "", " \t\r\n", "\x0b\x0c".join(reversed(words)) + " "]
+    hashed, digest = [], suffix_tree.xxh64_intdigest
+
+    def noted_digest(word):
+        hashed.append(len(word))
+        return digest(word)
+
+    monkeypatch.setattr(suffix_tree, "xxh64_intdigest", noted_digest)
+    tokens = suffix_tree.Tokens(pa.chunked_array([texts[:1], texts[1:]]))
+    assert min(hashed) > 32
+    plain = [[*words_of(text, lower=True), END] for text in texts]
+    spelt = [token for own in plain for token in own]
+    pairs = set(zip(spelt, tokens.hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(spelt)) == len(set(tokens.hashes.tolist()))
+    assert tokens.places.tolist() == [place for own in plain for place in range(len(own))]
+
+
+def test_numbers_at_the_edge_of_every_width_survive_a_packet():
+    edges = [1, 128, 80 << 8, 16 << 16, 31 << 32, 1 << 63, 2**64 - 2]
+    values = np.array([edge + step for edge in edges for step in (-1, 0, 1)], np.uint64)
+    found, bounds = packets.from_column(packets.to_column(values, np.array([0, 4, 11])))
+    assert found.tolist() == values.tolist()
+    assert bounds.tolist() == [0, 4, 11, len(values)]
+
+
+@pytest.mark.parametrize("large", [9, 2**62])
+def test_keys_are_numbered_whether_or_not_they_leave_room_for_their_place(large):
+    distinct, index = batches.numbered(np.array([large, 0, 5, large, 0]))
+    assert (distinct.tolist(), index.tolist()) == ([0, 5, large], [2, 0, 1, 2, 0])
