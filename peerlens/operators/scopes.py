@@ -99,12 +99,15 @@ def _focus_values(star: Star, packs: DataFrame, scopes: DataFrame) -> DataFrame:
     return for_lookup(focus.select("scope_id", F.col("value").alias("focus_value")))
 
 
-def _ranks(field: DataFrame) -> DataFrame:
+def _ranks(field: DataFrame, focus_values: DataFrame) -> DataFrame:
+    """Each scope's focus rank. The focus value is left out while the smaller ones are counted."""
     focus, of_member = F.col("focus_value"), F.when(F.col("is_member"), F.col("value"))
-    return field.groupBy("scope_id", "focus_value").agg(
-        F.when(focus.isNotNull(), dense_rank_of(focus, of_member)).alias("focus_rank"),
+    counts = field.groupBy("scope_id").agg(
+        dense_rank_of(focus, of_member).alias("focus_rank"),
         F.count(of_member).alias("member_count"),
     )
+    ranks = counts.join(focus_values, "scope_id", "left")
+    return ranks.withColumn("focus_rank", F.when(focus.isNotNull(), F.col("focus_rank")))
 
 
 def selection_focus_rank(star: Star, selections: DataFrame) -> DataFrame:
@@ -112,8 +115,9 @@ def selection_focus_rank(star: Star, selections: DataFrame) -> DataFrame:
     filters = _filters(selections)
     scopes = _numbered(filters, ["scope"], "scope_id")
     packs = _packs(star)
-    field = _means(packs, scopes).join(_focus_values(star, packs, scopes), "scope_id", "left")
-    ranks = scopes.join(_ranks(field), "scope_id")
+    focus = _focus_values(star, packs, scopes)
+    field = _means(packs, scopes).join(focus, "scope_id", "left")
+    ranks = scopes.join(_ranks(field, focus), "scope_id")
     ranked = salted_join(filters, ranks, ["scope"], "left").fillna({"member_count": 0})
     return ranked.select("selection_id", "focus_value", "focus_rank", "member_count")
 
@@ -180,7 +184,7 @@ def selection_ranking_insights(star: Star, selections: DataFrame, count: int = 3
         F.when(F.bool_or(~leads), codes_by_place(~leads)).alias("similar_codes"),
         F.avg(F.when(leads, F.col("value"))).cast(MEAN).cast("double").alias("leaders_mean"),
     )
-    findings = views.join(_ranks(field), "scope_id", "left").join(lists, "view_id", "left")
+    findings = views.join(_ranks(field, focus), "scope_id", "left").join(lists, "view_id", "left")
     return salted_join(filters, findings, view, "inner").select(
         "selection_id",
         *named(rank_fields()),

@@ -210,3 +210,9 @@ def test_leaders_and_laggards_take_tasks_by_the_rows_of_both_sides(checked_plan)
 
 def test_the_scorecard_is_ranked_in_one_pass(checked_plan):
     assert_ranked_in_one_pass(checked_plan("country_scorecard", LARGE_GROUPS))
+
+
+def test_smaller_values_are_counted_without_carrying_the_focus_value(checked_plan):
+    plan = checked_plan("selection_focus_rank", {})
+    assert "hashpartitioning(scope_id" in plan
+    assert not re.search(r"hashpartitioning\(.*focus_value#", plan)
