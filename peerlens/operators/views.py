@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.limits import fits_window
 from peerlens.operators import gaps, loading, rankings, trends
 from peerlens.primitives.cells import pack, unpack
 from peerlens.schemas import CROSS_SECTION, SERIES
@@ -32,7 +31,10 @@ def register(star: Star) -> list[str]:
 
 
 def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The change, rank and gap listings over whole cells, each with the order to show it in."""
+    """The change, rank and gap listings over whole cells, each with the order to show it in.
+
+    The partitions of each listing are ranges of its order.
+    """
 
     def listing(rows: DataFrame, result: str) -> DataFrame:
         figure = F.col(result).cast("decimal(13,3)")
@@ -42,14 +44,12 @@ def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
     packs = pack(star.keyed_rows)
     cells = unpack(packs)
     changes = trends.with_yoy_change(unpack(packs.repartitionByRange(*SERIES)))
-    in_windows = fits_window(star.spark, star.largest_cross_section)
-    field = cells.repartitionByRange(*CROSS_SECTION) if in_windows else cells
-    ranks = rankings.rank_countries(star, field)
+    ranks = rankings.rank_countries(star, cells, listed_by="country_code")
     focus_gaps = gaps.focus_gap_to_aggregate(replace(star, fact=cells)).withColumns(
         {"country_code": F.lit(star.study.focus), "value": F.col("focus_value")}
     )
     return {
         "yoy": (listing(changes, "yoy_change"), [*SERIES, "year"]),
         "rank": (listing(ranks, "rank_in_eu"), [*CROSS_SECTION, "result", "country_code"]),
-        "gap": (listing(focus_gaps, "gap"), CROSS_SECTION),
+        "gap": (listing(focus_gaps, "gap").repartitionByRange(*CROSS_SECTION), CROSS_SECTION),
     }

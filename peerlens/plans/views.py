@@ -93,7 +93,7 @@ def exploratory_reports(
     warehouse = Warehouse(spark, out_dir)
     reports = views.validation_reports(read_star(spark, data_dir, study))
     writes = [
-        partial(write_sorted_report, warehouse, f"reports/{name}", rows, order)
+        partial(write_sorted_report, warehouse, f"reports/{name}", rows, order, in_ranges=True)
         for name, (rows, order) in reports.items()
     ]
     return stack(dict(zip(reports, side_by_side(spark, *writes))), "report")

@@ -100,6 +100,7 @@ def with_standing(
     largest_group: int,
     dense: bool = True,
     stored: bool = False,
+    listed_by: str | None = None,
 ) -> DataFrame:
     """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
@@ -108,13 +109,18 @@ def with_standing(
     block is ranked on its own. A table of one row per block then adds what lies outside.
     ``largest_group`` is a bound on the rows of any group; while that is small, nothing needs to be
     cut. Cutting reads the rows several times, from a copy unless they are ``stored`` already.
+
+    With ``listed_by``, the result's partitions are ranges of the group, the number and that
+    column, so that listing the rows in this order takes no further shuffle.
     """
     if fits_window(rows.sparkSession, largest_group):
-        ranked = _standing_by_window(rows, group, number)
+        dealt = rows.repartitionByRange(*group) if listed_by else rows
+        ranked = _standing_by_window(dealt, group, number)
         return ranked if dense else ranked.drop("values_ahead")
     blocks = Blocks.cut(rows, group, number, stored)
     outside = F.broadcast(_surroundings(blocks.rows, number, dense))
-    local = _standing_by_window(blocks.dealt(), blocks.keys, number)
+    dealt, keys = blocks.in_ranges(listed_by) if listed_by else (blocks.dealt(), blocks.keys)
+    local = _standing_by_window(dealt, keys, number)
     whole = {
         "ties": F.col("pivot_ties"),
         "rows_ahead": F.col("rows_before") + F.col("rows_ahead"),
@@ -182,6 +188,15 @@ class Blocks:
         task = F.pmod(F.when(is_pivot(), anywhere).otherwise(in_turn), F.lit(self.tasks))
         return rows.withColumn("task", task.cast("int")).repartitionById(self.tasks, "task")
 
+    def in_ranges(self, tie_break: str) -> tuple[DataFrame, list[str]]:
+        """Like :meth:`dealt` and :attr:`keys`, but tasks take groups and blocks in their order.
+
+        A pivot's block is divided by ranges of the ``tie_break`` column.
+        """
+        rows = self.rows.drop("first_block").withColumn("tie", F.when(is_pivot(), F.col(tie_break)))
+        ranges = rows.repartitionByRange(self.tasks, *self.group, "block", "tie")
+        return ranges, ["block", *self.group, "tie"]
+
 
 def _pivots(sample: DataFrame, group: Sequence[str], number: Column) -> tuple[DataFrame, int]:
     """Each ``cut_group`` with its ascending ``pivots`` and ``first_block``, and the most pivots."""

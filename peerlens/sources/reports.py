@@ -12,15 +12,16 @@ from peerlens.sources.warehouse import Warehouse
 
 
 def write_sorted_report(
-    warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str]
+    warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str], in_ranges: bool = False
 ) -> DataFrame:
     """Write rows in order and return them as written, numbered from 1 in ``line_no``.
 
     Spark sorts by ranges and numbers the files in that order. A line's number is thus its place
-    in its file plus the lines of the files before, a running sum over one row per file.
+    in its file plus the lines of the files before, a running sum over one row per file. Rows whose
+    partitions are ``in_ranges`` of the order already are only sorted where they lie.
     """
     table = warehouse.table(name, rows.schema.toNullable())
-    table.write(rows.orderBy(*order))
+    table.write(rows.sortWithinPartitions(*order) if in_ranges else rows.orderBy(*order))
     files = warehouse.spark.read.schema(table.schema).parquet(table.path)
     lines = files.select("*", "_metadata.file_name", "_metadata.row_index")
 

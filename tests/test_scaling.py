@@ -216,3 +216,34 @@ def test_smaller_values_are_counted_without_carrying_the_focus_value(checked_pla
     plan = checked_plan("selection_focus_rank", {})
     assert "hashpartitioning(scope_id" in plan
     assert not re.search(r"hashpartitioning\(.*focus_value#", plan)
+
+
+@pytest.fixture(scope="module")
+def long_history_dir(tmp_path_factory):
+    """Series over several spans of years, with gaps, nulls, many ties and an unknown indicator."""
+
+    def value(number: int, year: int) -> int | None:
+        if number % 4 == 0:
+            return 2100 - year
+        return None if (number + year) % 17 == 0 else number * year % 5
+
+    return write_tables(
+        tmp_path_factory.mktemp("long_history"),
+        fact_indicator_value=[
+            (code, year, indicator, value(number, year))
+            for number, code in enumerate(CODES[:24])
+            for indicator in ("GHG_PC", "REN_SHARE", "OTHER")
+            for year in range(1996, 2029)
+            if year != 2003 + number and (number % 5 != 3 or not 2001 <= year <= 2012)
+        ],
+        dim_country=[(code, None, 1, 0, "bloc") for code in CODES[:24]],
+        dim_indicator=HEADLINE_DIMENSION,
+    )
+
+
+def test_the_rank_report_is_not_shuffled_after_ranking(spark, long_history_dir, written_plans):
+    with session_settings(spark, {**LARGE_GROUPS, limits.GROUP_ROWS: "5", limits.TASK_ROWS: "90"}):
+        lines = jobs()["exploratory_reports"](spark, long_history_dir)
+        assert_matches_sql(lines, long_history_dir, "exploratory_reports")
+    after_ranking, found, _ = written_plans["reports/rank"].partition("windowspecdefinition(block")
+    assert found and "Exchange" not in after_ranking
