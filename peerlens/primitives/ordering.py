@@ -26,6 +26,7 @@ BLOCK_BITS = 21
 # Many short blocks even out the tasks, and sort faster than a few long ones.
 _PIVOTS_PER_TASK = 64
 _MAX_PIVOTS = 20_000
+_UNCUT_BLOCKS = 1 << 20
 
 _AMOUNTS = [*TALLY, "rungs"]
 
@@ -120,7 +121,7 @@ def with_standing(
     blocks = Blocks.cut(rows, group, number, stored)
     outside = F.broadcast(_surroundings(blocks.rows, number, dense))
     dealt, keys = blocks.in_ranges(listed_by) if listed_by else (blocks.dealt(), blocks.keys)
-    local = _standing_by_window(dealt, keys, number)
+    local = _standing_by_window(dealt, keys, number, is_whole=F.col("block") < 0)
     whole = {
         "ties": F.col("pivot_ties"),
         "rows_ahead": F.col("rows_before") + F.col("rows_ahead"),
@@ -171,7 +172,9 @@ class Blocks:
             is_past = F.get("pivots", smaller + step - 1) < F.col("sought")
             joined = joined.withColumn("smaller", smaller + F.when(is_past, step).otherwise(0))
         on_pivot = F.when(F.get("pivots", smaller) == F.col("sought"), 1).otherwise(0)
-        first = F.coalesce("first_block", F.lit(-2))
+        # A sort then tells most groups without pivots apart by ``block``, sparing it their keys.
+        uncut = -2 - 2 * F.pmod(F.xxhash64(*group), F.lit(_UNCUT_BLOCKS)).cast("int")
+        first = F.coalesce("first_block", uncut, F.lit(-2))
         columns = (first + 2 * smaller + on_pivot).alias("block"), first.alias("first_block")
         return cls(joined.select(*rows.columns, *columns), group, tasks)
 
@@ -236,7 +239,10 @@ def _surroundings(cut: DataFrame, number: Column, dense: bool) -> DataFrame:
     )
 
 
-def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+def _standing_by_window(
+    rows: DataFrame, group: Sequence[str], number: Column, is_whole: Column | bool = True
+) -> DataFrame:
+    """Decimals are slow to add up, so only a window that ``is_whole`` takes its group's mean."""
     ascending = Window.partitionBy(*group).orderBy("number")
     equals = ascending.rangeBetween(Window.currentRow, Window.currentRow)
     everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -245,7 +251,7 @@ def _standing_by_window(rows: DataFrame, group: Sequence[str], number: Column) -
         "rows_ahead": F.rank().over(ascending).cast("long") - 1,
         "values_ahead": F.dense_rank().over(ascending).cast("long") - 1,
         "group_size": F.count("*").over(everyone),
-        "group_mean": F.avg("number").over(everyone),
+        "group_mean": F.avg(F.when(F.lit(is_whole), F.col("number"))).over(everyone),
     }
     return rows.withColumn("number", number).withColumns(standing).drop("number")
 

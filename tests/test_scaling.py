@@ -7,9 +7,11 @@ from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlens import limits
 from peerlens.cli import jobs
+from peerlens.primitives.ordering import Blocks
 from peerlens.sources.warehouse import Table
 from tests.support import (
     HEADLINE_DIMENSION,
@@ -247,3 +249,11 @@ def test_the_rank_report_is_not_shuffled_after_ranking(spark, long_history_dir,
         assert_matches_sql(lines, long_history_dir, "exploratory_reports")
     after_ranking, found, _ = written_plans["reports/rank"].partition("windowspecdefinition(block")
     assert found and "Exchange" not in after_ranking
+
+
+def test_groups_without_pivots_are_told_apart_by_their_block(spark):
+    rows = spark.range(4000).select(F.col("id").alias("team"), F.lit(1).alias("score"))
+    uncut = Blocks.cut(rows, ["team"], F.col("score")).rows.where("first_block < 0")
+    blocks = [row.block for row in uncut.collect()]
+    assert all(block < 0 and block % 2 == 0 for block in blocks)
+    assert len(set(blocks)) > 0.9 * len(blocks) > 2000
