@@ -257,3 +257,8 @@ def test_groups_without_pivots_are_told_apart_by_their_block(spark):
     blocks = [row.block for row in uncut.collect()]
     assert all(block < 0 and block % 2 == 0 for block in blocks)
     assert len(set(blocks)) > 0.9 * len(blocks) > 2000
+
+
+def test_previous_ranks_take_tasks_by_the_rows_to_sort(checked_plan):
+    plan = checked_plan("rank_movement", SMALL_TASKS)
+    assert min(sized_shuffles(plan), default=0) >= FACT_ROWS // 400
