@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.numbers import headline_change, score
-from peerlens.functions.tallies import own_mean, pooled_mean, pooled_tally
-from peerlens.primitives.cells import pack_tallies, unpack
+from peerlens.functions.tallies import TALLY, own_mean, pooled_mean, pooled_tally
+from peerlens.primitives.cells import pack_tallies, span_sum, unpack
 from peerlens.primitives.grouping import named
 from peerlens.primitives.joins import for_lookup
 from peerlens.primitives.ordering import with_standing
@@ -73,9 +73,11 @@ def anchor_year_change(star: Star) -> DataFrame:
 
 def _country_means(star: Star, rows: DataFrame) -> DataFrame:
     """Each country's tally and its mean, ``country_value``, in every year and in all together."""
-    cells = unpack(star.with_membership(pack_tallies(rows)))
-    yearly = cells.withColumn("period", F.col("year").cast("string")).drop("year")
-    overall = cells.groupBy(*SERIES, "is_member").agg(*pooled_tally())
+    packs = star.with_membership(pack_tallies(rows))
+    yearly = unpack(packs).withColumn("period", F.col("year").cast("string")).drop("year")
+    # Reading the same columns as the yearly rows lets both share one scan and one shuffle.
+    spans = packs.where("filled_slots != 0").withColumns({name: span_sum(name) for name in TALLY})
+    overall = spans.groupBy(*SERIES, "is_member").agg(*pooled_tally())
     periods = yearly.unionByName(overall.withColumn("period", F.lit(ALL_YEARS)))
     return periods.withColumn("country_value", own_mean())
 

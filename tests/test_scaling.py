@@ -262,3 +262,8 @@ def test_groups_without_pivots_are_told_apart_by_their_block(spark):
 def test_previous_ranks_take_tasks_by_the_rows_to_sort(checked_plan):
     plan = checked_plan("rank_movement", SMALL_TASKS)
     assert min(sized_shuffles(plan), default=0) >= FACT_ROWS // 400
+
+
+def test_the_ranking_page_unfolds_the_years_once(checked_plan, written_plans):
+    checked_plan("ranking_page", {})
+    assert len(re.findall(r"Generate explode.*\[slot#", written_plans["ranking_page"])) == 1
