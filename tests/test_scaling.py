@@ -267,3 +267,8 @@ def test_previous_ranks_take_tasks_by_the_rows_to_sort(checked_plan):
 def test_the_ranking_page_unfolds_the_years_once(checked_plan, written_plans):
     checked_plan("ranking_page", {})
     assert len(re.findall(r"Generate explode.*\[slot#", written_plans["ranking_page"])) == 1
+
+
+def test_both_ends_are_paired_in_tasks_by_their_number(checked_plan):
+    plan = checked_plan("progress_vs_position", {limits.TASK_ROWS: "40"})
+    assert min(sized_shuffles(plan), default=0) >= 2 * len(CODES) // 40
