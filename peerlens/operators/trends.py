@@ -8,9 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import in_year, percent_of, sample_deviation, score
+from peerlens.functions.numbers import percent_of, sample_deviation, score
 from peerlens.functions.text import by_sign
-from peerlens.primitives.cells import to_cells, to_timelines
+from peerlens.primitives.cells import (
+    by_series,
+    pack,
+    to_cells,
+    to_timelines,
+    unpack,
+)
 from peerlens.schemas import CELL, SERIES
 from peerlens.star import Star
 
@@ -72,14 +78,12 @@ def cagr(star: Star) -> DataFrame:
 def trend_index(star: Star) -> DataFrame:
     """Every cell as a percentage of its series' base-year value, if that is a non-zero number."""
     base_year = star.study.base_year
-    base = in_year(base_year, F.col("value"))
+    own_base = F.get("value", (base_year - F.col("span_start")).try_cast("int"))
+    base = F.max(own_base).over(Window.partitionBy(*SERIES))
     index = percent_of(F.col("value"), F.col("base_value"), 17, 2)
-    return (
-        to_timelines(star.fact)
-        .withColumn("base_value", base.over(Window.partitionBy(*SERIES)))
-        .where(F.col("base_value") != 0)
-        .select(*CELL, "value", "base_value", index.alias(f"trend_index_{base_year}_100"))
-    )
+    packs = by_series(pack(star.fact), star.row_count).withColumn("base_value", base)
+    cells = unpack(packs.where(F.col("base_value") != 0))
+    return cells.select(*CELL, "value", "base_value", index.alias(f"trend_index_{base_year}_100"))
 
 
 def year_before(name: str) -> Column:

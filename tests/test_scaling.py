@@ -272,3 +272,19 @@ def test_the_ranking_page_unfolds_the_years_once(checked_plan, written_plans):
 def test_both_ends_are_paired_in_tasks_by_their_number(checked_plan):
     plan = checked_plan("progress_vs_position", {limits.TASK_ROWS: "40"})
     assert min(sized_shuffles(plan), default=0) >= 2 * len(CODES) // 40
+
+
+@pytest.fixture
+def keys_sorted_by(spark, long_history_dir, explained):
+    """Run a job on long histories, compare it with its SQL, and return what its sorts compare."""
+
+    def run(name: str) -> set[str]:
+        result = jobs()[name](spark, long_history_dir)
+        assert_matches_sql(result, long_history_dir, name)
+        return set(re.findall(r"(\w+)#\w+ ASC", explained(result)))
+
+    return run
+
+
+def test_the_trend_index_sorts_no_single_years(keys_sorted_by):
+    assert keys_sorted_by("trend_index") == {"country_code", "indicator_code"}
