@@ -16,6 +16,7 @@ from peerlens.primitives.cells import (
     to_cells,
     to_timelines,
     unpack,
+    with_steps,
 )
 from peerlens.schemas import CELL, SERIES
 from peerlens.star import Star
@@ -100,13 +101,15 @@ def biggest_shifts(star: Star) -> DataFrame:
     """The biggest one-year rise and fall of every series; equal steps go to the earliest year."""
     step, year = F.col("step"), F.col("year")
     series = Window.partitionBy(*SERIES)
-    steps = _with_step(star.timelines).where(step.isNotNull())
-    marked = steps.withColumns(
+    packs = with_steps(by_series(pack(star.valued_rows), star.row_count)).withColumns(
         {
-            "is_rise": (step > 0) & (step == F.max(step).over(series)),
-            "is_fall": (step < 0) & (step == F.min(step).over(series)),
+            "highest": F.max(F.array_max(step)).over(series),
+            "lowest": F.min(F.array_min(step)).over(series),
         }
     )
+    is_highest, is_lowest = step == F.col("highest"), step == F.col("lowest")
+    marks = {"is_rise": (step > 0) & is_highest, "is_fall": (step < 0) & is_lowest}
+    marked = unpack(packs).where(is_highest | is_lowest).withColumns(marks)
     return marked.groupBy(*SERIES).agg(
         F.min(F.when(F.col("is_rise"), year)).alias("rise_year"),
         F.max(F.when(F.col("is_rise"), step)).alias("biggest_rise"),

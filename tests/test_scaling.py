@@ -288,3 +288,7 @@ def keys_sorted_by(spark, long_history_dir, explained):
 
 def test_the_trend_index_sorts_no_single_years(keys_sorted_by):
     assert keys_sorted_by("trend_index") == {"country_code", "indicator_code"}
+
+
+def test_the_biggest_shifts_sort_no_single_years(keys_sorted_by):
+    assert keys_sorted_by("biggest_yoy_shifts") & {"span_start", "year"} == {"span_start"}
