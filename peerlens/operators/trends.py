@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import percent_of, sample_deviation, score
 from peerlens.functions.text import by_sign
 from peerlens.primitives.cells import (
+    along_series,
     by_series,
     pack,
     to_cells,
     to_timelines,
     unpack,
     with_steps,
+    yearly,
 )
 from peerlens.schemas import CELL, SERIES
 from peerlens.star import Star
@@ -120,16 +122,31 @@ def biggest_shifts(star: Star) -> DataFrame:
 
 def improvement_consistency(star: Star) -> DataFrame:
     """Per member series: improving years, the longest run of them, and the spread of the steps."""
-    improves = F.coalesce(score(F.col("step")) < 0, F.lit(False))
-    last_break = F.max(F.when(~improves, F.col("year"))).over(_by_year())
+
+    def improves(step: Column) -> Column:
+        return F.coalesce(score(step) < 0, F.lit(False))
+
+    def own_break(slot: int) -> Column:
+        return F.when(~improves(F.get("step", slot)), F.col("span_start") + slot)
+
+    def last_break(slot: int) -> Column:
+        return F.greatest("earlier_break", *(F.get("breaks", own) for own in range(slot + 1)))
+
+    earlier = along_series().rowsBetween(Window.unboundedPreceding, -1)
+    packs = (
+        with_steps(by_series(star.only_directed(star.member_packs()), star.row_count))
+        .withColumn("breaks", yearly(own_break))
+        .withColumn("earlier_break", F.max(F.array_max("breaks")).over(earlier))
+        .withColumn("last_break", yearly(last_break))
+    )
     return (
-        _with_step(star.only_directed(star.member_timelines))
-        .withColumn("streak", F.col("year") - last_break)
+        unpack(packs)
+        .withColumn("streak", (F.col("year") - F.col("last_break")).cast("int"))
         .where(F.col("step").isNotNull())
         .groupBy(*SERIES)
         .agg(
             F.count("*").cast("int").alias("step_count"),
-            F.count_if(improves).cast("int").alias("improving_count"),
+            F.count_if(improves(F.col("step"))).cast("int").alias("improving_count"),
             F.max("streak").alias("longest_streak"),
             sample_deviation(F.col("step")).alias("volatility"),
         )

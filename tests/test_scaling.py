@@ -292,3 +292,7 @@ def test_the_trend_index_sorts_no_single_years(keys_sorted_by):
 
 def test_the_biggest_shifts_sort_no_single_years(keys_sorted_by):
     assert keys_sorted_by("biggest_yoy_shifts") & {"span_start", "year"} == {"span_start"}
+
+
+def test_streaks_sort_no_single_years(keys_sorted_by):
+    assert keys_sorted_by("improvement_consistency") & {"span_start", "year"} == {"span_start"}
