@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.primitives.cells import to_cells
 from peerlens.sources.inputs import read_star, read_table, stream_table
 from peerlens.sources.warehouse import Warehouse
 from peerlens.streaming.downloads import DownloadedFact
@@ -27,8 +26,8 @@ def stream_revision_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a stored copy of the fact in step with the revision feed."""
-    cells = to_cells(read_table(spark, data_dir, "fact_indicator_value"))
-    sink = RevisedFact(Warehouse(spark, out_dir), cells)
+    fact = read_table(spark, data_dir, "fact_indicator_value")
+    sink = RevisedFact(Warehouse(spark, out_dir), fact)
     return sink.catch_up(stream_table(spark, data_dir, "value_revisions"))
 
 

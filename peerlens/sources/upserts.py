@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,19 @@ class UpsertTable:
             bucketed = rows.select("*", self._bucket).hint("rebalance", "bucket")
             self.rows.write(bucketed, self._buckets)
 
+    def seed_folded(
+        self, folded: DataFrame, unfold: Callable[[DataFrame], DataFrame], size: Callable[[], int]
+    ) -> None:
+        """Like :meth:`seed`, for up to ``size()`` rows that unfold only after the shuffle.
+
+        The folded rows need the columns of ``bucket_by`` and ``spread_by``.
+        """
+        if not self.rows.exists():
+            buckets = int(self._buckets)
+            shares = dict.fromkeys(map(str, range(buckets)), ceil(size() / buckets))
+            dealt = self._dealt(folded.select("*", self._bucket), shares).select(*folded.columns)
+            self.rows.write(unfold(dealt).select("*", self._bucket), self._buckets)
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the buckets that the rows of ``near`` fall into."""
         if near is None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from peerlens.functions.tallies import TALLY, pooled_mean, pooled_tally, tally_of
 from peerlens.operators.revisions import REVISION_ORDER, has_key, latest_revisions, usable
-from peerlens.primitives.cells import cells_among, to_cells
+from peerlens.primitives.cells import cells_among, pack, unpack
 from peerlens.primitives.grouping import stack
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, SERIES, VALUE, extend
 from peerlens.session import side_by_side
@@ -30,10 +30,11 @@ _TALLIES = extend(
 )
 
 
-def _cell_table(warehouse: Warehouse, name: str, cells: DataFrame) -> UpsertTable:
+def _cell_table(warehouse: Warehouse, name: str, fact: DataFrame) -> UpsertTable:
     """A table of cells that starts as the loaded ones. They have no time, so any revision wins."""
     table = UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES, SERIES)
-    table.seed(cells.withColumns({name: F.lit(None) for name in REVISION_ORDER}))
+    unrevised = {name: F.lit(None) for name in REVISION_ORDER}
+    table.seed_folded(pack(fact), lambda packs: unpack(packs).withColumns(unrevised), fact.count)
     return table
 
 
@@ -46,7 +47,7 @@ class RevisedFact(TableSink):
     name = "revised_fact"
 
     def __init__(self, warehouse: Warehouse, cells: DataFrame) -> None:
-        """``cells`` is the fact with one row per cell. It is stored on the first run only."""
+        """``cells`` is the fact. Each cell's greatest value is stored, on the first run only."""
         super().__init__(warehouse)
         self.cells = _cell_table(warehouse, self.name, cells)
         self.quarantine = UpsertTable(
@@ -76,7 +77,7 @@ class FocusGap(TableSink):
     def __init__(self, warehouse: Warehouse, star: Star) -> None:
         super().__init__(warehouse)
         self.star = star
-        self.cells = _cell_table(warehouse, f"{self.name}_cells", to_cells(star.valued_rows))
+        self.cells = _cell_table(warehouse, f"{self.name}_cells", star.valued_rows)
         self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
         if not self.totals.exists():
             loaded = replace(star, fact=self.cells.read().select(*FACT.names)).tallies

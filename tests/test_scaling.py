@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from peerlens import limits
 from peerlens.cli import jobs
 from peerlens.primitives.ordering import Blocks
+from peerlens.sources.inputs import read_table
 from peerlens.sources.warehouse import Table
+from peerlens.streaming.revised_fact import RevisedFact
 from tests.support import (
     HEADLINE_DIMENSION,
     assert_matches_sql,
@@ -296,3 +298,9 @@ def test_the_biggest_shifts_sort_no_single_years(keys_sorted_by):
 
 def test_streaks_sort_no_single_years(keys_sorted_by):
     assert keys_sorted_by("improvement_consistency") & {"span_start", "year"} == {"span_start"}
+
+
+def test_the_first_load_is_unfolded_after_its_shuffles(spark, data_dir, warehouse, written_plans):
+    sink = RevisedFact(warehouse, read_table(spark, data_dir, "fact_indicator_value"))
+    assert sink.read().count() == FACT_ROWS
+    assert "Exchange" not in written_plans["revised_fact"].partition("Generate explode")[0]
