@@ -304,3 +304,8 @@ def test_the_first_load_is_unfolded_after_its_shuffles(spark, data_dir, warehous
     sink = RevisedFact(warehouse, read_table(spark, data_dir, "fact_indicator_value"))
     assert sink.read().count() == FACT_ROWS
     assert "Exchange" not in written_plans["revised_fact"].partition("Generate explode")[0]
+
+
+def test_scorecard_lines_take_tasks_by_the_members(checked_plan):
+    plan = checked_plan("country_scorecard", {limits.TASK_ROWS: "40"})
+    assert min(sized_shuffles(plan), default=0) >= 2 * len(CODES) // 40
