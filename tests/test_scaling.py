@@ -217,7 +217,7 @@ def test_the_scorecard_is_ranked_in_one_pass(checked_plan):
 
 
 def test_smaller_values_are_counted_without_carrying_the_focus_value(checked_plan):
-    plan = checked_plan("selection_focus_rank", {})
+    plan = checked_plan("selection_focus_rank", SMALL_TASKS)
     assert "hashpartitioning(scope_id" in plan
     assert not re.search(r"hashpartitioning\(.*focus_value#", plan)
 
