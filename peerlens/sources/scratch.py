stream_revision_alerts: stop rereading the fact and the batch

Symptom: stream_revision_alerts read six times its input, and every batch rewrote all loaded cells of the buckets it touched.
Evidence: The 11.3 million loaded cells shared a table with 0.7 million revisions, so a batch scanned them four times and spent 47 task seconds sorting and rewriting them; the batch was read five times, and its joins ran twice.
Fix: Write the loaded cells once to a table of their own and log only revisions. Keep the batch and its histories on executor disk while it is applied, find all tables' buckets in one pass, and fold redeliveries in the merge itself unless a key could be hot. Existing warehouses resume as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1998 -> 1416 s, shuffle 6.80 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.37 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 9097 -> 4698 s, shuffle 41.17 -> 29.91 GB, spill 11.01 -> 0.00 GB, read 25.68 -> 14.71 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1544 -> 570 MB; with hot keys, at 1 GB of input CPU 1953 -> 1311 s, shuffle 6.27 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.44 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +39,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/peerlens/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for a block that uses them several times.
+
+    Like a shuffle they lie on the executors' disks, not in memory, and are recomputed if lost.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and read them back without their lineage."""
     spark = rows.sparkSession

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from math import ceil
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerlens.limits import table_buckets, tasks_for
+from peerlens.limits import fits_window, table_buckets, tasks_for
 from peerlens.primitives.grouping import latest_per_key, union_all
 from peerlens.schemas import TEXT, extend
 from peerlens.sources.warehouse import Table, Warehouse
@@ -77,21 +78,31 @@ class UpsertTable:
         """The current rows, or only those of the buckets that the rows of ``near`` fall into."""
         if near is None:
             return self.rows.read().drop("bucket")
-        buckets = [row.bucket for row in near.select(self._bucket).distinct().collect()]
-        return self.rows.read(buckets).drop("bucket")
+        return read_near(near, self)[0]
 
-    def upsert(self, rows: DataFrame, removes: Column | bool = False) -> None:
-        """Insert or update rows by key; those that meet ``removes`` delete their key instead."""
+    def upsert(
+        self, rows: DataFrame, removes: Column | bool = False, few_repeats: bool = False
+    ) -> None:
+        """Insert or update rows by key; those that meet ``removes`` delete their key instead.
+
+        Rows that usually have ``few_repeats`` of a key are spared the shuffle that folds those
+        before the merge, unless a bucket gets so many rows that one of its keys could be hot.
+        """
         marks = [F.lit(removes).alias("is_removed"), F.lit(True).alias("is_new")]
-        changes = rows.select(*self.schema.names, self._bucket, *marks).persist()
+        changes = rows.select(*self.schema.names, self._bucket, *marks)
+        if not rows.is_cached:
+            changes.persist()
         try:
-            touched = dict(changes.groupBy("bucket").agg(F.max("is_removed")).collect())
+            counts = changes.groupBy("bucket").agg(F.count("*"), F.count_if("is_removed")).collect()
+            touched = Counter({bucket: count for bucket, count, _ in counts})
             # Deletes are noted first: if the job stops here, its repetition still finds them.
             if self.newest_by:
                 deletes = changes.where("is_removed").withColumn("is_removed", F.lit(False))
-                self._merge(self.deleted, [b for b in touched if touched[b]], deletes)
+                removed = Counter({bucket: count for bucket, _, count in counts if count})
+                self._merge(self.deleted, deletes, removed)
             earlier_deletes = self._stored(self.deleted, list(touched), is_removed=True)
-            self._merge(self.rows, list(touched), changes, earlier_deletes)
+            arrived = union_all([changes, earlier_deletes])
+            self._merge(self.rows, arrived, touched + _bucket_rows(earlier_deletes), few_repeats)
         finally:
             changes.unpersist()
 
@@ -109,13 +120,24 @@ class UpsertTable:
         task = (place * tasks / max(sum(sizes), 1)).cast("int")
         return rows.withColumn("task", task).repartitionById(tasks, "task")
 
-    def _merge(self, table: Table, buckets: list[str], *changes: DataFrame) -> None:
+    def _merge(
+        self, table: Table, arrived: DataFrame, bucket_rows: Counter[str], few_repeats: bool = False
+    ) -> None:
         """Stored rows take one shuffle, which serves both the merge and the write."""
-        if buckets:
-            arrived, stored = union_all(changes), self._stored(table, buckets)
-            sizes = dict(arrived.unionByName(stored).groupBy("bucket").count().collect())
-            order = [*self.newest_by, "is_new"]
-            candidates = latest_per_key(arrived, self.key, order).unionByName(stored)
-            dealt = self._dealt(candidates, sizes)
+        if buckets := list(bucket_rows):
+            stored, order = self._stored(table, buckets), [*self.newest_by, "is_new"]
+            if not (few_repeats and fits_window(table.spark, max(bucket_rows.values()))):
+                arrived = latest_per_key(arrived, self.key, order)
+            dealt = self._dealt(arrived.unionByName(stored), bucket_rows + _bucket_rows(stored))
             winners = latest_per_key(dealt, ["bucket", *self.key, "task"], order)
             table.replace_partitions(winners.where(~F.col("is_removed")), buckets, self._buckets)
+
+
+def read_near(near: DataFrame, *tables: UpsertTable) -> list[DataFrame]:
+    """Of each table, the buckets that the rows of ``near`` fall into, all found in one pass."""
+    buckets = near.agg(*(F.collect_set(table._bucket) for table in tables)).first()
+    return [table.rows.read(own).drop("bucket") for table, own in zip(tables, buckets)]
+
+
+def _bucket_rows(rows: DataFrame) -> Counter[str]:
+    return Counter(dict(rows.groupBy("bucket").count().collect()))

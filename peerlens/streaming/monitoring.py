@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, TimestampType
 
 from peerlens.operators import revisions
-from peerlens.operators.revisions import ACTIVITY_KEY, REVISION_ORDER
+from peerlens.operators.revisions import ACTIVITY_KEY
 from peerlens.primitives.cells import cells_among, to_cells
 from peerlens.primitives.joins import among, salted_join
-from peerlens.schemas import CELL, SERIES, TEXT, VALUE, extend, schema_of
-from peerlens.sources.upserts import UpsertTable
+from peerlens.schemas import CELL, FACT, SERIES, TEXT, VALUE, extend, schema_of
+from peerlens.sources.scratch import held
+from peerlens.sources.upserts import UpsertTable, read_near
 from peerlens.sources.warehouse import Warehouse
 from peerlens.streaming.revised_fact import REVISED_CELLS
 from peerlens.streaming.sink import TableSink
@@ -79,6 +80,7 @@ class RevisionAlerts(TableSink):
 
     A late revision changes what its successor replaced, and so may add, alter or withdraw that
     one's alert. ``fact`` is read on the first run only, as the start of each cell's history.
+    Its cells never change, and are stored apart from the log so that no batch rewrites them.
     """
 
     name = "revision_alerts"
@@ -96,21 +98,28 @@ class RevisionAlerts(TableSink):
             bucket_by=SERIES,
             spread_by=[*SERIES, "revision_id"],
         )
-        unrevised = {name: F.lit(None) for name in (*REVISION_ORDER, "is_delete")}
-        self.log.seed(to_cells(fact).withColumns(unrevised))
+        self.loaded = UpsertTable(warehouse, f"{self.name}_loaded", FACT, CELL, bucket_by=SERIES)
+        # An older warehouse has its loaded cells in the log, as rows without a revision.
+        if not self.log.rows.exists():
+            self.loaded.seed(to_cells(fact))
         self.alerts = UpsertTable(warehouse, self.name, ALERTS, ["revision_id"], bucket_by=SERIES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = revisions.usable(batch)
-        self.log.upsert(arrived)
-        touched = arrived.select(*CELL).distinct()
-        log, is_loaded = self.log.read(near=arrived), F.col("revision_id").isNull()
-        loaded = cells_among(log.where(is_loaded).select(*CELL, "value"), arrived)
-        revised = salted_join(log.where(~is_loaded), touched, CELL, "left_semi")
-        histories = revised.unionByName(loaded, allowMissingColumns=True)
-        raised = self.alerts.read(near=arrived).select(
-            "revision_id", F.col("old_value").alias("raised_from")
-        )
+        with held(revisions.usable(batch)) as arrived:
+            self.log.upsert(arrived, few_repeats=True)
+            loaded, log, alerts = read_near(arrived, self.loaded, self.log, self.alerts)
+            revised = salted_join(log, arrived.select(*CELL).distinct(), CELL, "left_semi")
+            histories = revised.unionByName(cells_among(loaded, arrived), allowMissingColumns=True)
+            # Ordering the histories samples them first, which would run both joins twice.
+            with held(histories):
+                self._update_alerts(histories, alerts)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _update_alerts(self, histories: DataFrame, alerts: DataFrame) -> None:
+        """Store where the alerts that some cells' histories call for differ from ``alerts``."""
+        raised = alerts.select("revision_id", F.col("old_value").alias("raised_from"))
         # An alert's old value is never null, and is the only part of it that can change.
         due_from = F.when(F.col("is_alert"), F.col("old_value"))
         changes = (
@@ -119,6 +128,3 @@ class RevisionAlerts(TableSink):
             .where(~due_from.eqNullSafe(F.col("raised_from")))
         )
         self.alerts.upsert(changes, removes=~F.col("is_alert"))
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()

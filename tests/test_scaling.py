@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,16 @@ from peerlens import limits
 from peerlens.cli import jobs
 from peerlens.primitives.ordering import Blocks
 from peerlens.sources.inputs import read_table
+from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Table
+from peerlens.streaming.monitoring import RevisionAlerts
 from peerlens.streaming.revised_fact import RevisedFact
+from peerlens.streaming.sink import TableSink
 from tests.support import (
     HEADLINE_DIMENSION,
     assert_matches_sql,
     hour,
+    parquet_files,
     session_settings,
     write_tables,
 )
@@ -309,3 +314,46 @@ def test_the_first_load_is_unfolded_after_its_shuffles(spark, data_dir, warehous
 def test_scorecard_lines_take_tasks_by_the_members(checked_plan):
     plan = checked_plan("country_scorecard", {limits.TASK_ROWS: "40"})
     assert min(sized_shuffles(plan), default=0) >= 2 * len(CODES) // 40
+
+
+@pytest.fixture
+def batch_cost(spark, data_dir):
+    """Apply the feed as one batch, and return how often it was read and how many rows it wrote."""
+
+    def run(sink: TableSink) -> tuple[float, int]:
+        feed = read_table(spark, data_dir, "value_revisions")
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(parts):
+            for part in parts:
+                rows_read.add(len(part))
+                yield part
+
+        before = parquet_files(sink.warehouse.root)
+        sink.apply(feed.mapInArrow(counted, feed.schema), 0)
+        written = parquet_files(sink.warehouse.root).keys() - before.keys()
+        rows_written = sum(pq.read_metadata(path).num_rows for path in written)
+        return rows_read.value / feed.count(), rows_written
+
+    return run
+
+
+def test_alerts_read_a_batch_once_and_rewrite_no_loaded_cell(
+    spark, data_dir, warehouse, batch_cost
+):
+    fact = read_table(spark, data_dir, "fact_indicator_value")
+    reads, rows_written = batch_cost(RevisionAlerts(warehouse, fact))
+    assert reads == 1
+    assert rows_written < FACT_ROWS / 50
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (500, 2)])
+def test_repeats_take_their_own_shuffle_only_if_a_key_could_be_hot(
+    spark, warehouse, written_plans, copies, shuffles
+):
+    rows = spark.range(3 * copies).select((F.col("id") % 3).alias("key"))
+    table = UpsertTable(warehouse, "keys", rows.schema, ["key"])
+    with session_settings(spark, LARGE_GROUPS):
+        table.upsert(rows, few_repeats=True)
+    assert sorted(row.key for row in table.read().collect()) == [0, 1, 2]
+    assert written_plans["keys"].count("Exchange") == shuffles

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlens.cli import jobs
 from peerlens.plans import streams
+from peerlens.primitives.cells import to_cells
+from peerlens.schemas import CELL, FACT, SERIES
 from peerlens.sources.inputs import read_table, stream_table
+from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Table
 from peerlens.streaming import monitoring
 from peerlens.streaming.revised_fact import RevisedFact
@@ -132,6 +136,71 @@ def test_a_late_revision_alters_and_then_withdraws_an_alert(spark, tmp_path, war
     assert alerts_after(2, 110) == {}
 
 
+# Made up for the tests: repeated and empty cells, and batches with every kind of odd revision.
+ODD_FACT = [
+    ("PL", 2020, "GHG_PC", 90),
+    ("PL", 2020, "GHG_PC", 100),
+    ("AT", 2020, "GHG_PC", 40),
+    ("CZ", 2020, "GHG_PC", None),
+]
+ODD_BATCHES = [
+    [(1, None, 2020, 5, False), (2, "PL", None, 5, False)],
+    [(5, "PL", 2020, 200, False), (5, "PL", 2020, 200, False), (6, "AT", 2020, 1, True)],
+    [],
+    [(5, "PL", 2020, 200, False), (3, "AT", 2020, 10, False), (7, "CZ", 2020, 50, False)],
+    [(4, "PL", 2020, None, False), (8, "AT", 2020, 20, False), (9, "CZ", 2020, None, False)],
+]
+
+
+@pytest.fixture
+def after_odd_batches(spark, tmp_path, warehouse):
+    """Run a job after each of the odd batches has arrived, and yield what it returns."""
+
+    def run(job):
+        members = [(code, None, 1, 0) for code in ("PL", "AT", "CZ")]
+        folder = write_tables(tmp_path / "data", fact_indicator_value=ODD_FACT, dim_country=members)
+        for batch in ODD_BATCHES:
+            rows = [
+                (number, hour(number), hour(99), country, year, "GHG_PC", *change)
+                for number, country, year, *change in batch
+            ]
+            add_file(folder, "value_revisions", rows)
+            yield job(spark, folder, warehouse.root)
+
+    return run
+
+
+def test_alerts_follow_keyless_repeated_withdrawn_and_empty_revisions(after_odd_batches):
+    results = after_odd_batches(streams.stream_revision_alerts)
+    assert [lookup(alerts, "revision_id", "old_value", "new_value") for alerts in results] == [
+        {},
+        {5: (100, 200)},
+        {5: (100, 200)},
+        {5: (100, 200), 3: (40, 10)},
+        {3: (40, 10)},
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "schema"),
+    [
+        ("stream_revision_alerts", "revision_alerts_log", monitoring.KEYED_REVISIONS),
+    ],
+)
+def test_a_warehouse_with_loaded_cells_among_its_revisions_resumes(
+    spark, tmp_path, awkward_dir, warehouse, name, table, schema
+):
+    loaded = to_cells(read_table(spark, awkward_dir, "fact_indicator_value"))
+    unrevised = {column: F.lit(None) for column in schema.names if column not in FACT.names}
+    mixed = UpsertTable(warehouse, table, schema, CELL, bucket_by=SERIES)
+    mixed.seed(loaded.withColumns(unrevised))
+
+    tables = awkward_tables(seed=1)
+    tables["fact_indicator_value"] = [(*cell, 777) for *cell, _ in tables["fact_indicator_value"]]
+    changed_since = write_tables(tmp_path / "data", **tables)
+    assert_matches_sql(jobs()[name](spark, changed_since, warehouse.root), awkward_dir, name)
+
+
 def test_revisions_without_a_key_are_quarantined_once(spark, awkward_dir, empty_dir, warehouse):
     sink = RevisedFact(warehouse, read_table(spark, empty_dir, "fact_indicator_value"))
     sink.catch_up(stream_table(spark, awkward_dir, "value_revisions"))
