stream_focus_gap: read the fact and each batch once

Symptom: stream_focus_gap read over five times its input, and every batch rewrote all loaded cells of the buckets it touched.
Evidence: The fact was scanned twice, its 10.7 million stored cells four times and the batch four times; merging 0.5 million revised cells into the stored ones took 44 task seconds and a 167 MB shuffle.
Fix: Write the loaded cells once to a table of their own and merge only revised cells. One scan of the fact, kept on executor disk during the load, gives its size, its cells and the first totals; a batch is kept the same way while it is applied. Existing warehouses resume as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2015 -> 1366 s, shuffle 5.35 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.46 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 8817 -> 5783 s, shuffle 38.63 -> 28.62 GB, spill 10.16 -> 0.00 GB, read 20.15 -> 20.94 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1040 -> 453 MB; with hot keys, at 1 GB of input CPU 2025 -> 1347 s, shuffle 5.15 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.47 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 415 -> 403 MB.

@@ -14,7 +14,8 @@ from peerlens.primitives.cells import cells_among, pack, unpack
 from peerlens.primitives.grouping import stack
 from peerlens.schemas import CELL, CROSS_SECTION, FACT, REVISIONS, SERIES, VALUE, extend
 from peerlens.session import side_by_side
-from peerlens.sources.upserts import UpsertTable
+from peerlens.sources.scratch import held
+from peerlens.sources.upserts import UpsertTable, read_near
 from peerlens.sources.warehouse import Warehouse
 from peerlens.star import Star
 from peerlens.streaming.sink import TableSink
@@ -30,12 +31,14 @@ _TALLIES = extend(
 )
 
 
-def _cell_table(warehouse: Warehouse, name: str, fact: DataFrame) -> UpsertTable:
-    """A table of cells that starts as the loaded ones. They have no time, so any revision wins."""
-    table = UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES, SERIES)
-    unrevised = {name: F.lit(None) for name in REVISION_ORDER}
-    table.seed_folded(pack(fact), lambda packs: unpack(packs).withColumns(unrevised), fact.count)
-    return table
+def _cell_table(warehouse: Warehouse, name: str) -> UpsertTable:
+    """A table of cells, each as its latest revision has it."""
+    return UpsertTable(warehouse, name, REVISED_CELLS, CELL, REVISION_ORDER, SERIES, SERIES)
+
+
+def _unrevised(cells: DataFrame) -> DataFrame:
+    """Loaded cells in the shape of revised ones. They have no time, so any revision wins."""
+    return cells.withColumns({name: F.lit(None) for name in REVISION_ORDER})
 
 
 class RevisedFact(TableSink):
@@ -49,7 +52,8 @@ class RevisedFact(TableSink):
     def __init__(self, warehouse: Warehouse, cells: DataFrame) -> None:
         """``cells`` is the fact. Each cell's greatest value is stored, on the first run only."""
         super().__init__(warehouse)
-        self.cells = _cell_table(warehouse, self.name, cells)
+        self.cells = _cell_table(warehouse, self.name)
+        self.cells.seed_folded(pack(cells), lambda packs: _unrevised(unpack(packs)), cells.count)
         self.quarantine = UpsertTable(
             warehouse, "quarantined_revisions", REVISIONS, key=["revision_id"]
         )
@@ -70,6 +74,8 @@ class FocusGap(TableSink):
 
     The fact is read once. After that a batch only takes its cells' old values out of the totals
     and puts the new ones in. The members must stay the same for the life of the warehouse.
+
+    The ``loaded`` cells are stored apart from the revised ``cells``, so no batch rewrites them.
     """
 
     name = "focus_gap"
@@ -77,11 +83,13 @@ class FocusGap(TableSink):
     def __init__(self, warehouse: Warehouse, star: Star) -> None:
         super().__init__(warehouse)
         self.star = star
-        self.cells = _cell_table(warehouse, f"{self.name}_cells", star.valued_rows)
+        self.loaded = UpsertTable(
+            warehouse, f"{self.name}_loaded", FACT, CELL, bucket_by=SERIES, spread_by=SERIES
+        )
+        self.cells = _cell_table(warehouse, f"{self.name}_cells")
         self.totals = warehouse.table(f"{self.name}_totals", _TALLIES)
         if not self.totals.exists():
-            loaded = replace(star, fact=self.cells.read().select(*FACT.names)).tallies
-            self._store_totals(loaded.withColumn("is_focus", star.is_focus), label="seed")
+            self._load()
         gaps = self._gaps()
         self.gaps = warehouse.table(self.name, gaps.schema.toNullable())
         self.gaps.seed(gaps)
@@ -90,20 +98,37 @@ class FocusGap(TableSink):
         # Adding to totals isn't repeatable, so they carry the batch's id. They are written first,
         # while the stored cells still show the state before the batch.
         label = f"batch_{batch_id}"
-        if self.totals.last_label() != label:
-            replacements = self.star.with_membership(self._replacements(usable(batch)))
-            change = self._tallies(replacements, F.col("sign"))
-            self._store_totals(self.totals.read().unionByName(change), label)
-        side_by_side(
-            self.warehouse.spark,
-            # A withdrawal stays as a cell without a value.
-            lambda: self.cells.upsert(latest_revisions(batch)),
-            lambda: self.gaps.write(self._gaps()),
-        )
+        with held(usable(batch)) as arrived:
+            if self.totals.last_label() != label:
+                replacements = self.star.with_membership(self._replacements(arrived))
+                change = self._tallies(replacements, F.col("sign"))
+                self._store_totals(self.totals.read().unionByName(change), label)
+            side_by_side(
+                self.warehouse.spark,
+                # A withdrawal stays as a cell without a value.
+                lambda: self.cells.upsert(arrived, few_repeats=True),
+                lambda: self.gaps.write(self._gaps()),
+            )
 
     def read(self) -> DataFrame:
         return self.gaps.read()
 
+    def _load(self) -> None:
+        """Store the fact's cells and their totals, both from one scan."""
+        # A stopped run may have stored the cells already; an older one kept them with the revised.
+        for table in (self.loaded, self.cells):
+            if table.rows.exists():
+                self._seed_totals(table.read())
+                return
+        with held(pack(self.star.valued_rows)) as packs:
+            cells = unpack(packs)
+            self.loaded.seed_folded(packs, unpack, cells.count)
+            self._seed_totals(cells)
+
+    def _seed_totals(self, cells: DataFrame) -> None:
+        tallies = replace(self.star, fact=cells.select(*FACT.names)).tallies
+        self._store_totals(tallies.withColumn("is_focus", self.star.is_focus), label="seed")
+
     def _gaps(self) -> DataFrame:
         is_member = F.col("is_member")
         return (
@@ -120,10 +145,12 @@ class FocusGap(TableSink):
 
     def _replacements(self, revisions: DataFrame) -> DataFrame:
         """Each touched cell's value before the batch, with ``sign`` -1, and after it, with 1."""
-        known = cells_among(self.cells.read(near=revisions), revisions)
-        editions = {"known": known, "arrived": revisions.drop("is_delete")}
+        stored = read_near(revisions, self.loaded, self.cells)
+        loaded, revised = (cells_among(cells, revisions) for cells in stored)
+        arrived = latest_revisions(revisions).drop("is_delete")
+        editions = {"loaded": _unrevised(loaded), "revised": revised, "arrived": arrived}
         edition = F.struct(*REVISION_ORDER, "value")
-        before = F.max(F.when(F.col("source") == "known", edition))["value"]
+        before = F.max(F.when(F.col("source") != "arrived", edition))["value"]
         by_sign = F.create_map(F.lit(-1), before, F.lit(1), F.max(edition)["value"])
         cells = stack(editions, "source").groupBy(*CELL).agg(by_sign.alias("by_sign"))
         return cells.select(*CELL, F.explode("by_sign").alias("sign", "value"))

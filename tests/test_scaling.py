@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens import limits
 from peerlens.cli import jobs
 from peerlens.primitives.ordering import Blocks
-from peerlens.sources.inputs import read_table
+from peerlens.sources.inputs import read_star, read_table
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Table
 from peerlens.streaming.monitoring import RevisionAlerts
-from peerlens.streaming.revised_fact import RevisedFact
+from peerlens.streaming.revised_fact import FocusGap, RevisedFact
 from peerlens.streaming.sink import TableSink
 from tests.support import (
     HEADLINE_DIMENSION,
@@ -316,21 +318,27 @@ def test_scorecard_lines_take_tasks_by_the_members(checked_plan):
     assert min(sized_shuffles(plan), default=0) >= 2 * len(CODES) // 40
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever one of them is read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(len(part))
+            yield part
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 @pytest.fixture
 def batch_cost(spark, data_dir):
     """Apply the feed as one batch, and return how often it was read and how many rows it wrote."""
 
     def run(sink: TableSink) -> tuple[float, int]:
         feed = read_table(spark, data_dir, "value_revisions")
-        rows_read = spark.sparkContext.accumulator(0)
-
-        def counted(parts):
-            for part in parts:
-                rows_read.add(len(part))
-                yield part
-
+        batch, rows_read = counting_reads(feed)
         before = parquet_files(sink.warehouse.root)
-        sink.apply(feed.mapInArrow(counted, feed.schema), 0)
+        sink.apply(batch, 0)
         written = parquet_files(sink.warehouse.root).keys() - before.keys()
         rows_written = sum(pq.read_metadata(path).num_rows for path in written)
         return rows_read.value / feed.count(), rows_written
@@ -347,6 +355,22 @@ def test_alerts_read_a_batch_once_and_rewrite_no_loaded_cell(
     assert rows_written < FACT_ROWS / 50
 
 
+def test_the_focus_gap_reads_a_batch_once_and_rewrites_no_loaded_cell(
+    spark, data_dir, warehouse, batch_cost
+):
+    reads, rows_written = batch_cost(FocusGap(warehouse, read_star(spark, data_dir)))
+    assert reads == 1
+    assert rows_written < FACT_ROWS / 50
+
+
+def test_the_focus_gap_loads_the_fact_in_one_scan(spark, data_dir, warehouse, written_plans):
+    star = read_star(spark, data_dir)
+    fact, rows_read = counting_reads(star.fact)
+    FocusGap(warehouse, replace(star, fact=fact))
+    assert rows_read.value == FACT_ROWS
+    assert warehouse.root not in written_plans["focus_gap_totals"]
+
+
 @pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (500, 2)])
 def test_repeats_take_their_own_shuffle_only_if_a_key_could_be_hot(
     spark, warehouse, written_plans, copies, shuffles

@@ -15,7 +15,7 @@ from peerlens.sources.inputs import read_table, stream_table
 from peerlens.sources.upserts import UpsertTable
 from peerlens.sources.warehouse import Table
 from peerlens.streaming import monitoring
-from peerlens.streaming.revised_fact import RevisedFact
+from peerlens.streaming.revised_fact import REVISED_CELLS, RevisedFact
 from tests.awkward import awkward_tables
 from tests.support import (
     HEADER,
@@ -181,10 +181,33 @@ def test_alerts_follow_keyless_repeated_withdrawn_and_empty_revisions(after_odd_
     ]
 
 
+def test_the_gap_follows_keyless_repeated_withdrawn_and_empty_revisions(after_odd_batches):
+    results = after_odd_batches(streams.stream_focus_gap)
+    assert [lookup(gaps, "year", "member_count", "peer_mean", "gap") for gaps in results] == [
+        {2020: (2, 70, 30)},
+        {2020: (1, 200, 0)},
+        {2020: (1, 200, 0)},
+        {2020: (2, 125, 75)},
+        {2020: (2, 110, 90)},
+    ]
+
+
+def test_a_load_stopped_before_its_totals_takes_them_from_the_stored_cells(
+    spark, tmp_path, awkward_dir, warehouse
+):
+    with stopping_before("focus_gap_totals"):
+        streams.stream_focus_gap(spark, awkward_dir, warehouse.root)
+    tables = {**awkward_tables(seed=1), "fact_indicator_value": []}
+    without_fact = write_tables(tmp_path / "data", **tables)
+    gaps = streams.stream_focus_gap(spark, without_fact, warehouse.root)
+    assert_matches_sql(gaps, awkward_dir, "stream_focus_gap")
+
+
 @pytest.mark.parametrize(
     ("name", "table", "schema"),
     [
         ("stream_revision_alerts", "revision_alerts_log", monitoring.KEYED_REVISIONS),
+        ("stream_focus_gap", "focus_gap_cells", REVISED_CELLS),
     ],
 )
 def test_a_warehouse_with_loaded_cells_among_its_revisions_resumes(
