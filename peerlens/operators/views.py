@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.limits import tasks_for
 from peerlens.operators import gaps, loading, rankings, trends
-from peerlens.primitives.cells import pack, unpack
+from peerlens.primitives.cells import by_series, pack, unpack
 from peerlens.schemas import CROSS_SECTION, SERIES
+from peerlens.sources.scratch import held
 from peerlens.star import Star
 
 VIEWS = {
@@ -30,26 +34,33 @@ def register(star: Star) -> list[str]:
     return list(VIEWS)
 
 
-def validation_reports(star: Star) -> dict[str, tuple[DataFrame, list[str]]]:
+@contextmanager
+def validation_reports(star: Star) -> Iterator[dict[str, tuple[DataFrame, list[str]]]]:
     """The change, rank and gap listings over whole cells, each with the order to show it in.
 
-    The partitions of each listing are ranges of its order.
+    The partitions of each listing are ranges of its order. Write them inside the ``with`` block,
+    which keeps the cells that they share.
     """
 
     def listing(rows: DataFrame, result: str) -> DataFrame:
         figure = F.col(result).cast("decimal(13,3)")
         return rows.select(*SERIES, "year", "value", figure.alias("result"))
 
-    # A shuffle by ranges of a listing's leading keys serves both its window and its final order.
     packs = pack(star.keyed_rows)
     cells = unpack(packs)
-    changes = trends.with_yoy_change(unpack(packs.repartitionByRange(*SERIES)))
-    ranks = rankings.rank_countries(star, cells, listed_by="country_code")
     focus_gaps = gaps.focus_gap_to_aggregate(replace(star, fact=cells)).withColumns(
         {"country_code": F.lit(star.study.focus), "value": F.col("focus_value")}
     )
-    return {
-        "yoy": (listing(changes, "yoy_change"), [*SERIES, "year"]),
-        "rank": (listing(ranks, "rank_in_eu"), [*CROSS_SECTION, "result", "country_code"]),
-        "gap": (listing(focus_gaps, "gap").repartitionByRange(*CROSS_SECTION), CROSS_SECTION),
-    }
+    # Spark would size tasks by the bytes that they read, not by the cells that they then hold,
+    # whether in a sort of their own or in that of a shuffle to many tasks.
+    size = star.cross_section_rows.total
+    with held(by_series(packs, size)) as dealt:
+        # A shuffle by ranges of a listing's leading keys serves both its window and its order.
+        series = dealt.repartitionByRange(tasks_for(star.spark, size), *SERIES)
+        changes = trends.with_yoy_change(unpack(series))
+        ranks = rankings.rank_countries(star, unpack(dealt), stored=True, listed_by="country_code")
+        yield {
+            "yoy": (listing(changes, "yoy_change"), [*SERIES, "year"]),
+            "rank": (listing(ranks, "rank_in_eu"), [*CROSS_SECTION, "result", "country_code"]),
+            "gap": (listing(focus_gaps, "gap").repartitionByRange(*CROSS_SECTION), CROSS_SECTION),
+        }

@@ -91,9 +91,9 @@ def exploratory_reports(
 ) -> DataFrame:
     """Write three sorted listings for checking the data by eye, and return their numbered lines."""
     warehouse = Warehouse(spark, out_dir)
-    reports = views.validation_reports(read_star(spark, data_dir, study))
-    writes = [
-        partial(write_sorted_report, warehouse, f"reports/{name}", rows, order, in_ranges=True)
-        for name, (rows, order) in reports.items()
-    ]
-    return stack(dict(zip(reports, side_by_side(spark, *writes))), "report")
+    with views.validation_reports(read_star(spark, data_dir, study)) as reports:
+        writes = [
+            partial(write_sorted_report, warehouse, f"reports/{name}", rows, order, in_ranges=True)
+            for name, (rows, order) in reports.items()
+        ]
+        return stack(dict(zip(reports, side_by_side(spark, *writes))), "report")

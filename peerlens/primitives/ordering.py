@@ -102,6 +102,7 @@ def with_standing(
     dense: bool = True,
     stored: bool = False,
     listed_by: str | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Give every row the columns of its rung on the :func:`ladder`, but for ``units``.
 
@@ -112,15 +113,21 @@ def with_standing(
     cut. Cutting reads the rows several times, from a copy unless they are ``stored`` already.
 
     With ``listed_by``, the result's partitions are ranges of the group, the number and that
-    column, so that listing the rows in this order takes no further shuffle.
+    column, so that listing the rows in this order takes no further shuffle. The number of ranges
+    follows ``size``, a bound on all the rows, which a listing must give.
     """
+    # A listing's task holds its rows in two sorts at once, one to rank and one to list them.
+    ranges = tasks_for(rows.sparkSession, 2 * size)
     if fits_window(rows.sparkSession, largest_group):
-        dealt = rows.repartitionByRange(*group) if listed_by else rows
+        dealt = rows.repartitionByRange(ranges, *group) if listed_by else rows
         ranked = _standing_by_window(dealt, group, number)
         return ranked if dense else ranked.drop("values_ahead")
     blocks = Blocks.cut(rows, group, number, stored)
     outside = F.broadcast(_surroundings(blocks.rows, number, dense))
-    dealt, keys = blocks.in_ranges(listed_by) if listed_by else (blocks.dealt(), blocks.keys)
+    if listed_by:
+        dealt, keys = blocks.in_ranges(listed_by, max(ranges, blocks.tasks))
+    else:
+        dealt, keys = blocks.dealt(), blocks.keys
     local = _standing_by_window(dealt, keys, number, is_whole=F.col("block") < 0)
     whole = {
         "ties": F.col("pivot_ties"),
@@ -191,13 +198,13 @@ class Blocks:
         task = F.pmod(F.when(is_pivot(), anywhere).otherwise(in_turn), F.lit(self.tasks))
         return rows.withColumn("task", task.cast("int")).repartitionById(self.tasks, "task")
 
-    def in_ranges(self, tie_break: str) -> tuple[DataFrame, list[str]]:
+    def in_ranges(self, tie_break: str, tasks: int) -> tuple[DataFrame, list[str]]:
         """Like :meth:`dealt` and :attr:`keys`, but tasks take groups and blocks in their order.
 
         A pivot's block is divided by ranges of the ``tie_break`` column.
         """
         rows = self.rows.drop("first_block").withColumn("tie", F.when(is_pivot(), F.col(tie_break)))
-        ranges = rows.repartitionByRange(self.tasks, *self.group, "block", "tie")
+        ranges = rows.repartitionByRange(tasks, *self.group, "block", "tie")
         return ranges, ["block", *self.group, "tie"]
 
 

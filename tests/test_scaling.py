@@ -381,3 +381,28 @@ def test_repeats_take_their_own_shuffle_only_if_a_key_could_be_hot(
         table.upsert(rows, few_repeats=True)
     assert sorted(row.key for row in table.read().collect()) == [0, 1, 2]
     assert written_plans["keys"].count("Exchange") == shuffles
+
+
+@pytest.mark.parametrize("groups", [{}, LARGE_GROUPS])
+def test_reports_take_tasks_by_the_rows_that_their_sorts_hold(checked_plan, written_plans, groups):
+    checked_plan("exploratory_reports", {**SMALL_TASKS, **groups})
+
+    def tasks(report: str) -> int:
+        plan = written_plans[f"reports/{report}"]
+        return int(re.search(r"rangepartitioning\(.* (\d+)\), REPARTITION", plan)[1])
+
+    assert tasks("yoy") >= FACT_ROWS // 400
+    assert tasks("rank") >= 2 * FACT_ROWS // 400
+    # The tasks that feed a shuffle to many others sort their rows too.
+    assert min(sized_shuffles(written_plans["reports/rank"]), default=0) >= FACT_ROWS // 400
+
+
+@pytest.mark.parametrize("groups", [{}, {limits.GROUP_ROWS: "0"}])
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_reports_of_null_repeated_or_no_rows_are_the_same_in_many_tasks(
+    spark, request, tables, groups
+):
+    folder = request.getfixturevalue(tables)
+    with session_settings(spark, {limits.TASK_ROWS: "40", **groups}):
+        lines = jobs()["exploratory_reports"](spark, folder)
+        assert_matches_sql(lines, folder, "exploratory_reports")
